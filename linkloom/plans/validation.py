@@ -5,16 +5,21 @@ Both checks take lines with `line_id`, `file_name` and `line`, and return one ro
 """
 
 from collections.abc import Mapping
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import split_fields
 from linkloom.operators.iteration import union_all
 from linkloom.operators.skew import lookup
+from linkloom.scratch import store
 from linkloom.sources.adjacency import adjacency_problem, parse_adjacency
-from linkloom.sources.quarantine import rejected_rows, screen
+from linkloom.sources.folders import refuse_existing
+from linkloom.sources.lines import read_lines
+from linkloom.sources.quarantine import quarantine_beside, rejected_rows, screen
 from linkloom.sources.state import parse_state, state_problem
+from linkloom.sources.tables import write_table
 
 # No step with the standard damping gives a rank below this.
 LOWEST_RANK = 0.15
@@ -55,6 +60,23 @@ def validate_state(
     )
 
 
+def validate_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    kind: Literal["adjacency", "state"] = "adjacency",
+    strict: bool = False,
+) -> DataFrame:
+    """Check text files, and write each finding with its line to a new Parquet table."""
+    refuse_existing(spark, output)
+    check = {"adjacency": validate_adjacency, "state": validate_state}[kind]
+    # Storing the lines fixes their ids, which every scan of the files would hand out anew.
+    lines = store(read_lines(spark, source))
+    findings = check(lines, strict=strict, quarantine=quarantine_beside(output))
+    return write_table(findings.join(lines.drop("file_name"), "line_id"), output)
+
+
 def _finding(rows: DataFrame, finding: Column) -> DataFrame:
     return rows.select("line_id", finding.alias("finding"), "file_name")
 
