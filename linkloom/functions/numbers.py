@@ -16,6 +16,8 @@ _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Between these sizes doubles lie over 1e-10 apart, and their whole part still fits a bigint.
 _COARSE_FROM, _COARSE_BELOW = 2.0**19, 2.0**63
+# This double lies just above half a last digit, but Java's formatter takes it for a tie.
+_FALSE_TIE = 5e-11
 
 
 def is_finite(value: Column) -> Column:
@@ -42,6 +44,7 @@ def rank_text(rank: Column, rounding: Rounding) -> Column:
     - `exact` is `half_even` without the padding: 12345678.9 prints as 12345678.9000000004.
     """
     if rounding == "half_even":
+        rank = F.when(F.abs(rank) == _FALSE_TIE, rank * 2).otherwise(rank)
         return F.call_function("format_number", rank, F.lit(HALF_EVEN_PATTERN))
     if rounding == "half_up":
         return F.format_string(HALF_UP_PATTERN, rank)

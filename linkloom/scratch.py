@@ -34,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the state of a loop, and evaluate aggregates over it in the same job.
 
     The rows pass through the cache so that the checkpoint records their real size. It would
@@ -57,7 +57,7 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def store_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def store_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store rows, and evaluate aggregates over them in the same job."""
     observed, observation = _observe(rows, metrics)
     return store(observed), observation.get

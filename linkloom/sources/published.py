@@ -95,6 +95,9 @@ class IncrementalTable:
 
     def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
+        if self._batches.has(batch_id):
+            # A stream saves its own state only when the batch is computed, even a repeated one.
+            changes.write.format("noop").mode("append").save()
         self._batches.publish(changes, batch_id)
         if self._merge is not None and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             self._compacted.publish(self.read(), self._batches.latest())
