@@ -21,9 +21,7 @@ def page_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 3) -> Data
     sums = [F.sum(F.col(axis) * F.col("volume")).alias(axis) for axis in axes]
 
     with open_graph(between_pages(edges)) as graph:
-        loops = graph.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-        with_loops = graph.directed("both").select("src", "dst").unionByName(loops)
-        links = graph.lay_out(with_loops, F.count("*"), graph.hot_sources("both"))
+        links = graph.links_with_loops("both")
 
         def weigh(vectors: DataFrame) -> DataFrame:
             return vectors.withColumn("volume", 1 / (norm * F.sqrt("count")))

@@ -1,8 +1,8 @@
 """Weakly and strongly connected components. A component is named after its first page."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +11,15 @@ from linkloom.operators.graph import LinkGraph, open_graph
 from linkloom.operators.propagation import PLAIN_STEPS, spread_minimum
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
 from linkloom.scratch import checkpoint, store, store_measured
-from linkloom.session import shuffle_partitions
+from linkloom.session import shuffle_partitions, side_by_side
 
 # A zone with no more links than this is finished inside a task.
 MAX_LOCAL_LINKS = 200_000
 
 _BELOW_ALL_IDS = -(2**63)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def name_groups(members: DataFrame, name: str) -> DataFrame:
     """Add to rows of `page` and `label` the first page of their group, and `<name>_size`."""
@@ -75,8 +77,12 @@ def _strong_labels(edges: DataFrame, max_local_links: int) -> tuple[LinkGraph, D
         seeds = graph.pages.select(
             "id", F.when(is_pivot, _BELOW_ALL_IDS).otherwise(F.col("id")).alias("value")
         )
-        above, _ = spread_minimum(graph, "forward", seeds)
-        below, _ = spread_minimum(graph, "backward", seeds)
+        # The last steps of a spread leave the cluster almost idle, so the two run side by side.
+        (above, _), (below, _) = side_by_side(
+            edges.sparkSession,
+            lambda: spread_minimum(graph, "forward", seeds),
+            lambda: spread_minimum(graph, "backward", seeds),
+        )
         marks = checkpoint(above.toDF("id", "above").join(below.toDF("id", "below"), "id"))
         hot = graph.hot_sources("both")
 
@@ -101,8 +107,8 @@ def _solve_zones(links: DataFrame, max_local_links: int) -> DataFrame:
         small = links.where(~is_large)
 
     tasks = max(shuffle_partitions(links.sparkSession), (totals["links"] or 0) // MAX_LOCAL_LINKS)
-    small = small.select("src", "dst", F.pmod(F.xxhash64("zone"), F.lit(tasks)).alias("task"))
-    roots = small.groupBy("task").applyInPandas(_kosaraju(), "id BIGINT, root BIGINT")
+    small = small.repartition(tasks, "zone").select("src", "dst")
+    roots = small.mapInArrow(_kosaraju(), "id BIGINT, root BIGINT")
     if totals["large"]:
         large = store(links.where(is_large).select("src", "dst"))
         graph, labels, _ = _strong_labels(large, max_local_links)
@@ -111,14 +117,15 @@ def _solve_zones(links: DataFrame, max_local_links: int) -> DataFrame:
     return roots
 
 
-def _kosaraju() -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _kosaraju() -> Callable[[Batches], Batches]:
     """The in-task solver, as a closure so that executors need not have this package installed."""
 
-    def solve(links: pd.DataFrame) -> pd.DataFrame:
+    def solve(batches: Batches) -> Batches:
         targets, sources = {}, {}
-        for src, dst in zip(links["src"].tolist(), links["dst"].tolist()):
-            targets.setdefault(src, []).append(dst)
-            sources.setdefault(dst, []).append(src)
+        for links in batches:
+            for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+                targets.setdefault(src, []).append(dst)
+                sources.setdefault(dst, []).append(src)
 
         def finish_order(start, neighbours, visited):
             visited.add(start)
@@ -139,7 +146,8 @@ def _kosaraju() -> Callable[[pd.DataFrame], pd.DataFrame]:
         for root in reversed(finished):
             if root not in assigned:
                 roots.extend((page, root) for page in finish_order(root, sources, assigned))
-        return pd.DataFrame(roots, columns=["id", "root"])
+        if roots:
+            yield pa.record_batch([pa.array(ids) for ids in zip(*roots)], names=["id", "root"])
 
     return solve
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
 from linkloom.operators.graph import open_graph
-from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, by_iteration, unroll
+from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, by_iteration
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker
 from linkloom.scratch import checkpoint_measured
 
@@ -26,7 +26,7 @@ def convergence_trace(
         history = by_iteration(Walker(graph).trace({"rank": Walk(damping)}, iterations))
     before = F.lag("rank", 1, INITIAL_RANK).over(Window.partitionBy("id").orderBy("iteration"))
     change = F.abs(F.col("rank") - F.col("before"))
-    dangling = F.when(F.col("out_weight").isNull(), F.col("before")).otherwise(0.0)
+    dangling = F.when(F.col("out_degree") == 0, F.col("before")).otherwise(0.0)
     return (
         history.withColumn("before", before)
         .groupBy("iteration")
@@ -67,12 +67,12 @@ def rank_until_converged(
     with open_graph(edges) as graph:
         walker = Walker(graph, attributes=start)
         walks = {"rank": Walk(damping, initial)}
-        step, block = walker.step(walks), STEPS_PER_CHECKPOINT
+        block = STEPS_PER_CHECKPOINT
         state = walker.run({**walks, "floor": Walk(damping, 0.0)}, block)
         moving = F.count_if(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("floor"))
         for steps in range(2 * block, max_iterations + 1, block):
             before = state.select("id", "floor", F.col("rank").alias("before")).hint("shuffle_hash")
-            state = unroll(state, step, block).join(before, "id")
+            state = walker.advance(state, walks, block).join(before, "id")
             state, pages = checkpoint_measured(state, moving=moving)
             if not pages["moving"]:
                 return graph.named(state).select("page", "rank", F.lit(steps).alias("iterations"))

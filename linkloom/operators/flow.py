@@ -68,10 +68,10 @@ def top_contributors(
         before = walker.start(walks) if iterations == 1 else walker.run(walks, iterations - 1)
         senders = before.join(graph.pages.select("id", F.col("page").alias("src")), "id")
         sent = walker.links.send(senders).select(
-            F.col("dst").alias("id"), "src", (F.col("rank") * walker.share).alias("sent")
+            F.col("dst").alias("id"), "src", (F.col("rank") * F.col("weight")).alias("sent")
         )
         largest = top_per_group(sent, "id", [comparable(F.col("sent")).desc(), "src"], count)
-        largest = checkpoint(largest.join(walker.step(walks)(before), "id"))
+        largest = checkpoint(largest.join(walker.advance(before, walks), "id"))
     share = F.try_divide(damping * F.col("sent"), "rank")
     return graph.named(largest).select("page", "position", "src", "sent", share.alias("rank_share"))
 

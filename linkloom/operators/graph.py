@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import both_directions, reverse, valid_edges
@@ -28,6 +28,14 @@ Direction = Literal["forward", "backward", "both"]
 MIN_EDGES_PER_PARTITION = 5_000
 MAX_EDGES_PER_PARTITION = 4_000_000
 
+# Splitting a source adds a shuffle to every pass, so it must be hotter than in a single join.
+_TOLERATED_SKEW = 2
+_DEGREES = {
+    "forward": ["out_degree"],
+    "backward": ["in_degree"],
+    "both": ["out_degree", "in_degree"],
+}
+
 
 class Links:
     """Cached links: `id` (the source), `dst` and `weight`, one row per pair of pages.
@@ -44,17 +52,20 @@ class Links:
         """The links as a table."""
         return self._pairs.drop(SALT)
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each link with the row that its source has in `values`, which has one row per `id`."""
-        return self._pairs.join(self._beside_links(values).hint("shuffle_hash"), self._keys)
+    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Each link with the row that its source has in `values`, which has one row per `id`.
+
+        With `how="left"`, a source that has no row sends nulls.
+        """
+        return self._pairs.join(self._beside_links(values).hint("shuffle_hash"), self._keys, how)
 
     def send_many(self, values: DataFrame) -> DataFrame:
         """Like `send`, for any number of rows per `id`. Only the links are held in memory."""
         return self._beside_links(values).join(self._pairs.hint("shuffle_hash"), self._keys)
 
-    def gather(self, values: DataFrame, *aggregates: Column) -> DataFrame:
+    def gather(self, values: DataFrame, *aggregates: Column, how: str = "inner") -> DataFrame:
         """Send values and aggregate what arrives: one row per `id` that receives anything."""
-        return self.send(values).groupBy(F.col("dst").alias("id")).agg(*aggregates)
+        return self.send(values, how).groupBy(F.col("dst").alias("id")).agg(*aggregates)
 
     def release(self) -> None:
         """Free the cache before the graph is closed."""
@@ -76,6 +87,7 @@ class LinkGraph:
         self.edges = numbered.edges
         self.page_count = numbered.page_count
         self.edge_count = numbered.edge_count
+        self._numbered = numbered
         self._cleanup = cleanup
 
     def links(self, direction: Direction = "forward", weight: Column | None = None) -> Links:
@@ -84,15 +96,29 @@ class LinkGraph:
         `weight` aggregates the edges between two pages, and counts them by default. A pair
         whose weight is null has no link.
         """
-        weight = F.count("*") if weight is None else weight
-        return self.lay_out(self.directed(direction), weight, self.hot_sources(direction))
+        return self.lay_out(self.directed(direction), self.hot_sources(direction), weight)
 
-    def shares(self) -> Links:
-        """The forward links, weighted by the share of their source's edges that they stand for."""
-        links = self.links()
-        totals = self.pages.select("id", "out_degree")
-        shares = links.send(totals).withColumn("weight", F.col("weight") / F.col("out_degree"))
-        return Links(self.cache(shares.drop("out_degree")), links.hot_sources)
+    def shares(self, weight: Column | None = None) -> Links:
+        """The forward links, with weights as in `links` but scaled to sum to 1 for each source."""
+        hot_sources = self.hot_sources("forward")
+        pairs = _merged_by_source(self.edges, hot_sources, weight)
+        if hot_sources:
+            totals = pairs.groupBy("id").agg(F.sum("weight").alias("total"))
+            pairs = Links(pairs, hot_sources).send(totals)
+        else:
+            pairs = pairs.withColumn("total", F.sum("weight").over(Window.partitionBy("id")))
+        pairs = pairs.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
+        return Links(self.cache(pairs), hot_sources)
+
+    def lay_out(self, edges: DataFrame, hot_sources: HotKeys, weight: Column | None = None) -> Links:
+        """Like `links`, for any edges between this graph's ids."""
+        return Links(self.cache(_merged_by_source(edges, hot_sources, weight)), hot_sources)
+
+    def links_with_loops(self, direction: Direction) -> Links:
+        """The links in a direction and one from every page to itself, so that it hears itself."""
+        loops = self.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+        edges = self.directed(direction).select("src", "dst").unionByName(loops)
+        return self.lay_out(edges, self.hot_sources(direction))
 
     def directed(self, direction: Direction) -> DataFrame:
         """The edges as they are, turned around, or in both directions."""
@@ -102,27 +128,14 @@ class LinkGraph:
 
     def hot_sources(self, direction: Direction) -> HotKeys:
         """The ids from which a large share of the edges start in a direction."""
-        degree = {
-            "forward": F.col("out_degree"),
-            "backward": F.col("in_degree"),
-            "both": F.greatest("out_degree", "in_degree"),
-        }[direction]
-        threshold = hot_threshold(self.pages.sparkSession, self.edge_count)
-        if self.edge_count <= threshold:
+        names = _DEGREES[direction]
+        threshold = hot_threshold(self.pages.sparkSession, self.edge_count * _TOLERATED_SKEW)
+        if all(self._numbered.largest[name] <= threshold for name in names):
             return HotKeys()
+        degree = F.array_max(F.array(*names))
         largest = self.pages.where(degree > threshold).orderBy(degree.desc()).limit(MAX_HOT_KEYS)
         return HotKeys(tuple(row[0] for row in largest.select(F.xxhash64("id")).collect()))
 
-    def lay_out(self, edges: DataFrame, weight: Column, hot_sources: HotKeys) -> Links:
-        """Merge, partition and cache any edges between this graph's ids."""
-        if not hot_sources:
-            # Without a hot source no pair is hot either, so one shuffle serves both purposes.
-            edges = edges.repartition("src")
-        pairs = edges.groupBy(F.col("src").alias("id"), "dst").agg(weight.alias("weight"))
-        if hot_sources:
-            pairs = hot_sources.scatter(pairs, "id").repartition("id", SALT)
-        return Links(self.cache(pairs.where(F.col("weight").isNotNull())), hot_sources)
-
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the graph is closed."""
         self._cleanup.callback(rows.unpersist)
@@ -153,6 +166,7 @@ def open_graph(edges: DataFrame, extra_pages: DataFrame | None = None) -> Iterat
         "spark.sql.shuffle.partitions": str(partitions_for(spark, numbered.edge_count)),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
         # Every step runs the same code; without this each would be compiled anew.
         "spark.sql.codegen.useIdInClassName": "false",
     }
@@ -165,3 +179,13 @@ def partitions_for(spark: SparkSession, edge_count: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(edge_count / (cores * MAX_EDGES_PER_PARTITION))
     return max(2, min(waves * cores, edge_count // MIN_EDGES_PER_PARTITION))
+
+
+def _merged_by_source(edges: DataFrame, hot_sources: HotKeys, weight: Column | None) -> DataFrame:
+    if not hot_sources:
+        # Without a hot source no pair is hot either, so one shuffle both merges and partitions.
+        edges = edges.repartition("src")
+    weight = F.count("*") if weight is None else weight
+    pairs = edges.groupBy(F.col("src").alias("id"), "dst").agg(weight.alias("weight"))
+    pairs = pairs.where(F.col("weight").isNotNull())
+    return hot_sources.scatter(pairs, "id").repartition("id", SALT) if hot_sources else pairs

@@ -20,13 +20,17 @@ def unroll(state: DataFrame, step: Step, times: int) -> DataFrame:
     return state
 
 
+def blocks(times: int) -> list[int]:
+    """A number of steps, cut into the runs that lie between checkpoints."""
+    check_iterations(times)
+    return [min(STEPS_PER_CHECKPOINT, left) for left in range(times, 0, -STEPS_PER_CHECKPOINT)]
+
+
 def iterate(state: DataFrame, step: Step, times: int) -> DataFrame:
     """The checkpointed state after `times` steps, run a few steps to a job."""
-    check_iterations(times)
-    while times > STEPS_PER_CHECKPOINT:
-        state = checkpoint(unroll(state, step, STEPS_PER_CHECKPOINT))
-        times -= STEPS_PER_CHECKPOINT
-    return checkpoint(unroll(state, step, times))
+    for steps in blocks(times):
+        state = checkpoint(unroll(state, step, steps))
+    return state
 
 
 def every_state(state: DataFrame, step: Step, times: int) -> list[DataFrame]:

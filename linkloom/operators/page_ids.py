@@ -15,12 +15,16 @@ from linkloom.scratch import store, store_measured
 
 @dataclass(frozen=True)
 class NumberedGraph:
-    """`pages` has `id`, `page`, `out_degree` and `in_degree`; `edges` has ids for its ends."""
+    """`pages` has `id`, `page`, `out_degree` and `in_degree`; `edges` has ids for its ends.
+
+    `largest` holds the maximum of each of the two degrees.
+    """
 
     pages: DataFrame
     edges: DataFrame
     page_count: int
     edge_count: int
+    largest: dict[str, int]
 
 
 def hashed_id(name: str) -> Column:
@@ -39,6 +43,8 @@ def number_pages(edges: DataFrame, extra_pages: DataFrame | None = None) -> Numb
         pages=F.count("*"),
         edges=F.sum("out_degree"),
         collisions=F.count_if(F.col("id") < 0),
+        out_degree=F.max("out_degree"),
+        in_degree=F.max("in_degree"),
     )
 
     ids = {end: hashed_id(end) for end in ("src", "dst")}
@@ -47,4 +53,5 @@ def number_pages(edges: DataFrame, extra_pages: DataFrame | None = None) -> Numb
         edges = label_ends(edges, displaced, how="left")
         ids = {end: F.coalesce(f"{end}_id", hashed) for end, hashed in ids.items()}
     edges = edges.withColumns(ids).drop("src_id", "dst_id")
-    return NumberedGraph(pages, edges, counts["pages"], counts["edges"] or 0)
+    largest = {name: counts[name] or 0 for name in ("out_degree", "in_degree")}
+    return NumberedGraph(pages, edges, counts["pages"], counts["edges"] or 0, largest)

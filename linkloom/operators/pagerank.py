@@ -23,9 +23,13 @@ def run_walks(
     attributes: DataFrame | None = None,
     extra_pages: DataFrame | None = None,
 ) -> DataFrame:
-    """`page`, `out_degree`, `in_degree` and a rank column per walk. See `Walker` for options."""
+    """`page`, `out_degree`, `in_degree` and a rank column per walk.
+
+    `weight` aggregates the edges between two pages, and counts them by default. `attributes` has
+    the columns that the walks refer to, by `page`. `extra_pages` are ranked even without an edge.
+    """
     with open_graph(edges, extra_pages) as graph:
-        ranks = Walker(graph, weight=weight, attributes=attributes).run(walks, iterations)
+        ranks = Walker(graph, graph.shares(weight), attributes).run(walks, iterations)
     return graph.pages.join(ranks, "id").select("page", "out_degree", "in_degree", *walks)
 
 
@@ -71,9 +75,7 @@ def pagerank_prune(
     row_counts = adjacency.groupBy("page").agg(F.count("*").alias("row_count"))
     walks = {"rank": Walk(damping, F.col("row_count") * float(initial), prune=True)}
     with open_graph(contributions(init_ranks(adjacency, 1.0))) as graph:
-        walker = Walker(
-            graph, weight=F.sum("share"), weights_are_shares=True, attributes=row_counts
-        )
+        walker = Walker(graph, graph.links(weight=F.sum("share")), row_counts)
         ranks = walker.run(walks, iterations)
     return graph.named(ranks.where(F.col("rank").isNotNull())).select("page", "rank")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import LinkGraph, open_graph
+from linkloom.operators.graph import LinkGraph, Links, open_graph
 from linkloom.operators.iteration import check_iterations, union_all
 from linkloom.operators.ordering import with_position
 from linkloom.operators.skew import lookup
@@ -27,15 +27,14 @@ def rank_by_topic(
         topics = with_position(sizes, ["topic"], "number")
         seeds = lookup(seeds, topics, "topic")
         numbers = range(1, max(topics.count(), 1) + 1)
-        ranks = union_all(
-            _rank_topics(graph, seeds, numbers[first : first + TOPICS_PER_RUN], iterations, damping)
-            for first in range(0, len(numbers), TOPICS_PER_RUN)
-        )
+        runs = [numbers[first:][:TOPICS_PER_RUN] for first in range(0, len(numbers), TOPICS_PER_RUN)]
+        links = graph.shares()
+        ranks = union_all(_rank_topics(graph, links, seeds, run, iterations, damping) for run in runs)
     return graph.named(ranks).select("topic", "page", "rank")
 
 
 def _rank_topics(
-    graph: LinkGraph, seeds: DataFrame, numbers: range, iterations: int, damping: float
+    graph: LinkGraph, links: Links, seeds: DataFrame, numbers: range, steps: int, damping: float
 ) -> DataFrame:
     seeds = seeds.where(F.col("number").isin(*numbers))
     jumps = seeds.groupBy("page").agg(
@@ -45,7 +44,7 @@ def _rank_topics(
     for number in numbers:
         jump = F.coalesce(F.col("jumps")[number], F.lit(0.0))
         walks[f"topic_{number}"] = Walk(damping, initial=jump, jump=jump)
-    ranks = Walker(graph, attributes=jumps).run(walks, iterations)
+    ranks = Walker(graph, links, jumps).run(walks, steps)
 
     # One row per topic of this run.
     names = seeds.select((F.col("number") - numbers.start).alias("column"), "topic").distinct()

@@ -40,7 +40,7 @@ def spread_minimum(
     length = F.lit(link_length).cast("bigint").alias("length")
     edges = graph.directed(direction).select("src", "dst", length)
     hot = graph.hot_sources(direction)
-    links = graph.lay_out(_with_loops([edges], graph.pages), F.min("length"), hot)
+    links = graph.lay_out(_with_loops([edges], graph.pages), hot, F.min("length"))
     known = checkpoint(values.withColumn("moving", F.col("value").isNotNull()).repartition("id"))
     layers: list[DataFrame] = []
     can_double = True
@@ -58,7 +58,7 @@ def spread_minimum(
             layers = layers or [_links_into(links, open_pages)]
             can_double = _add_shortcuts(layers)
             links.release()
-            links = graph.lay_out(store(_with_loops(layers, open_pages)), F.min("length"), hot)
+            links = graph.lay_out(store(_with_loops(layers, open_pages)), hot, F.min("length"))
 
     links.release()
     return known.drop("moving"), moving["least"] is None

@@ -39,9 +39,7 @@ def estimate_supporters(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     that link to it (Boldi, Rosa and Vigna, 2011).
     """
     with open_graph(between_pages(edges)) as graph:
-        loops = graph.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-        with_loops = graph.edges.select("src", "dst").unionByName(loops)
-        links = graph.lay_out(with_loops, F.count("*"), graph.hot_sources("forward"))
+        links = graph.links_with_loops("forward")
         nearest = F.hll_sketch_agg("id", _SKETCH_PRECISION).alias("sketch")
         balls = [checkpoint(links.pairs.groupBy(F.col("dst").alias("id")).agg(nearest))]
         if max_hops > 1:

@@ -10,7 +10,7 @@ from linkloom.session import shuffle_partitions
 
 # A key with no more rows than this setting is never worth splitting.
 HOT_ROWS_SETTING = "spark.linkloom.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
+DEFAULT_HOT_ROWS = 25_000
 
 # Any further key holds under a thousandth of the rows, and takes the ordinary route.
 MAX_HOT_KEYS = 1000

@@ -13,7 +13,7 @@ from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import by_iteration, check_iterations
 from linkloom.operators.pagerank import rank_edges, run_walks
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker
-from linkloom.scratch import checkpoint_measured
+from linkloom.scratch import checkpoint, checkpoint_measured
 
 
 def rank_weighted(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -49,13 +49,13 @@ def rank_normalized(
         uniform = 1 / max(graph.page_count, 1)
         walks = {"rank": Walk(damping, initial=uniform, jump=uniform)}
         walker = Walker(graph)
-        state, step = walker.start(walks), walker.step(walks)
-        dangling = F.sum(F.when(F.col("out_weight").isNull(), F.col("rank")))
+        state = walker.start(walks)
+        dangling = F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))
         for _ in range(iterations):
             state, totals = checkpoint_measured(state, dangling=dangling)
             spread = damping * uniform * (totals["dangling"] or 0.0)
-            state = step(state).withColumn("rank", F.col("rank") + spread)
-        state, _ = checkpoint_measured(state, dangling=dangling)
+            state = walker.advance(state, walks).withColumn("rank", F.col("rank") + spread)
+        state = checkpoint(state)
     return graph.named(state).select("page", "rank")
 
 

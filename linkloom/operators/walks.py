@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import LinkGraph
-from linkloom.operators.iteration import Step, every_state, iterate
+from linkloom.operators.graph import LinkGraph, Links
+from linkloom.operators.iteration import blocks, every_state
+from linkloom.scratch import checkpoint
 
 # The standard run: ten steps from rank 1.0, following a link with probability 0.85.
 ITERATIONS = 10
@@ -55,47 +56,54 @@ Walks = Mapping[str, Walk]
 class Walker:
     """Runs walks over a graph. Several walks share each pass, as one column each.
 
-    `weight` aggregates the edges between two pages, as in `LinkGraph.links`. A page divides its
-    rank in proportion to the weights, unless `weights_are_shares`. `attributes` has at most one
-    row per `page`; its other columns are null for the pages that it lacks.
+    The weights of `links` are the shares of rank that they carry; by default a page divides its
+    rank equally over its edges. `attributes` has at most one row per `page`, and its other columns
+    are null for the pages that it lacks.
 
-    A state has `id`, `out_weight` (null for a page without links) and a column per walk.
+    A state has `id`, `out_degree` and a column per walk, for every page.
     """
 
     def __init__(
-        self,
-        graph: LinkGraph,
-        *,
-        weight: Column | None = None,
-        weights_are_shares: bool = False,
-        attributes: DataFrame | None = None,
+        self, graph: LinkGraph, links: Links | None = None, attributes: DataFrame | None = None
     ):
-        self.links = graph.links(weight=weight)
-        self.share = F.col("weight") / (1.0 if weights_are_shares else F.col("out_weight"))
-        ids = graph.pages.select("id") if attributes is None else graph.numbered(attributes, "left")
-        out_weights = self.links.pairs.groupBy("id").agg(F.sum("weight").alias("out_weight"))
-        self._pages = graph.cache(ids.join(out_weights.hint("shuffle_hash"), "id", "left"))
+        self.links = graph.shares() if links is None else links
+        pages = graph.pages.select("id", "page", "out_degree")
+        if attributes is not None:
+            pages = pages.join(attributes, "page", "left")
+        self._pages = graph.cache(pages.drop("page").repartition("id"))
 
     def start(self, walks: Walks) -> DataFrame:
         """The state before the first step."""
         ranks = [F.lit(walk.initial).cast("double").alias(name) for name, walk in walks.items()]
-        return self._pages.select("id", "out_weight", *ranks)
+        return self._pages.select("id", "out_degree", *ranks)
 
-    def step(self, walks: Walks) -> Step:
-        """The function from one state to the next."""
-        received = [F.sum(F.col(name) * self.share).alias(name) for name in walks]
-        ranks = [walk.next_rank(F.col(name)).alias(name) for name, walk in walks.items()]
+    def advance(self, state: DataFrame, walks: Walks, steps: int = 1) -> DataFrame:
+        """The plan for the state some steps later. Each step is one shuffle."""
 
-        def advance(state: DataFrame) -> DataFrame:
-            sums = self.links.gather(state, *received).hint("shuffle_hash")
-            return self._pages.join(sums, "id", "left").select("id", "out_weight", *ranks)
+        def sums_of(ranks: Mapping[str, Column]) -> list[Column]:
+            return [F.sum(rank * F.col("weight")).alias(name) for name, rank in ranks.items()]
 
-        return advance
+        def with_all_pages(sums: DataFrame) -> DataFrame:
+            return self._pages.join(sums.hint("shuffle_hash"), "id", "left")
+
+        ranks = {name: walk.next_rank(F.col(name)) for name, walk in walks.items()}
+        later_sums = sums_of(ranks) if steps > 1 else []
+        sums = self.links.gather(state, *sums_of({name: F.col(name) for name in walks}))
+        for _ in range(steps - 1):
+            # With equal jumps a rank follows from its sum alone, and the pages can be left out.
+            if any(isinstance(walk.jump, Column) for walk in walks.values()):
+                sums = with_all_pages(sums)
+            sums = self.links.gather(sums, *later_sums, how="left")
+        named = [rank.alias(name) for name, rank in ranks.items()]
+        return with_all_pages(sums).select("id", "out_degree", *named)
 
     def run(self, walks: Walks, iterations: int = ITERATIONS) -> DataFrame:
         """The checkpointed state after the last step."""
-        return iterate(self.start(walks), self.step(walks), iterations)
+        state = self.start(walks)
+        for steps in blocks(iterations):
+            state = checkpoint(self.advance(state, walks, steps))
+        return state
 
     def trace(self, walks: Walks, iterations: int = ITERATIONS) -> list[DataFrame]:
         """The checkpointed state after each step."""
-        return every_state(self.start(walks), self.step(walks), iterations)
+        return every_state(self.start(walks), lambda state: self.advance(state, walks), iterations)

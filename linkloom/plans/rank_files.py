@@ -159,8 +159,7 @@ def report_state(
     """Write the lines of a saved state by descending rank, as one file or in shards."""
     refuse_existing(spark, output)
     state = read_state(spark, source, strict=strict, quarantine=quarantine_beside(output))
-    write = write_report_sharded if sharded else write_report_single
-    write(state, output, strict=False)
+    _write_report(state, output, sharded)
 
 
 def read_saved_state(spark: SparkSession, output: str, step: int) -> DataFrame:
@@ -198,4 +197,11 @@ def _next_ranks(state: DataFrame, count: int, damping: float) -> DataFrame:
 
 def _publish_report(spark: SparkSession, output: str, step: int) -> None:
     state = read_saved_state(spark, output, step)
-    write_once(spark, report_folder(output), partial(write_report_single, state, strict=False))
+    write_once(spark, report_folder(output), partial(_write_report, state))
+
+
+def _write_report(state: DataFrame, output: str, sharded: bool = False) -> None:
+    # A sort reads its input twice, so the ranks are first parted from the bulky text.
+    ranks = checkpoint(state.select("line_id", "page", "rank"))
+    write = write_report_sharded if sharded else write_report_single
+    write(ranks, output, strict=False)

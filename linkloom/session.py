@@ -1,9 +1,11 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The library is correct in any session; these settings suit its workload.
@@ -52,3 +54,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's next shuffle will have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark jobs at once, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
