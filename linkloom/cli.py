@@ -34,7 +34,9 @@ def _rank_table(spark: SparkSession, source: str, output: str, **options) -> Non
     rank_tables.rank_table(spark.read.parquet(source), output, **options)
 
 
-def _export(spark: SparkSession, source: str, output: str, src: str, dst: str, strict: bool) -> None:
+def _export(
+    spark: SparkSession, source: str, output: str, src: str, dst: str, strict: bool
+) -> None:
     """Turn two columns of a Parquet table into adjacency files."""
     table = spark.read.parquet(source)
     edges = table.select(table[src].cast("string"), table[dst].cast("string")).toDF("src", "dst")

@@ -53,14 +53,15 @@ def predict_links(edges: DataFrame, catalog: DataFrame, count: int = 10) -> Data
     )
     candidates = between_pages(offers).groupBy("src", "dst").agg(F.max("score").alias("score"))
     candidates = candidates.join(links.select("src", "dst"), ["src", "dst"], "anti")
-    return top_per_group(candidates, "src", best_first, count).select("src", "position", "dst", "score")
+    best = top_per_group(candidates, "src", best_first, count)
+    return best.select("src", "position", "dst", "score")
 
 
 def _habits(links: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """`dst` with its `popular` chance, and `site` and `dst` with all three chances."""
-    targets = links.groupBy("dst", F.col("dst_site").alias("site")).agg(F.count("*").alias("internal"))
+    targets = links.groupBy("dst", "dst_site").count().toDF("dst", "site", "internal")
     popular = targets.select("dst", (F.col("internal") / max(links.count(), 1)).alias("popular"))
-    linked = links.groupBy("dst", F.col("src_site").alias("site")).agg(F.count("*").alias("familiar"))
+    linked = links.groupBy("dst", "src_site").count().toDF("dst", "site", "familiar")
     sums = [F.sum(habit).alias(habit) for habit in ("internal", "familiar")]
     counts = targets.unionByName(linked, allowMissingColumns=True).where(F.col("site").isNotNull())
     counts = store(counts.groupBy("site", "dst").agg(*sums))
@@ -76,7 +77,8 @@ def _habits(links: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
 def _fit_weights(links: DataFrame, hot: HotKeys) -> dict[str, float]:
     cut = links.agg(F.percentile_approx("since", 1 - HELD_OUT_SHARE)).first()[0] or 0
     popular, by_site = _habits(links.where(F.col("since") <= cut), hot)
-    newest = links.where(F.col("since") > cut).groupBy(F.col("src_site").alias("site"), "dst").count()
+    newest = links.where(F.col("since") > cut)
+    newest = newest.groupBy(F.col("src_site").alias("site"), "dst").count()
     newest = newest.join(by_site.drop("popular"), ["site", "dst"], "left")
     newest = checkpoint(lookup(newest, popular, "dst", hot=hot).select("count", *HABITS).fillna(0))
 

@@ -86,7 +86,10 @@ def _neighbourhoods(edges: DataFrame, pages: DataFrame) -> DataFrame:
         links.withColumn("outward", F.lit(True))
         .unionByName(reverse(links).withColumn("outward", F.lit(False)))
         .groupBy("src", "dst")
-        .agg(F.bool_or("outward").alias("is_target"), F.bool_or(~F.col("outward")).alias("is_source"))
+        .agg(
+            F.bool_or("outward").alias("is_target"),
+            F.bool_or(~F.col("outward")).alias("is_source"),
+        )
     )
     details = pages.select("page", "site", "is_spam")
     neighbours = label_ends(neighbours, details, hot=find_hot_keys(links, "src", "dst"))

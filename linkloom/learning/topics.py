@@ -1,10 +1,15 @@
-"""Inferring the topics of pages from those of their neighbours."""
+"""Inferring the topics of pages from those of their neighbours.
 
-from pyspark.sql import DataFrame
+Sites join the graph as vertices tied to their pages. At each step a vertex takes the topic with the
+most votes among its neighbours, and votes on with a strength that reflects how clear the choice
+was. Labelled pages keep their topic.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import valid_edges
-from linkloom.operators.graph import open_graph
+from linkloom.operators.edges import between_pages, degrees
+from linkloom.operators.graph import Links, open_graph
 from linkloom.operators.iteration import iterate
 from linkloom.operators.sites import page_sites
 from linkloom.scratch import checkpoint
@@ -13,50 +18,51 @@ from linkloom.scratch import checkpoint
 SITE_WEIGHT = 3.0
 
 
-def infer_topics(edges: DataFrame, catalog: DataFrame, labels: DataFrame, steps: int = 4) -> DataFrame:
-    """`page` and `predicted_topic` for every edge end. `labels` has `page` and `topic`.
+def infer_topics(
+    edges: DataFrame, catalog: DataFrame, labels: DataFrame, steps: int = 4
+) -> DataFrame:
+    """`page` and `predicted_topic` for every edge end.
 
-    Sites join the graph as vertices tied to their pages. At each step a vertex takes the topic with
-    the most votes among its neighbours, and votes on with a strength that reflects how clear the
-    choice was. Labelled pages keep their topic; pages that no vote reaches get the commonest.
-    Labels of pages outside the graph are ignored.
+    `labels` has `page` and `topic`; those of pages outside the graph are ignored. A page that no
+    vote reaches gets the commonest topic, or null if there are no labels.
     """
+    pages = checkpoint(
+        degrees(edges)
+        .select("page")
+        .join(labels.select("page", F.col("topic").alias("given")), "page", "left")
+        .join(page_sites(catalog), "page", "left")
+    )
+    labelled = pages.where(F.col("given").isNotNull())
+    links = between_pages(edges).select(_vertex("src"), _vertex("dst"), F.lit(1.0))
+    homes = pages.where(F.col("site").isNotNull())
+    homes = homes.select(_vertex("page"), _vertex("site", is_site=True), F.lit(SITE_WEIGHT))
 
-    def vertex(name: str, is_site: bool = False):
-        return F.struct(F.lit(is_site).alias("is_site"), F.col(name).alias("name"))
-
-    edges = valid_edges(edges)
-    pages = checkpoint(edges.select(F.explode(F.array("src", "dst")).alias("page")).distinct())
-    labels = checkpoint(labels.where(F.col("topic").isNotNull()).join(pages, "page", "semi"))
-    links = edges.select(vertex("src"), vertex("dst"), F.lit(1.0))
-    homes = page_sites(catalog).join(pages, "page", "semi")
-    homes = homes.select(vertex("page"), vertex("site", is_site=True), F.lit(SITE_WEIGHT))
-
-    with open_graph(links.union(checkpoint(homes)).toDF("src", "dst", "weight")) as graph:
-        ties = graph.links("both", F.max(F.when(F.col("src") != F.col("dst"), F.col("weight"))))
-        given = labels.select(vertex("page").alias("page"), F.col("topic").alias("given"))
-        given = checkpoint(graph.numbered(given, "left").repartition("id"))
-
-        def vote(state: DataFrame) -> DataFrame:
-            votes = ties.send(state).groupBy("dst", "topic")
-            votes = votes.agg(F.sum(F.col("strength") * F.col("weight")).alias("votes"))
-            winners = votes.groupBy(F.col("dst").alias("id")).agg(
-                F.max_by("topic", F.struct(F.round("votes", 9), "topic")).alias("topic"),
-                (F.max("votes") / (F.sum("votes") + 1)).alias("strength"),
-            )
-            return _keep_given(given.join(winners, "id", "left"))
-
+    with open_graph(links.union(homes).toDF("src", "dst", "weight")) as graph:
+        ties = graph.links("both", F.max("weight"))
+        given = graph.numbered(labelled.select(_vertex("page").alias("page"), "given"), "left")
+        given = checkpoint(given.repartition("id"))
         start = given.select("id", F.col("given").alias("topic"), F.lit(1.0).alias("strength"))
-        voted = iterate(start.dropna(), vote, steps)
+        voted = iterate(start.dropna(), lambda voters: _vote(voters, ties, given), steps)
 
     voted = graph.named(voted).where(~F.col("page.is_site"))
     voted = voted.select(F.col("page.name").alias("page"), "topic")
-    commonest = labels.groupBy("topic").count().agg(F.max_by("topic", F.struct("count", "topic")))
-    topic = F.coalesce("topic", commonest.scalar()).alias("predicted_topic")
+    commonest = labelled.groupBy("given").count().agg(F.max_by("given", F.struct("count", "given")))
+    topic = F.coalesce("given", "topic", commonest.scalar()).alias("predicted_topic")
     return pages.join(voted, "page", "left").select("page", topic)
 
 
-def _keep_given(pages: DataFrame) -> DataFrame:
-    strength = F.when(F.col("given").isNull(), F.col("strength")).otherwise(1.0)
-    topic = F.coalesce("given", "topic")
-    return pages.select("id", topic.alias("topic"), strength.alias("strength")).dropna()
+def _vertex(name: str, is_site: bool = False) -> Column:
+    return F.struct(F.lit(is_site).alias("is_site"), F.col(name).alias("name"))
+
+
+def _vote(voters: DataFrame, ties: Links, given: DataFrame) -> DataFrame:
+    """`id`, `topic` and `strength` of the vertices that have a topic after one more step."""
+    votes = F.sum(F.col("strength") * F.col("weight")).alias("votes")
+    tallies = ties.send(voters).groupBy("dst", "topic").agg(votes)
+    winners = tallies.groupBy(F.col("dst").alias("id")).agg(
+        F.max_by("topic", F.struct(F.round("votes", 9), "topic")).alias("topic"),
+        (F.max("votes") / (F.sum("votes") + 1)).alias("strength"),
+    )
+    topic = F.coalesce("given", "topic").alias("topic")
+    strength = F.when(F.col("given").isNull(), F.col("strength")).otherwise(1.0).alias("strength")
+    return given.join(winners, "id", "left").select("id", topic, strength).dropna()

@@ -7,7 +7,8 @@ hubs, are never expanded. Each page carries the short list of hubs that link to
 - A pair that shares only hubs is more similar the fewer in-links it has. Of the pages with the same
   hub list, only the few with the fewest in-links can therefore be anyone's best match.
 
-Together the two give the exact answer.
+Together the two give the exact answer. Sources beyond the `MAX_HUBS` largest count as ordinary,
+whatever their size, with their pairs spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import both_directions, distinct_links, label_ends
 from linkloom.operators.ordering import top_per_group, top_rows
 from linkloom.operators.page_ids import number_pages
-from linkloom.operators.skew import find_hot_keys, lookup
+from linkloom.operators.skew import find_hot_keys, lookup, pair_up
 from linkloom.scratch import store
-from linkloom.session import shuffle_partitions
 
 MIN_SHARED_SOURCES = 2
 HUB_LINKS = 200
@@ -47,8 +47,8 @@ def related_pages(edges: DataFrame, count: int = 5, hub_links: int = HUB_LINKS)
     ordinary = _best(_pairs_under_sources(links.where(F.col("hub").isNull()), pages), count)
     by_hubs = _best(_pairs_under_hubs(pages, count), count)
     # A pair found both ways has its full count in the first.
-    either = ordinary.unionByName(by_hubs).groupBy("page", "related_page")
-    either = either.agg(*(F.max(name).alias(name) for name in ("shared_sources", "total_in_degree")))
+    counts = [F.max(name).alias(name) for name in ("shared_sources", "total_in_degree")]
+    either = ordinary.unionByName(by_hubs).groupBy("page", "related_page").agg(*counts)
     return _best(either, count).select(
         "page", "position", "related_page", "shared_sources", "similarity"
     )
@@ -65,12 +65,10 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 def _pairs_under_sources(links: DataFrame, pages: DataFrame) -> DataFrame:
     hot = find_hot_keys(links, "dst")
     flags = pages.select(F.col("id").alias("dst"), (F.size("hubs") > 0).alias("has_hub"))
-    cited = lookup(links, flags, "dst", hot=hot).select("src", "dst", "has_hub")
-    # The join multiplies rows, so its tasks must not be merged for having little input.
-    cited = cited.repartition(shuffle_partitions(links.sparkSession), "src")
+    cited = store(lookup(links, flags, "dst", hot=hot).select("src", "dst", "has_hub"))
+    first, second = (cited.toDF("source", end, f"{end}_has_hub") for end in ("src", "dst"))
     pairs = (
-        cited.toDF("source", "src", "src_has_hub")
-        .join(cited.toDF("source", "dst", "dst_has_hub"), "source")
+        pair_up(first, second, "source")
         .where(F.col("src") < F.col("dst"))
         .groupBy("src", "dst", (F.col("src_has_hub") & F.col("dst_has_hub")).alias("may_share_hub"))
         .count()
@@ -99,13 +97,13 @@ def _pairs_under_hubs(pages: DataFrame, count: int) -> DataFrame:
         return rows.withColumn("hub", F.explode(F.slice(hubs, 2, MAX_HUBS)))
 
     met = (
-        lookup(by_hub(lists, "src_hubs"), by_hub(leaders, "dst_hubs"), "hub")
+        pair_up(by_hub(lists, "src_hubs"), by_hub(leaders, "dst_hubs"), "hub")
         .where(F.col("hub") == F.array_max(_common_hubs()))
         .withColumn("match", F.struct("src_hubs", F.size(_common_hubs()).alias("shared")))
     )
-    matches = top_per_group(met, "match", fewest_links, wanted).withColumnRenamed("src_hubs", "hubs")
+    matches = top_per_group(met, "match", fewest_links, wanted)
     return (
-        lookup(pages, matches, "hubs")
+        lookup(pages, matches.withColumnRenamed("src_hubs", "hubs"), "hubs")
         .where(F.col("page") != F.col("related_page"))
         .select(
             "page",

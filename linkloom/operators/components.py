@@ -44,7 +44,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     if not final:
         ends = _label_links(graph, labels, find_hot_keys(graph.edges, "src", "dst"))
         contracted = distinct_links(ends.select("src_label", "dst_label").toDF("src", "dst"))
-        merged = weak_components(store(contracted)).select(F.col("page").alias("label"), "component")
+        merged = weak_components(store(contracted)).withColumnRenamed("page", "label")
         labels = lookup(labels, merged, "label", "left")
         labels = labels.select("id", F.coalesce("component", "label").alias("label"))
     return name_groups(graph.named(labels), "component").drop("label")
@@ -68,7 +68,7 @@ def _strong_labels(edges: DataFrame, max_local_links: int) -> tuple[LinkGraph, D
 
     Every page learns the smallest id that reaches it and the smallest that it reaches. If the two
     are equal, it shares that page's component. Otherwise the pair marks a zone, and no component
-    spans two zones, so each can be solved alone: small ones within tasks, large ones like the whole.
+    spans two zones, so each is solved alone: small ones within tasks, large ones like the whole.
     """
     with open_graph(edges) as graph:
         # The best-connected page goes first, which settles the giant component in this pass.

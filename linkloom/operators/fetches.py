@@ -21,7 +21,7 @@ def has_link_list() -> Column:
 
 
 def observations(fetches: DataFrame) -> DataFrame:
-    """The fetches that tell something. `links` has no null elements, and is null for a gone page."""
+    """The fetches that tell something. `links` holds no nulls, and is null for a gone page."""
     links = F.when(has_link_list(), F.array_compact("links"))
     usable = fetches.where(has_link_list() | (F.col("outcome") == "gone"))
     return usable.select("page", "fetch_id", "fetched_at", links.alias("links"))
@@ -92,7 +92,8 @@ def _differences(seen: DataFrame, hot: HotKeys) -> DataFrame:
     """Each observation once, with the arrays of targets `added` and `removed` by it."""
     targets = F.coalesce(F.array_distinct("links"), F.array())
     once = seen.select("page", *FETCH_ORDER, targets.alias("targets")).distinct()
-    paired = with_previous(once, "page", FETCH_ORDER, F.struct("fetch_id", "targets"), "before", hot)
+    shown = F.struct("fetch_id", "targets")
+    paired = with_previous(once, "page", FETCH_ORDER, shown, "before", hot)
     before = F.coalesce("before.targets", F.array())
     return paired.select(
         "page",

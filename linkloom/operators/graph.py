@@ -110,7 +110,9 @@ class LinkGraph:
         pairs = pairs.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
         return Links(self.cache(pairs), hot_sources)
 
-    def lay_out(self, edges: DataFrame, hot_sources: HotKeys, weight: Column | None = None) -> Links:
+    def lay_out(
+        self, edges: DataFrame, hot_sources: HotKeys, weight: Column | None = None
+    ) -> Links:
         """Like `links`, for any edges between this graph's ids."""
         return Links(self.cache(_merged_by_source(edges, hot_sources, weight)), hot_sources)
 

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import between_pages
 from linkloom.operators.ordering import with_group_position
 from linkloom.operators.page_ids import number_pages
-from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
+from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
 from linkloom.scratch import store
 
-# Where a key's rows multiply in a join, this many are already worth spreading.
-_HOT_PAIRING_ROWS = 1000
 # Keeps a bound that is a whole number from being rounded to the wrong side.
 _SLACK = 1e-6
 
@@ -39,7 +37,8 @@ def mirror_pages(edges: DataFrame, min_similarity: float = 0.8, min_targets: int
     models = members.groupBy("set").agg(F.min("id").alias("src"), F.count("*").alias("copies"))
 
     popularity = graph.pages.select(F.col("id").alias("dst"), "in_degree")
-    targets = lookup(lookup(links, models.drop("copies"), "src", hot=hot), popularity, "dst", hot=hot)
+    targets = lookup(links, models.drop("copies"), "src", hot=hot)
+    targets = lookup(targets, popularity, "dst", hot=hot)
     targets = store(with_group_position(targets, "src", ["in_degree", "dst"], hot=hot))
     similar = _measure(_candidates(targets, min_similarity), links, hot)
     equal = models.where(F.col("copies") > 1).select("set", "set", F.lit(1.0))
@@ -64,7 +63,7 @@ def _candidates(targets: DataFrame, threshold: float) -> DataFrame:
     smaller, larger = prefix("a", 2 * overlap), prefix("b", threshold)
     needed = (F.col("set_a.size") + F.col("set_b.size")) * overlap - _SLACK
     return (
-        lookup(larger, smaller, "dst", hot=find_hot_keys(larger, "dst", above=_HOT_PAIRING_ROWS))
+        pair_up(larger, smaller, "dst")
         .where(F.col("set_a") < F.col("set_b"))
         .where(F.least(remaining("a"), remaining("b")) >= needed)
         .select("a", "b", "set_a", "set_b")
@@ -86,10 +85,9 @@ def _measure(candidates: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame
 
 def _page_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Put back the pages of each set. Every row made here is part of the answer, or its reverse."""
-    hot = find_hot_keys(members, "set", above=_HOT_PAIRING_ROWS)
     members = members.select("set", "page")
-    halves = lookup(members.toDF("set_a", "a"), set_pairs, "set_a", hot=hot)
-    pairs = lookup(members.toDF("set_b", "b"), halves, "set_b", hot=hot)
+    halves = pair_up(members.toDF("set_a", "a"), set_pairs, "set_a")
+    pairs = pair_up(members.toDF("set_b", "b"), halves, "set_b")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("page_a"), F.greatest("a", "b").alias("page_b"), "similarity"
     )

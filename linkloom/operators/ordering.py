@@ -34,7 +34,8 @@ def number_sorted(rows: DataFrame, name: str = "position") -> DataFrame:
 
 def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add, under each keyword, the sum of that amount over all rows up to and including this."""
-    sliced = checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     earlier = _earlier_slices(sliced, *(F.sum(amount) for amount in amounts.values()))
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {

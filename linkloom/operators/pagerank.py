@@ -30,7 +30,7 @@ def run_walks(
     """
     with open_graph(edges, extra_pages) as graph:
         ranks = Walker(graph, graph.shares(weight), attributes).run(walks, iterations)
-    return graph.pages.join(ranks, "id").select("page", "out_degree", "in_degree", *walks)
+    return graph.pages.join(ranks.select("id", *walks), "id").drop("id")
 
 
 def rank_edges(

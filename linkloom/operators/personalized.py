@@ -1,11 +1,11 @@
 """Ranks as seen from chosen pages: every random jump goes back to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import LinkGraph, Links, open_graph
+from linkloom.operators.graph import LinkGraph, open_graph
 from linkloom.operators.iteration import check_iterations, union_all
-from linkloom.operators.ordering import with_position
+from linkloom.operators.ordering import with_group_position, with_position
 from linkloom.operators.skew import lookup
 from linkloom.operators.walks import DAMPING, ITERATIONS, Walk, Walker
 from linkloom.scratch import checkpoint
@@ -22,34 +22,23 @@ def rank_by_topic(
     are in the graph. Topics are ranked side by side, several to a run.
     """
     with open_graph(edges) as graph:
-        seeds = checkpoint(starts.select("topic", "page").distinct().join(graph.pages, "page", "semi"))
-        sizes = seeds.groupBy("topic").agg((1 / F.count("*")).alias("jump"))
-        topics = with_position(sizes, ["topic"], "number")
+        seeds = starts.select("topic", "page").distinct()
+        seeds = checkpoint(seeds.join(graph.pages, "page", "semi"))
+        jumps = seeds.groupBy("topic").agg((1 / F.count("*")).alias("jump"))
+        topics = with_position(jumps, ["topic"], "number")
         seeds = lookup(seeds, topics, "topic")
-        numbers = range(1, max(topics.count(), 1) + 1)
-        runs = [numbers[first:][:TOPICS_PER_RUN] for first in range(0, len(numbers), TOPICS_PER_RUN)]
-        links = graph.shares()
-        ranks = union_all(_rank_topics(graph, links, seeds, run, iterations, damping) for run in runs)
-    return graph.named(ranks).select("topic", "page", "rank")
-
 
-def _rank_topics(
-    graph: LinkGraph, links: Links, seeds: DataFrame, numbers: range, steps: int, damping: float
-) -> DataFrame:
-    seeds = seeds.where(F.col("number").isin(*numbers))
-    jumps = seeds.groupBy("page").agg(
-        F.map_from_entries(F.collect_list(F.struct("number", "jump"))).alias("jumps")
-    )
-    walks = {}
-    for number in numbers:
-        jump = F.coalesce(F.col("jumps")[number], F.lit(0.0))
-        walks[f"topic_{number}"] = Walk(damping, initial=jump, jump=jump)
-    ranks = Walker(graph, links, jumps).run(walks, steps)
+        links, runs = graph.shares(), []
+        last = max(topics.count(), 1)
+        for first in range(1, last + 1, TOPICS_PER_RUN):
+            numbers = range(first, last + 1)[:TOPICS_PER_RUN]
+            walks = {f"rank_{number}": _topic_walk(number, damping) for number in numbers}
+            state = Walker(graph, links, _jump_columns(seeds, numbers)).run(walks, iterations)
+            by_number = F.map_from_arrays(F.lit(list(numbers)), F.array(*walks))
+            runs.append(state.select("id", F.explode(by_number).alias("number", "rank")))
 
-    # One row per topic of this run.
-    names = seeds.select((F.col("number") - numbers.start).alias("column"), "topic").distinct()
-    ranks = ranks.select("id", F.posexplode(F.array(*walks)).alias("column", "rank"))
-    return ranks.where(F.col("rank") > 0).join(F.broadcast(names), "column").drop("column")
+    ranks = lookup(union_all(runs).where(F.col("rank") > 0), topics, "number")
+    return graph.named(ranks).select("topic", "page", "rank")
 
 
 def estimate_personal_ranks(
@@ -63,26 +52,26 @@ def estimate_personal_ranks(
 ) -> DataFrame:
     """`origin`, `page` and estimated `score`: a personal ranking for each of many origins.
 
-    Exact rankings would need a row for every origin and page. Here rank that has thinned out below
-    `grain` is rounded, up to one grain or down to nothing, with odds that leave its expected value
-    unchanged. An origin then keeps about 1 / grain rows at most, and a score's standard error is
-    around sqrt(grain * score) or less. The odds are drawn from hashes, so a retry repeats them.
+    Exact rankings would need a row for every origin and page. Here rank moves in pieces of at least
+    one `grain`. Where it is too thin to cover all of a page's edges, it takes an evenly spaced
+    choice of them, with odds that leave every expected score unchanged. An origin therefore has at
+    most 1 / grain rows per step, whatever hubs it meets, and a score's standard error is around
+    sqrt(grain * score) or less. Choices come from hashes, so a retry repeats them.
     """
     check_iterations(iterations)
     with open_graph(edges) as graph:
-        links = graph.shares()
-        moving = graph.numbered(origins.select("page").distinct())
-        moving = checkpoint(moving.select(F.col("id").alias("origin"), "id", F.lit(1.0).alias("mass")))
+        exits = graph.cache(_numbered_exits(graph).repartition("id", "exit")).hint("shuffle_hash")
+        found = graph.pages.join(origins.select("page").distinct(), "page", "semi")
+        moving = found.select(F.col("id").alias("origin"), "id", "out_degree")
+        moving = checkpoint(moving.withColumn("mass", F.lit(1.0)))
         scores = []
         for step in range(iterations):
             scores.append(moving.withColumn("mass", F.col("mass") * (1 - damping)))
-            sent = F.col("mass") * F.col("weight") * damping
-            draw = F.pmod(F.xxhash64("origin", "id", "dst", F.lit(step)), F.lit(2**40)) / 2**40
             moving = checkpoint(
-                links.send_many(moving)
-                .where(sent > draw * grain)
-                .groupBy("origin", F.col("dst").alias("id"))
-                .agg(F.sum(F.greatest(sent, F.lit(grain))).alias("mass"))
+                _choose_exits(moving, F.col("mass") * damping, grain, step)
+                .join(exits, ["id", "exit"])
+                .groupBy("origin", F.col("dst").alias("id"), "out_degree")
+                .agg(F.sum("mass").alias("mass"))
             )
 
     totals = union_all([*scores, moving]).groupBy("origin", "id").agg(F.sum("mass").alias("score"))
@@ -90,3 +79,47 @@ def estimate_personal_ranks(
     named = lookup(totals, graph.pages.select("id", F.col("page").alias("reached")), "id")
     named = graph.named(named.select(F.col("origin").alias("id"), "reached", "score"))
     return named.toDF("origin", "page", "score")
+
+
+def _topic_walk(number: int, damping: float) -> Walk:
+    jump = F.coalesce(f"jump_{number}", F.lit(0.0))
+    return Walk(damping, initial=jump, jump=jump)
+
+
+def _jump_columns(seeds: DataFrame, numbers: range) -> DataFrame:
+    jumps = [
+        F.max(F.when(F.col("number") == number, F.col("jump"))).alias(f"jump_{number}")
+        for number in numbers
+    ]
+    return seeds.groupBy("page").agg(*jumps)
+
+
+def _numbered_exits(graph: LinkGraph) -> DataFrame:
+    """Every edge as its source's `id`, an `exit` number from 1, its `dst` and that `out_degree`."""
+    edges = checkpoint(graph.edges.select("src", "dst", F.monotonically_increasing_id().alias("n")))
+    edges = with_group_position(edges, "src", ["dst", "n"], "exit", graph.hot_sources("forward"))
+    targets = graph.pages.select(F.col("id").alias("dst"), "out_degree")
+    edges = edges.select(F.col("src").alias("id"), "exit", "dst")
+    return lookup(edges, targets, "dst", hot=graph.hot_sources("backward"))
+
+
+def _choose_exits(moving: DataFrame, sent: Column, grain: float, step: int) -> DataFrame:
+    """Cut what each row sends into equal pieces, each with the `exit` that it takes."""
+
+    def draw(purpose: str, below: Column) -> Column:
+        return F.pmod(F.xxhash64("origin", "id", F.lit(step), F.lit(purpose)), below)
+
+    degree = F.col("out_degree")
+    # Less than a grain is rounded up to one or down to nothing.
+    survives = sent > grain * draw("survival", F.lit(2**40)) / 2**40
+    pieces = moving.where((degree > 0) & survives).withColumns(
+        {
+            "pieces": F.least(degree, F.greatest(F.floor(sent / grain), F.lit(1))),
+            "mass": F.greatest(sent, F.lit(grain)),
+            "offset": draw("offset", degree),
+        }
+    )
+    pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
+    chosen = (F.col("offset") + F.floor(F.col("piece") * degree / F.col("pieces"))) % degree + 1
+    mass = F.col("mass") / F.col("pieces")
+    return pieces.select("origin", "id", chosen.alias("exit"), mass.alias("mass"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import comparable, is_finite
@@ -80,36 +80,36 @@ def rank_agreement(pages: DataFrame, baselines: Sequence[str]) -> DataFrame:
 
     A page counts where its baseline is finite. The result is null if either side is constant.
     """
-    pairs = pages.select(
-        "page",
-        comparable(F.col("rank")).alias("rank"),
-        F.posexplode(F.array(*(F.col(name).cast("double") for name in baselines))).alias("index", "other"),
-    ).where(is_finite(F.col("other")))
-    sides = pairs.select("page", "index", F.posexplode(F.array("rank", "other")).alias("side", "value"))
-    sides = checkpoint(sides.select("page", F.struct("index", "side", "value").alias("level")))
-
-    # One sort serves all series: it shifts each by a constant, which a correlation ignores.
-    levels = with_running_totals(sides.groupBy("level").count(), ["level"], last=F.col("count"))
-    places = levels.select("level", (F.col("last") - (F.col("count") - 1) / 2).alias("place"))
-    placed = (
-        lookup(sides, places, "level")
-        .groupBy("level.index", "page")
-        .agg(
-            F.max(F.when(F.col("level.side") == 0, F.col("place"))).alias("x"),
-            F.max(F.when(F.col("level.side") == 1, F.col("place"))).alias("y"),
-        )
+    values = F.array(*(F.col(name).cast("double") for name in baselines))
+    by_name = F.map_from_arrays(F.lit(list(baselines)), values)
+    compared = pages.select("page", "rank", F.explode(by_name).alias("baseline", "other"))
+    sides = F.create_map(F.lit("x"), comparable(F.col("rank")), F.lit("y"), "other")
+    series = compared.where(is_finite(F.col("other"))).select(
+        "page", "baseline", F.explode(sides).alias("side", "value")
     )
+    places = [F.max(F.when(F.col("side") == side, F.col("place"))).alias(side) for side in "xy"]
+    placed = _average_places(series).groupBy("baseline", "page").agg(*places)
+    results = F.array(*map(_correlation, baselines))
+    return placed.agg(results.alias("results")).select(F.inline("results"))
 
-    results = []
-    for index, name in enumerate(baselines):
-        x, y = (F.when(F.col("index") == index, F.col(side)) for side in ("x", "y"))
-        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        spearman = F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-        results.append(
-            F.struct(
-                F.lit(name).alias("baseline"),
-                F.count(x).alias("page_count"),
-                spearman.alias("spearman"),
-            )
-        )
-    return placed.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+def _average_places(series: DataFrame) -> DataFrame:
+    """The `place` of each value within its baseline and side; ties get the average of theirs.
+
+    One sort serves all series. It shifts each by a constant, which a correlation ignores.
+    """
+    rows = checkpoint(series.select("page", F.struct("baseline", "side", "value").alias("level")))
+    levels = with_running_totals(rows.groupBy("level").count(), ["level"], last=F.col("count"))
+    place = (F.col("last") - (F.col("count") - 1) / 2).alias("place")
+    return lookup(rows, levels, "level").select("page", "level.baseline", "level.side", place)
+
+
+def _correlation(baseline: str) -> Column:
+    x, y = (F.when(F.col("baseline") == baseline, F.col(side)) for side in "xy")
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.struct(
+        F.lit(baseline).alias("baseline"),
+        F.count(x).alias("page_count"),
+        F.when(varies, correlation).alias("spearman"),
+    )

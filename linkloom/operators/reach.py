@@ -46,7 +46,7 @@ def estimate_supporters(edges: DataFrame, max_hops: int = 3) -> DataFrame:
             merged = F.hll_union_agg("sketch").alias("sketch")
             balls += every_state(balls[0], lambda ball: links.gather(ball, merged), max_hops - 1)
 
-    others = F.hll_sketch_estimate("sketch") - 1
-    counts = by_iteration(balls).select("id", F.col("iteration").alias("hops"), others.alias("count"))
-    so_far = F.max("count").over(Window.partitionBy("id").orderBy("hops"))
+    others = (F.hll_sketch_estimate("sketch") - 1).alias("others")
+    counts = by_iteration(balls).select("id", F.col("iteration").alias("hops"), others)
+    so_far = F.max("others").over(Window.partitionBy("id").orderBy("hops"))
     return graph.named(counts.select("id", "hops", so_far.alias("supporters")))

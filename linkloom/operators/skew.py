@@ -1,5 +1,6 @@
 """Finding the keys that hold a large share of a table, and spreading them over many tasks."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,14 @@ DEFAULT_HOT_ROWS = 25_000
 # Any further key holds under a thousandth of the rows, and takes the ordinary route.
 MAX_HOT_KEYS = 1000
 
+# Where a join pairs the rows of a key with each other, this few are already worth spreading.
+HOT_PAIRING_ROWS = 1000
+
 SALT = "_salt"
 
+# A recomputed sum may differ in its last bit, and a recomputed map in its order.
+_UNSTABLE_TYPE = re.compile("double|float|map<")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -34,11 +41,10 @@ class HotKeys:
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a salt that deals the rows of each hot key out over all partitions.
 
-        The salt is a hash of the row, so a retried task makes the same choices. Doubles are left
-        out of it, since a recomputed sum may differ in its last bit. Copies of a row stay
-        together: aggregate them first.
+        The salt is a hash of the row, so a retried task makes the same choices. Copies of a row
+        stay together: aggregate them first.
         """
-        stable = [name for name, kind in rows.dtypes if name == key or "double" not in kind]
+        stable = [key, *(name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind))]
         salt = F.pmod(F.xxhash64(*stable), F.lit(_salt_count(rows.sparkSession))).cast("int")
         return rows.withColumn(SALT, F.when(self.contain(key), salt).otherwise(0))
 
@@ -91,6 +97,17 @@ def lookup(
     return joined.drop(SALT)
 
 
+def pair_up(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """An inner join whose output may be far larger than its input.
+
+    Keys are split sooner than in `lookup`, and tasks are not merged for having little to read.
+    """
+    hot, keys = find_hot_keys(rows, key, above=HOT_PAIRING_ROWS), [key]
+    if hot:
+        rows, partners, keys = hot.scatter(rows, key), hot.replicate(partners, key), [key, SALT]
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).join(partners, keys)
+
+
 def _salt_count(spark: SparkSession) -> int:
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
     return 4 * shuffle_partitions(spark)

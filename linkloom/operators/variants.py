@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
 from linkloom.functions.times import utc_month
-from linkloom.operators.edges import valid_edges
+from linkloom.operators.edges import counted_edges, reverse, valid_edges
 from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import by_iteration, check_iterations
 from linkloom.operators.pagerank import rank_edges, run_walks
+from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker
-from linkloom.scratch import checkpoint, checkpoint_measured
+from linkloom.scratch import checkpoint, checkpoint_measured, store
 
 
 def rank_weighted(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -64,11 +65,10 @@ def damping_sweep(
 ) -> DataFrame:
     """`damping_percent`, `page` and `rank` for several damping factors, in one run."""
     walks = {f"at_{percent}": Walk(percent / 100) for percent in percents}
-    rows = [
-        F.struct(F.lit(percent).alias("damping_percent"), "page", F.col(f"at_{percent}").alias("rank"))
-        for percent in percents
-    ]
-    return run_walks(edges, walks, iterations).select(F.inline(F.array(*rows)))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), F.array(*walks))
+    ranks = run_walks(edges, walks, iterations)
+    ranks = ranks.select("page", F.explode(by_percent).alias("damping_percent", "rank"))
+    return ranks.select("damping_percent", "page", "rank")
 
 
 def compare_modes(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -96,6 +96,26 @@ def trusted_rank_share(
     return ranks.select("page", *walks, share.alias("trusted_share"))
 
 
+def distrust_rank(edges: DataFrame, spam: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """Each page's `distrust`: rank that starts at the `spam` pages and flows against the links.
+
+    Honest pages seldom link to spam, so a page that leads there is worth a review.
+    """
+    flags = spam.select("page").distinct().withColumn("blame", F.lit(1.0))
+    blame = F.coalesce("blame", F.lit(0.0))
+    walks = {"distrust": Walk(initial=blame, jump=blame)}
+    return run_walks(reverse(edges), walks, iterations, attributes=flags).select("page", "distrust")
+
+
+def rank_without(edges: DataFrame, silenced: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """Each page's `rank`, and the `remaining_rank` it would have if `silenced` pages sent none."""
+    flags = silenced.select(F.col("page").alias("src")).distinct().withColumn("mute", F.lit(True))
+    flagged = store(lookup(counted_edges(edges), flags, "src", "left", find_hot_keys(edges, "src")))
+    voiced = F.when(F.col("mute").isNull(), F.col("copies"))
+    remaining = rank_edges(flagged, iterations, weight=F.sum(voiced)).toDF("page", "remaining_rank")
+    return rank_edges(flagged, iterations, weight=F.sum("copies")).join(remaining, "page")
+
+
 def rank_by_month(
     edges: DataFrame, months: Sequence[date] | None = None, iterations: int = ITERATIONS
 ) -> DataFrame:

@@ -80,6 +80,9 @@ def resume_run(
 
     Returns the last complete step that was found, or None if the run had to start afresh.
     """
+    if not is_complete(spark, state_folder(output, iterations)):
+        # A report beside unfinished states is that of a shorter run, and must not pass for this.
+        refuse_existing(spark, report_folder(output))
     found = write_states(
         spark, source, output, iterations=iterations, damping=damping, strict=strict
     )

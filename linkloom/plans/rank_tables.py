@@ -70,13 +70,14 @@ class PublishedRanks:
             raise ValueError(f"A run later than {run_date} is already published")
         is_ranked = F.col("run_date").isNotNull()
         was_saved = F.col("action").isNotNull()
+        action = F.when(~is_ranked, "kept").when(was_saved, "updated").otherwise("inserted")
         fresh = ranks.select("page", "rank", F.lit(run_date).alias("run_date"))
         merged = self.read().join(fresh, "page", "full").select(
             "page",
             F.when(is_ranked, F.col("rank")).otherwise(F.col("rank_value")).alias("rank_value"),
             F.coalesce("run_date", "ranked_on").alias("ranked_on"),
             F.col("rank_value").alias("previous_rank"),
-            F.when(~is_ranked, "kept").when(was_saved, "updated").otherwise("inserted").alias("action"),
+            action.alias("action"),
         )
         self._table.publish(merged, version)
 

@@ -46,9 +46,10 @@ def validate_adjacency(
 def validate_state(
     lines: DataFrame, *, strict: bool = False, quarantine: str | None = None
 ) -> DataFrame:
-    """State lines with `no_rank`, a `bad_rank` or `low_rank`, a `repeated_page` or `missing_target`."""
+    """State lines with an unusable or low rank, a repeated page, or a target that has no line."""
     rows = parse_state(screen(lines, state_problem(), strict=strict, quarantine=quarantine))
-    targets = rows.select("line_id", "file_name", F.explode(F.array_distinct("links")).alias("page"))
+    target = F.explode(F.array_distinct("links")).alias("page")
+    targets = rows.select("line_id", "file_name", target)
     missing = lookup(targets, rows.select("page").distinct(), "page", "anti")
     return union_all(
         [

@@ -63,8 +63,8 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vanished pages that are still linked to, and the published rank wasted on them."""
     gone = fetches.vanished_pages(inputs.fetches(spark, data_dir))
-    linked = flow.links_into(inputs.edges(spark, data_dir), gone, inputs.saved_ranks(spark, data_dir))
-    return linked.withColumnRenamed("incoming_rank", "wasted_rank")
+    edges, ranks = inputs.edges(spark, data_dir), inputs.saved_ranks(spark, data_dir)
+    return flow.links_into(edges, gone, ranks).withColumnRenamed("incoming_rank", "wasted_rank")
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def continue_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjacency files as a typed table."""
     source = inputs.adjacency_files(spark, data_dir)
-    rows = adjacency.read_adjacency(spark, source, strict=False, quarantine=quarantine_beside(source))
+    quarantine = quarantine_beside(source)
+    rows = adjacency.read_adjacency(spark, source, strict=False, quarantine=quarantine)
     return rows.select("file_name", "page", "links")
 
 

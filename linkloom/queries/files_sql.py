@@ -3,14 +3,7 @@
 The two whole runs are missing: the order of nearly equal ranks depends on the order of summation.
 """
 
-from linkloom.queries.inputs_sql import (
-    ADJACENCY,
-    SAVED,
-    SHARES,
-    STATE,
-    is_writable,
-    walk,
-)
+from linkloom.queries.inputs_sql import ADJACENCY, SAVED, SHARES, STATE, is_writable, walk
 from linkloom.queries.steps_sql import NEXT_STATE, REPORT_LINE
 
 BUILD_INITIAL_STATE = f"""WITH {ADJACENCY}

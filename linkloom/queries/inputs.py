@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators import reviews
 from linkloom.scratch import scratch_folder
 from linkloom.sources.adjacency import parse_adjacency
 from linkloom.sources.lines import write_line_files
@@ -25,6 +26,11 @@ def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "page_fetches")
 
 
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest spam verdict on each reviewed page."""
+    return reviews.verdicts(load_table(spark, data_dir, "page_reviews"))
+
+
 def saved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ranking as `page` and `rank`."""
     saved = load_table(spark, data_dir, "saved_ranks")

@@ -55,11 +55,11 @@ EDGES = "edges AS (SELECT * FROM link_edges WHERE src IS NOT NULL AND dst IS NOT
 
 LINKS = "links AS (SELECT DISTINCT src, dst FROM link_edges WHERE src <> dst)"
 
-# Materialised, or a later comparison of the two sites may be planned as a join of all page pairs.
-SITED = """sited AS MATERIALIZED (
-    SELECT src, dst, a.site AS src_site, b.site AS dst_site
-    FROM link_edges JOIN page_catalog a ON a.page = src JOIN page_catalog b ON b.page = dst
-    WHERE a.site IS NOT NULL AND b.site IS NOT NULL
+SITED = """sited AS (
+    SELECT src, dst,
+        (SELECT site FROM page_catalog WHERE page = src) AS src_site,
+        (SELECT site FROM page_catalog WHERE page = dst) AS dst_site
+    FROM link_edges WHERE src_site IS NOT NULL AND dst_site IS NOT NULL
 )"""
 
 OBSERVATIONS = """observations AS (

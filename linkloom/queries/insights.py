@@ -34,8 +34,9 @@ def rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cut-offs of published rank per topic, for sorting pages into tiers."""
-    pages = inputs.saved_ranks(spark, data_dir).join(inputs.catalog(spark, data_dir), "page", "left")
-    return rank_stats.rank_quantiles(pages.select(sites.or_unknown("topic"), "rank"), "topic")
+    ranks, catalog = inputs.saved_ranks(spark, data_dir), inputs.catalog(spark, data_dir)
+    by_topic = ranks.join(catalog, "page", "left").select(sites.or_unknown("topic"), "rank")
+    return rank_stats.rank_quantiles(by_topic, "topic")
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from linkloom.learning.new_links import predict_links
 from linkloom.learning.spam import spam_scores
 from linkloom.learning.topics import infer_topics
 from linkloom.learning.vectors import page_vectors
-from linkloom.operators.reviews import verdicts
 from linkloom.queries import inputs
 from linkloom.scratch import scratch_folder
-from linkloom.sources.tables import load_table, write_table
+from linkloom.sources.tables import write_table
 
 # Whatever is dated on or after these moments is held out.
 REVIEWS_HELD_OUT = datetime(2025, 3, 1, tzinfo=UTC)
@@ -22,7 +21,7 @@ LINKS_HELD_OUT = datetime(2025, 3, 1, tzinfo=UTC)
 
 def learn_spam_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A link-spam score for every page, learned from the earlier reviews."""
-    labels = verdicts(load_table(spark, data_dir, "page_reviews"))
+    labels = inputs.verdicts(spark, data_dir)
     labels = labels.withColumn("split", _split(F.col("reviewed_at") >= REVIEWS_HELD_OUT))
     edges, catalog = inputs.edges(spark, data_dir), inputs.catalog(spark, data_dir)
     return _with_split(spam_scores(edges, catalog, _training(labels)), labels)
@@ -44,7 +43,8 @@ def learn_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_page_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 32 numbers for every page, stored as a table."""
-    return write_table(page_vectors(inputs.edges(spark, data_dir)), scratch_folder(spark, "vectors"))
+    vectors = page_vectors(inputs.edges(spark, data_dir))
+    return write_table(vectors, scratch_folder(spark, "vectors"))
 
 
 def _split(is_held_out: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import convergence, hits, pagerank, personalized, sites, variants
 from linkloom.operators.edges import sequence_edges
-from linkloom.operators.reviews import verdicts
+from linkloom.operators.links import follow_redirects, resolve_redirects
 from linkloom.plans.rank_tables import (
     MonthlyRanks,
     PublishedRanks,
@@ -98,17 +98,36 @@ def rank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each rank that stems from start pages and pages reviewed as honest."""
-    honest = verdicts(load_table(spark, data_dir, "page_reviews")).where(~F.col("is_spam"))
+    honest = inputs.verdicts(spark, data_dir).where(~F.col("is_spam"))
     trusted = load_table(spark, data_dir, "start_pages").select("page").union(honest.select("page"))
     return variants.trusted_rank_share(inputs.edges(spark, data_dir), trusted)
 
 
 def approx_personal_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rank of each known spam page ends up, to find who benefits."""
-    spam = verdicts(load_table(spark, data_dir, "page_reviews")).where("is_spam")
+    spam = inputs.verdicts(spark, data_dir).where("is_spam")
     return personalized.estimate_personal_ranks(inputs.edges(spark, data_dir), spam)
 
 
+def distrust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each page leads to known spam, to choose what to review next."""
+    spam = inputs.verdicts(spark, data_dir).where("is_spam")
+    return variants.distrust_rank(inputs.edges(spark, data_dir), spam)
+
+
+def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page's rank would fall to if the links of known spam pages were ignored."""
+    spam = inputs.verdicts(spark, data_dir).where("is_spam")
+    return variants.rank_without(inputs.edges(spark, data_dir), spam)
+
+
+def rank_through_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks in which a link to a redirect is credited to the page at the end of its chain."""
+    redirects = resolve_redirects(inputs.catalog(spark, data_dir))
+    edges = store(follow_redirects(inputs.edges(spark, data_dir), redirects))
+    return pagerank.rank_edges(edges, weight=F.sum("copies"))
+
+
 def rank_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks of sites, by the links between them."""
     return sites.rank_sites(inputs.edges(spark, data_dir), inputs.catalog(spark, data_dir))

@@ -1,5 +1,6 @@
 """The exact results of `ranking` in DuckDB SQL."""
 
+from linkloom.queries.crawl_sql import RESOLVE_REDIRECTS
 from linkloom.queries.inputs_sql import (
     ADJACENCY,
     CRAWL_RANKS,
@@ -107,10 +108,10 @@ RANK_BY_TOPIC = f"""WITH RECURSIVE edges AS (
         FROM link_edges WHERE src IS NOT NULL AND dst IS NOT NULL
     )
 ), pages AS (
-    SELECT page, is_start / greatest(sum(is_start) OVER (PARTITION BY page['topic']), 1) AS jump
+    SELECT page, chosen / greatest(sum(chosen) OVER (PARTITION BY page['topic']), 1) AS jump
     FROM (
         SELECT page,
-            (page IN (SELECT {{'topic': topic, 'name': s.page}} FROM start_pages s))::INT AS is_start
+            (page IN (SELECT {{'topic': topic, 'name': s.page}} FROM start_pages s))::INT AS chosen
         FROM {_ENDS}
     )
 ), {SHARES}, {walk(start="jump", jump="jump")}, {FINAL}
@@ -123,6 +124,27 @@ pages AS (SELECT page, (page IN (SELECT page FROM trusted))::INT AS trust FROM {
 SELECT page, r.rank, t.rank AS trusted_rank, t.rank / r.rank AS trusted_share
 FROM ranks r JOIN trusted_steps t USING (page) WHERE iteration = 10"""
 
+DISTRUST_RANK = f"""WITH RECURSIVE {VERDICTS}, edges(src, dst) AS (
+    SELECT dst, src FROM link_edges WHERE src IS NOT NULL AND dst IS NOT NULL
+), pages AS (
+    SELECT page, coalesce(is_spam, false)::INT AS blame FROM {_ENDS} LEFT JOIN verdicts USING (page)
+), {SHARES}, {walk(start="blame", jump="blame")}, {FINAL}
+SELECT page, rank AS distrust FROM ranks"""
+
+RANK_WITHOUT_SPAM = f"""WITH RECURSIVE {EDGES}, {PAGES}, {VERDICTS}, shares AS (
+    SELECT src, dst, 1 / count(*) OVER (PARTITION BY src) AS share
+    FROM edges WHERE src NOT IN (SELECT page FROM verdicts WHERE is_spam)
+), {walk()}, {FINAL}
+SELECT page, whole.rank, ranks.rank AS remaining_rank
+FROM ranks JOIN ({RANK_EDGE_TABLE}) whole USING (page)"""
+
+RANK_THROUGH_REDIRECTS = f"""WITH RECURSIVE edges(src, dst) AS (
+    SELECT src, coalesce(final_page, dst)
+    FROM link_edges LEFT JOIN ({RESOLVE_REDIRECTS}) ON page = dst
+    WHERE src IS NOT NULL AND dst IS NOT NULL
+), {RANKS_OF_EDGES}
+SELECT * FROM ranks"""
+
 RANK_SITES = f"""WITH RECURSIVE {SITED},
 edges AS (SELECT src_site AS src, dst_site AS dst FROM sited WHERE src_site <> dst_site),
 {RANKS_OF_EDGES}

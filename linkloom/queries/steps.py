@@ -49,8 +49,8 @@ def apply_damping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals from the saved state beside the newer crawl's lists, sorted for comparison."""
-    joined = state.attach_links(sum_contributions(spark, data_dir), inputs.adjacency(spark, data_dir))
-    return joined.withColumn("links", F.sort_array("links"))
+    sums, lists = sum_contributions(spark, data_dir), inputs.adjacency(spark, data_dir)
+    return state.attach_links(sums, lists).withColumn("links", F.sort_array("links"))
 
 
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def compare_report_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's place in both report orders, to show where they disagree."""
     numeric = order_by_rank(spark, data_dir).withColumnRenamed("position", "numeric_position")
     text = order_by_rank_text(spark, data_dir).withColumnRenamed("position", "text_position")
-    return numeric.join(text, "page").select("page", "rank_text", "numeric_position", "text_position")
+    both = numeric.join(text, "page")
+    return both.select("page", "rank_text", "numeric_position", "text_position")
 
 
 def format_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

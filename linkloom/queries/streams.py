@@ -15,7 +15,8 @@ from linkloom.streaming.replay import replay_files, replay_rows
 def stream_ingest_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally per file from loading the crawl's files as they arrive."""
     job = AdjacencyIngest(spark, scratch_folder(spark, "ingest"))
-    replay_files(load_table(spark, data_dir, "adjacency_lines"), job, scratch_folder(spark, "inbox"))
+    lines = load_table(spark, data_dir, "adjacency_lines")
+    replay_files(lines, job, scratch_folder(spark, "inbox"))
     return job.read()
 
 

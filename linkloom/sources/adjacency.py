@@ -52,7 +52,8 @@ def read_adjacency(
 
     Malformed lines are copied to `quarantine`, if given. They fail the read unless `strict` is off.
     """
-    lines = screen(read_lines(spark, path), adjacency_problem(), strict=strict, quarantine=quarantine)
+    lines = read_lines(spark, path)
+    lines = screen(lines, adjacency_problem(), strict=strict, quarantine=quarantine)
     return parse_adjacency(lines, empty_field_is_link=empty_field_is_link)
 
 
@@ -65,6 +66,7 @@ def export_adjacency(
     """
     refuse_existing(edges.sparkSession, path)
     writable = is_writable_name(F.col("src")) & is_writable_name(F.col("dst"))
-    edges = screen(edges, F.when(~writable, "unwritable_name"), strict=strict, quarantine=quarantine)
+    problem = F.when(~writable, "unwritable_name")
+    edges = screen(edges, problem, strict=strict, quarantine=quarantine)
     line = F.concat_ws(FIELD_SEPARATOR, "page", join_links(F.col("links")))
     write_shards(from_edges(edges).select(line.alias("line")), path)

@@ -62,8 +62,8 @@ class VersionedTable:
         rows = self.read_versions([])
         seen: set[str] = set()
         for folder in map(self.folder, reversed(self.versions())):
-            held = {name for name in list_names(self.spark, folder) if name.startswith(f"{column}=")}
-            if fresh := held - seen:
+            names = list_names(self.spark, folder)
+            if fresh := {name for name in names if name.startswith(f"{column}=")} - seen:
                 reader = self.spark.read.schema(self.schema).option("basePath", folder)
                 rows = rows.unionByName(reader.parquet(*(f"{folder}/{name}" for name in fresh)))
                 seen |= fresh

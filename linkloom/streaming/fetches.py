@@ -11,7 +11,7 @@ from linkloom.operators.fetches import (
 )
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.state import linking_pages
-from linkloom.streaming.job import StreamJob, latest_by
+from linkloom.streaming.job import StreamJob, as_upserts, latest_by
 
 
 class CurrentLinks(StreamJob):
@@ -59,7 +59,7 @@ class LinkChanges(StreamJob):
             .join(arrived.select(F.col("fetch_id").alias("cause")), "cause", "semi")
             .drop("cause")
         )
-        self._changes.commit(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        self._changes.commit(as_upserts(changed, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """`fetch_id`, `page`, `previous_fetch_id`, `added` and `removed`."""

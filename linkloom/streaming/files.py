@@ -15,7 +15,9 @@ class AdjacencyIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.adjacency = self.table("adjacency", "file_name STRING, page STRING, links ARRAY<STRING>")
+        self.adjacency = self.table(
+            "adjacency", "file_name STRING, page STRING, links ARRAY<STRING>"
+        )
         self.quarantine = self.table("quarantine", "file_name STRING, line STRING, problem STRING")
         self._tally = self.table(
             "tally",

@@ -13,8 +13,8 @@ from linkloom.sources.published import IncrementalTable
 class StreamJob(ABC):
     """A stream that maintains tables under one folder.
 
-    After a stop, start a job on the same folder and source. Spark repeats the unfinished batch under
-    its old id, and the tables ignore a batch that they already hold, so every row counts once.
+    After a stop, start a job on the same folder and source. Spark repeats the unfinished batch
+    under its old id, and the tables ignore a batch that they already hold, so each row counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -68,8 +68,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def as_upserts(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the `batch_id` by which rows replace earlier ones."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The merge for a table of upserts: of the rows with the same keys, the last `batch_id` wins."""
+    """The merge for a table of upserts: of the rows with the same keys, the last one wins."""
 
     def merge(rows: DataFrame) -> DataFrame:
         last = F.max_by(F.struct(*rows.columns), "batch_id")

@@ -12,7 +12,7 @@ from linkloom.operators.sites import or_unknown, page_sites
 from linkloom.operators.skew import lookup
 from linkloom.sources.published import VersionedTable
 from linkloom.sources.quarantine import rejected_rows
-from linkloom.streaming.job import StreamJob, first_sightings, latest_by
+from linkloom.streaming.job import StreamJob, as_upserts, first_sightings, latest_by
 
 
 class InDegrees(StreamJob):
@@ -30,8 +30,8 @@ class InDegrees(StreamJob):
         edges = valid_edges(stream)
         sightings = edges.select("dst", F.lit(1), F.lit(0), "seen_at")
         new_sources = first_sightings(edges.select("src", "dst"))
-        new_sources = new_sources.select("dst", F.lit(0), F.lit(1), F.lit(None))
-        return sightings.union(new_sources).toDF("page", "in_degree", "linking_pages", "last_seen_at")
+        increments = sightings.union(new_sources.select("dst", F.lit(0), F.lit(1), F.lit(None)))
+        return increments.toDF("page", "in_degree", "linking_pages", "last_seen_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.commit(self._add_up(batch), batch_id)
@@ -132,10 +132,9 @@ class LinkBursts(StreamJob):
         counts = self._daily.read().join(gained.select("page").distinct(), "page", "semi")
         day_before = Window.partitionBy("page").orderBy(F.unix_date("seen_on")).rangeBetween(-1, -1)
         previous = F.coalesce(F.sum("linking_pages").over(day_before), F.lit(0))
-        busy_days = counts.withColumns(
-            {"previous_pages": previous, "batch_id": F.lit(batch_id).cast("bigint")}
-        ).where(F.col("linking_pages") >= self._min_pages)
-        self._alerts.commit(busy_days, batch_id)
+        days = counts.withColumn("previous_pages", previous)
+        busy_days = days.where(F.col("linking_pages") >= self._min_pages)
+        self._alerts.commit(as_upserts(busy_days, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """`page`, `seen_on`, `linking_pages` and `previous_pages` of the standing alerts."""
@@ -156,7 +155,9 @@ class RankRefresh(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._edges = self.table("edges", "src STRING, dst STRING, copies BIGINT")
-        self._pages = self.table("pages", "page STRING, first_received_at TIMESTAMP", self._earliest)
+        self._pages = self.table(
+            "pages", "page STRING, first_received_at TIMESTAMP", self._earliest
+        )
         self._ranks = VersionedTable(
             spark, f"{folder}/ranks", "page STRING, rank DOUBLE, first_received_at TIMESTAMP"
         )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a folder of Parquet tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(database.sql(sql))
@@ -31,7 +31,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The check behind `assert_matches_sql`."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(*(sorted(_tuples(table), key=_sort_key) for table in (actual, expected))):
+    in_order = [sorted(_tuples(table), key=_sort_key) for table in (actual, expected)]
+    for got, wanted in zip(*in_order):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 

@@ -12,7 +12,7 @@ from linkloom.operators.skew import HOT_ROWS_SETTING
 from linkloom.sources.adjacency import parse_adjacency
 from tests.comparison import sql_rows
 
-# These make tiny tables take the routes of large ones: salted keys, shuffled joins, many partitions.
+# Tiny tables then take the routes of large ones: salted keys, shuffled joins, many partitions.
 AS_IF_LARGE = {
     HOT_ROWS_SETTING: "1",
     "spark.sql.shuffle.partitions": "4",

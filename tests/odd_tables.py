@@ -37,7 +37,12 @@ COLUMNS = {
         "first_seen": _TIME,
         "redirect_to": _TEXT,
     },
-    "page_reviews": {"review_id": _LONG, "page": _TEXT, "is_spam": pa.bool_(), "reviewed_at": _TIME},
+    "page_reviews": {
+        "review_id": _LONG,
+        "page": _TEXT,
+        "is_spam": pa.bool_(),
+        "reviewed_at": _TIME,
+    },
     "start_pages": {"topic": _TEXT, "page": _TEXT},
     "lineitem": {"l_orderkey": _LONG, "l_partkey": _LONG, "l_linenumber": pa.int32()},
 }
@@ -84,6 +89,9 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         links = [mostly("p0", LINE_NAMES) for _ in range(chance.randrange(1, 7))]
         return pick([",".join(links)] * 8 + [",".join(links) + ",,", ",", "", "\tx", "p2\tx\t"])
 
+    def rank_values():
+        return [*RANK_VALUES, *(chance.random() for _ in range(9))]
+
     def lines(texts):
         return [(10 * n, mostly(FILE_NAMES[0], FILE_NAMES), text) for n, text in enumerate(texts)]
 
@@ -115,7 +123,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "link_edges": [edge(*pair) for pair in pairs],
         "page_fetches": fetches + fetches[:15],
         "saved_ranks": [
-            (page, mostly(0.15, [*RANK_VALUES, *(chance.random() for _ in range(9))]), date(2024, 5, 1))
+            (page, mostly(0.15, rank_values()), date(2024, 5, 1))
             for page in [*NAMES[1:], "forgotten"]
         ],
         "page_catalog": [
@@ -132,8 +140,9 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
             (review_id, mostly("p2", NAMES), pick([True, False, None]), moment())
             for review_id in range(80)
         ],
-        "start_pages": [("a", "p0"), ("a", "p0"), ("a", ""), ("b", "p0"), ("", "c3"), ("z", "gone")],
+        "start_pages": [("a", "p0"), ("a", "p0"), ("a", ""), ("b", "p0"), ("", "c3"), ("z", "no")],
         "lineitem": [
-            (mostly(1, range(30)), pick([*range(12), None]), pick([1, 2, 3, None])) for _ in range(240)
+            (mostly(1, range(30)), pick([*range(12), None]), pick([1, 2, 3, None]))
+            for _ in range(240)
         ],
     }

@@ -89,7 +89,7 @@ def test_referrers(spark, data_dir):
 
 
 def test_large_referrer_counts_ignore_repeats_and_row_order(spark, as_if_large):
-    catalog = spark.range(60_001).select(F.col("id").alias("page"), F.ceil(F.col("id") / 3).alias("site"))
+    catalog = spark.range(60_001).select("id", F.ceil(F.col("id") / 3)).toDF("page", "site")
     edges = catalog.select(F.col("page").alias("src"), F.lit(0).cast("bigint").alias("dst"))
     (estimate,) = rows_of(estimate_referrers(edges, catalog))
     assert estimate == pytest.approx((0, 60_000, 20_000), rel=0.03)

@@ -102,7 +102,7 @@ def test_stopped_run_resumes_from_its_last_complete_state(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(jobs, "write_once", write_until_killed)
         rank_files(spark, source, str(output), iterations=3)
-    finished = {path: time for path, time in file_times(output).items() if stop_in not in path.parts}
+    finished = {path: at for path, at in file_times(output).items() if stop_in not in path.parts}
 
     assert resume_run(spark, source, str(output), iterations=3) == found
     assert finished.items() <= file_times(output).items()
@@ -112,6 +112,8 @@ def test_stopped_run_resumes_from_its_last_complete_state(
 
     before = file_times(tmp_path)
     assert resume_run(spark, source, str(output), iterations=3) == 3
+    with pytest.raises(FileExistsError):
+        resume_run(spark, source, str(output), iterations=4)
     assert file_times(tmp_path) == before
 
 

@@ -34,7 +34,8 @@ def test_spam_scores_separate_held_out_verdicts(spark, medium_dir):
     assert all((split == "unlabelled") == (page not in verdict) for page, split, _ in rows)
 
     held_out = [(verdict[page], score) for page, split, score in rows if split == "test"]
-    spam, honest = ([score for kind, score in held_out if kind is wanted] for wanted in (True, False))
+    spam = [score for is_spam, score in held_out if is_spam]
+    honest = [score for is_spam, score in held_out if not is_spam]
     assert np.greater.outer(spam, honest).mean() >= 0.8
 
 

@@ -67,11 +67,11 @@ def results(request, spark):
         with session_settings(session, settings):
             return CASES[name][0](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     futures = {}
-    for params in selected:
-        name, tables = params["name"], params["tables"]
+    for item in selected:
+        name, tables = item.callspec.params["name"], item.callspec.params["tables"]
         settings = AS_IF_LARGE if tables == "odd_dir" else {}
         futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables), settings)
     yield futures

@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import MAX_EDGES_PER_PARTITION, open_graph, partitions_for
-from linkloom.operators.iteration import unroll
 from linkloom.operators.ordering import (
     top_per_group,
     with_group_position,
@@ -75,7 +74,7 @@ def test_a_rank_step_is_one_shuffle_over_cached_links(spark, small_dir):
     walks = {"rank": Walk()}
     with open_graph(inputs.edges(spark, small_dir)) as graph:
         walker = Walker(graph)
-        plan = unroll(walker.start(walks), walker.step(walks), 4)._jdf.queryExecution().executedPlan()
+        plan = walker.advance(walker.start(walks), walks, 4)._jdf.queryExecution().executedPlan()
 
         def node_names(node):
             children = [node.children().apply(index) for index in range(node.children().size())]
@@ -90,8 +89,8 @@ def test_links_of_a_hot_source_lie_in_all_partitions(spark, as_if_large):
     number = F.col("id")
     edges = spark.range(30_000).select(F.when(number % 3 == 0, 0).otherwise(number), number + 1)
     with open_graph(edges.toDF("src", "dst")) as graph:
-        sizes = [n for _, n in graph.links().pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 1.6 * 30_000 / len(sizes)
+        sizes = dict(rows_of(graph.shares().pairs.groupBy(F.spark_partition_id()).count()))
+    assert max(sizes.values()) < 1.6 * 30_000 / len(sizes)
 
 
 def test_partitions_grow_with_the_graph(spark):

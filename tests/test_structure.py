@@ -11,8 +11,9 @@ from linkloom.operators.farms import link_farms
 from linkloom.operators.links import resolve_redirects
 from linkloom.operators.reach import link_depth
 from linkloom.queries import inputs, structure, structure_sql
+from linkloom.queries.inputs_sql import VERDICTS
 from tests.brute_force import modularity, pages_of, reachable, strong_components_of, targets_of
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, sql_rows
 from tests.helpers import by_page, edge_table, logged_edges, rows_of, table
 from tests.odd_tables import START, write_tables
 
@@ -65,8 +66,10 @@ def test_strong_components_when_zones_are_too_large_for_a_task(spark):
 
 def test_redirect_chains_of_any_length_resolve(spark):
     loops = [("self", "self"), ("x", "y"), ("y", "z"), ("z", "x"), ("into", "x")]
-    catalog = table(spark, "page STRING, redirect_to STRING", [*chain("r", 100), *loops, ("e", None)])
-    expected = {(f"r{n}", "r100", 100 - n) for n in range(100)} | {(p, None, None) for p, _ in loops}
+    rows = [*chain("r", 100), *loops, ("plain", None)]
+    catalog = table(spark, "page STRING, redirect_to STRING", rows)
+    expected = {(f"r{n}", "r100", 100 - n) for n in range(100)}
+    expected |= {(page, None, None) for page, _ in loops}
     assert set(rows_of(resolve_redirects(catalog))) == expected
 
 
@@ -77,7 +80,11 @@ def test_related_pages_are_exact_whichever_sources_are_hubs(
     monkeypatch.setattr(cocitation, "MAX_HUBS", max_hubs)
     chance = random.Random(5)
     sizes = [150, 150, 90, 40, 15, *(chance.randint(1, 8) for _ in range(40))]
-    edges = [(f"s{s}", f"t{t}") for s, size in enumerate(sizes) for t in chance.sample(range(160), size)]
+    edges = [
+        (f"s{source}", f"t{target}")
+        for source, size in enumerate(sizes)
+        for target in chance.sample(range(160), size)
+    ]
     data_dir = as_tables(tmp_path, edges)
     related = cocitation.related_pages(inputs.edges(spark, data_dir), hub_links=hub_links)
     assert_matches_sql(related, structure_sql.RELATED_PAGES, data_dir)
@@ -122,3 +129,11 @@ def test_farm_is_told_from_a_popular_page_and_a_tight_site(spark, as_if_large):
     found = link_farms(edge_table(spark, edges), table(spark, "page STRING, site STRING", sites))
     assert by_page(found, "target") == dict.fromkeys(farm, "shop/")
     assert set(rows_of(found.drop("target", "page", "site"))) == {(8, 4, 24 / 28, 0.8)}
+
+
+def test_farm_members_are_mostly_reviewed_as_spam(spark, medium_dir):
+    verdict = dict(sql_rows(f"WITH {VERDICTS} SELECT page, is_spam FROM verdicts", medium_dir))
+    members = {row.page for row in structure.link_farms(spark, medium_dir).collect()}
+    reviewed = [verdict[page] for page in members & verdict.keys()]
+    assert sum(reviewed) >= 0.75 * len(reviewed)
+    assert sum(reviewed) >= 0.3 * sum(verdict.values())

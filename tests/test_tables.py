@@ -51,7 +51,11 @@ def test_crawl_merges_in_any_order_and_any_number_of_times(spark, tmp_path):
     crawl = CrawlTable(spark, str(tmp_path))
     crawl.create(adjacency_table(spark, ["a\tb", "b\ta", "c\ta"]))
     newer = [(1, "a", "gone", None, day(2)), (2, "b", "ok", ["c", None], day(2))]
-    older = [(3, "a", "ok", ["x"], day(1)), (4, "d", "ok", [], day(1)), (5, "c", "error", [], day(1))]
+    older = [
+        (3, "a", "ok", ["x"], day(1)),
+        (4, "d", "ok", [], day(1)),
+        (5, "c", "error", [], day(1)),
+    ]
 
     with pytest.raises(Exception, match="stopped"):
         crawl.merge(failing(table(spark, FETCHES, newer)))

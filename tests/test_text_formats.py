@@ -20,7 +20,15 @@ from linkloom import (
 )
 from linkloom.functions.numbers import parse_rank, rank_text
 from linkloom.session import session_settings
-from tests.helpers import adjacency_table, edge_table, lines_in, part_files, rows_of, table, write_lines
+from tests.helpers import (
+    adjacency_table,
+    edge_table,
+    lines_in,
+    part_files,
+    rows_of,
+    table,
+    write_lines,
+)
 
 STATE = "page STRING, rank DOUBLE, links ARRAY<STRING>"
 RANKS = "page STRING, rank DOUBLE"
@@ -128,7 +136,8 @@ def test_reports_keep_their_order_across_partitions_and_splits(spark, tmp_path,
     assert lines_in(tmp_path / "single") == lines_in(tmp_path / "sharded") == numeric
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = rows_of(read_report(spark, str(tmp_path / "sharded")).select("position", "page", "rank"))
+        report = read_report(spark, str(tmp_path / "sharded"))
+    read = rows_of(report.select("position", "page", "rank"))
     assert [f"({page},{rank:.10f})" for _, page, rank in sorted(read)] == numeric
 
 
