@@ -19,6 +19,7 @@ from linkloom.operators.ordering import top_per_group, with_group_position, with
 from linkloom.operators.sites import page_sites
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
 from linkloom.scratch import checkpoint, store
+from linkloom.session import shuffle_partitions
 
 HABITS = ("popular", "internal", "familiar")
 HELD_OUT_SHARE = 0.2
@@ -47,9 +48,9 @@ def predict_links(edges: DataFrame, catalog: DataFrame, count: int = 10) -> Data
     by_site = with_group_position(by_site, "site", best_first, hot=hot)
 
     wanted = _positions_to_try(links, count)
-    hot_positions = find_hot_keys(wanted, "position")
-    offers = lookup(wanted, overall, "position", hot=hot_positions).unionByName(
-        lookup(wanted, by_site, "site", hot=hot, also_on=["position"])
+    hot = find_hot_keys(wanted, "site", "position")
+    offers = lookup(wanted, overall, "position", hot=hot).unionByName(
+        lookup(wanted, by_site, ["site", "position"], hot=hot)
     )
     candidates = between_pages(offers).groupBy("src", "dst").agg(F.max("score").alias("score"))
     candidates = candidates.join(links.select("src", "dst"), ["src", "dst"], "anti")
@@ -100,9 +101,9 @@ def _positions_to_try(links: DataFrame, count: int) -> DataFrame:
     """`src`, `site` and enough list positions to get past the page itself and its own targets."""
     depth = (F.count("*") + 1 + count).alias("depth")
     sources = links.groupBy("src", F.col("src_site").alias("site")).agg(depth)
-    # Two levels, so that a page with a huge number of links never makes a huge array.
+    # In two levels, so that the positions of a page with very many links come from many tasks.
     firsts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
+    ranges = sources.withColumn("first", F.explode(firsts))
+    ranges = checkpoint(ranges.repartition(shuffle_partitions(links.sparkSession), "src", "first"))
     last = F.least(F.col("first") + (_POSITIONS_PER_ROW - 1), "depth")
-    return sources.withColumn("first", F.explode(firsts)).select(
-        "src", "site", F.explode(F.sequence("first", last)).alias("position")
-    )
+    return ranges.select("src", "site", F.explode(F.sequence("first", last)).alias("position"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import both_directions, distinct_links, label_ends
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.sites import crosses_sites, page_sites
-from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
+from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
 from linkloom.scratch import store
 
 # A supporter with fewer ties than this is a bystander. Removing some can expose more.
@@ -77,15 +77,15 @@ def _supporter_ties(links: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFra
         for end in ("src", "dst")
     ]
     # Trying only the targets of the end with fewer links keeps large pages cheap.
-    pairs = (
+    pairs = store(
         label_ends(links, details, hot=hot)
         .where(crosses_sites())
         .select(F.least(*ends)["id"].alias("src"), F.greatest(*ends)["id"].alias("dst"))
         .distinct()
     )
-    tried = lookup(pairs, links.toDF("src", "target"), "src", hot=hot)
-    # A hot `dst` meets a hot `target` very often, so this join on both is salted too.
-    return lookup(tried, links.toDF("dst", "target"), "dst", "semi", hot, also_on=["target"])
+    targets = lookup(links, pairs.select("src").distinct(), "src", "semi", hot)
+    tried = pair_up(pairs, targets.toDF("src", "target"), "src")
+    return lookup(tried, links.toDF("dst", "target"), ["dst", "target"], "semi", hot)
 
 
 def _tie_counts(ties: DataFrame) -> DataFrame:
@@ -94,8 +94,8 @@ def _tie_counts(ties: DataFrame) -> DataFrame:
 
 
 def _without_bystanders(ties: DataFrame) -> DataFrame:
-    hot = find_hot_keys(ties, "src", "dst")
+    hot = find_hot_keys(ties, "target", "src", "dst")
     involved = _tie_counts(ties).where(F.col("ties") >= MIN_TIES).select("target", "id")
     for end in ("src", "dst"):
-        ties = lookup(ties, involved.toDF("target", end), end, "semi", hot, also_on=["target"])
+        ties = lookup(ties, involved.toDF("target", end), ["target", end], "semi", hot)
     return ties

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.ordering import with_previous
-from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
-from linkloom.scratch import checkpoint
+from linkloom.operators.skew import HotKeys, find_hot_keys
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 OBSERVATION_SCHEMA = "page STRING, fetch_id BIGINT, fetched_at TIMESTAMP, links ARRAY<STRING>"
@@ -41,22 +40,26 @@ def vanished_pages(fetches: DataFrame) -> DataFrame:
     return gone.select("page", F.col("fetched_at").alias("checked_at"))
 
 
-def apply_fetches(stored: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Replace the stored rows of each page that has a newer observation.
+def newer_observations(stored: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each page's last observation, where it is later than the fetch behind its `stored` row.
 
-    Both `stored` and the result have the columns of `observations`, with no fetch for rows of the
-    original crawl. A gone page keeps a row with null links, so that no older fetch can revive it.
+    `stored` has the columns of `observations`, with no fetch for the rows of the original crawl.
     """
-    crawled = stored.where(F.col("fetch_id").isNull())
-    fetched = stored.where(F.col("fetch_id").isNotNull()).unionByName(observations(fetches))
-    fetched = checkpoint(latest_per_page(fetched))
-    return fetched.unionByName(lookup(crawled, fetched.select("page"), "page", "anti"))
+    order = F.struct(*FETCH_ORDER)
+    applied = stored.where(F.col("fetch_id").isNotNull()).select("page", order.alias("applied"))
+    latest = latest_per_page(observations(fetches)).join(applied, "page", "left")
+    return latest.where(F.col("applied").isNull() | (order > F.col("applied"))).drop("applied")
+
+
+def busy_pages(seen: DataFrame) -> HotKeys:
+    """The pages that hold a large share of the observations, weighed by their links."""
+    return find_hot_keys(seen.select("page", F.explode_outer("links")), "page")
 
 
 def link_changes(seen: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """For each observation, the links `added` and `removed` since `previous_fetch_id`."""
     if hot is None:
-        hot = find_hot_keys(seen, "page")
+        hot = busy_pages(seen)
     return _differences(seen, hot).select(
         "fetch_id",
         "page",
@@ -69,7 +72,7 @@ def link_changes(seen: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 def link_lifetimes(fetches: DataFrame) -> DataFrame:
     """One row per unbroken stay of a link on its page, from `valid_from` until `valid_to`."""
     seen = observations(fetches)
-    hot = find_hot_keys(seen, "page")
+    hot = busy_pages(seen)
     events = _differences(seen, hot).select(
         "page",
         *FETCH_ORDER,

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import both_directions, reverse, valid_edges
 from linkloom.operators.page_ids import NumberedGraph, number_pages
-from linkloom.operators.skew import MAX_HOT_KEYS, SALT, HotKeys, hot_threshold
+from linkloom.operators.skew import MAX_HOT_KEYS, SALT, HotKeys, hot_threshold, replicate, scatter
 from linkloom.session import session_settings
 
 Direction = Literal["forward", "backward", "both"]
 
-MIN_EDGES_PER_PARTITION = 5_000
-MAX_EDGES_PER_PARTITION = 4_000_000
+# A task holds the pages of one partition in memory. Raise this to run fewer, larger tasks.
+PARTITION_EDGES_SETTING = "spark.linkloom.edgesPerPartition"
+DEFAULT_PARTITION_EDGES = 4_000_000
+MIN_PARTITION_EDGES = 20_000
 
 # Splitting a source adds a shuffle to every pass, so it must be hotter than in a single join.
 _TOLERATED_SKEW = 2
@@ -57,11 +59,10 @@ class Links:
 
         With `how="left"`, a source that has no row sends nulls.
         """
-        return self._pairs.join(self._beside_links(values).hint("shuffle_hash"), self._keys, how)
-
-    def send_many(self, values: DataFrame) -> DataFrame:
-        """Like `send`, for any number of rows per `id`. Only the links are held in memory."""
-        return self._beside_links(values).join(self._pairs.hint("shuffle_hash"), self._keys)
+        keys = ["id"]
+        if self.hot_sources:
+            values, keys = replicate(values, self.hot_sources.contain("id")), ["id", SALT]
+        return self._pairs.join(values.hint("shuffle_hash"), keys, how)
 
     def gather(self, values: DataFrame, *aggregates: Column, how: str = "inner") -> DataFrame:
         """Send values and aggregate what arrives: one row per `id` that receives anything."""
@@ -71,13 +72,6 @@ class Links:
         """Free the cache before the graph is closed."""
         self._pairs.unpersist()
 
-    @property
-    def _keys(self) -> list[str]:
-        return ["id", SALT] if self.hot_sources else ["id"]
-
-    def _beside_links(self, values: DataFrame) -> DataFrame:
-        return self.hot_sources.replicate(values, "id") if self.hot_sources else values
-
 
 class LinkGraph:
     """An open graph. `pages` has `id`, `page`, `out_degree` and `in_degree`; `edges` has ids."""
@@ -136,7 +130,7 @@ class LinkGraph:
             return HotKeys()
         degree = F.array_max(F.array(*names))
         largest = self.pages.where(degree > threshold).orderBy(degree.desc()).limit(MAX_HOT_KEYS)
-        return HotKeys(tuple(row[0] for row in largest.select(F.xxhash64("id")).collect()))
+        return HotKeys(frozenset(row[0] for row in largest.select(F.xxhash64("id")).collect()))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the graph is closed."""
@@ -179,8 +173,9 @@ def open_graph(edges: DataFrame, extra_pages: DataFrame | None = None) -> Iterat
 def partitions_for(spark: SparkSession, edge_count: int) -> int:
     """Whole waves of tasks whose edges fit in memory, and fewer tasks for a tiny graph."""
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(edge_count / (cores * MAX_EDGES_PER_PARTITION))
-    return max(2, min(waves * cores, edge_count // MIN_EDGES_PER_PARTITION))
+    most = int(spark.conf.get(PARTITION_EDGES_SETTING, str(DEFAULT_PARTITION_EDGES)))
+    waves = math.ceil(edge_count / (cores * most))
+    return max(2, min(waves * cores, edge_count // MIN_PARTITION_EDGES))
 
 
 def _merged_by_source(edges: DataFrame, hot_sources: HotKeys, weight: Column | None) -> DataFrame:
@@ -190,4 +185,6 @@ def _merged_by_source(edges: DataFrame, hot_sources: HotKeys, weight: Column | N
     weight = F.count("*") if weight is None else weight
     pairs = edges.groupBy(F.col("src").alias("id"), "dst").agg(weight.alias("weight"))
     pairs = pairs.where(F.col("weight").isNotNull())
-    return hot_sources.scatter(pairs, "id").repartition("id", SALT) if hot_sources else pairs
+    if hot_sources:
+        pairs = scatter(pairs, hot_sources.contain("id")).repartition("id", SALT)
+    return pairs

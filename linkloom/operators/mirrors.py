@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import between_pages
 from linkloom.operators.ordering import with_group_position
 from linkloom.operators.page_ids import number_pages
-from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
+from linkloom.operators.skew import find_hot_keys, lookup, pair_up
 from linkloom.scratch import store
 
 # Keeps a bound that is a whole number from being rounded to the wrong side.
@@ -40,7 +40,7 @@ def mirror_pages(edges: DataFrame, min_similarity: float = 0.8, min_targets: int
     targets = lookup(links, models.drop("copies"), "src", hot=hot)
     targets = lookup(targets, popularity, "dst", hot=hot)
     targets = store(with_group_position(targets, "src", ["in_degree", "dst"], hot=hot))
-    similar = _measure(_candidates(targets, min_similarity), links, hot)
+    similar = _measure(_candidates(targets, min_similarity), links)
     equal = models.where(F.col("copies") > 1).select("set", "set", F.lit(1.0))
     pairs = similar.where(F.col("similarity") >= min_similarity).union(equal)
     return _page_pairs(pairs, members)
@@ -71,12 +71,12 @@ def _candidates(targets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _measure(candidates: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
+def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """`set_a`, `set_b` and their exact `similarity`, counted link by link."""
     shared = F.count("*")
     either = F.col("set_a.size") + F.col("set_b.size") - shared
     return (
-        lookup(links.toDF("a", "dst"), candidates, "a", hot=hot)
+        lookup(links.toDF("a", "dst"), candidates, "a")
         .join(links.toDF("b", "dst"), ["b", "dst"])
         .groupBy("set_a", "set_b")
         .agg((shared / either).alias("similarity"))

@@ -94,9 +94,9 @@ def rank_history(
 
 
 def future_ranks(state: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
-    """`page` and `future`, the array of its ranks after each of the next `retain` steps.
+    """`page` and `ranks`, the array of its ranks after each of the next `retain` steps.
 
-    The state must have one row per page, as `rank_step` leaves it.
+    The state must have no more than one row per page.
     """
     saved = state.select("page", F.col("rank").alias("saved"))
     with open_graph(to_edges(state), linking_pages(state)) as graph:
@@ -106,4 +106,4 @@ def future_ranks(state: DataFrame, iterations: int, damping: float = DAMPING) ->
         F.max(F.when(F.col("iteration") == number, F.col("rank")))
         for number in range(1, iterations + 1)
     ]
-    return graph.named(by_iteration(states).groupBy("id").agg(F.array(*in_order).alias("future")))
+    return graph.named(by_iteration(states).groupBy("id").agg(F.array(*in_order).alias("ranks")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.edges import between_pages, counted_edges, label_ends
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.pagerank import rank_edges
-from linkloom.operators.rank_stats import finite_ranks
+from linkloom.operators.rank_stats import finite_ranks, top_ranked
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.scratch import checkpoint, store
 
@@ -76,6 +76,14 @@ def site_rank_totals(ranks: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def top_pages(ranks: DataFrame, catalog: DataFrame, count: int = 100) -> DataFrame:
+    """The `count` best of freshly computed ranks, with their `position` and `site`."""
+    best = checkpoint(top_ranked(ranks, count))
+    # Sending these few names to the catalog spares it a shuffle.
+    their_sites = page_sites(catalog).join(F.broadcast(best.select("page")), "page", "semi")
+    return best.join(their_sites, "page", "left")
+
+
 def top_pages_per_site(ranks: DataFrame, catalog: DataFrame, count: int = 3) -> DataFrame:
     """The `count` best pages of every site, with their `position`."""
     sited = finite_ranks(ranks).join(page_sites(catalog), "page")

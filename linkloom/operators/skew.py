@@ -3,22 +3,24 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.session import shuffle_partitions
 
-# A key with no more rows than this setting is never worth splitting.
+# A key with no more rows than this setting is not worth splitting.
 HOT_ROWS_SETTING = "spark.linkloom.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
 
+# Where a join pairs the rows of a key with each other, this few already are.
+HOT_PAIRING_ROWS = 1000
+
 # Any further key holds under a thousandth of the rows, and takes the ordinary route.
 MAX_HOT_KEYS = 1000
 
-# Where a join pairs the rows of a key with each other, this few are already worth spreading.
-HOT_PAIRING_ROWS = 1000
-
 SALT = "_salt"
 
 # A recomputed sum may differ in its last bit, and a recomputed map in its order.
@@ -29,29 +31,14 @@ _UNSTABLE_TYPE = re.compile("double|float|map<")
 class HotKeys:
     """The hashes of a table's hot keys. It is falsy when there are none."""
 
-    hashes: tuple[int, ...] = ()
+    hashes: frozenset[int] = frozenset()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def contain(self, key: str) -> Column:
-        """Whether the value of column `key` is hot."""
-        return F.xxhash64(key).isin(*self.hashes)
-
-    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add a salt that deals the rows of each hot key out over all partitions.
-
-        The salt is a hash of the row, so a retried task makes the same choices. Copies of a row
-        stay together: aggregate them first.
-        """
-        stable = [key, *(name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind))]
-        salt = F.pmod(F.xxhash64(*stable), F.lit(_salt_count(rows.sparkSession))).cast("int")
-        return rows.withColumn(SALT, F.when(self.contain(key), salt).otherwise(0))
-
-    def replicate(self, rows: DataFrame, key: str) -> DataFrame:
-        """Repeat the rows of each hot key once for every salt that `scatter` can choose."""
-        last = F.when(self.contain(key), _salt_count(rows.sparkSession) - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    def contain(self, *keys: Column | str) -> Column:
+        """Whether the values of all the columns `keys` are hot."""
+        return reduce(and_, (F.xxhash64(key).isin(sorted(self.hashes)) for key in keys))
 
 
 def hot_threshold(spark: SparkSession, total_rows: int) -> int:
@@ -70,31 +57,45 @@ def find_hot_keys(rows: DataFrame, *keys: str, above: int | None = None) -> HotK
     ]
     total_rows, *commonest = rows.agg(F.count("*"), *sketches).first()
     threshold = min(hot_threshold(rows.sparkSession, total_rows), above or total_rows)
-    hashes = {item for counts in commonest for item, count in counts if count > threshold}
-    return HotKeys(tuple(sorted(hashes)))
+    return HotKeys(frozenset(key for top in commonest for key, count in top if count > threshold))
+
+
+def scatter(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Add a salt that deals the hot rows out over all partitions.
+
+    The salt is a hash of the row, so a retried task makes the same choices. Copies of a row stay
+    together: aggregate them first.
+    """
+    stable = [name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
+    salt = F.pmod(F.xxhash64(F.struct(*stable)), F.lit(_salt_count(rows.sparkSession)))
+    return rows.withColumn(SALT, F.when(is_hot, salt.cast("int")).otherwise(0))
+
+
+def replicate(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Repeat the hot rows once for every salt that `scatter` can choose."""
+    last = F.when(is_hot, _salt_count(rows.sparkSession) - 1).otherwise(0)
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
-    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` with one row or a few per key.
 
-    `how` is `inner`, `left`, `semi` or `anti`, and `also_on` names further join columns. Unless
-    `hot` is given, `rows` is scanned once beforehand to find its hot keys.
+    `how` is `inner`, `left`, `semi` or `anti`. A key of several columns is split if each part is
+    hot. Unless `hot` is given, `rows` is scanned once beforehand to find its hot values.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be {how!r}")
+    keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
-        hot = find_hot_keys(rows, key)
-    if not hot:
-        return rows.join(table, [key, *also_on], how)
-    joined = hot.scatter(rows, key).join(hot.replicate(table, key), [key, *also_on, SALT], how)
-    return joined.drop(SALT)
+        hot = find_hot_keys(rows, *keys)
+    rows, table, keys = _salted(rows, table, keys, hot)
+    return rows.join(table, keys, how).drop(SALT)
 
 
 def pair_up(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
@@ -102,10 +103,20 @@ def pair_up(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
 
     Keys are split sooner than in `lookup`, and tasks are not merged for having little to read.
     """
-    hot, keys = find_hot_keys(rows, key, above=HOT_PAIRING_ROWS), [key]
-    if hot:
-        rows, partners, keys = hot.scatter(rows, key), hot.replicate(partners, key), [key, SALT]
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).join(partners, keys)
+    spark = rows.sparkSession
+    hot = find_hot_keys(rows, key, above=max(HOT_PAIRING_ROWS, _salt_count(spark)))
+    rows, partners, keys = _salted(rows, partners, [key], hot)
+    return rows.repartition(shuffle_partitions(spark), *keys).join(partners, keys).drop(SALT)
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if not hot:
+        return rows, table, keys
+    # Equal numbers of different types have different hashes, so both sides hash the same type.
+    alike = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    return scatter(rows, hot.contain(*keys)), replicate(table, hot.contain(*alike)), [*keys, SALT]
 
 
 def _salt_count(spark: SparkSession) -> int:

@@ -111,9 +111,12 @@ def rank_without(edges: DataFrame, silenced: DataFrame, iterations: int = ITERAT
     """Each page's `rank`, and the `remaining_rank` it would have if `silenced` pages sent none."""
     flags = silenced.select(F.col("page").alias("src")).distinct().withColumn("mute", F.lit(True))
     flagged = store(lookup(counted_edges(edges), flags, "src", "left", find_hot_keys(edges, "src")))
-    voiced = F.when(F.col("mute").isNull(), F.col("copies"))
-    remaining = rank_edges(flagged, iterations, weight=F.sum(voiced)).toDF("page", "remaining_rank")
-    return rank_edges(flagged, iterations, weight=F.sum("copies")).join(remaining, "page")
+    with open_graph(flagged) as graph:
+        every_link = Walker(graph, graph.shares(F.sum("copies")))
+        voiced = Walker(graph, graph.shares(F.sum(F.when(F.col("mute").isNull(), F.col("copies")))))
+        whole = every_link.run({"rank": Walk()}, iterations)
+        remaining = voiced.run({"remaining_rank": Walk()}, iterations)
+    return graph.named(whole.join(remaining, "id")).select("page", "rank", "remaining_rank")
 
 
 def rank_by_month(

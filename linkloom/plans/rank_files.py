@@ -114,8 +114,7 @@ def write_states(
         )
         first = init_ranks(merge_lists(adjacency))
         write_once(spark, state_folder(output, 0), partial(write_parsed_state, first))
-    done = found or 0
-    _write_next_states(read_saved_state(spark, output, done), output, done, iterations, damping)
+    _write_next_states(spark, output, found or 0, iterations, damping)
     return found
 
 
@@ -132,7 +131,9 @@ def continue_run(
     check_iterations(iterations)
     refuse_existing(spark, output)
     state = read_state(spark, source, strict=strict, quarantine=quarantine_beside(output))
-    _write_next_states(state, output, 0, iterations, damping)
+    # The source may repeat a page, with a rank on each line. After one step it no longer does.
+    write_parsed_state(rank_step(state, damping), state_folder(output, 1))
+    _write_next_states(spark, output, 1, iterations, damping)
     _publish_report(spark, output, iterations)
 
 
@@ -170,32 +171,27 @@ def read_saved_state(spark: SparkSession, output: str, step: int) -> DataFrame:
     return read_state(spark, state_folder(output, step), strict=False)
 
 
-def _write_next_states(state: DataFrame, output: str, done: int, last: int, damping: float) -> None:
-    """Write the states that follow step `done`, up to step `last`."""
-    spark = state.sparkSession
-    while done < last:
-        count = min(STATES_PER_PASS, last - done)
-        pages = _next_ranks(state, count, damping)
-        for offset in range(count):
-            lines = pages.select(state_line(F.col("ranks")[offset], F.col("list_field")))
-            write_once(spark, state_folder(output, done + offset + 1), partial(write_shards, lines))
-        done += count
-        state = read_saved_state(spark, output, done)
+def _write_next_states(
+    spark: SparkSession, output: str, done: int, last: int, damping: float
+) -> None:
+    """Go on from the saved state of step `done`, up to step `last`."""
+    for start in range(done, last, STATES_PER_PASS):
+        steps = range(start + 1, last + 1)[:STATES_PER_PASS]
+        pages = _with_next_ranks(read_saved_state(spark, output, start), len(steps), damping)
+        for index, step in enumerate(steps):
+            lines = pages.select(state_line(F.col("ranks")[index], F.col("list_field")))
+            write_once(spark, state_folder(output, step), partial(write_shards, lines))
 
 
-def _next_ranks(state: DataFrame, count: int, damping: float) -> DataFrame:
+def _with_next_ranks(state: DataFrame, count: int, damping: float) -> DataFrame:
     """Sorted pages with their `list_field` and their next `count` `ranks`.
 
-    Pages and lists are settled by the first step. Only ranks go through the others, and the bulky
-    lists are sorted once for all the states.
+    Only ranks go through the steps. The bulky lists never change, and are sorted once for all.
     """
-    state = checkpoint(rank_step(state, damping))
-    ranks = F.array("rank")
-    if count > 1:
-        state = state.join(future_ranks(state, count - 1, damping), "page")
-        ranks = F.concat(ranks, "future")
-    list_field = join_links(F.col("links")).alias("list_field")
-    return checkpoint(order_by_page(state.select("page", ranks.alias("ranks"), list_field)))
+    state = checkpoint(state.select("page", "rank", "links"))
+    lists = state.select("page", join_links(F.col("links")).alias("list_field"))
+    pages = future_ranks(state, count, damping).join(lists, "page", "left")
+    return checkpoint(order_by_page(pages))
 
 
 def _publish_report(spark: SparkSession, output: str, step: int) -> None:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.fetches import OBSERVATION_SCHEMA, apply_fetches
+from linkloom.operators.fetches import OBSERVATION_SCHEMA, newer_observations
 from linkloom.operators.pagerank import pagerank_retain
+from linkloom.operators.skew import lookup
 from linkloom.operators.state import linking_pages
-from linkloom.scratch import checkpoint
+from linkloom.scratch import checkpoint, store_measured
 from linkloom.sources.folders import refuse_existing
 from linkloom.sources.published import VersionedTable
 from linkloom.sources.quarantine import quarantine_beside
@@ -14,7 +15,10 @@ from linkloom.sources.report import write_report_sharded
 
 
 class CrawlTable:
-    """The adjacency lists of a crawl. Each merge is a new version, so a stop harms nothing."""
+    """The adjacency lists of a crawl. Each merge is a new version, so a stop harms nothing.
+
+    A gone page keeps a row with null links, hidden from readers, so that no older fetch revives it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, OBSERVATION_SCHEMA)
@@ -29,7 +33,11 @@ class CrawlTable:
 
     def merge(self, fetches: DataFrame) -> None:
         """Insert, replace and delete pages by their latest fetch. Old fetches change nothing."""
-        self._table.publish(apply_fetches(self._table.read(), fetches))
+        stored = self._table.read()
+        changes, totals = store_measured(newer_observations(stored, fetches), pages=F.count("*"))
+        if totals["pages"]:
+            unchanged = lookup(stored, changes.select("page"), "page", "anti")
+            self._table.publish(unchanged.unionByName(changes))
 
     def read(self) -> DataFrame:
         """`page`, `links` and the deciding `fetch_id`, which is null for the original crawl."""

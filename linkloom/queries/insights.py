@@ -10,9 +10,9 @@ from linkloom.queries import inputs
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most important pages of the link log, with their sites."""
-    best = rank_stats.top_ranked(run_walks(inputs.edges(spark, data_dir), {"rank": Walk()}), 100)
-    sited = best.join(sites.page_sites(inputs.catalog(spark, data_dir)), "page", "left")
-    return sited.select("page", "position", "rank", "in_degree", "site")
+    ranks = run_walks(inputs.edges(spark, data_dir), {"rank": Walk()})
+    best = sites.top_pages(ranks, inputs.catalog(spark, data_dir))
+    return best.select("page", "position", "rank", "in_degree", "site")
 
 
 def top_pages_per_site(spark: SparkSession, data_dir: str) -> DataFrame:

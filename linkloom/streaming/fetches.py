@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.fetches import (
     OBSERVATION_SCHEMA,
+    busy_pages,
     latest_per_page,
     link_changes,
     observations,
 )
-from linkloom.operators.skew import find_hot_keys, lookup
+from linkloom.operators.skew import lookup
 from linkloom.operators.state import linking_pages
 from linkloom.streaming.job import StreamJob, as_upserts, latest_by
 
@@ -49,7 +50,7 @@ class LinkChanges(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._history.commit(observations(batch).distinct(), batch_id)
         history = self._history.read()
-        hot = find_hot_keys(history, "page")
+        hot = busy_pages(history)
         touched = lookup(history, arrived.select("page").distinct(), "page", "semi", hot)
         # A row is new or corrected only if one of its two fetches has just arrived.
         either = F.explode(F.array_compact(F.array("fetch_id", "previous_fetch_id")))

@@ -127,12 +127,14 @@ class LinkBursts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         gained = self._add_up(batch.withColumn("linking_pages", F.lit(1)))
         gained = self._daily.commit(gained, batch_id)
+        first_day = F.lit(gained.agg(F.min("seen_on")).first()[0])
 
         # A page has one row per day, so neither this join nor the window meets a hot key.
-        counts = self._daily.read().join(gained.select("page").distinct(), "page", "semi")
+        recent = self._daily.read().where(F.col("seen_on") >= F.date_sub(first_day, 1))
+        counts = recent.join(gained.select("page").distinct(), "page", "semi")
         day_before = Window.partitionBy("page").orderBy(F.unix_date("seen_on")).rangeBetween(-1, -1)
         previous = F.coalesce(F.sum("linking_pages").over(day_before), F.lit(0))
-        days = counts.withColumn("previous_pages", previous)
+        days = counts.withColumn("previous_pages", previous).where(F.col("seen_on") >= first_day)
         busy_days = days.where(F.col("linking_pages") >= self._min_pages)
         self._alerts.commit(as_upserts(busy_days, batch_id), batch_id)
 

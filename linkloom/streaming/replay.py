@@ -3,7 +3,9 @@
 The job is started anew for every batch, just as a scheduler would run it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.sources.folders import make_folder
@@ -15,22 +17,29 @@ BATCHES = 3
 
 def replay_rows(rows: DataFrame, job: StreamJob, inbox: str, batches: int = BATCHES) -> None:
     """Deliver rows to the folder `inbox` in `received_at` order, in batches of similar size."""
-    arrival = F.unix_micros("received_at")
-    fractions = [(number + 1) / batches for number in range(batches)]
-    cuts = (rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or [])[:-1]
-    batch_number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     make_folder(job.spark, inbox)
     stream = job.spark.readStream.schema(rows.schema).parquet(inbox)
-    for number in range(len(cuts) + 1):
-        rows.where(batch_number == number).write.mode("append").parquet(inbox)
+    for in_batch in _even_ranges(rows, F.unix_micros("received_at"), batches):
+        rows.where(in_batch).write.mode("append").parquet(inbox)
         job.start(stream).awaitTermination()
 
 
 def replay_files(lines: DataFrame, job: StreamJob, inbox: str, batches: int = BATCHES) -> None:
-    """Deliver lines to the folder `inbox` as text, some whole files per batch."""
-    batch_number = F.crc32("file_name") % batches
+    """Deliver lines to the folder `inbox` as text, a similar number of whole files per batch."""
     make_folder(job.spark, inbox)
     stream = watch_lines(job.spark, inbox)
-    for number in range(batches):
-        write_line_files(lines.where(batch_number == number), inbox)
+    files = lines.select("file_name").distinct()
+    for in_batch in _even_ranges(files, F.hash("file_name"), batches):
+        write_line_files(lines.where(in_batch), inbox)
         job.start(stream).awaitTermination()
+
+
+def _even_ranges(rows: DataFrame, value: Column, count: int) -> Iterator[Column]:
+    """Conditions for rising ranges of `value` that together cover all rows, a similar part each."""
+    fractions = [(number + 1) / count for number in range(count)]
+    cuts = (rows.agg(F.percentile_approx(value, fractions)).first()[0] or [])[:-1]
+    above_last_cut = F.lit(True)
+    for cut in cuts:
+        yield above_last_cut & (value <= cut)
+        above_last_cut = value > cut
+    yield above_last_cut | value.isNull()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import MAX_EDGES_PER_PARTITION, open_graph, partitions_for
+from linkloom.operators.graph import DEFAULT_PARTITION_EDGES, open_graph, partitions_for
 from linkloom.operators.ordering import (
     top_per_group,
     with_group_position,
@@ -14,11 +14,12 @@ from linkloom.operators.ordering import (
     with_previous,
     with_running_totals,
 )
-from linkloom.operators.skew import find_hot_keys, lookup
+from linkloom.operators.skew import find_hot_keys, lookup, replicate
 from linkloom.operators.walks import Walk, Walker
 from linkloom.queries import inputs, structure
 from linkloom.scratch import checkpoint_measured, scratch_root
-from tests.helpers import plan_of, rows_of
+from tests.brute_force import ranks_of
+from tests.helpers import by_page, logged_edges, plan_of, rows_of
 
 
 @pytest.fixture
@@ -36,7 +37,7 @@ def partitions_holding(rows, condition: str) -> int:
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
-    table = spark.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    table = spark.range(100).select(F.col("id").cast("int"), -F.col("id")).toDF("key", "found")
     salted, plain = lookup(skewed, table, "key", how), skewed.join(table, "key", how)
     assert sorted(rows_of(salted), key=repr) == sorted(rows_of(plain), key=repr)
 
@@ -47,6 +48,15 @@ def test_lookup_spreads_a_hot_key_over_all_partitions(spark, skewed):
     assert partitions_holding(joined, "key = 0") == 4
 
 
+def test_lookup_on_two_columns_repeats_only_the_hot_combination(spark, skewed):
+    rows = skewed.withColumn("part", F.when(F.col("value") < 2000, 0).otherwise(F.col("value")))
+    table = rows.select("key", "part").distinct()
+    joined = lookup(rows, table, ["key", "part"])
+    assert joined.count() == 2000 and partitions_holding(joined, "key = 0 AND part = 0") == 4
+    is_hot = find_hot_keys(rows, "key", "part").contain("key", "part")
+    assert replicate(table, is_hot).count() < 1.1 * table.count()
+
+
 def test_split_groups_give_what_a_window_gives(skewed):
     window = Window.partitionBy("key").orderBy("value")
     numbered = with_group_position(skewed, "key", ["value"])
@@ -87,15 +97,15 @@ def test_a_rank_step_is_one_shuffle_over_cached_links(spark, small_dir):
 
 def test_links_of_a_hot_source_lie_in_all_partitions(spark, as_if_large):
     number = F.col("id")
-    edges = spark.range(30_000).select(F.when(number % 3 == 0, 0).otherwise(number), number + 1)
+    edges = spark.range(180_000).select(F.when(number % 3 == 0, 0).otherwise(number), number + 1)
     with open_graph(edges.toDF("src", "dst")) as graph:
         sizes = dict(rows_of(graph.shares().pairs.groupBy(F.spark_partition_id()).count()))
-    assert max(sizes.values()) < 1.6 * 30_000 / len(sizes)
+    assert max(sizes.values()) < 1.6 * 180_000 / len(sizes)
 
 
 def test_partitions_grow_with_the_graph(spark):
     assert partitions_for(spark, 0) == 2
-    assert 10**12 / partitions_for(spark, 10**12) <= MAX_EDGES_PER_PARTITION
+    assert 10**12 / partitions_for(spark, 10**12) <= DEFAULT_PARTITION_EDGES
 
 
 def test_closing_a_graph_restores_the_session_even_after_an_error(spark, small_dir):
@@ -107,6 +117,16 @@ def test_closing_a_graph_restores_the_session_even_after_an_error(spark, small_d
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_loop_outlives_the_loss_of_everything_cached(spark, small_dir):
+    walks = {"rank": Walk()}
+    with open_graph(inputs.edges(spark, small_dir)) as graph:
+        walker = Walker(graph)
+        halfway = walker.run(walks, 2)
+        spark.catalog.clearCache()
+        ranks = by_page(graph.named(walker.advance(halfway, walks, 2)))
+    assert ranks == pytest.approx(ranks_of(logged_edges(small_dir), 4))
+
+
 def test_size_estimates_do_not_compound_in_a_loop(spark):
     state = spark.range(100)
     for _ in range(4):
