@@ -1,16 +1,27 @@
 """Rank pages by their links. Spark takes its cluster settings from spark-submit as usual."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS
 from linkloom.plans import rank_files, rank_tables, validation
+from linkloom.queries import crawl, files, insights, models, ranking, steps, streams, structure
 from linkloom.session import build_session
 from linkloom.sources.adjacency import export_adjacency
-from linkloom.sources.quarantine import MalformedInputError, quarantine_beside
+from linkloom.sources.folders import refuse_existing
+from linkloom.sources.quarantine import quarantine_beside
+from linkloom.sources.tables import write_table
+
+QUERIES = {
+    name: query
+    for module in (files, steps, ranking, insights, crawl, structure, streams, models)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 _OPTIONS = {
     "mode": {
@@ -23,36 +34,56 @@ _OPTIONS = {
     "initial": {"type": float, "default": INITIAL_RANK, "help": "starting rank of every page"},
     "src": {"default": "src", "help": "column of the linking page"},
     "dst": {"default": "dst", "help": "column of the target"},
+    "format": {
+        "dest": "table_format",
+        "choices": ["parquet", "orc", "json", "csv"],
+        "default": "parquet",
+        "help": "format of the table; CSV needs a header",
+    },
     "sharded": {"action": "store_true", "help": "write many ordered files in place of one"},
     "kind": {"choices": ["adjacency", "state"], "default": "adjacency", "help": "the text format"},
     "strict": {"action": "store_true", "help": "fail on unusable input; do not just set it aside"},
+    "name": {"choices": QUERIES, "required": True, "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
 
-def _rank_table(spark: SparkSession, source: str, output: str, **options) -> None:
-    """Rank the graph in two columns of a Parquet table, and write the ranks as a table."""
-    rank_tables.rank_table(spark.read.parquet(source), output, **options)
+def _read_table(spark: SparkSession, source: str, table_format: str) -> DataFrame:
+    return spark.read.load(source, table_format, header=True)
+
+
+def _rank_table(
+    spark: SparkSession, source: str, output: str, table_format: str, **options
+) -> None:
+    """Rank the graph in two columns of a table, and write the ranks as a Parquet table."""
+    rank_tables.rank_table(_read_table(spark, source, table_format), output, **options)
 
 
 def _export(
-    spark: SparkSession, source: str, output: str, src: str, dst: str, strict: bool
+    spark: SparkSession, source: str, output: str, table_format: str, src: str, dst: str, **options
 ) -> None:
-    """Turn two columns of a Parquet table into adjacency files."""
-    table = spark.read.parquet(source)
+    """Turn two columns of a table into adjacency files."""
+    table = _read_table(spark, source, table_format)
     edges = table.select(table[src].cast("string"), table[dst].cast("string")).toDF("src", "dst")
-    export_adjacency(edges, output, strict=strict, quarantine=quarantine_beside(output))
-
-
-_COMMANDS: dict[str, tuple[Callable[..., object], list[str]]] = {
-    "run": (rank_files.rank_files, ["mode", "iterations", "damping"]),
-    "resume": (rank_files.resume_run, ["iterations", "damping"]),
-    "continue": (rank_files.continue_run, ["iterations", "damping"]),
-    "build": (rank_files.build_state, []),
-    "step": (rank_files.advance_state, ["damping"]),
-    "report": (rank_files.report_state, ["sharded"]),
-    "validate": (validation.validate_files, ["kind"]),
-    "rank-table": (_rank_table, ["src", "dst", "iterations", "damping", "initial"]),
-    "export": (_export, ["src", "dst"]),
+    export_adjacency(edges, output, quarantine=quarantine_beside(output), **options)
+
+
+def _query(spark: SparkSession, source: str, output: str, name: str) -> None:
+    """Run a ready-made query over a folder of crawl tables, and write a Parquet table."""
+    refuse_existing(spark, output)
+    write_table(QUERIES[name](spark, source), output)
+
+
+_COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
+    "run": (rank_files.rank_files, "mode iterations damping strict"),
+    "resume": (rank_files.resume_run, "iterations damping strict"),
+    "continue": (rank_files.continue_run, "iterations damping strict"),
+    "build": (rank_files.build_state, "strict"),
+    "step": (rank_files.advance_state, "damping strict"),
+    "report": (rank_files.report_state, "sharded strict"),
+    "validate": (validation.validate_files, "kind strict"),
+    "rank-table": (_rank_table, "format src dst iterations damping initial strict"),
+    "export": (_export, "format src dst strict"),
+    "query": (_query, "name"),
 }
 
 
@@ -71,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source", help="file or folder to read")
         command.add_argument("output", help="folder to write")
-        for option in [*options, "strict"]:
+        for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
@@ -82,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     try:
         job(build_session(), **arguments)
-    except (FileExistsError, MalformedInputError) as error:
+    except (FileExistsError, ValueError) as error:
         print(f"linkloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,8 @@
 """Link farms: pages on several sites that link to each other and all to one target.
 
-Honest supporters of a page rarely know one another across sites. So a target's supporters are
-suspect when links between their sites tie them together densely.
+Honest supporters of a page rarely know one another across sites, unless they are well known anyway.
+So a target's supporters are suspect when links between their sites tie them together densely, and
+those ties are much of what links to them at all.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,10 @@ from linkloom.operators.sites import crosses_sites, page_sites
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
 from linkloom.scratch import store
 
-# A supporter with fewer ties than this is a bystander. Removing some can expose more.
+# A supporter is a bystander if it has fewer ties than this, or than this share of its in-links.
 MIN_TIES = 2
+MIN_TIE_SHARE = 0.25
+# Removing bystanders takes ties from others, so it is repeated.
 PEELING_PASSES = 2
 
 
@@ -23,7 +26,7 @@ def link_farms(
     catalog: DataFrame,
     min_members: int = 5,
     min_sites: int = 3,
-    min_density: float = 0.15,
+    min_density: float = 0.1,
 ) -> DataFrame:
     """One row per `target` and member `page` of its farm.
 
@@ -32,33 +35,31 @@ def link_farms(
     """
     graph = number_pages(store(distinct_links(edges)))
     pages = store(graph.pages.join(page_sites(catalog), "page", "left"))
-    hot = find_hot_keys(graph.edges, "src", "dst")
-    ties = store(_supporter_ties(graph.edges, pages, hot))
+    ties = store(_supporter_ties(graph.edges, pages))
+    hot = find_hot_keys(ties, "target", "src", "dst")
     for _ in range(PEELING_PASSES):
-        ties = store(_without_bystanders(ties))
+        ties = store(_without_bystanders(ties, pages, hot))
 
-    members = lookup(_tie_counts(ties), pages.select("id", "page", "site"), "id", hot=hot)
-    members = store(members)
+    members = store(_supporters(ties, pages, hot).drop("in_degree"))
     size = F.col("member_count")
-    farms = store(
+    farms = (
         members.groupBy("target")
         .agg(
             F.count("*").alias("member_count"),
             F.count_distinct("site").alias("site_count"),
-            F.sum("ties").alias("tie_ends"),
+            F.try_divide(F.avg("ties"), F.count("*") - 1).alias("density"),
         )
-        .withColumn("density", F.try_divide(F.col("tie_ends") / size, size - 1))
         .where((size >= min_members) & (F.col("site_count") >= min_sites))
         .where(F.col("density") >= min_density)
     )
-    members = lookup(members, farms, "target", hot=hot)
 
     # Members also support each other, which would make each look like a lesser target.
-    hosts = members.groupBy(F.col("id").alias("target")).agg(F.max(size).alias("host_size"))
-    targets = pages.select(F.col("id").alias("target"), F.col("page").alias("name"), "in_degree")
-    targets = farms.join(hosts, "target", "left").join(targets, "target")
-    targets = targets.where(size >= F.coalesce("host_size", F.lit(0)))
-    return lookup(members, targets.select("target", "name", "in_degree"), "target", hot=hot).select(
+    hosts = lookup(members, farms, "target", hot=hot).groupBy("id").agg(F.max(size).alias("host"))
+    targets = pages.join(hosts, "id", "left").select(
+        F.col("id").alias("target"), F.col("page").alias("name"), "in_degree", "host"
+    )
+    farms = farms.join(targets, "target").where(size >= F.coalesce("host", F.lit(0)))
+    return lookup(members, farms, "target", hot=hot).select(
         F.col("name").alias("target"),
         "page",
         "site",
@@ -69,8 +70,9 @@ def link_farms(
     )
 
 
-def _supporter_ties(links: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
+def _supporter_ties(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Linked pages `src` and `dst` of different sites, with each `target` that both link to."""
+    hot = find_hot_keys(links, "src", "dst")
     details = pages.select(F.col("id").alias("page"), "site", "out_degree")
     ends = [
         F.struct(F.col(f"{end}_out_degree").alias("links"), F.col(end).alias("id"))
@@ -88,14 +90,15 @@ def _supporter_ties(links: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFra
     return lookup(tried, links.toDF("dst", "target"), ["dst", "target"], "semi", hot)
 
 
-def _tie_counts(ties: DataFrame) -> DataFrame:
+def _supporters(ties: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each `target`'s supporters, with their number of `ties` and their rows of `pages`."""
     ends = both_directions(ties).groupBy("target", F.col("src").alias("id"))
-    return ends.agg(F.count("*").alias("ties"))
+    return lookup(ends.agg(F.count("*").alias("ties")), pages, "id", hot=hot)
 
 
-def _without_bystanders(ties: DataFrame) -> DataFrame:
-    hot = find_hot_keys(ties, "target", "src", "dst")
-    involved = _tie_counts(ties).where(F.col("ties") >= MIN_TIES).select("target", "id")
+def _without_bystanders(ties: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
+    needed = F.greatest(F.lit(MIN_TIES), MIN_TIE_SHARE * F.col("in_degree"))
+    involved = _supporters(ties, pages, hot).where(F.col("ties") >= needed).select("target", "id")
     for end in ("src", "dst"):
         ties = lookup(ties, involved.toDF("target", end), ["target", end], "semi", hot)
     return ties

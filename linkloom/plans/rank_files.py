@@ -21,7 +21,7 @@ from linkloom.operators.pagerank import future_ranks, pagerank_prune
 from linkloom.operators.report import order_by_page
 from linkloom.operators.state import init_ranks, merge_lists, rank_step
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, check_damping
-from linkloom.scratch import checkpoint
+from linkloom.scratch import checkpoint, temporary_tables
 from linkloom.sources.adjacency import adjacency_problem, read_adjacency, split_adjacency
 from linkloom.sources.folders import is_complete, refuse_existing, write_once
 from linkloom.sources.lines import read_lines, write_shards
@@ -61,8 +61,9 @@ def rank_files(
         resume_run(spark, source, output, iterations=iterations, damping=damping, strict=strict)
     elif mode == "prune":
         lists = read_adjacency(spark, source, strict=strict, quarantine=quarantine_beside(output))
-        ranks = pagerank_prune(lists, iterations, damping)
-        write_report_sharded(ranks, report_folder(output), "text")
+        with temporary_tables(spark):
+            ranks = pagerank_prune(lists, iterations, damping)
+            write_report_sharded(ranks, report_folder(output), "text")
     else:
         raise ValueError(f"Unknown mode {mode!r}")
 
@@ -190,8 +191,9 @@ def _with_next_ranks(state: DataFrame, count: int, damping: float) -> DataFrame:
     """
     state = checkpoint(state.select("page", "rank", "links"))
     lists = state.select("page", join_links(F.col("links")).alias("list_field"))
-    pages = future_ranks(state, count, damping).join(lists, "page", "left")
-    return checkpoint(order_by_page(pages))
+    with temporary_tables(state.sparkSession):
+        pages = future_ranks(state, count, damping).join(lists, "page", "left")
+        return checkpoint(order_by_page(pages))
 
 
 def _publish_report(spark: SparkSession, output: str, step: int) -> None:

@@ -10,6 +10,7 @@ from linkloom.operators.convergence import rank_until_converged
 from linkloom.operators.pagerank import rank_edges
 from linkloom.operators.variants import rank_by_month
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS
+from linkloom.scratch import temporary_tables
 from linkloom.sources.folders import refuse_existing
 from linkloom.sources.published import VersionedTable
 from linkloom.sources.quarantine import quarantine_beside, screen
@@ -35,7 +36,8 @@ def rank_table(
     problem = F.when(F.col(src).isNull() | F.col(dst).isNull(), "null_end")
     rows = screen(table, problem, strict=strict, quarantine=quarantine_beside(output))
     edges = rows.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    return write_table(rank_edges(edges, iterations, damping, initial), output)
+    with temporary_tables(table.sparkSession):
+        return write_table(rank_edges(edges, iterations, damping, initial), output)
 
 
 def update_settled_ranks(edges: DataFrame, stored: DataFrame, tolerance: float) -> DataFrame:

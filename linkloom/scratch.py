@@ -5,12 +5,19 @@ Everything here lands in the application's own folder under `spark.checkpoint.di
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from linkloom.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The application's folder in shared storage. Only a local session may go without one."""
@@ -53,6 +60,8 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute rows once as a Parquet table, from which later scans read only what they need."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -63,6 +72,23 @@ def store_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, di
     return store(observed), observation.get
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the tables that `store` itself made inside it.
+
+    Use it around work that writes its results elsewhere, above all work that repeats for ever.
+    """
+    folders: list[str] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            files, location = locate(spark, folder)
+            files.delete(location, True)
+
+
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]

@@ -11,18 +11,17 @@ from pyspark.sql import SparkSession
 # The library is correct in any session; these settings suit its workload.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Loops leave a trail of checkpoints. Spark drops each one once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has many small plans; keep their compiled code between steps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every distinct link, which soon outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+# Streams remember every distinct link, which soon outgrows the default store on the heap.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,7 +31,9 @@ def build_session(
     conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, STATE_STORE_ON_DISK))
+    return spark
 
 
 @contextmanager

@@ -20,7 +20,7 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
@@ -37,13 +37,13 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     files.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -56,15 +56,16 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
     """
     if is_complete(spark, folder):
         return
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if files.exists(location):
         name = f"_incomplete-{location.getName()}-{uuid.uuid4().hex}"
-        _, kept = _locate(spark, f"{location.getParent().toString()}/{name}")
+        _, kept = locate(spark, f"{location.getParent().toString()}/{name}")
         if not files.rename(location, kept):
             raise OSError(f"Could not set the incomplete folder {folder} aside")
     write(folder)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path object for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -10,6 +10,7 @@ from linkloom.operators.edges import between_pages, counted_edges, valid_edges
 from linkloom.operators.pagerank import rank_edges
 from linkloom.operators.sites import or_unknown, page_sites
 from linkloom.operators.skew import lookup
+from linkloom.scratch import temporary_tables
 from linkloom.sources.published import VersionedTable
 from linkloom.sources.quarantine import rejected_rows
 from linkloom.streaming.job import StreamJob, as_upserts, first_sightings, latest_by
@@ -172,8 +173,9 @@ class RankRefresh(StreamJob):
         ends = edges.withColumn("page", F.explode(F.array("src", "dst")))
         self._pages.commit(self._earliest(ends), batch_id)
 
-        ranks = rank_edges(self._edges.read(), weight=F.sum("copies"))
-        self._ranks.publish(ranks.join(self._pages.read(), "page"), batch_id)
+        with temporary_tables(self.spark):
+            ranks = rank_edges(self._edges.read(), weight=F.sum("copies"))
+            self._ranks.publish(ranks.join(self._pages.read(), "page"), batch_id)
 
     def read(self) -> DataFrame:
         """The last complete ranking: `page`, `rank` and `first_received_at`."""

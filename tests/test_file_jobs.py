@@ -134,10 +134,16 @@ def test_any_two_columns_can_be_ranked_or_exported(spark, run, tmp_path):
     assert ranks == pytest.approx({1: 0.15, 2: 0.575, 3: 0.575})
     assert spark.read.parquet(str(tmp_path / "ranks_quarantine")).count() == 1
 
-    assert run("export", calls, tmp_path / "lists", *columns) == 0
+    as_csv = write_lines(tmp_path / "calls.csv", ["caller,callee", "1,3", "1,2", ",3"])
+    assert run("export", as_csv, tmp_path / "lists", "--format", "csv", *columns) == 0
     assert lines_in(tmp_path / "lists") == ["1\t2,3"]
 
 
+def test_queries_run_by_name(spark, run, small_dir, tmp_path):
+    assert run("query", small_dir, tmp_path / "out", "--name", "read_state") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), files_sql.READ_STATE, small_dir)
+
+
 @pytest.mark.parametrize(
     ("query", "sql", "order"),
     [

@@ -17,7 +17,8 @@ from linkloom.operators.ordering import (
 from linkloom.operators.skew import find_hot_keys, lookup, replicate
 from linkloom.operators.walks import Walk, Walker
 from linkloom.queries import inputs, structure
-from linkloom.scratch import checkpoint_measured, scratch_root
+from linkloom.scratch import checkpoint_measured, scratch_root, store, temporary_tables
+from linkloom.sources.folders import exists
 from tests.brute_force import ranks_of
 from tests.helpers import by_page, logged_edges, plan_of, rows_of
 
@@ -140,6 +141,14 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     assert "PushedFilters: [IsNotNull(src), IsNotNull(dst)]" in plan
 
 
+def test_only_the_tables_of_a_temporary_block_are_removed(spark):
+    kept = store(spark.range(3))
+    with temporary_tables(spark):
+        passing = store(kept)
+        assert passing.count() == 3
+    assert [exists(spark, rows.inputFiles()[0]) for rows in (kept, passing)] == [True, False]
+
+
 def test_a_cluster_must_name_shared_storage():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
