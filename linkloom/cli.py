@@ -13,8 +13,12 @@ from linkloom.queries import crawl, files, insights, models, ranking, steps, str
 from linkloom.session import build_session
 from linkloom.sources.adjacency import export_adjacency
 from linkloom.sources.folders import refuse_existing
+from linkloom.sources.lines import watch_lines
 from linkloom.sources.quarantine import quarantine_beside
-from linkloom.sources.tables import write_table
+from linkloom.sources.tables import SCHEMAS, write_table
+from linkloom.streaming.fetches import CurrentLinks, LinkChanges
+from linkloom.streaming.files import AdjacencyIngest
+from linkloom.streaming.links import HourlySiteLinks, InDegrees, LinkBursts, RankRefresh
 
 QUERIES = {
     name: query
@@ -23,6 +27,17 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Each streaming job, with the table whose rows it takes, or None for adjacency text.
+_STREAMS = {
+    "adjacency": (AdjacencyIngest, None),
+    "current-links": (CurrentLinks, "page_fetches"),
+    "link-changes": (LinkChanges, "page_fetches"),
+    "in-degrees": (InDegrees, "link_edges"),
+    "hourly-site-links": (HourlySiteLinks, "link_edges"),
+    "bursts": (LinkBursts, "link_edges"),
+    "ranks": (RankRefresh, "link_edges"),
+}
+
 _OPTIONS = {
     "mode": {
         "choices": ["retain", "prune"],
@@ -44,6 +59,9 @@ _OPTIONS = {
     "kind": {"choices": ["adjacency", "state"], "default": "adjacency", "help": "the text format"},
     "strict": {"action": "store_true", "help": "fail on unusable input; do not just set it aside"},
     "name": {"choices": QUERIES, "required": True, "metavar": "NAME", "help": "one of %(choices)s"},
+    "keep": {"choices": _STREAMS, "required": True, "help": "what to keep current"},
+    "every": {"help": "keep running at an interval like '1 minute'; otherwise stop when caught up"},
+    "catalog": {"help": "Parquet table of pages and their sites"},
 }
 
 
@@ -73,6 +91,24 @@ def _query(spark: SparkSession, source: str, output: str, name: str) -> None:
     write_table(QUERIES[name](spark, source), output)
 
 
+def _stream(
+    spark: SparkSession, source: str, output: str, keep: str, every: str | None, catalog: str | None
+) -> None:
+    """Keep tables current from the files that arrive in a folder. Run it again to go on."""
+    job_class, table = _STREAMS[keep]
+    if job_class is not HourlySiteLinks:
+        job = job_class(spark, output)
+    elif catalog:
+        job = HourlySiteLinks(spark, output, spark.read.parquet(catalog))
+    else:
+        raise ValueError(f"{keep} needs --catalog")
+    if table is None:
+        stream = watch_lines(spark, source)
+    else:
+        stream = spark.readStream.schema(SCHEMAS[table]).parquet(source)
+    job.start(stream, every).awaitTermination()
+
+
 _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "run": (rank_files.rank_files, "mode iterations damping strict"),
     "resume": (rank_files.resume_run, "iterations damping strict"),
@@ -84,6 +120,7 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "rank-table": (_rank_table, "format src dst iterations damping initial strict"),
     "export": (_export, "format src dst strict"),
     "query": (_query, "name"),
+    "stream": (_stream, "keep every catalog"),
 }
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import counted_edges, distinct_links, label_ends
 from linkloom.operators.graph import LinkGraph, open_graph
-from linkloom.operators.propagation import PLAIN_STEPS, spread_minimum
+from linkloom.operators.propagation import spread_minimum
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
 from linkloom.scratch import checkpoint, store, store_measured
 from linkloom.session import shuffle_partitions, side_by_side
 
+STEPS_PER_CONTRACTION = 20
+
 # A zone with no more links than this is finished inside a task.
 MAX_LOCAL_LINKS = 200_000
 
@@ -39,7 +41,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     """
     with open_graph(edges) as graph:
         own_ids = graph.pages.select("id", F.col("id").alias("value"))
-        labels, final = spread_minimum(graph, "both", own_ids, max_steps=PLAIN_STEPS)
+        labels, final = spread_minimum(graph, "both", own_ids, max_steps=STEPS_PER_CONTRACTION)
     labels = labels.toDF("id", "label")
     if not final:
         ends = _label_links(graph, labels, find_hot_keys(graph.edges, "src", "dst"))

@@ -34,9 +34,13 @@ def latest_per_page(fetches: DataFrame) -> DataFrame:
 
 
 def vanished_pages(fetches: DataFrame) -> DataFrame:
-    """The pages that were gone when last observed, at `checked_at`."""
-    seen = observations(fetches).select("page", *FETCH_ORDER, F.col("links").isNull().alias("gone"))
-    gone = latest_per_page(seen).where("gone")
+    """The pages that were gone when last reached, at `checked_at`.
+
+    Any `ok` fetch shows that a page exists, even one that brought no links.
+    """
+    answers = fetches.where(F.col("outcome").isin("ok", "gone"))
+    last = latest_per_page(answers.select("page", *FETCH_ORDER, "outcome"))
+    gone = last.where(F.col("outcome") == "gone")
     return gone.select("page", F.col("fetched_at").alias("checked_at"))
 
 

@@ -141,9 +141,9 @@ class LinkGraph:
         """Replace `page` by `id`. With `how="left"` every page of the graph gets a row."""
         return self.pages.select("id", "page").join(rows, "page", how).drop("page")
 
-    def named(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Replace `id` by `page`. With `how="left"` every page of the graph gets a row."""
-        return self.pages.select("id", "page").join(rows, "id", how).drop("id")
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Replace `id` by `page`. This still works after the graph is closed."""
+        return self.pages.select("id", "page").join(rows, "id").drop("id")
 
 
 @contextmanager
@@ -161,6 +161,7 @@ def open_graph(edges: DataFrame, extra_pages: DataFrame | None = None) -> Iterat
     settings = {
         "spark.sql.shuffle.partitions": str(partitions_for(spark, numbered.edge_count)),
         "spark.sql.adaptive.enabled": "false",
+        # Without measured sizes, a broadcast would rest on a guess.
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.constraintPropagation.enabled": "false",
         # Every step runs the same code; without this each would be compiled anew.

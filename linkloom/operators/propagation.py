@@ -5,7 +5,7 @@ This one loop gives distances (values grow with every link) and labels (they do
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import between_pages, degrees
@@ -14,11 +14,13 @@ from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, union_all, unroll
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.scratch import checkpoint, checkpoint_measured, store, store_measured
 
-# Most of a web graph settles within this many steps. What is still moving then is on long chains.
-PLAIN_STEPS = 25
+# Laying shortcuts costs about as much as this many steps, so that many are tried without them.
+PLAIN_STEPS = 35
 DOUBLINGS_PER_BLOCK = 3
-# A page is bridged by shortcuts only if no more paths than this cross it.
+# A page is bridged by shortcuts only if few paths cross it. Where they all share one link, bridging
+# adds no more links than the page has, and more are allowed.
 MAX_BRIDGED_PATHS = 16
+MAX_FUNNELLED_PATHS = 1000
 
 
 def spread_minimum(
@@ -99,8 +101,7 @@ def _add_shortcuts(layers: list[DataFrame]) -> bool:
     for _ in range(DOUBLINGS_PER_BLOCK):
         edges = layers[-1]
         hot = find_hot_keys(edges, "src", "dst")
-        paths = F.col("in_degree").cast("double") * F.col("out_degree")
-        thin = degrees(edges).where(paths.between(1, MAX_BRIDGED_PATHS)).select("page")
+        thin = degrees(edges).where(_is_thin()).select("page")
         arriving = edges.select("src", F.col("dst").alias("page"), F.col("length").alias("first"))
         leaving = edges.select(F.col("src").alias("page"), "dst", F.col("length").alias("second"))
         bridges = lookup(leaving, lookup(arriving, thin, "page", "semi", hot), "page", hot=hot)
@@ -112,3 +113,9 @@ def _add_shortcuts(layers: list[DataFrame]) -> bool:
             return False
         layers.append(layer)
     return True
+
+
+def _is_thin() -> Column:
+    is_funnel = F.least("in_degree", "out_degree") == 1
+    allowed = F.when(is_funnel, MAX_FUNNELLED_PATHS).otherwise(MAX_BRIDGED_PATHS)
+    return (F.col("in_degree").cast("double") * F.col("out_degree")).between(1, allowed)

@@ -89,7 +89,10 @@ chains(page, target, visited) AS (
 SELECT page, target AS final_page, len(visited)::INT AS hops
 FROM redirects LEFT JOIN ends USING (page)"""
 
-BROKEN_LINKS = f"""WITH {EDGES}, {SHARES}, {SAVED}, {OBSERVATIONS}
+BROKEN_LINKS = f"""WITH {EDGES}, {SHARES}, {SAVED}, latest AS (
+    SELECT * FROM page_fetches WHERE outcome IN ('ok', 'gone')
+    QUALIFY row_number() OVER (PARTITION BY page ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
 SELECT dst AS page, fetched_at AS checked_at, count(*) AS in_links,
     count(DISTINCT src) AS linking_pages, sum(coalesce(rank, 0) * share) AS wasted_rank
 FROM latest JOIN shares ON latest.page = dst LEFT JOIN saved ON saved.page = src

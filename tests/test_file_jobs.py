@@ -8,6 +8,7 @@ from linkloom import rank_files, resume_run
 from linkloom.cli import main
 from linkloom.plans import rank_files as jobs
 from linkloom.queries import files, files_sql, ranking_sql
+from linkloom.streaming.files import AdjacencyIngest
 from tests.brute_force import ranks_of
 from tests.comparison import assert_matches_sql, sql_rows
 from tests.helpers import by_page, file_times, lines_in, part_files, rows_of, table, write_lines
@@ -139,6 +140,18 @@ def test_any_two_columns_can_be_ranked_or_exported(spark, run, tmp_path):
     assert lines_in(tmp_path / "lists") == ["1\t2,3"]
 
 
+def test_a_stream_goes_on_with_the_files_that_arrived_since(spark, run, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    for name, lines in (("first.txt", LINES), ("second.txt", ["G\tA,A", ""])):
+        write_lines(inbox / name, lines)
+        assert run("stream", inbox, folder, "--keep", "adjacency") == 0
+
+    job = AdjacencyIngest(spark, str(folder))
+    assert sorted(rows_of(job.read())) == [("first.txt", 5, 0, 7), ("second.txt", 1, 1, 2)]
+    assert by_page(job.adjacency.read(), "links")["G"] == ["A", "A"]
+    assert rows_of(job.quarantine.read()) == [("second.txt", "", "malformed")]
+
+
 def test_queries_run_by_name(spark, run, small_dir, tmp_path):
     assert run("query", small_dir, tmp_path / "out", "--name", "read_state") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), files_sql.READ_STATE, small_dir)

@@ -57,6 +57,14 @@ def test_strong_components_of_odd_rows(spark, odd_dir, as_if_large):
     assert sorted(rows_of(found)) == sorted(strong_components_of(logged_edges(odd_dir)))
 
 
+def test_strong_components_of_long_cycles_and_chains(spark, blocks):
+    edges = chain("ring", 299) + [("ring299", "ring0"), ("ring5", "tail0")] + chain("tail", 200)
+    edges += [("tail200", "trap0"), *chain("trap", 99), ("trap99", "trap0")]
+    found = strong_components(edge_table(spark, edges))
+    assert sorted(rows_of(found)) == sorted(strong_components_of(edges))
+    assert len(blocks) < 30
+
+
 def test_strong_components_when_zones_are_too_large_for_a_task(spark):
     chance = random.Random(3)
     edges = [(f"n{n}", f"n{n + chance.randint(-2, 3)}") for n in range(40) for _ in range(2)]
