@@ -24,7 +24,7 @@ def link_communities(edges: DataFrame, levels: int = 2, moves_per_level: int = 5
 def _communities(edges: DataFrame, levels: int, moves: int) -> DataFrame:
     """`page` and `label` for weighted edges that are listed in both directions."""
     with open_graph(edges) as graph:
-        links = graph.links(weight=F.sum("weight"))
+        links = graph.links_with_loops("forward", F.coalesce(F.sum("weight"), F.lit(0)))
         degree = F.sum("weight").cast("double").alias("degree")
         pages = links.pairs.groupBy("id").agg(degree).withColumn("label", F.col("id"))
         pages, totals = checkpoint_measured(pages, degree=F.sum("degree"))
@@ -45,22 +45,20 @@ def _communities(edges: DataFrame, levels: int, moves: int) -> DataFrame:
 def _move(pages: DataFrame, links: Links, total_degree: float, turn: int) -> DataFrame:
     """Let two pages in three pick a community. If all moved, neighbours would just swap places."""
     volumes = pages.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = lookup(pages, volumes, "label")
-    offers = links.send(placed).where(F.col("id") != F.col("dst"))
-    offers = offers.select(F.col("dst").alias("id"), "label", "volume", "weight")
-    staying = placed.select("id", "label", "volume", F.lit(0).alias("weight"))
+    # A page hears of its own community over its self-loop, and weighs it without itself.
+    is_self, degree = F.col("id") == F.col("dst"), F.col("degree")
     options = (
-        offers.unionByName(staying)
-        .where(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(3)) != 0)
-        .groupBy("id", F.col("label").alias("option"))
-        .agg(F.sum("weight").alias("ties"), F.max("volume").alias("volume"))
+        links.send(lookup(pages, volumes, "label"))
+        .where(F.pmod(F.xxhash64("dst", F.lit(turn)), F.lit(3)) != 0)
+        .groupBy(F.col("dst").alias("id"), F.col("label").alias("option"))
+        .agg(
+            F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("ties"),
+            F.min(F.col("volume") - F.when(is_self, degree).otherwise(0)).alias("others"),
+        )
     )
-
-    degree = F.col("degree")
-    others = F.col("volume") - F.when(F.col("option") == F.col("label"), degree).otherwise(0)
-    gain = F.col("ties") - degree * others / total_degree
+    gain = F.col("ties") - degree * F.col("others") / total_degree
     choices = (
-        lookup(options, pages, "id", hot=links.hot_sources)
+        lookup(options, pages.hint("shuffle_hash"), "id", hot=links.hot_sources)
         .groupBy("id")
         .agg(F.max_by("option", F.struct(gain, "option")).alias("choice"))
     )

@@ -110,11 +110,11 @@ class LinkGraph:
         """Like `links`, for any edges between this graph's ids."""
         return Links(self.cache(_merged_by_source(edges, hot_sources, weight)), hot_sources)
 
-    def links_with_loops(self, direction: Direction) -> Links:
-        """The links in a direction and one from every page to itself, so that it hears itself."""
+    def links_with_loops(self, direction: Direction, weight: Column | None = None) -> Links:
+        """Like `links`, plus an edge from every page to itself whose other columns are null."""
         loops = self.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-        edges = self.directed(direction).select("src", "dst").unionByName(loops)
-        return self.lay_out(edges, self.hot_sources(direction))
+        edges = self.directed(direction).unionByName(loops, allowMissingColumns=True)
+        return self.lay_out(edges, self.hot_sources(direction), weight)
 
     def directed(self, direction: Direction) -> DataFrame:
         """The edges as they are, turned around, or in both directions."""

@@ -8,20 +8,26 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.session import session_settings, shuffle_partitions
 from linkloom.sources.folders import make_folder
 from linkloom.sources.lines import watch_lines, write_line_files
 from linkloom.streaming.job import StreamJob
 
 BATCHES = 3
+MIN_PARTITION_ROWS = 100_000
 
 
 def replay_rows(rows: DataFrame, job: StreamJob, inbox: str, batches: int = BATCHES) -> None:
     """Deliver rows to the folder `inbox` in `received_at` order, in batches of similar size."""
     make_folder(job.spark, inbox)
     stream = job.spark.readStream.schema(rows.schema).parquet(inbox)
+    # A stream saves every partition of its state after every batch, and never merges small ones.
+    enough = max(job.spark.sparkContext.defaultParallelism, rows.count() // MIN_PARTITION_ROWS)
+    settings = {"spark.sql.shuffle.partitions": str(min(enough, shuffle_partitions(job.spark)))}
     for in_batch in _even_ranges(rows, F.unix_micros("received_at"), batches):
         rows.where(in_batch).write.mode("append").parquet(inbox)
-        job.start(stream).awaitTermination()
+        with session_settings(job.spark, settings):
+            job.start(stream).awaitTermination()
 
 
 def replay_files(lines: DataFrame, job: StreamJob, inbox: str, batches: int = BATCHES) -> None:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkloom import from_edges, pagerank_prune, pagerank_retain, rank_edges, rank_step
+from linkloom import from_edges, pagerank_prune, pagerank_retain, rank_edges, rank_report, rank_step
 from linkloom.operators import page_ids, personalized
 from linkloom.operators.convergence import NotConvergedError, rank_until_converged
 from linkloom.operators.state import init_ranks
@@ -50,6 +50,15 @@ def test_known_ranks(spark, rank, iterations, expected):
     assert by_page(ranks) == pytest.approx(expected, abs=1e-9)
 
 
+def test_hubs_swap_places_in_text_order(spark):
+    spokes = {"H": [f"h{n}" for n in range(30)], "G": [f"g{n}" for n in range(4)]}
+    edges = [(hub, spoke) for hub in spokes for spoke in spokes[hub]]
+    ranks = rank_edges(edge_table(spark, edges + [(spoke, hub) for hub, spoke in edges]))
+    leaders = [("(H,11.7011059097)",), ("(G,2.1070109562)",)]
+    assert rows_of(rank_report(ranks, "numeric"))[:2] == leaders
+    assert rows_of(rank_report(ranks, "text"))[:2] == leaders[::-1]
+
+
 def test_modes_differ_on_repeated_pages_and_empty_lists(spark):
     lists = adjacency_table(spark, ["A\tB", "A\tC", "B\tA", "C\tA", "D\t,"])
     retained = {"A": 1.85, "B": 0.575, "C": 0.575, "D": 0.15}
