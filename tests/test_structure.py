@@ -4,8 +4,9 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkloom.operators import cocitation, propagation
+from linkloom.operators import cocitation, page_ids, propagation
 from linkloom.operators.components import strong_components, weak_components
 from linkloom.operators.farms import link_farms
 from linkloom.operators.links import resolve_redirects
@@ -22,8 +23,9 @@ def chain(prefix: str, length: int) -> list[tuple[str, str]]:
     return list(pairwise(f"{prefix}{number}" for number in range(length + 1)))
 
 
-def as_tables(folder, edges) -> str:
-    return write_tables(folder, link_edges=[(*edge, 1.0, False, START, START) for edge in edges])
+def as_tables(folder, edges, **others) -> str:
+    sightings = [(*edge, 1.0, False, START, START) for edge in edges]
+    return write_tables(folder, link_edges=sightings, **others)
 
 
 @pytest.fixture
@@ -44,6 +46,16 @@ def test_depth_along_long_chains_takes_few_steps(spark, blocks):
     assert len(blocks) < 12
 
 
+def test_early_shortcuts_and_colliding_ids_change_no_depth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(propagation, "PLAIN_STEPS", 5)
+    monkeypatch.setattr(page_ids, "hashed_id", lambda name: F.pmod(F.xxhash64(name), F.lit(999)))
+    chance = random.Random(2)
+    edges = [(f"n{n}", f"n{n + chance.randint(-3, 4)}") for n in range(900) for _ in range(3)]
+    starts = [("topic", f"n{n}") for n in range(0, 900, 70)]
+    data_dir = as_tables(tmp_path, edges, start_pages=starts)
+    assert_matches_sql(structure.link_depth(spark, data_dir), structure_sql.LINK_DEPTH, data_dir)
+
+
 def test_weak_components_of_long_chains_take_few_steps(spark, blocks):
     edges = chain("a", 700) + chain("b", 2) + [("c0", "c0")]
     sizes = {"a": 701, "b": 3, "c": 1}
