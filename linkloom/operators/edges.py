@@ -44,11 +44,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)), *others)
 
 
-def degrees(edges: DataFrame, extra_pages: DataFrame | None = None) -> DataFrame:
-    """`page`, `out_degree` and `in_degree` of every edge end and every page of `extra_pages`."""
+def degrees(edges: DataFrame) -> DataFrame:
+    """`page`, `out_degree` and `in_degree` of every edge end."""
     ends = valid_edges(edges).select(F.posexplode(F.array("src", "dst")).alias("end", "page"))
-    if extra_pages is not None:
-        ends = ends.unionByName(extra_pages.select("page"), allowMissingColumns=True)
     return ends.groupBy("page").agg(
         F.count_if(F.col("end") == 0).alias("out_degree"),
         F.count_if(F.col("end") == 1).alias("in_degree"),

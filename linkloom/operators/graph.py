@@ -147,9 +147,10 @@ class LinkGraph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame, extra_pages: DataFrame | None = None) -> Iterator[LinkGraph]:
+def open_graph(edges: DataFrame, pages: DataFrame | None = None) -> Iterator[LinkGraph]:
     """Prepare the graph of an edge table, ignoring rows with a null end.
 
+    `pages` may stand in for `degrees(edges)`, with further pages or further columns.
     The edges are scanned more than once, so store them first if they are costly to compute.
     Checkpoint results inside the block: leaving it releases the cached links.
 
@@ -157,7 +158,7 @@ def open_graph(edges: DataFrame, extra_pages: DataFrame | None = None) -> Iterat
     would forget the partitioning at every checkpoint and shuffle the pages again.
     """
     spark = edges.sparkSession
-    numbered = number_pages(valid_edges(edges), extra_pages)
+    numbered = number_pages(valid_edges(edges), pages)
     settings = {
         "spark.sql.shuffle.partitions": str(partitions_for(spark, numbered.edge_count)),
         "spark.sql.adaptive.enabled": "false",

@@ -32,14 +32,20 @@ def hashed_id(name: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(name), 1)
 
 
-def number_pages(edges: DataFrame, extra_pages: DataFrame | None = None) -> NumberedGraph:
-    """Give an id of its own to every edge end and to every `page` of `extra_pages`."""
+def number_pages(edges: DataFrame, pages: DataFrame | None = None) -> NumberedGraph:
+    """Give every page an id of its own.
+
+    `pages` may stand in for `degrees(edges)`, with further pages or further columns.
+    """
+    if pages is None:
+        pages = degrees(edges)
+    # Equal names must hash alike, even where the two ends have different types.
+    name_type = pages.schema["page"].dataType.simpleString()
+    edges = edges.withColumns({end: F.col(end).cast(name_type) for end in ("src", "dst")})
     claim = F.row_number().over(Window.partitionBy("id").orderBy("page"))
-    serial_id = -1 - F.monotonically_increasing_id()
+    unique_id = F.when(claim == 1, F.col("id")).otherwise(-1 - F.monotonically_increasing_id())
     pages, counts = store_measured(
-        degrees(edges, extra_pages)
-        .withColumn("id", hashed_id("page"))
-        .withColumn("id", F.when(claim == 1, F.col("id")).otherwise(serial_id)),
+        pages.withColumn("id", hashed_id("page")).withColumn("id", unique_id),
         pages=F.count("*"),
         edges=F.sum("out_degree"),
         collisions=F.count_if(F.col("id") < 0),

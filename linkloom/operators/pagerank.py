@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import by_iteration
-from linkloom.operators.state import contributions, init_ranks, linking_pages, to_edges
+from linkloom.operators.state import contributions, init_ranks, listed_pages, to_edges
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker, Walks
 
 
@@ -21,14 +21,13 @@ def run_walks(
     *,
     weight: Column | None = None,
     attributes: DataFrame | None = None,
-    extra_pages: DataFrame | None = None,
 ) -> DataFrame:
     """`page`, `out_degree`, `in_degree` and a rank column per walk.
 
     `weight` aggregates the edges between two pages, and counts them by default. `attributes` has
-    the columns that the walks refer to, by `page`. `extra_pages` are ranked even without an edge.
+    the columns that the walks refer to, by `page`.
     """
-    with open_graph(edges, extra_pages) as graph:
+    with open_graph(edges) as graph:
         ranks = Walker(graph, graph.shares(weight), attributes).run(walks, iterations)
     return graph.pages.join(ranks.select("id", *walks), "id").drop("id")
 
@@ -56,9 +55,9 @@ def pagerank_retain(
 
     The rows of a repeated page count as one long list.
     """
-    walks = {"rank": Walk(damping, initial)}
-    ranks = run_walks(to_edges(adjacency), walks, iterations, extra_pages=linking_pages(adjacency))
-    return ranks.select("page", "rank")
+    with open_graph(to_edges(adjacency), listed_pages(adjacency)) as graph:
+        ranks = Walker(graph).run({"rank": Walk(damping, initial)}, iterations)
+    return graph.named(ranks).select("page", "rank")
 
 
 def pagerank_prune(
@@ -72,11 +71,10 @@ def pagerank_prune(
     The rows of a repeated page stay apart: each adds `initial` to the page's starting rank, and
     each sends the page's whole rank.
     """
-    row_counts = adjacency.groupBy("page").agg(F.count("*").alias("row_count"))
-    walks = {"rank": Walk(damping, F.col("row_count") * float(initial), prune=True)}
-    with open_graph(contributions(init_ranks(adjacency, 1.0))) as graph:
-        walker = Walker(graph, graph.links(weight=F.sum("share")), row_counts)
-        ranks = walker.run(walks, iterations)
+    walks = {"rank": Walk(damping, F.col("start"), prune=True)}
+    shares = contributions(init_ranks(adjacency, 1.0))
+    with open_graph(shares, listed_pages(adjacency, start=F.lit(initial))) as graph:
+        ranks = Walker(graph, graph.links(weight=F.sum("share"))).run(walks, iterations)
     return graph.named(ranks.where(F.col("rank").isNotNull())).select("page", "rank")
 
 
@@ -87,7 +85,7 @@ def rank_history(
     initial: float = INITIAL_RANK,
 ) -> DataFrame:
     """`iteration`, `page` and `rank` after each `retain` step. Iteration 0 has the input pages."""
-    with open_graph(to_edges(adjacency), linking_pages(adjacency)) as graph:
+    with open_graph(to_edges(adjacency), listed_pages(adjacency)) as graph:
         states = Walker(graph).trace({"rank": Walk(damping, initial)}, iterations)
     first = init_ranks(adjacency.select(F.lit(0).alias("iteration"), "page").distinct(), initial)
     return first.unionByName(graph.named(by_iteration(states)).select(*first.columns))
@@ -98,10 +96,8 @@ def future_ranks(state: DataFrame, iterations: int, damping: float = DAMPING) ->
 
     The state must have no more than one row per page.
     """
-    saved = state.select("page", F.col("rank").alias("saved"))
-    with open_graph(to_edges(state), linking_pages(state)) as graph:
-        walker = Walker(graph, attributes=saved)
-        states = walker.trace({"rank": Walk(damping, F.col("saved"))}, iterations)
+    with open_graph(to_edges(state), listed_pages(state, start=F.col("rank"))) as graph:
+        states = Walker(graph).trace({"rank": Walk(damping, F.col("start"))}, iterations)
     in_order = [
         F.max(F.when(F.col("iteration") == number, F.col("rank")))
         for number in range(1, iterations + 1)

@@ -67,6 +67,19 @@ def out_degree(adjacency: DataFrame) -> DataFrame:
     return adjacency.groupBy("page").agg(F.sum(link_count()).alias("out_degree"))
 
 
+def listed_pages(adjacency: DataFrame, **amounts: Column) -> DataFrame:
+    """`page`, `out_degree` and `in_degree` of every page with a list or an in-link, in one scan.
+
+    Each keyword adds the sum of that amount over the page's own rows that have a list.
+    """
+    amounts = {"out_degree": link_count(), **amounts}
+    names = F.posexplode(F.concat(F.array("page"), "links")).alias("place", "page")
+    mentions = adjacency.withColumns(amounts).select(names, *amounts)
+    is_owner = F.col("place") == 0
+    sums = [F.sum(F.when(is_owner, F.col(name)).otherwise(0)).alias(name) for name in amounts]
+    return mentions.groupBy("page").agg(*sums, F.count_if(~is_owner).alias("in_degree"))
+
+
 def contributions(state: DataFrame) -> DataFrame:
     """The edges of a state, each with the `share` of its row's rank that it carries."""
     share = F.try_divide("rank", link_count())

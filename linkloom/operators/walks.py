@@ -31,7 +31,7 @@ def check_damping(damping: float) -> None:
 class Walk:
     """The rules of one ranking.
 
-    `initial` and `jump` are numbers, or expressions over the page attributes given to `Walker`.
+    `initial` and `jump` are numbers, or expressions over the graph's pages and their attributes.
     With `prune`, a page that receives nothing has a null rank and sends nothing in turn.
     """
 
@@ -67,7 +67,7 @@ class Walker:
         self, graph: LinkGraph, links: Links | None = None, attributes: DataFrame | None = None
     ):
         self.links = graph.shares() if links is None else links
-        pages = graph.pages.select("id", "page", "out_degree")
+        pages = graph.pages.drop("in_degree")
         if attributes is not None:
             pages = pages.join(attributes, "page", "left")
         self._pages = graph.cache(pages.drop("page").repartition("id"))

@@ -127,7 +127,7 @@ def test_validation_shows_the_offending_lines(spark, run, tmp_path):
 
 def test_any_two_columns_can_be_ranked_or_exported(spark, run, tmp_path):
     calls = str(tmp_path / "calls")
-    table(spark, "caller INT, callee INT", [(1, 2), (1, 3), (None, 3)]).write.parquet(calls)
+    table(spark, "caller INT, callee BIGINT", [(1, 2), (1, 3), (None, 3)]).write.parquet(calls)
     columns = ["--src", "caller", "--dst", "callee"]
 
     assert run("rank-table", calls, tmp_path / "ranks", *columns, "--iterations", 1) == 0
