@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import between_pages, label_ends
 from linkloom.operators.ordering import top_per_group, with_group_position, with_position
+from linkloom.operators.page_ids import number_pages
 from linkloom.operators.sites import page_sites
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
 from linkloom.scratch import checkpoint, store
@@ -33,12 +34,21 @@ def predict_links(edges: DataFrame, catalog: DataFrame, count: int = 10) -> Data
 
     `edges` need a `seen_at`. Candidates are all the pages that something links to.
     """
-    hot = find_hot_keys(edges, "src", "dst")
-    dated = between_pages(edges).where(F.col("seen_at").isNotNull())
-    links = dated.groupBy("src", "dst").agg(F.min(F.unix_micros("seen_at")).alias("since"))
-    links = store(label_ends(links, page_sites(catalog), "left", hot))
-    hot = find_hot_keys(links, "src", "dst", "src_site", "dst_site")
+    graph = number_pages(between_pages(edges).where(F.col("seen_at").isNotNull()))
+    names = graph.pages.select("id", "page")
+    sites = names.join(page_sites(catalog), "page").select("id", F.xxhash64("site"))
+    links = graph.edges.groupBy("src", "dst").agg(F.min(F.unix_micros("seen_at")).alias("since"))
+    hot = find_hot_keys(graph.edges, "src", "dst")
+    links = store(label_ends(links, sites.toDF("page", "site"), "left", hot))
+
+    best = label_ends(store(_best_candidates(links, count)), names.toDF("page", "name"))
+    return best.select(
+        F.col("src_name").alias("src"), "position", F.col("dst_name").alias("dst"), "score"
+    )
+
 
+def _best_candidates(links: DataFrame, count: int) -> DataFrame:
+    hot = find_hot_keys(links, "dst", "src_site", "dst_site")
     weights = _fit_weights(links, hot)
     popular, by_site = _habits(links, hot)
     best_first = [F.desc("score"), "dst"]
@@ -54,8 +64,7 @@ def predict_links(edges: DataFrame, catalog: DataFrame, count: int = 10) -> Data
     )
     candidates = between_pages(offers).groupBy("src", "dst").agg(F.max("score").alias("score"))
     candidates = candidates.join(links.select("src", "dst"), ["src", "dst"], "anti")
-    best = top_per_group(candidates, "src", best_first, count)
-    return best.select("src", "position", "dst", "score")
+    return top_per_group(candidates, "src", best_first, count)
 
 
 def _habits(links: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,8 @@
 """Pages that are linked to by the same sources.
 
-Counting the pairs under every source would be quadratic in its links, so the largest sources, the
-hubs, are never expanded. Each page carries the short list of hubs that link to it instead:
+Sources with equal targets are counted once, with a weight. Even so, the pairs under a source are
+quadratic in its links, so the largest sources, the hubs, are never expanded. Each page carries the
+short list of hubs that link to it instead:
 
 - A pair that shares an ordinary source is counted there, and adds the overlap of its hub lists.
 - A pair that shares only hubs is more similar the fewer in-links it has. Of the pages with the same
@@ -14,11 +15,11 @@ whatever their size, with their pairs spread over many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import both_directions, distinct_links, label_ends
+from linkloom.operators.edges import between_pages, both_directions, label_ends, target_sets
 from linkloom.operators.ordering import top_per_group, top_rows
 from linkloom.operators.page_ids import number_pages
-from linkloom.operators.skew import find_hot_keys, lookup, pair_up
-from linkloom.scratch import store
+from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
+from linkloom.scratch import checkpoint, store
 
 MIN_SHARED_SOURCES = 2
 HUB_LINKS = 200
@@ -30,89 +31,114 @@ def related_pages(edges: DataFrame, count: int = 5, hub_links: int = HUB_LINKS)
 
     A pair needs two `shared_sources`. `hub_links` changes the cost, never the result.
     """
-    graph = number_pages(store(distinct_links(edges)))
-    large = graph.pages.where(F.col("out_degree") > hub_links).select("id", "out_degree")
-    hubs = top_rows(large, [F.desc("out_degree"), "id"], MAX_HUBS)
-    hubs = hubs.select(F.col("id").alias("src"), F.col("position").alias("hub"))
-    links = graph.edges.join(F.broadcast(hubs), "src", "left")
-
-    from_hubs = links.where(F.col("hub").isNotNull()).groupBy(F.col("dst").alias("id"))
+    graph = number_pages(between_pages(edges))
+    links = store(graph.edges.select("src", "dst").distinct())
+    hot = find_hot_keys(links, "src", "dst")
+    sources = target_sets(links).groupBy("set")
+    sources = checkpoint(sources.agg(F.min("src").alias("src"), F.count("*").alias("copies")))
+    hubs = _hubs(sources, hub_links)
+    pages = store(_cited_pages(links, hubs).join(graph.pages.select("id", "page"), "id"))
+
+    # There are at most MAX_HUBS hubs, so they can be collected and broadcast.
+    hub_copies = [copies for _, copies in sorted(hubs.select("hub", "copies").collect())]
+    ordinary = sources.join(F.broadcast(hubs), "src", "anti").select("src", "copies")
+    links = lookup(links, ordinary, "src", hot=hot)
+    best = _best(_pairs_under_sources(links, pages, hub_copies, hot), count)
+    if sum(hub_copies) >= MIN_SHARED_SOURCES:
+        either = best.unionByName(_best(_pairs_under_hubs(pages, hub_copies, count), count))
+        # A pair found both ways has its full count in the first.
+        counts = [F.max(name).alias(name) for name in ("shared_sources", "total_sources")]
+        best = _best(either.groupBy("page", "related_page").agg(*counts), count)
+    return best.select("page", "position", "related_page", "shared_sources", "similarity")
+
+
+def _hubs(sources: DataFrame, hub_links: int) -> DataFrame:
+    """`src`, `copies` and a `hub` number, from 1 for the largest."""
+    large = sources.where(F.col("set.size") > hub_links)
+    hubs = top_rows(large, [F.desc("set.size"), "src"], MAX_HUBS)
+    return checkpoint(hubs.select("src", "copies", F.col("position").alias("hub")))
+
+
+def _cited_pages(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The `id`, number of `sources` and sorted `hubs` of the pages that could be in a pair."""
+    counts = links.groupBy("dst").agg(F.count("*").alias("sources"))
+    from_hubs = links.join(F.broadcast(hubs), "src").groupBy("dst")
     hub_lists = from_hubs.agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-    pages = store(
-        graph.pages.where(F.col("in_degree") >= MIN_SHARED_SOURCES)
-        .join(hub_lists, "id", "left")
-        .select("id", "page", "in_degree", F.coalesce("hubs", F.array()).alias("hubs"))
-    )
-
-    ordinary = _best(_pairs_under_sources(links.where(F.col("hub").isNull()), pages), count)
-    by_hubs = _best(_pairs_under_hubs(pages, count), count)
-    # A pair found both ways has its full count in the first.
-    counts = [F.max(name).alias(name) for name in ("shared_sources", "total_in_degree")]
-    either = ordinary.unionByName(by_hubs).groupBy("page", "related_page").agg(*counts)
-    return _best(either, count).select(
-        "page", "position", "related_page", "shared_sources", "similarity"
+    return (
+        counts.where(F.col("sources") >= MIN_SHARED_SOURCES)
+        .join(hub_lists, "dst", "left")
+        .select(F.col("dst").alias("id"), "sources", F.coalesce("hubs", F.array()).alias("hubs"))
     )
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     shared = F.col("shared_sources")
     scored = pairs.where(shared >= MIN_SHARED_SOURCES).withColumn(
-        "similarity", shared / (F.col("total_in_degree") - shared)
+        "similarity", shared / (F.col("total_sources") - shared)
     )
     return top_per_group(scored, "page", [F.desc("similarity"), "related_page"], count)
 
 
-def _pairs_under_sources(links: DataFrame, pages: DataFrame) -> DataFrame:
-    hot = find_hot_keys(links, "dst")
+def _pairs_under_sources(
+    links: DataFrame, pages: DataFrame, hub_copies: list[int], hot: HotKeys
+) -> DataFrame:
     flags = pages.select(F.col("id").alias("dst"), (F.size("hubs") > 0).alias("has_hub"))
-    cited = store(lookup(links, flags, "dst", hot=hot).select("src", "dst", "has_hub"))
-    first, second = (cited.toDF("source", end, f"{end}_has_hub") for end in ("src", "dst"))
+    cited = store(lookup(links, flags, "dst", hot=hot).select("src", "dst", "has_hub", "copies"))
+    first = cited.toDF("source", "src", "src_has_hub", "copies")
+    second = cited.drop("copies").toDF("source", "dst", "dst_has_hub")
     pairs = (
         pair_up(first, second, "source")
         .where(F.col("src") < F.col("dst"))
         .groupBy("src", "dst", (F.col("src_has_hub") & F.col("dst_has_hub")).alias("may_share_hub"))
-        .count()
-        .where((F.col("count") >= MIN_SHARED_SOURCES) | F.col("may_share_hub"))
+        .agg(F.sum("copies").alias("shared"))
+        .where((F.col("shared") >= MIN_SHARED_SOURCES) | F.col("may_share_hub"))
     )
-    details = pages.toDF("page", "name", "in_degree", "hubs")
+    details = pages.withColumnRenamed("page", "name").withColumnRenamed("id", "page")
     pairs = label_ends(pairs, details, hot=hot).select(
         F.col("src_name").alias("src"),
         F.col("dst_name").alias("dst"),
-        (F.col("count") + F.size(_common_hubs())).alias("shared_sources"),
-        (F.col("src_in_degree") + F.col("dst_in_degree")).alias("total_in_degree"),
+        (F.col("shared") + _weight(_common_hubs(), hub_copies)).alias("shared_sources"),
+        (F.col("src_sources") + F.col("dst_sources")).alias("total_sources"),
     )
     return both_directions(pairs).withColumnsRenamed({"src": "page", "dst": "related_page"})
 
 
-def _pairs_under_hubs(pages: DataFrame, count: int) -> DataFrame:
-    pages = pages.where(F.size("hubs") >= MIN_SHARED_SOURCES).drop("id")
+def _pairs_under_hubs(pages: DataFrame, hub_copies: list[int], count: int) -> DataFrame:
+    pages = pages.select("page", "sources", "hubs")
+    pages = pages.where(_weight(F.col("hubs"), hub_copies) >= MIN_SHARED_SOURCES)
     # One more than asked for, because a page may find itself among them.
-    wanted, fewest_links = count + 1, ["dst_in_degree", "related_page"]
-    leaders = pages.toDF("related_page", "dst_in_degree", "dst_hubs")
-    leaders = top_per_group(leaders, "dst_hubs", fewest_links, wanted)
+    wanted, fewest_sources = count + 1, ["dst_sources", "related_page"]
+    leaders = pages.toDF("related_page", "dst_sources", "dst_hubs")
+    leaders = top_per_group(leaders, "dst_hubs", fewest_sources, wanted)
     lists = pages.select(F.col("hubs").alias("src_hubs")).distinct()
 
-    # Lists meet under their smallest common hub, which is never the first and largest of either.
+    # Two lists meet under their smallest common hub. That can be the largest of either only if it
+    # is the one hub that they share, and then it must have copies enough on its own.
     def by_hub(rows: DataFrame, hubs: str) -> DataFrame:
-        return rows.withColumn("hub", F.explode(F.slice(hubs, 2, MAX_HUBS)))
+        suffices = _weight(F.array("hub"), hub_copies) >= MIN_SHARED_SOURCES
+        rows = rows.withColumn("hub", F.explode(hubs))
+        return rows.where((F.col("hub") > F.array_min(hubs)) | suffices)
 
+    shared = _weight(_common_hubs(), hub_copies).alias("shared_sources")
     met = (
         pair_up(by_hub(lists, "src_hubs"), by_hub(leaders, "dst_hubs"), "hub")
         .where(F.col("hub") == F.array_max(_common_hubs()))
-        .withColumn("match", F.struct("src_hubs", F.size(_common_hubs()).alias("shared")))
+        .withColumn("match", F.struct("src_hubs", shared))
     )
-    matches = top_per_group(met, "match", fewest_links, wanted)
+    matches = top_per_group(met, "match", fewest_sources, wanted)
+    total = (F.col("sources") + F.col("dst_sources")).alias("total_sources")
     return (
         lookup(pages, matches.withColumnRenamed("src_hubs", "hubs"), "hubs")
         .where(F.col("page") != F.col("related_page"))
-        .select(
-            "page",
-            "related_page",
-            F.col("match.shared").cast("bigint").alias("shared_sources"),
-            (F.col("in_degree") + F.col("dst_in_degree")).alias("total_in_degree"),
-        )
+        .select("page", "related_page", "match.shared_sources", total)
     )
 
 
 def _common_hubs() -> Column:
     return F.array_intersect("src_hubs", "dst_hubs")
+
+
+def _weight(hubs: Column, hub_copies: list[int]) -> Column:
+    """The number of sources that a list of hubs stands for."""
+    copies = F.lit([0, *hub_copies])
+    return F.aggregate(hubs, F.lit(0).cast("bigint"), lambda total, hub: total + copies[hub])

@@ -53,6 +53,12 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def target_sets(links: DataFrame) -> DataFrame:
+    """Each `src` of distinct links with its `set` of targets: the `size` and a 128-bit digest."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "dst")) for seed in (1, 2)]
+    return links.groupBy("src").agg(F.struct(F.count("*").alias("size"), *digests).alias("set"))
+
+
 def label_ends(
     edges: DataFrame, pages: DataFrame, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:

@@ -60,11 +60,9 @@ def busy_pages(seen: DataFrame) -> HotKeys:
     return find_hot_keys(seen.select("page", F.explode_outer("links")), "page")
 
 
-def link_changes(seen: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def link_changes(seen: DataFrame) -> DataFrame:
     """For each observation, the links `added` and `removed` since `previous_fetch_id`."""
-    if hot is None:
-        hot = busy_pages(seen)
-    return _differences(seen, hot).select(
+    return _differences(seen, busy_pages(seen)).select(
         "fetch_id",
         "page",
         "previous_fetch_id",

@@ -8,7 +8,7 @@ out of the join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import between_pages
+from linkloom.operators.edges import between_pages, target_sets
 from linkloom.operators.ordering import with_group_position
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.skew import find_hot_keys, lookup, pair_up
@@ -26,15 +26,9 @@ def mirror_pages(edges: DataFrame, min_similarity: float = 0.8, min_targets: int
     links = store(graph.edges.select("src", "dst").distinct())
     hot = find_hot_keys(links, "src", "dst")
 
-    # 128 bits over the targets, in any order, identify a set.
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "dst")) for seed in (1, 2)]
-    sets = links.groupBy(F.col("src").alias("id")).agg(
-        F.struct(F.count("*").alias("size"), *digests).alias("set")
-    )
-    members = store(
-        sets.where(F.col("set.size") >= min_targets).join(graph.pages.select("id", "page"), "id")
-    )
-    models = members.groupBy("set").agg(F.min("id").alias("src"), F.count("*").alias("copies"))
+    sets = target_sets(links).where(F.col("set.size") >= min_targets)
+    members = store(sets.join(graph.pages.select(F.col("id").alias("src"), "page"), "src"))
+    models = members.groupBy("set").agg(F.min("src").alias("src"), F.count("*").alias("copies"))
 
     popularity = graph.pages.select(F.col("id").alias("dst"), "in_degree")
     targets = lookup(links, models.drop("copies"), "src", hot=hot)

@@ -130,6 +130,7 @@ def rank_by_month(
     dated = valid_edges(edges).select("src", "dst", utc_month(F.col("seen_at")).alias("month"))
     dated = dated.where(F.col("month").isNotNull())
     if months is None:
+        # The calendar bounds this list, however many edges there are.
         months = dated.agg(F.collect_set("month")).first()[0]
     firsts = sorted({month.replace(day=1) for month in months})
     known_in = F.filter(F.lit(firsts).cast("array<date>"), lambda month: month >= F.col("month"))

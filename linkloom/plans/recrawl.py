@@ -36,7 +36,9 @@ class CrawlTable:
         stored = self._table.read()
         changes, totals = store_measured(newer_observations(stored, fetches), pages=F.count("*"))
         if totals["pages"]:
-            unchanged = lookup(stored, changes.select("page"), "page", "anti")
+            # Numbering the stored rows lets the join spread even exact copies of a line.
+            rows = stored.withColumn("_row", F.monotonically_increasing_id())
+            unchanged = lookup(rows, changes.select("page"), "page", "anti").drop("_row")
             self._table.publish(unchanged.unionByName(changes))
 
     def read(self) -> DataFrame:

@@ -1,17 +1,17 @@
 """Jobs over a stream of page fetches. No fetch is too late to take its proper place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.fetches import (
     OBSERVATION_SCHEMA,
-    busy_pages,
     latest_per_page,
     link_changes,
     observations,
 )
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.state import linking_pages
+from linkloom.scratch import checkpoint
 from linkloom.streaming.job import StreamJob, as_upserts, latest_by
 
 
@@ -50,12 +50,15 @@ class LinkChanges(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._history.commit(observations(batch).distinct(), batch_id)
         history = self._history.read()
-        hot = busy_pages(history)
+        hot = find_hot_keys(history, "page")
         touched = lookup(history, arrived.select("page").distinct(), "page", "semi", hot)
+        # Of all that happened before this batch's oldest fetch, only a page's last state matters.
+        is_earlier = F.col("fetched_at") < _oldest_fetch(arrived)
+        context = latest_per_page(touched.where(is_earlier)).unionByName(touched.where(~is_earlier))
         # A row is new or corrected only if one of its two fetches has just arrived.
         either = F.explode(F.array_compact(F.array("fetch_id", "previous_fetch_id")))
         changed = (
-            link_changes(touched, hot)
+            link_changes(checkpoint(context))
             .withColumn("cause", either)
             .join(arrived.select(F.col("fetch_id").alias("cause")), "cause", "semi")
             .drop("cause")
@@ -65,3 +68,8 @@ class LinkChanges(StreamJob):
     def read(self) -> DataFrame:
         """`fetch_id`, `page`, `previous_fetch_id`, `added` and `removed`."""
         return self._changes.read().drop("batch_id")
+
+
+def _oldest_fetch(fetches: DataFrame) -> Column:
+    micros = fetches.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros or 0))

@@ -105,6 +105,7 @@ def test_related_pages_are_exact_whichever_sources_are_hubs(
         for source, size in enumerate(sizes)
         for target in chance.sample(range(160), size)
     ]
+    edges += [(f"copy of {src}", dst) for src, dst in edges if src in ("s0", "s3", "s9")]
     data_dir = as_tables(tmp_path, edges)
     related = cocitation.related_pages(inputs.edges(spark, data_dir), hub_links=hub_links)
     assert_matches_sql(related, structure_sql.RELATED_PAGES, data_dir)
