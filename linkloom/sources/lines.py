@@ -32,10 +32,11 @@ def write_shards(lines: DataFrame, folder: str) -> None:
     marked_writer(lines.select("line")).text(folder)
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """`shard`, `line` and its `position` from 1 over all the files of `write_shards`."""
-    lines = spark.read.text(folder).select(
-        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """`shard`, `line` and its `position` from 1, over one file or a folder of numbered parts."""
+    number = F.regexp_extract("_metadata.file_name", r"^part-\D*(\d+)", 1).try_cast("int")
+    lines = spark.read.text(path).select(
+        F.coalesce(number, F.lit(0)).alias("shard"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from linkloom import rank_files, resume_run
+from linkloom import MalformedInputError, rank_files, resume_run
 from linkloom.cli import main
 from linkloom.plans import rank_files as jobs
+from linkloom.plans.validation import validate_adjacency, validate_state
 from linkloom.queries import files, files_sql, ranking_sql
+from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.files import AdjacencyIngest
 from tests.brute_force import ranks_of
 from tests.comparison import assert_matches_sql, sql_rows
@@ -125,6 +127,15 @@ def test_validation_shows_the_offending_lines(spark, run, tmp_path):
     assert sorted(rows_of(findings)) == [("B\t,", "no_links"), ("oops", "malformed")]
 
 
+@pytest.mark.parametrize("validate", [validate_adjacency, validate_state])
+def test_strict_validation_quarantines_before_it_fails(spark, tmp_path, validate):
+    lines = table(spark, SCHEMAS["state_lines"], [(7, "f", "A\t1.0"), (9, "f", " cut off ")])
+    with pytest.raises(MalformedInputError):
+        validate(lines, strict=True, quarantine=str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path)).select(lines.columns)
+    assert rows_of(quarantined) == [(9, "f", " cut off ")]
+
+
 def test_any_two_columns_can_be_ranked_or_exported(spark, run, tmp_path):
     calls = str(tmp_path / "calls")
     table(spark, "caller INT, callee BIGINT", [(1, 2), (1, 3), (None, 3)]).write.parquet(calls)

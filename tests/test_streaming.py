@@ -13,7 +13,7 @@ from linkloom.streaming.files import AdjacencyIngest
 from linkloom.streaming.links import HourlySiteLinks, InDegrees, LinkBursts, RankRefresh
 from linkloom.streaming.replay import replay_files, replay_rows
 from tests.comparison import assert_matches_sql
-from tests.helpers import rows_of, table
+from tests.helpers import by_page, rows_of, table
 from tests.odd_tables import START
 
 JOBS = {
@@ -93,6 +93,21 @@ def test_late_rows_withdraw_an_alert(spark, tmp_path):
     assert alerts_after([sighting(f"s{n}", "t", 23, 99) for n in range(3)]) == []
 
 
+def test_a_running_stream_publishes_ranks_after_each_batch(spark, tmp_path):
+    job, inbox = RankRefresh(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(SCHEMAS["link_edges"]).parquet(str(inbox))
+    query = job.start(stream, every="100 milliseconds")
+    try:
+        for dst, expected in (("b", {"b": 0.2775}), ("c", {"b": 0.21375, "c": 0.21375})):
+            rows = table(spark, SCHEMAS["link_edges"], [sighting("a", dst, 0, 0)])
+            rows.write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert by_page(job.read()) == pytest.approx({"a": 0.15, **expected})
+    finally:
+        query.stop()
+
+
 def test_late_and_undated_rows_are_set_aside(spark, tmp_path):
     catalog = table(spark, "page STRING, site STRING", [("t", "home")])
     job = HourlySiteLinks(spark, str(tmp_path / "job"), catalog)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import cocitation, page_ids, propagation
 from linkloom.operators.components import strong_components, weak_components
 from linkloom.operators.farms import link_farms
-from linkloom.operators.links import resolve_redirects
+from linkloom.operators.links import backlink_blocks, resolve_redirects
 from linkloom.operators.reach import link_depth
 from linkloom.queries import inputs, structure, structure_sql
 from linkloom.queries.inputs_sql import VERDICTS
@@ -84,6 +84,14 @@ def test_strong_components_when_zones_are_too_large_for_a_task(spark):
     assert sorted(rows_of(found)) == sorted(strong_components_of(edges))
 
 
+def test_backlinks_of_a_hot_page_are_cut_in_name_order(spark, as_if_large):
+    sources = [f"s{number:02d}" for number in range(23)]
+    edges = [(src, "portal") for src in [*sources[::-1], "s05", "portal"]] + [("s00", "quiet")]
+    expected = [("portal", n + 1, sources[5 * n :][:5], 23) for n in range(5)]
+    found = backlink_blocks(edge_table(spark, edges), block_size=5)
+    assert sorted(rows_of(found)) == [*expected, ("quiet", 1, ["s00"], 1)]
+
+
 def test_redirect_chains_of_any_length_resolve(spark):
     loops = [("self", "self"), ("x", "y"), ("y", "z"), ("z", "x"), ("into", "x")]
     rows = [*chain("r", 100), *loops, ("plain", None)]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.plans.rank_tables import MonthlyRanks, PublishedRanks
-from linkloom.plans.recrawl import CrawlTable
+from linkloom.plans.recrawl import CrawlTable, rerank
+from linkloom.queries import ranking
 from linkloom.sources import published
 from linkloom.sources.published import IncrementalTable
-from tests.helpers import adjacency_table, by_page, file_times, rows_of, table
+from tests.helpers import adjacency_table, by_page, file_times, lines_in, rows_of, table
 
 FETCHES = "fetch_id BIGINT, page STRING, outcome STRING, links ARRAY<STRING>, fetched_at TIMESTAMP"
 
@@ -65,6 +66,24 @@ def test_crawl_merges_in_any_order_and_any_number_of_times(spark, tmp_path):
     assert sorted(rows_of(crawl.read())) == [("b", ["c"], 2), ("c", ["a"], None), ("d", [], 4)]
 
 
+def test_reranking_reports_all_pages_that_fit_on_a_line(spark, tmp_path):
+    crawl = CrawlTable(spark, str(tmp_path / "crawl"))
+    crawl.create(adjacency_table(spark, ["a\told"]))
+    fetches = table(spark, FETCHES, [(1, "a", "ok", ["b", "two\nlines"], day(1))])
+
+    ranks = rerank(crawl, fetches, str(tmp_path / "report"))
+    assert by_page(ranks).keys() == {"a", "b", "two\nlines"}
+    assert lines_in(tmp_path / "report") == ["(b,0.2137500000)", "(a,0.1500000000)"]
+    rejected = spark.read.parquet(str(tmp_path / "report_quarantine"))
+    assert by_page(rejected, "problem") == {"two\nlines": "unwritable_name"}
+
+
+def test_one_iteration_of_the_history_is_read_alone(spark, small_dir):
+    third = ranking.rank_history(spark, small_dir).where("iteration = 3")
+    files = rows_of(third.select(F.input_file_name()).distinct())
+    assert files and all("/iteration=3/" in name for (name,) in files)
+
+
 def test_redoing_a_month_leaves_the_others(spark, tmp_path):
     schema = "src STRING, dst STRING, seen_at TIMESTAMP"
     edges = [("a", "b", day(1, 31).replace(hour=23)), ("b", "c", day(3))]

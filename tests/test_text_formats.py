@@ -1,5 +1,6 @@
 """Parsing and printing. The corrupted lines here are made up for the tests."""
 
+import gzip
 import math
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
@@ -141,6 +142,21 @@ def test_reports_keep_their_order_across_partitions_and_splits(spark, tmp_path,
     assert [f"({page},{rank:.10f})" for _, page, rank in sorted(read)] == numeric
 
 
+def test_reports_written_by_other_tools_can_be_read(spark, tmp_path):
+    write_lines(tmp_path / "parts" / "part-r-00000", ["(a,2.0000000000)"])
+    write_lines(tmp_path / "parts" / "part-r-00001", ["(longer,1.0000000000)"])
+    write_lines(tmp_path / "ranking.txt", lines_in(tmp_path / "parts"))
+    for name in ("parts", "ranking.txt"):
+        report = read_report(spark, str(tmp_path / name)).select("position", "page", "rank")
+        assert sorted(rows_of(report)) == [(1, "a", 2.0), (2, "longer", 1.0)]
+
+
+def test_compressed_files_and_any_line_ending_are_read(spark, tmp_path):
+    (tmp_path / "crawl.txt.gz").write_bytes(gzip.compress(b"A\tB\r\nB\tC\rC\tA"))
+    lists = read_adjacency(spark, str(tmp_path)).select("page", "links")
+    assert rows_of(lists) == [("A", ["B"]), ("B", ["C"]), ("C", ["A"])]
+
+
 def test_text_order_puts_nine_before_twenty_six(spark, tmp_path):
     ranks = table(spark, RANKS, [("big", 26.9), ("tie", 1.00048828125), ("small", 9.2)])
     write_report_sharded(ranks, str(tmp_path / "report"), "text")
