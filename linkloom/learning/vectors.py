@@ -20,7 +20,7 @@ def page_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 3) -> Data
     norm = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     sums = [F.sum(F.col(axis) * F.col("volume")).alias(axis) for axis in axes]
 
-    with open_graph(between_pages(edges)) as graph:
+    with open_graph(between_pages(edges), load=dimensions) as graph:
         links = graph.links_with_loops("both")
 
         def weigh(vectors: DataFrame) -> DataFrame:

@@ -147,10 +147,14 @@ class LinkGraph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame, pages: DataFrame | None = None) -> Iterator[LinkGraph]:
+def open_graph(
+    edges: DataFrame, pages: DataFrame | None = None, *, load: int = 1
+) -> Iterator[LinkGraph]:
     """Prepare the graph of an edge table, ignoring rows with a null end.
 
-    `pages` may stand in for `degrees(edges)`, with further pages or further columns.
+    `pages` may stand in for `degrees(edges)`, with further pages or further columns. `load` says
+    about how many numbers a pass sends over an edge; heavier passes get more partitions.
+
     The edges are scanned more than once, so store them first if they are costly to compute.
     Checkpoint results inside the block: leaving it releases the cached links.
 
@@ -160,7 +164,7 @@ def open_graph(edges: DataFrame, pages: DataFrame | None = None) -> Iterator[Lin
     spark = edges.sparkSession
     numbered = number_pages(valid_edges(edges), pages)
     settings = {
-        "spark.sql.shuffle.partitions": str(partitions_for(spark, numbered.edge_count)),
+        "spark.sql.shuffle.partitions": str(partitions_for(spark, numbered.edge_count * load)),
         "spark.sql.adaptive.enabled": "false",
         # Without measured sizes, a broadcast would rest on a guess.
         "spark.sql.autoBroadcastJoinThreshold": "-1",

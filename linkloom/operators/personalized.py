@@ -12,6 +12,9 @@ from linkloom.scratch import checkpoint
 
 TOPICS_PER_RUN = 16
 
+# What personal ranks move in a step, when one page in ten is an origin.
+_PIECES_PER_EDGE = 10
+
 
 def rank_by_topic(
     edges: DataFrame, starts: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
@@ -21,7 +24,7 @@ def rank_by_topic(
     `starts` has `topic` and `page`. A topic's jumps are shared equally by those of its pages that
     are in the graph. Topics are ranked side by side, several to a run.
     """
-    with open_graph(edges) as graph:
+    with open_graph(edges, load=TOPICS_PER_RUN // 2) as graph:
         seeds = starts.select("topic", "page").distinct()
         seeds = checkpoint(seeds.join(graph.pages, "page", "semi"))
         jumps = seeds.groupBy("topic").agg((1 / F.count("*")).alias("jump"))
@@ -59,7 +62,7 @@ def estimate_personal_ranks(
     sqrt(grain * score) or less. Choices come from hashes, so a retry repeats them.
     """
     check_iterations(iterations)
-    with open_graph(edges) as graph:
+    with open_graph(edges, load=_PIECES_PER_EDGE) as graph:
         exits = graph.cache(_numbered_exits(graph).repartition("id", "exit")).hint("shuffle_hash")
         found = graph.pages.join(origins.select("page").distinct(), "page", "semi")
         moving = found.select(F.col("id").alias("origin"), "id", "out_degree")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import counted_edges, degrees, has_both_ends, valid_edges
+from linkloom.operators.sketches import commonest_values
 from linkloom.operators.state import out_degree, to_edges
 
 
@@ -70,9 +71,7 @@ def estimate_top_targets(edges: DataFrame, share: float = 0.002) -> DataFrame:
     quarter of that share of `edge_count`.
     """
     threshold = 0.75 * share
-    sketch = F.call_function(
-        "approx_top_k", F.col("dst"), F.lit(int(2 / share)), F.lit(int(20 / share))
-    )
-    summary = valid_edges(edges).agg(sketch.alias("top"), F.count("*").alias("edge_count"))
+    summary = commonest_values(valid_edges(edges), [F.col("dst")], int(2 / share), int(20 / share))
+    summary = summary.toDF("edge_count", "top")
     targets = summary.select(F.inline("top").alias("page", "in_degree"), "edge_count")
     return targets.where(F.col("in_degree") >= threshold * F.col("edge_count"))

@@ -58,7 +58,8 @@ def spread_minimum(
             unsettled = F.col("value").isNull() | (F.col("value") > moving["least"])
             open_pages = known.where(unsettled).select("id")
             layers = layers or [_links_into(links, open_pages)]
-            can_double = _add_shortcuts(layers)
+            # Around a cycle the layers never run out, but no useful path outgrows the graph.
+            can_double = _add_shortcuts(layers) and 2 ** len(layers) < graph.page_count
             links.release()
             links = graph.lay_out(store(_with_loops(layers, open_pages)), hot, F.min("length"))
 

@@ -11,8 +11,9 @@ from linkloom.operators.propagation import spread_minimum
 from linkloom.operators.skew import lookup
 from linkloom.scratch import checkpoint
 
-# Sketches of up to 2^9 registers: 300 bytes and a standard error of 4.6%.
+# Sketches of up to 2^9 registers: a standard error of 4.6%, and this many words on average.
 _SKETCH_PRECISION = 9
+_SKETCH_WORDS = 16
 
 
 def link_depth(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def estimate_supporters(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     Each page holds a HyperLogLog sketch of who reaches it, and merges in the sketches of the pages
     that link to it (Boldi, Rosa and Vigna, 2011).
     """
-    with open_graph(between_pages(edges)) as graph:
+    with open_graph(between_pages(edges), load=_SKETCH_WORDS) as graph:
         links = graph.links_with_loops("forward")
         nearest = F.hll_sketch_agg("id", _SKETCH_PRECISION).alias("sketch")
         balls = [checkpoint(links.pairs.groupBy(F.col("dst").alias("id")).agg(nearest))]

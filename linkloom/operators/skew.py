@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.sketches import commonest_values
 from linkloom.session import shuffle_partitions
 
 # A key with no more rows than this setting is not worth splitting.
@@ -52,10 +53,8 @@ def find_hot_keys(rows: DataFrame, *keys: str, above: int | None = None) -> HotK
 
     With `above`, that many rows make a key hot even if they are a small part of the table.
     """
-    sketches = [
-        F.call_function("approx_top_k", F.xxhash64(key), F.lit(MAX_HOT_KEYS)) for key in keys
-    ]
-    total_rows, *commonest = rows.agg(F.count("*"), *sketches).first()
+    hashes = [F.xxhash64(key) for key in keys]
+    total_rows, *commonest = commonest_values(rows, hashes, MAX_HOT_KEYS).first()
     threshold = min(hot_threshold(rows.sparkSession, total_rows), above or total_rows)
     return HotKeys(frozenset(key for top in commonest for key, count in top if count > threshold))
 

@@ -23,7 +23,13 @@ from linkloom.operators.state import init_ranks, merge_lists, rank_step
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, check_damping
 from linkloom.scratch import checkpoint, temporary_tables
 from linkloom.sources.adjacency import adjacency_problem, read_adjacency, split_adjacency
-from linkloom.sources.folders import is_complete, refuse_existing, write_once
+from linkloom.sources.folders import (
+    is_complete,
+    list_names,
+    make_folder,
+    refuse_existing,
+    write_once,
+)
 from linkloom.sources.lines import read_lines, write_shards
 from linkloom.sources.quarantine import quarantine_beside, screen
 from linkloom.sources.report import write_report_sharded, write_report_single
@@ -115,6 +121,7 @@ def write_states(
         )
         first = init_ranks(merge_lists(adjacency))
         write_once(spark, state_folder(output, 0), partial(write_parsed_state, first))
+    _keep_to_one_damping(spark, output, damping)
     _write_next_states(spark, output, found or 0, iterations, damping)
     return found
 
@@ -134,6 +141,7 @@ def continue_run(
     state = read_state(spark, source, strict=strict, quarantine=quarantine_beside(output))
     # The source may repeat a page, with a rank on each line. After one step it no longer does.
     write_parsed_state(rank_step(state, damping), state_folder(output, 1))
+    _keep_to_one_damping(spark, output, damping)
     _write_next_states(spark, output, 1, iterations, damping)
     _publish_report(spark, output, iterations)
 
@@ -172,6 +180,16 @@ def read_saved_state(spark: SparkSession, output: str, step: int) -> DataFrame:
     return read_state(spark, state_folder(output, step), strict=False)
 
 
+def _keep_to_one_damping(spark: SparkSession, output: str, damping: float) -> None:
+    """Note a run's damping in its folder, so that no restart can go on with another."""
+    prefix = "_damping-"
+    names = list_names(spark, output)
+    noted = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    if others := noted - {str(float(damping))}:
+        raise ValueError(f"The run in {output} was started with damping {others.pop()}")
+    make_folder(spark, f"{output}/{prefix}{float(damping)}")
+
+
 def _write_next_states(
     spark: SparkSession, output: str, done: int, last: int, damping: float
 ) -> None:

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators import sketches
 from linkloom.operators.profile import estimate_top_targets
 from linkloom.operators.sites import estimate_referrers
+from linkloom.operators.skew import find_hot_keys
 from linkloom.queries import insights, ranking, structure
 from linkloom.queries.inputs_sql import SAVED, SITED, VERDICTS
 from tests.brute_force import pages_of, ranks_of, reachable, targets_of
@@ -72,12 +74,16 @@ def test_top_targets(spark, data_dir):
         assert abs(estimate - exact[page]) <= 0.001 * total <= exact[page]
 
 
-def test_top_targets_when_the_sketch_overflows(spark):
+@pytest.mark.parametrize("direct_merge", [500, 1], ids=["one level", "two levels"])
+def test_top_targets_when_the_sketch_overflows(spark, monkeypatch, direct_merge):
+    monkeypatch.setattr(sketches, "MAX_DIRECT_MERGE", direct_merge)
     number = F.col("id")
     dst = F.when(number % 500 == 0, "top").when(number % 1100 == 1, "low")
     edges = spark.range(300_000).select(F.lit("s"), dst.otherwise(number.cast("string")))
-    estimates = by_page(estimate_top_targets(edges.toDF("src", "dst")), "in_degree")
-    assert estimates == pytest.approx({"top": 600}, abs=150)
+    edges = edges.toDF("src", "dst")
+    assert by_page(estimate_top_targets(edges), "in_degree") == pytest.approx({"top": 600}, abs=150)
+    assert len(find_hot_keys(edges, "src", "dst").hashes) == 1
+    assert not find_hot_keys(edges.where("dst = 'none'"), "dst")
 
 
 def test_referrers(spark, data_dir):

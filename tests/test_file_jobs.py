@@ -115,6 +115,8 @@ def test_stopped_run_resumes_from_its_last_complete_state(
 
     before = file_times(tmp_path)
     assert resume_run(spark, source, str(output), iterations=3) == 3
+    with pytest.raises(ValueError, match="damping 0.85"):
+        resume_run(spark, source, str(output), iterations=3, damping=0.5)
     with pytest.raises(FileExistsError):
         resume_run(spark, source, str(output), iterations=4)
     assert file_times(tmp_path) == before

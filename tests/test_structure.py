@@ -46,6 +46,17 @@ def test_depth_along_long_chains_takes_few_steps(spark, blocks):
     assert len(blocks) < 12
 
 
+def test_shortcuts_around_a_cycle_stop_growing(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "PLAIN_STEPS", 5)
+    additions, add = [], propagation._add_shortcuts
+    monkeypatch.setattr(propagation, "_add_shortcuts", lambda to: additions.append(1) or add(to))
+    # Each layer links fully to the next, which is too dense to bridge.
+    dense = [(f"{n}.{a}", f"{n + 1}.{b}") for n in range(32) for a in range(5) for b in range(5)]
+    edges = edge_table(spark, [*dense, ("x", "y"), ("y", "z"), ("z", "x")])
+    depths = by_page(link_depth(edges, table(spark, "page STRING", [("0.0",)])), "depth")
+    assert (depths["32.4"], depths["x"], len(additions)) == (32, None, 3)
+
+
 def test_early_shortcuts_and_colliding_ids_change_no_depth(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(propagation, "PLAIN_STEPS", 5)
     monkeypatch.setattr(page_ids, "hashed_id", lambda name: F.pmod(F.xxhash64(name), F.lit(999)))
