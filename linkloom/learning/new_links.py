@@ -59,6 +59,8 @@ def _best_candidates(links: DataFrame, count: int) -> DataFrame:
 
     wanted = _positions_to_try(links, count)
     hot = find_hot_keys(wanted, "site", "position")
+    # Spark cannot tell how much exploding has multiplied these rows, and might broadcast them.
+    wanted = wanted.hint("merge")
     offers = lookup(wanted, overall, "position", hot=hot).unionByName(
         lookup(wanted, by_site, ["site", "position"], hot=hot)
     )

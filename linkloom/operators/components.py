@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import counted_edges, distinct_links, label_ends
 from linkloom.operators.graph import LinkGraph, open_graph
-from linkloom.operators.propagation import spread_minimum
+from linkloom.operators.propagation import spread_both_ways, spread_minimum
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
 from linkloom.scratch import checkpoint, store, store_measured
-from linkloom.session import shuffle_partitions, side_by_side
+from linkloom.session import shuffle_partitions
 
 STEPS_PER_CONTRACTION = 20
 
@@ -79,13 +79,7 @@ def _strong_labels(edges: DataFrame, max_local_links: int) -> tuple[LinkGraph, D
         seeds = graph.pages.select(
             "id", F.when(is_pivot, _BELOW_ALL_IDS).otherwise(F.col("id")).alias("value")
         )
-        # The last steps of a spread leave the cluster almost idle, so the two run side by side.
-        (above, _), (below, _) = side_by_side(
-            edges.sparkSession,
-            lambda: spread_minimum(graph, "forward", seeds),
-            lambda: spread_minimum(graph, "backward", seeds),
-        )
-        marks = checkpoint(above.toDF("id", "above").join(below.toDF("id", "below"), "id"))
+        marks = spread_both_ways(graph, seeds)
         hot = graph.hot_sources("both")
 
     settled = F.col("above") == F.col("below")

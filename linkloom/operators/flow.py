@@ -9,6 +9,7 @@ from linkloom.operators.graph import open_graph
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.pagerank import pagerank_retain
 from linkloom.operators.rank_stats import finite_ranks, top_ranked
+from linkloom.operators.sites import crosses_sites, sited_links
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.state import sum_contributions
 from linkloom.operators.walks import DAMPING, ITERATIONS, Walk, Walker
@@ -58,6 +59,26 @@ def links_into(edges: DataFrame, targets: DataFrame, ranks: DataFrame) -> DataFr
     return targets.join(totals, "page")
 
 
+def site_rank_flows(edges: DataFrame, ranks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each `site`, the rank `kept` within it, `sent` to others and `received` from them.
+
+    Only links with a known site at both ends count, but rank is divided over all links.
+    """
+    hot = find_hot_keys(edges, "src")
+    links = lookup(sited_links(edges, catalog), _rank_per_edge(edges, ranks), "src", "left", hot)
+    carried = F.coalesce("per_edge", F.lit(0.0)) * F.col("copies")
+    ends = links.select("*", F.posexplode(F.array("src_site", "dst_site")).alias("end", "site"))
+    is_source = F.col("end") == 0
+    flows = {
+        "kept": is_source & ~crosses_sites(),
+        "sent": is_source & crosses_sites(),
+        "received": ~is_source & crosses_sites(),
+    }
+    return ends.groupBy("site").agg(
+        *(F.sum(F.when(kind, carried).otherwise(0.0)).alias(name) for name, kind in flows.items())
+    )
+
+
 def top_contributors(
     edges: DataFrame, count: int = 3, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:

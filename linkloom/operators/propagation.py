@@ -13,6 +13,7 @@ from linkloom.operators.graph import Direction, LinkGraph, Links
 from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, union_all, unroll
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.scratch import checkpoint, checkpoint_measured, store, store_measured
+from linkloom.session import side_by_side
 
 # Laying shortcuts costs about as much as this many steps, so that many are tried without them.
 PLAIN_STEPS = 35
@@ -67,6 +68,17 @@ def spread_minimum(
     return known.drop("moving"), moving["least"] is None
 
 
+def spread_both_ways(graph: LinkGraph, values: DataFrame) -> DataFrame:
+    """For every `id`, the least value `above` (that reaches it) and `below` (that it reaches)."""
+    # The last steps of a spread leave the cluster almost idle, so the two run side by side.
+    (above, _), (below, _) = side_by_side(
+        values.sparkSession,
+        lambda: spread_minimum(graph, "forward", values),
+        lambda: spread_minimum(graph, "backward", values),
+    )
+    return checkpoint(above.toDF("id", "above").join(below.toDF("id", "below"), "id"))
+
+
 def _with_loops(layers: list[DataFrame], pages: DataFrame) -> DataFrame:
     """Add a free link from each page to itself, over which it keeps its value between steps."""
     loops = pages.select("id", "id", F.lit(0).cast("bigint")).toDF("src", "dst", "length")

@@ -7,7 +7,7 @@ from linkloom.operators.edges import between_pages
 from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import by_iteration, every_state
 from linkloom.operators.ordering import with_position
-from linkloom.operators.propagation import spread_minimum
+from linkloom.operators.propagation import spread_both_ways, spread_minimum
 from linkloom.operators.skew import lookup
 from linkloom.scratch import checkpoint
 
@@ -33,6 +33,23 @@ def link_depth(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return graph.named(found).select("page", "depth", "nearest_start")
 
 
+def bow_tie(edges: DataFrame) -> DataFrame:
+    """Each page's `region` around the page with the most in-links (Broder et al., 2000).
+
+    The `core` both reaches that page and is reached by it. Rank enters the core from `in`, drains
+    from it into `out`, and never passes between it and the pages that are `apart`. A page without
+    out-links is not chosen as the centre.
+    """
+    with open_graph(edges) as graph:
+        linking = graph.pages.where(F.col("out_degree") > 0)
+        centre = linking.agg(F.min_by("id", F.struct(-F.col("in_degree"), "page"))).first()[0]
+        mark = F.when(F.col("id") == F.lit(centre), F.col("id")).alias("value")
+        marks = spread_both_ways(graph, graph.pages.select("id", mark))
+    reached, reaches = F.col("above").isNotNull(), F.col("below").isNotNull()
+    region = F.when(reached & reaches, "core").when(reaches, "in").when(reached, "out")
+    return graph.named(marks).select("page", region.otherwise("apart").alias("region"))
+
+
 def estimate_supporters(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     """For each `page` and number of `hops`, about how many other pages reach it within that many.
 

@@ -27,6 +27,12 @@ def site_rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_rank_totals(ranks, inputs.catalog(spark, data_dir))
 
 
+def site_rank_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rank that each site keeps, sends and receives, to find those that hoard it."""
+    edges, ranks = inputs.edges(spark, data_dir), inputs.saved_ranks(spark, data_dir)
+    return flow.site_rank_flows(edges, ranks, inputs.catalog(spark, data_dir))
+
+
 def rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ranks as places and percentiles, and how concentrated they are."""
     return rank_stats.rank_percentiles(inputs.saved_ranks(spark, data_dir))

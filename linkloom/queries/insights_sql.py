@@ -1,6 +1,6 @@
 """The exact results of `insights` in DuckDB SQL."""
 
-from linkloom.queries.inputs_sql import EDGES, LOG_RANKS, PAGES, SAVED, SHARES
+from linkloom.queries.inputs_sql import EDGES, LOG_RANKS, PAGES, SAVED, SHARES, SITED
 
 TOP_PAGES = f"""WITH RECURSIVE {LOG_RANKS}
 SELECT page, row_number() OVER (ORDER BY round(rank, 9) DESC, page)::INT AS position,
@@ -19,6 +19,18 @@ SELECT coalesce(site, '(unknown)') AS site, count(*) AS page_count, sum(rank) AS
     max(rank) AS max_rank, sum(rank) / sum(sum(rank)) OVER () AS rank_share
 FROM ranks LEFT JOIN page_catalog USING (page) GROUP BY 1"""
 
+SITE_RANK_FLOWS = f"""WITH {EDGES}, {PAGES}, {SAVED}, {SITED}, flows AS (
+    SELECT src_site, dst_site, src_site = dst_site AS inside, coalesce(rank, 0) / out_degree AS flow
+    FROM sited JOIN pages ON pages.page = src LEFT JOIN saved ON saved.page = src
+)
+SELECT site, sum(kept) AS kept, sum(sent) AS sent, sum(received) AS received
+FROM (
+    SELECT src_site, if(inside, flow, 0), if(inside, 0, flow), 0 FROM flows
+    UNION ALL
+    SELECT dst_site, 0, 0, if(inside, 0, flow) FROM flows
+) ends(site, kept, sent, received)
+GROUP BY site"""
+
 RANK_PERCENTILES = f"""WITH {SAVED}
 SELECT page, rank() OVER (ORDER BY rank DESC) AS place,
     cume_dist() OVER (ORDER BY rank) AS percentile,

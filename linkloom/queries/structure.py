@@ -46,6 +46,11 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(inputs.edges(spark, data_dir))
 
 
+def bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is in the web's core, feeds it, drains it or lies apart from it."""
+    return reach.bow_tie(inputs.edges(spark, data_dir))
+
+
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's distance from the start pages."""
     starts = load_table(spark, data_dir, "start_pages")

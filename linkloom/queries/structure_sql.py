@@ -46,6 +46,15 @@ labels(page, component) USING KEY (page) AS (
 )
 SELECT page, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels"""
 
+BOW_TIE = f"""WITH RECURSIVE {EDGES}, {PAGES},
+centre AS (SELECT page FROM pages WHERE out_degree > 0 ORDER BY in_degree DESC, page LIMIT 1),
+reached(page) AS (FROM centre UNION SELECT dst FROM reached JOIN edges ON page = src),
+reaching(page) AS (FROM centre UNION SELECT src FROM reaching JOIN edges ON page = dst)
+SELECT page,
+    if(page IN (FROM reaching), if(page IN (FROM reached), 'core', 'in'),
+        if(page IN (FROM reached), 'out', 'apart')) AS region
+FROM pages"""
+
 LINK_DEPTH = f"""WITH RECURSIVE {EDGES}, {PAGES},
 reached(page, depth, nearest_start) USING KEY (page) AS (
     SELECT page, 0, page FROM pages SEMI JOIN start_pages USING (page)
