@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
 from linkloom.functions.text import has_line_break
+from linkloom.operators.ordering import number_sorted
 from linkloom.operators.report import ReportOrder, rank_report
-from linkloom.scratch import checkpoint
 from linkloom.sources.folders import refuse_existing
 from linkloom.sources.lines import read_shards, write_shards
 from linkloom.sources.quarantine import screen
@@ -37,8 +37,11 @@ def write_report_single(
     them out in constant memory. Prefer `write_report_sharded` for a large graph.
     """
     refuse_existing(ranks.sparkSession, path)
-    lines = checkpoint(rank_report(_printable(ranks, strict, quarantine)))
-    write_shards(lines.coalesce(1), path)
+    lines = number_sorted(rank_report(_printable(ranks, strict, quarantine))).coalesce(1)
+    # Coalescing reads partitions in order, but Spark does not promise it, so each line checks.
+    in_place = F.col("position") == F.monotonically_increasing_id() + 1
+    line = F.when(in_place, F.col("line")).otherwise(F.raise_error("Report lines are out of order"))
+    write_shards(lines.select(line.alias("line")), path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
