@@ -7,7 +7,7 @@ from linkloom.operators.edges import counted_edges, distinct_links
 from linkloom.operators.ordering import with_group_position
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.state import linking_pages, to_edges
-from linkloom.scratch import checkpoint_measured
+from linkloom.scratch import checkpoint, checkpoint_measured, store
 
 
 def link_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -21,17 +21,16 @@ def link_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     in_both = F.col("in_new") & F.col("in_old")
 
     compared = lists.groupBy(F.col("page").alias("src")).agg(*sides).where(in_both).select("src")
-    edges = to_edges(lists)
-    changed = edges.groupBy("src", "dst").agg(*sides).where(~in_both)
-    changed = lookup(changed, compared, "src", "semi", find_hot_keys(edges, "src"))
+    changed = checkpoint(to_edges(lists).groupBy("src", "dst").agg(*sides).where(~in_both))
+    changed = lookup(changed, compared, "src", "semi")
     change = F.when(F.col("in_new"), "added").otherwise("removed")
     return changed.select("src", "dst", change.alias("change"))
 
 
 def backlink_blocks(edges: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each page's distinct `sources` in name order, cut into numbered blocks of bounded size."""
-    hot = find_hot_keys(edges, "dst")
-    links = distinct_links(edges)
+    links = store(distinct_links(edges))
+    hot = find_hot_keys(links, "dst")
     block = ((F.col("position") - 1) / block_size).cast("int") + 1
     blocks = (
         with_group_position(links, "dst", ["src"], hot=hot)

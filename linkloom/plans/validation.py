@@ -38,9 +38,8 @@ def validate_adjacency(
         "empty_link": F.array_contains("links", ""),
         "padded_name": _is_padded(F.col("page")) | F.exists("links", _is_padded),
     }
-    return union_all(
-        [_unusable(lines, adjacency_problem()), _failing(rows, checks), _repeated_pages(rows)]
-    )
+    rows = store(_checked(rows, checks).drop("links"))
+    return union_all([_unusable(lines, adjacency_problem()), _failing(rows), _repeated_pages(rows)])
 
 
 def validate_state(
@@ -48,13 +47,14 @@ def validate_state(
 ) -> DataFrame:
     """State lines with an unusable or low rank, a repeated page, or a target that has no line."""
     rows = parse_state(screen(lines, state_problem(), strict=strict, quarantine=quarantine))
+    rows = store(_checked(rows, {"low_rank": F.col("rank") < LOWEST_RANK}))
     target = F.explode(F.array_distinct("links")).alias("page")
     targets = rows.select("line_id", "file_name", target)
     missing = lookup(targets, rows.select("page").distinct(), "page", "anti")
     return union_all(
         [
             _unusable(lines, state_problem()),
-            _failing(rows, {"low_rank": F.col("rank") < LOWEST_RANK}),
+            _failing(rows),
             _repeated_pages(rows),
             _finding(missing, F.lit("missing_target")).distinct(),
         ]
@@ -86,9 +86,13 @@ def _unusable(lines: DataFrame, problem: Column) -> DataFrame:
     return _finding(rejected_rows(lines, problem), F.col("problem"))
 
 
-def _failing(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+def _checked(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     names = F.array(*(F.when(applies, name) for name, applies in checks.items()))
-    return _finding(rows, F.explode(F.array_compact(names)))
+    return rows.withColumn("failed", F.array_compact(names))
+
+
+def _failing(checked: DataFrame) -> DataFrame:
+    return _finding(checked, F.explode("failed"))
 
 
 def _repeated_pages(rows: DataFrame) -> DataFrame:
