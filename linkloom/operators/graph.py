@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import both_directions, reverse, valid_edges
 from linkloom.operators.page_ids import NumberedGraph, number_pages
-from linkloom.operators.skew import MAX_HOT_KEYS, SALT, HotKeys, hot_threshold, replicate, scatter
+from linkloom.operators.skew import MAX_HOT_KEYS, SALT, HotKeys, hot_threshold, salt_count
 from linkloom.session import session_settings
 
 Direction = Literal["forward", "backward", "both"]
@@ -61,7 +61,7 @@ class Links:
         """
         keys = ["id"]
         if self.hot_sources:
-            values, keys = replicate(values, self.hot_sources.contain("id")), ["id", SALT]
+            values, keys = self.hot_sources.replicate(values, "id"), ["id", SALT]
         return self._pairs.join(values.hint("shuffle_hash"), keys, how)
 
     def gather(self, values: DataFrame, *aggregates: Column, how: str = "inner") -> DataFrame:
@@ -130,7 +130,8 @@ class LinkGraph:
             return HotKeys()
         degree = F.array_max(F.array(*names))
         largest = self.pages.where(degree > threshold).orderBy(degree.desc()).limit(MAX_HOT_KEYS)
-        return HotKeys(frozenset(row[0] for row in largest.select(F.xxhash64("id")).collect()))
+        hashes = frozenset(row[0] for row in largest.select(F.xxhash64("id")).collect())
+        return HotKeys(hashes, salt_count(self.pages.sparkSession))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the graph is closed."""
@@ -192,5 +193,5 @@ def _merged_by_source(edges: DataFrame, hot_sources: HotKeys, weight: Column | N
     pairs = edges.groupBy(F.col("src").alias("id"), "dst").agg(weight.alias("weight"))
     pairs = pairs.where(F.col("weight").isNotNull())
     if hot_sources:
-        pairs = scatter(pairs, hot_sources.contain("id")).repartition("id", SALT)
+        pairs = hot_sources.scatter(pairs, "id").repartition("id", SALT)
     return pairs

@@ -30,9 +30,10 @@ _UNSTABLE_TYPE = re.compile("double|float|map<")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys. It is falsy when there are none."""
+    """The hashes of a table's hot keys, and how many ways to split each. Falsy without any."""
 
     hashes: frozenset[int] = frozenset()
+    salts: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -41,6 +42,26 @@ class HotKeys:
         """Whether the values of all the columns `keys` are hot."""
         return reduce(and_, (F.xxhash64(key).isin(sorted(self.hashes)) for key in keys))
 
+    def scatter(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """Add a salt that deals the rows of hot keys out over all partitions.
+
+        The salt is a hash of the row, so a retried task makes the same choices. Copies of a row
+        stay together: aggregate them first.
+        """
+        stable = [name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
+        salt = F.pmod(F.xxhash64(F.struct(*stable)), F.lit(self.salts)).cast("int")
+        return rows.withColumn(SALT, F.when(self.contain(*keys), salt).otherwise(0))
+
+    def replicate(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """Repeat the rows of hot keys once for every salt that `scatter` can choose."""
+        last = F.when(self.contain(*keys), self.salts - 1).otherwise(0)
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Salts are hashed to partitions, so it takes several per partition to fill them evenly."""
+    return 4 * shuffle_partitions(spark)
+
 
 def hot_threshold(spark: SparkSession, total_rows: int) -> int:
     """The row count above which a key is hot: half of what a partition should hold."""
@@ -56,24 +77,8 @@ def find_hot_keys(rows: DataFrame, *keys: str, above: int | None = None) -> HotK
     hashes = [F.xxhash64(key) for key in keys]
     total_rows, *commonest = commonest_values(rows, hashes, MAX_HOT_KEYS).first()
     threshold = min(hot_threshold(rows.sparkSession, total_rows), above or total_rows)
-    return HotKeys(frozenset(key for top in commonest for key, count in top if count > threshold))
-
-
-def scatter(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Add a salt that deals the hot rows out over all partitions.
-
-    The salt is a hash of the row, so a retried task makes the same choices. Copies of a row stay
-    together: aggregate them first.
-    """
-    stable = [name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
-    salt = F.pmod(F.xxhash64(F.struct(*stable)), F.lit(_salt_count(rows.sparkSession)))
-    return rows.withColumn(SALT, F.when(is_hot, salt.cast("int")).otherwise(0))
-
-
-def replicate(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Repeat the hot rows once for every salt that `scatter` can choose."""
-    last = F.when(is_hot, _salt_count(rows.sparkSession) - 1).otherwise(0)
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    hot = frozenset(key for top in commonest for key, count in top if count > threshold)
+    return HotKeys(hot, salt_count(rows.sparkSession))
 
 
 def lookup(
@@ -103,7 +108,7 @@ def pair_up(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     Keys are split sooner than in `lookup`, and tasks are not merged for having little to read.
     """
     spark = rows.sparkSession
-    hot = find_hot_keys(rows, key, above=max(HOT_PAIRING_ROWS, _salt_count(spark)))
+    hot = find_hot_keys(rows, key, above=max(HOT_PAIRING_ROWS, salt_count(spark)))
     rows, partners, keys = _salted(rows, partners, [key], hot)
     return rows.repartition(shuffle_partitions(spark), *keys).join(partners, keys).drop(SALT)
 
@@ -115,9 +120,4 @@ def _salted(
         return rows, table, keys
     # Equal numbers of different types have different hashes, so both sides hash the same type.
     alike = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
-    return scatter(rows, hot.contain(*keys)), replicate(table, hot.contain(*alike)), [*keys, SALT]
-
-
-def _salt_count(spark: SparkSession) -> int:
-    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-    return 4 * shuffle_partitions(spark)
+    return hot.scatter(rows, *keys), hot.replicate(table, *alike), [*keys, SALT]

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has many small plans; keep their compiled code between steps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows the building of those plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

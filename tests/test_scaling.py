@@ -14,7 +14,7 @@ from linkloom.operators.ordering import (
     with_previous,
     with_running_totals,
 )
-from linkloom.operators.skew import find_hot_keys, lookup, replicate
+from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.walks import Walk, Walker
 from linkloom.queries import inputs, structure
 from linkloom.scratch import checkpoint_measured, scratch_root, store, temporary_tables
@@ -49,13 +49,19 @@ def test_lookup_spreads_a_hot_key_over_all_partitions(spark, skewed):
     assert partitions_holding(joined, "key = 0") == 4
 
 
+def test_lookup_across_sessions_with_different_widths_loses_no_row(spark, skewed):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    assert lookup(skewed, narrow.range(200).toDF("key"), "key").count() == 2000
+
+
 def test_lookup_on_two_columns_repeats_only_the_hot_combination(spark, skewed):
     rows = skewed.withColumn("part", F.when(F.col("value") < 2000, 0).otherwise(F.col("value")))
     table = rows.select("key", "part").distinct()
     joined = lookup(rows, table, ["key", "part"])
     assert joined.count() == 2000 and partitions_holding(joined, "key = 0 AND part = 0") == 4
-    is_hot = find_hot_keys(rows, "key", "part").contain("key", "part")
-    assert replicate(table, is_hot).count() < 1.1 * table.count()
+    hot = find_hot_keys(rows, "key", "part")
+    assert hot.replicate(table, "key", "part").count() < 1.1 * table.count()
 
 
 def test_split_groups_give_what_a_window_gives(skewed):
