@@ -3,7 +3,7 @@
 from linkloom.queries.inputs_sql import ADJACENCY, SAVED, STATE
 
 HALF_EVEN = "printf('%.10f', rank)"
-HALF_UP = "round(rank::VARCHAR::DECIMAL(38, 24), 10)::VARCHAR"
+HALF_UP = "if(signbit(rank), '-', '') || round(abs(rank)::VARCHAR::DECIMAL(38, 24), 10)"
 REPORT_LINE = f"'(' || page || ',' || {HALF_EVEN} || ')'"
 
 # These follow any definition of `state`.
