@@ -107,13 +107,22 @@ class LinkBursts(StreamJob):
     """Keeps an alert for each page and UTC day on which many pages suddenly linked to it.
 
     A burst is at least `min_pages` distinct sources, and `factor` times those of the day before.
-    Late rows count, and may raise or withdraw an alert.
+    Late rows count, and may raise or withdraw an alert. That takes state for every day there has
+    been; with a `horizon` like `30 days`, days that far behind the newest row are closed for good.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_pages: int = 10, factor: int = 5):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_pages: int = 10,
+        factor: int = 5,
+        horizon: str | None = None,
+    ):
         super().__init__(spark, folder)
         self._min_pages = min_pages
         self._factor = factor
+        self._horizon = horizon
         daily = "page STRING, seen_on DATE, linking_pages BIGINT"
         self._daily = self.table("daily", daily, self._add_up)
         self._alerts = self.table(
@@ -122,8 +131,10 @@ class LinkBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = between_pages(stream).where(F.col("seen_at").isNotNull())
-        day = utc_day(F.col("seen_at")).alias("seen_on")
-        return first_sightings(dated.select(F.col("dst").alias("page"), day, "src"))
+        if self._horizon:
+            dated = dated.withWatermark("seen_at", self._horizon)
+        new = first_sightings(dated.select("src", "dst", F.window("seen_at", "1 day")))
+        return new.select("dst", utc_day(F.col("window.start"))).toDF("page", "seen_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         gained = self._add_up(batch.withColumn("linking_pages", F.lit(1)))

@@ -80,8 +80,9 @@ def test_state_is_kept_when_a_repeated_batch_is_already_stored(spark, tmp_path,
     assert rows_of(job.read().drop("last_seen_at")) == [("b", 2, 1)]
 
 
-def test_late_rows_withdraw_an_alert(spark, tmp_path):
-    job, inbox = LinkBursts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+@pytest.mark.parametrize(("horizon", "left"), [(None, []), ("2 days", [("t", 10, 0)])])
+def test_late_rows_withdraw_an_alert_unless_its_day_is_closed(spark, tmp_path, horizon, left):
+    job, inbox = LinkBursts(spark, str(tmp_path / "job"), horizon=horizon), str(tmp_path / "inbox")
 
     def alerts_after(sightings):
         rows = table(spark, SCHEMAS["link_edges"], sightings)
@@ -89,8 +90,9 @@ def test_late_rows_withdraw_an_alert(spark, tmp_path):
         job.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
         return rows_of(job.read().drop("seen_on"))
 
-    assert alerts_after([sighting(f"s{n}", "t", 30, 30) for n in range(10)]) == [("t", 10, 0)]
-    assert alerts_after([sighting(f"s{n}", "t", 23, 99) for n in range(3)]) == []
+    burst = [sighting(f"s{n}", "t", 30, 30) for n in range(10)]
+    assert alerts_after([*burst, sighting("a", "b", 98, 98)]) == [("t", 10, 0)]
+    assert alerts_after([sighting(f"s{n}", "t", 23, 99) for n in range(3)]) == left
 
 
 def test_a_running_stream_publishes_ranks_after_each_batch(spark, tmp_path):
