@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ RECOMMENDED_SETTINGS = {
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# For each overridden setting of a session: its own value under None, then that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,18 +44,37 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply run-time settings for the length of a block, then put the old values back."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+    """Apply run-time settings for the length of a block, then put the old values back.
+
+    Blocks of several threads may overlap and end in any order. The newest open block decides a
+    setting, and the session's own value returns when the last one ends.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _overrides_lock:
+            for name, value in settings.items():
+                values = _overrides.setdefault((spark, name), {None: spark.conf.get(name, None)})
+                values[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides.get((spark, name), {})
+    if block not in values:
+        return
+    del values[block]
+    newest = next(reversed(values.values()))
+    if newest is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, newest)
+    if len(values) == 1:
+        del _overrides[spark, name]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
