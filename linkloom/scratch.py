@@ -16,7 +16,8 @@ from linkloom.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+# The tables of each open `temporary_tables` block, outermost first.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_blocks", default=())
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -58,12 +59,12 @@ def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once as a Parquet table, from which later scans read only what they need."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    if (temporary := _temporary_folders.get()) is not None:
-        temporary.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, _blocks.get())
+
+
+def store_result(rows: DataFrame) -> DataFrame:
+    """Like `store`, for a table that must outlive the innermost `temporary_tables` block."""
+    return _write(rows, _blocks.get()[:-1])
 
 
 def store_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,19 +77,28 @@ def store_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, di
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the tables that `store` itself made inside it.
 
-    Use it around work that writes its results elsewhere, above all work that repeats for ever.
+    Use it around work that writes its results elsewhere or ends in `store_result`.
     """
     folders: list[str] = []
-    token = _temporary_folders.set(folders)
+    token = _blocks.set((*_blocks.get(), folders))
     try:
         yield
     finally:
-        _temporary_folders.reset(token)
+        _blocks.reset(token)
         for folder in folders:
             files, location = locate(spark, folder)
             files.delete(location, True)
 
 
+def _write(rows: DataFrame, blocks: tuple[list[str], ...]) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    if blocks:
+        blocks[-1].append(folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
