@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import both_directions, reverse, valid_edges
 from linkloom.operators.page_ids import NumberedGraph, number_pages
-from linkloom.operators.skew import MAX_HOT_KEYS, SALT, HotKeys, hot_threshold, salt_count
+from linkloom.operators.skew import SALT, HotKeys, hot_threshold
 from linkloom.session import session_settings
 
 Direction = Literal["forward", "backward", "both"]
@@ -129,9 +129,8 @@ class LinkGraph:
         if all(self._numbered.largest[name] <= threshold for name in names):
             return HotKeys()
         degree = F.array_max(F.array(*names))
-        largest = self.pages.where(degree > threshold).orderBy(degree.desc()).limit(MAX_HOT_KEYS)
-        hashes = frozenset(row[0] for row in largest.select(F.xxhash64("id")).collect())
-        return HotKeys(hashes, salt_count(self.pages.sparkSession))
+        largest = self.pages.where(degree > threshold).select(F.xxhash64("id"), degree)
+        return HotKeys.sized(largest.collect(), threshold)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows on the executors until the graph is closed."""
@@ -164,8 +163,10 @@ def open_graph(
     """
     spark = edges.sparkSession
     numbered = number_pages(valid_edges(edges), pages)
+    # A task keeps its pages in a hash table that cannot spill, so they count if they are more.
+    size = max(numbered.edge_count, numbered.page_count)
     settings = {
-        "spark.sql.shuffle.partitions": str(partitions_for(spark, numbered.edge_count * load)),
+        "spark.sql.shuffle.partitions": str(partitions_for(spark, size * load)),
         "spark.sql.adaptive.enabled": "false",
         # Without measured sizes, a broadcast would rest on a guess.
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -10,10 +10,11 @@ from linkloom.session import shuffle_partitions
 # Every task makes a sketch. In jobs wider than this, they are too many for one task to merge.
 MAX_DIRECT_MERGE = 500
 
+# The most counters that Spark allows a sketch.
+MAX_TRACKED = 1_000_000
 
-def commonest_values(
-    rows: DataFrame, values: list[Column], count: int, tracked: int = 10_000
-) -> DataFrame:
+
+def commonest_values(rows: DataFrame, values: list[Column], count: int, tracked: int) -> DataFrame:
     """One row with the `row_count` and, for each of `values`, an array of its commonest items.
 
     An array has up to `count` structs of `item` and `count`. Those counts are off by no more than

@@ -1,84 +1,113 @@
 """Finding the keys that hold a large share of a table, and spreading them over many tasks."""
 
+import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.sketches import commonest_values
+from linkloom.operators.sketches import MAX_TRACKED, commonest_values
+from linkloom.scratch import store_measured
 from linkloom.session import shuffle_partitions
 
 # A key with no more rows than this setting is not worth splitting.
 HOT_ROWS_SETTING = "spark.linkloom.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
 
-# Where a join pairs the rows of a key with each other, this few already are.
-HOT_PAIRING_ROWS = 1000
-
-# Any further key holds under a thousandth of the rows, and takes the ordinary route.
-MAX_HOT_KEYS = 1000
+# A join may make this many times as many rows of one key, since it need not shuffle them.
+PAIRS_PER_ROW = 40
 
 SALT = "_salt"
 
+# With this many counters per possible hot key, a sketch errs by a fifth of the threshold at most.
+_TRACKED_PER_KEY = 16
+
 # A recomputed sum may differ in its last bit, and a recomputed map in its order.
 _UNSTABLE_TYPE = re.compile("double|float|map<")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, and how many ways to split each. Falsy without any."""
+    """How many ways to split each hot key of a table, by the key's hash. Falsy without any."""
+
+    salts: Mapping[int, int] = field(default_factory=dict)
 
-    hashes: frozenset[int] = frozenset()
-    salts: int = 1
+    @classmethod
+    def sized(cls, counts: Iterable[tuple[int, int]], threshold: int) -> "HotKeys":
+        """Split each hash with over `threshold` rows into parts of at most half that many.
+
+        The number of parts is a power of two, so a row finds its own in a few set lookups.
+        """
+        by_size = sorted((count, key) for key, count in counts if count > threshold)
+        return cls({key: 2 ** math.ceil(math.log2(2 * n / threshold)) for n, key in by_size})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     def contain(self, *keys: Column | str) -> Column:
         """Whether the values of all the columns `keys` are hot."""
-        return reduce(and_, (F.xxhash64(key).isin(sorted(self.hashes)) for key in keys))
+        return reduce(and_, (F.xxhash64(key).isin(sorted(self.salts)) for key in keys))
 
     def scatter(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
-        """Add a salt that deals the rows of hot keys out over all partitions.
+        """Add a salt that deals the rows of each hot key out over its parts.
 
         The salt is a hash of the row, so a retried task makes the same choices. Copies of a row
         stay together: aggregate them first.
         """
-        stable = [name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
-        salt = F.pmod(F.xxhash64(F.struct(*stable)), F.lit(self.salts)).cast("int")
-        return rows.withColumn(SALT, F.when(self.contain(*keys), salt).otherwise(0))
+        return _scatter(rows, self._parts(keys))
 
     def replicate(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """Repeat the rows of hot keys once for every salt that `scatter` can choose."""
-        last = F.when(self.contain(*keys), self.salts - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return _replicate(rows, self._parts(keys))
 
+    def _parts(self, keys: Sequence[Column | str]) -> Column:
+        """A key of several columns has no more rows, and so no more parts, than any of them."""
+        if not self:
+            return F.lit(1)
+        tiers = defaultdict(list)
+        for key, count in sorted(self.salts.items()):
+            tiers[count].append(key)
+        *fewer, most = sorted(tiers)
+        parts = F.when(~self.contain(*keys), 1)
+        for count in fewer:
+            for key in keys:
+                parts = parts.when(F.xxhash64(key).isin(tiers[count]), count)
+        return parts.otherwise(most)
 
-def salt_count(spark: SparkSession) -> int:
-    """Salts are hashed to partitions, so it takes several per partition to fill them evenly."""
-    return 4 * shuffle_partitions(spark)
+
+def harmless_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is left alone, whatever its share of the table."""
+    return max(1, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
 
 
 def hot_threshold(spark: SparkSession, total_rows: int) -> int:
-    """The row count above which a key is hot: half of what a partition should hold."""
-    harmless = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    return max(harmless, total_rows // (2 * shuffle_partitions(spark)))
+    """The row count above which a key is hot: half of what a partition should hold.
 
+    A table therefore has fewer than two hot keys for each partition, whatever its size.
+    """
+    return max(harmless_rows(spark), total_rows // (2 * shuffle_partitions(spark)))
 
-def find_hot_keys(rows: DataFrame, *keys: str, above: int | None = None) -> HotKeys:
-    """The values that are hot in any of the columns `keys`, from a fixed-size sketch of each.
 
-    With `above`, that many rows make a key hot even if they are a small part of the table.
-    """
+def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """All values that are hot in any of the columns `keys`, from one scan."""
+    spark = rows.sparkSession
     hashes = [F.xxhash64(key) for key in keys]
-    total_rows, *commonest = commonest_values(rows, hashes, MAX_HOT_KEYS).first()
-    threshold = min(hot_threshold(rows.sparkSession, total_rows), above or total_rows)
-    hot = frozenset(key for top in commonest for key, count in top if count > threshold)
-    return HotKeys(hot, salt_count(rows.sparkSession))
+    most = 2 * shuffle_partitions(spark)
+    tracked = max(1000, most * _TRACKED_PER_KEY)
+    if tracked <= MAX_TRACKED:
+        total_rows, *tops = commonest_values(rows, hashes, most, tracked).first()
+        threshold = hot_threshold(spark, total_rows)
+    else:
+        # No sketch is fine enough for so many partitions, so the keys are counted.
+        threshold = hot_threshold(spark, rows.count())
+        is_hot = F.col("count") > threshold
+        tops = [rows.groupBy(key).count().where(is_hot).collect() for key in hashes]
+    return HotKeys.sized((entry for top in tops for entry in top), threshold)
 
 
 def lookup(
@@ -91,33 +120,47 @@ def lookup(
     """Join `rows`, where a key may be hot, to a `table` with one row or a few per key.
 
     `how` is `inner`, `left`, `semi` or `anti`. A key of several columns is split if each part is
-    hot. Unless `hot` is given, `rows` is scanned once beforehand to find its hot values.
+    hot. Unless `hot` is given, `rows` is scanned once beforehand, so it should be a stored table.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
         hot = find_hot_keys(rows, *keys)
-    rows, table, keys = _salted(rows, table, keys, hot)
-    return rows.join(table, keys, how).drop(SALT)
+    if not hot:
+        return rows.join(table, keys, how)
+    # Equal numbers of different types have different hashes, so both sides hash the same type.
+    alike = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    salted = hot.scatter(rows, *keys).join(hot.replicate(table, *alike), [*keys, SALT], how)
+    return salted.drop(SALT)
 
 
 def pair_up(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """An inner join whose output may be far larger than its input.
+    """An inner join of two stored tables whose output may be far larger than its input.
 
-    Keys are split sooner than in `lookup`, and tasks are not merged for having little to read.
+    Any number of keys may be heavy here. Each is split in proportion to the pairs that it makes,
+    and tasks are not merged for having little to read.
     """
     spark = rows.sparkSession
-    hot = find_hot_keys(rows, key, above=max(HOT_PAIRING_ROWS, salt_count(spark)))
-    rows, partners, keys = _salted(rows, partners, [key], hot)
+    sides = rows.select(key, F.lit(True).alias("own")).union(partners.select(key, F.lit(False)))
+    own, other = F.count_if("own"), F.count_if(~F.col("own"))
+    parts = F.least(own, F.ceil(own / (PAIRS_PER_ROW * harmless_rows(spark)) * other))
+    heavy = sides.groupBy(key).agg(F.least(parts, F.lit(4 * shuffle_partitions(spark))))
+    heavy = heavy.toDF(key, "_parts").where(F.col("_parts") > 1)
+    heavy, found = store_measured(heavy, keys=F.count("*"))
+
+    keys = [key]
+    if found["keys"]:
+        parts, keys = F.coalesce("_parts", F.lit(1)).cast("int"), [key, SALT]
+        rows = _scatter(lookup(rows, heavy, key, "left"), parts).drop("_parts")
+        partners = _replicate(lookup(partners, heavy, key, "left"), parts).drop("_parts")
     return rows.repartition(shuffle_partitions(spark), *keys).join(partners, keys).drop(SALT)
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: HotKeys
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    if not hot:
-        return rows, table, keys
-    # Equal numbers of different types have different hashes, so both sides hash the same type.
-    alike = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
-    return hot.scatter(rows, *keys), hot.replicate(table, *alike), [*keys, SALT]
+def _scatter(rows: DataFrame, parts: Column) -> DataFrame:
+    stable = [name for name, kind in rows.dtypes if not _UNSTABLE_TYPE.search(kind)]
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(F.struct(*stable)), parts).cast("int"))
+
+
+def _replicate(rows: DataFrame, parts: Column) -> DataFrame:
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -82,7 +82,7 @@ def test_top_targets_when_the_sketch_overflows(spark, monkeypatch, direct_merge)
     edges = spark.range(300_000).select(F.lit("s"), dst.otherwise(number.cast("string")))
     edges = edges.toDF("src", "dst")
     assert by_page(estimate_top_targets(edges), "in_degree") == pytest.approx({"top": 600}, abs=150)
-    assert len(find_hot_keys(edges, "src", "dst").hashes) == 1
+    assert len(find_hot_keys(edges, "src", "dst").salts) == 1
     assert not find_hot_keys(edges.where("dst = 'none'"), "dst")
 
 

@@ -44,7 +44,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 def test_lookup_spreads_a_hot_key_over_all_partitions(spark, skewed):
-    assert len(find_hot_keys(skewed, "key").hashes) == 2
+    assert len(find_hot_keys(skewed, "key").salts) == 2
     joined = lookup(skewed, spark.range(100).toDF("key"), "key")
     assert partitions_holding(joined, "key = 0") == 4
 
