@@ -1,14 +1,41 @@
 """The text operators over a folder of tables: `documents`, `benchmark` and `labels`."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.decontamination import find_contamination
 from linkloom.llm.exact_dedup import mark_exact_copies, sha256
 from linkloom.llm.language import identify_languages, learn_languages
+from linkloom.llm.licenses import scan_licenses
+from linkloom.llm.near_dedup import mark_near_copies
+from linkloom.llm.personal_data import BASE_KINDS, find_personal_data
+from linkloom.llm.pieces import encode_texts
 from linkloom.llm.quality import classify_quality
+from linkloom.llm.substring_dedup import cut_near_repeats
+from linkloom.llm.suffix_dedup import cut_exact_repeats
 from linkloom.sources.tables import load_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+_CUT_COLUMNS = ("doc_id", "shares_passage", "n_removed", "source_ids", "removed_spans", "text")
+
+
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
+    """The SentencePiece model in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def near_repeats_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one nearly has."""
+    return cut_near_repeats(load_table(spark, data_dir, "documents")).select(*_CUT_COLUMNS)
+
+
+def exact_repeats_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    return cut_exact_repeats(load_table(spark, data_dir, "documents")).select(*_CUT_COLUMNS)
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text: the one with the largest id."""
@@ -17,6 +44,52 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.8 in their pairs of words."""
+    marked = mark_near_copies(load_table(spark, data_dir, "documents"), shingle_words=2)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    documents = load_table(spark, data_dir, "documents")
+    encoded = encode_texts(documents, piece_model_path(tokenizer_dir))
+    return encoded.select("doc_id", "n_tokens", "round_trip", "ids")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its personal data by kind, and the spans of that and of revealing terms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        sha256(written(of_kinds(*BASE_KINDS))).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, where it names a licence, and the licences that it names or quotes."""
+    mentions = F.col("mentions")
+    return scan_licenses(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("bigint").alias("n_base"),
+        F.array_min(mentions["start"]).alias("first_word"),
+        F.array_max(mentions["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(mentions["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words and benchmark items with which it shares ten words in a row."""
     documents, benchmark = (load_table(spark, data_dir, n) for n in ("documents", "benchmark"))
