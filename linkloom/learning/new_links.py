@@ -19,7 +19,7 @@ from linkloom.operators.ordering import top_per_group, with_group_position, with
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.sites import page_sites
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
-from linkloom.scratch import checkpoint, store
+from linkloom.scratch import checkpoint, keeping_only_result, store
 from linkloom.session import shuffle_partitions
 
 HABITS = ("popular", "internal", "familiar")
@@ -29,6 +29,7 @@ FITTING_STEPS = 5
 _POSITIONS_PER_ROW = 1000
 
 
+@keeping_only_result
 def predict_links(edges: DataFrame, catalog: DataFrame, count: int = 10) -> DataFrame:
     """For each `src`, the `count` likeliest targets that it lacks: `position`, `dst` and `score`.
 

@@ -9,11 +9,12 @@ from linkloom.operators.edges import between_pages, label_ends, reverse
 from linkloom.operators.pagerank import rank_edges
 from linkloom.operators.sites import crosses_sites, page_sites
 from linkloom.operators.skew import find_hot_keys, lookup
-from linkloom.scratch import store, store_measured
+from linkloom.scratch import keeping_only_result, store, store_measured
 
 REGULARIZATION = 0.01
 
 
+@keeping_only_result
 def spam_scores(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> DataFrame:
     """`page` and `spam_score`, from 0 to 1, for every edge end.
 

@@ -5,9 +5,10 @@ Everything here lands in the application's own folder under `spark.checkpoint.di
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -90,6 +91,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
+def keeping_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a table store its result, and remove the other tables that it stored."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        with temporary_tables(rows.sparkSession):
+            return store_result(job(rows, *arguments, **options))
+
+    return run
+
+
 def _write(rows: DataFrame, blocks: tuple[list[str], ...]) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
