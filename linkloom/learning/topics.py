@@ -2,7 +2,7 @@
 
 Sites join the graph as vertices tied to their pages. At each step a vertex takes the topic with the
 most votes among its neighbours, and votes on with a strength that reflects how clear the choice
-was. Labelled pages keep their topic.
+was. Labelled pages keep their topic. Voting goes on until no further vertex gains one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import between_pages, degrees
 from linkloom.operators.graph import Links, open_graph
-from linkloom.operators.iteration import iterate
+from linkloom.operators.iteration import iterate_until_steady
 from linkloom.operators.sites import page_sites
-from linkloom.scratch import checkpoint
+from linkloom.scratch import checkpoint, keeping_only_result
 
 # A page's site counts as much as this many neighbours.
 SITE_WEIGHT = 3.0
 
 
-def infer_topics(
-    edges: DataFrame, catalog: DataFrame, labels: DataFrame, steps: int = 4
-) -> DataFrame:
+@keeping_only_result
+def infer_topics(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> DataFrame:
     """`page` and `predicted_topic` for every edge end.
 
-    `labels` has `page` and `topic`; those of pages outside the graph are ignored. A page that no
-    vote reaches gets the commonest topic, or null if there are no labels.
+    `labels` has `page` and `topic`; those of pages outside the graph are ignored. A page with no
+    path to a label gets the commonest topic, or null if there are no labels.
     """
     pages = checkpoint(
         degrees(edges)
@@ -42,7 +41,9 @@ def infer_topics(
         given = graph.numbered(labelled.select(_vertex("page").alias("page"), "given"), "left")
         given = checkpoint(given.repartition("id"))
         start = given.select("id", F.col("given").alias("topic"), F.lit(1.0).alias("strength"))
-        voted = iterate(start.dropna(), lambda voters: _vote(voters, ties, given), steps)
+        voted = iterate_until_steady(
+            start.dropna(), lambda voters: _vote(voters, ties, given), F.count("*")
+        )
 
     voted = graph.named(voted).where(~F.col("page.is_site"))
     voted = voted.select(F.col("page.name").alias("page"), "topic")

@@ -1,66 +1,97 @@
 """Densely linked communities, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import name_groups
-from linkloom.operators.edges import both_directions, distinct_links
+from linkloom.operators.edges import neighbour_pairs
 from linkloom.operators.graph import Links, open_graph
 from linkloom.operators.skew import lookup
-from linkloom.scratch import checkpoint_measured, store
+from linkloom.scratch import checkpoint_measured, keeping_only_result, store
+
+# Pages that move at once can undo each other's gains, so one turn without progress proves nothing.
+IDLE_TURNS = 3
 
 
-def link_communities(edges: DataFrame, levels: int = 2, moves_per_level: int = 5) -> DataFrame:
+@keeping_only_result
+def link_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """`page`, `community` (its first page) and `community_size`, ignoring direction and repeats.
 
     Pages repeatedly move to the neighbouring community that raises modularity most. Each further
-    level contracts the communities found so far and moves those.
+    level contracts the communities found so far and moves those. Moves and levels both go on until
+    they gain less modularity than `tolerance`.
     """
-    links = distinct_links(both_directions(edges.select("src", "dst")))
-    labels = _communities(store(links.withColumn("weight", F.lit(1))), levels, moves_per_level)
-    return name_groups(labels, "community").drop("label")
+    if tolerance <= 0:
+        raise ValueError(f"The tolerance must be positive, not {tolerance}")
+    links = store(neighbour_pairs(edges).withColumn("weight", F.lit(1)))
+    return name_groups(_communities(links, tolerance), "community").drop("label")
 
 
-def _communities(edges: DataFrame, levels: int, moves: int) -> DataFrame:
+def _communities(edges: DataFrame, tolerance: float) -> DataFrame:
     """`page` and `label` for weighted edges that are listed in both directions."""
     with open_graph(edges) as graph:
         links = graph.links_with_loops("forward", F.coalesce(F.sum("weight"), F.lit(0)))
-        degree = F.sum("weight").cast("double").alias("degree")
-        pages = links.pairs.groupBy("id").agg(degree).withColumn("label", F.col("id"))
-        pages, totals = checkpoint_measured(pages, degree=F.sum("degree"))
-        for turn in range(moves):
-            moved = _move(pages, links, totals["degree"] or 1.0, turn)
-            pages, totals = checkpoint_measured(moved, degree=F.sum("degree"))
-        labels = pages.select("id", "label")
-        if levels <= 1:
+        labels, gain = _move_until_settled(links, tolerance)
+        if gain < tolerance:
             return graph.named(labels)
         ends = lookup(links.send(labels), labels.toDF("dst", "other"), "dst", hot=links.hot_sources)
         between = ends.groupBy("label", "other").agg(F.sum("weight"))
         contracted = store(between.toDF("src", "dst", "weight"))
 
-    merged = _communities(contracted, levels - 1, moves).toDF("label", "merged")
+    merged = _communities(contracted, tolerance).toDF("label", "merged")
     return graph.named(lookup(labels, merged, "label").select("id", F.col("merged").alias("label")))
 
 
+def _move_until_settled(links: Links, tolerance: float) -> tuple[DataFrame, float]:
+    """The best `label` found for each `id`, and how much modularity the moves gained."""
+    degree = F.sum("weight").cast("double").alias("degree")
+    pages = links.pairs.groupBy("id").agg(degree).withColumn("label", F.col("id"))
+    pages, totals = checkpoint_measured(pages, degree=F.sum("degree"))
+    if not totals["degree"]:
+        return pages.drop("degree"), 0.0
+
+    best, records = pages, []
+    for turn in count():
+        pages, sums = checkpoint_measured(
+            _move(pages, links, totals["degree"], turn), held=F.sum("held"), offer=F.sum("offer")
+        )
+        if not records or sums["held"] > records[-1]:
+            best = pages
+        records.append(max([sums["held"], *records[-1:]]))
+        is_idle = turn >= IDLE_TURNS and records[-1] - records[-1 - IDLE_TURNS] < tolerance
+        # A link counts at both its ends, so a move gains twice what it gains the page.
+        if is_idle or 2 * (sums["offer"] - sums["held"]) < tolerance:
+            return best.select("id", "label"), records[-1] - records[0]
+        pages = pages.select("id", "degree", F.col("choice").alias("label"))
+
+
 def _move(pages: DataFrame, links: Links, total_degree: float, turn: int) -> DataFrame:
-    """Let two pages in three pick a community. If all moved, neighbours would just swap places."""
+    """Add each page's part of the modularity, as `held` and at best on `offer`, and its `choice`.
+
+    Two pages in three may choose another community. If all did, neighbours would just swap places.
+    """
     volumes = pages.groupBy("label").agg(F.sum("degree").alias("volume"))
     # A page hears of its own community over its self-loop, and weighs it without itself.
     is_self, degree = F.col("id") == F.col("dst"), F.col("degree")
     options = (
         links.send(lookup(pages, volumes, "label"))
-        .where(F.pmod(F.xxhash64("dst", F.lit(turn)), F.lit(3)) != 0)
         .groupBy(F.col("dst").alias("id"), F.col("label").alias("option"))
         .agg(
             F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("ties"),
             F.min(F.col("volume") - F.when(is_self, degree).otherwise(0)).alias("others"),
         )
     )
-    gain = F.col("ties") - degree * F.col("others") / total_degree
+    gain = (F.col("ties") - degree * F.col("others") / total_degree) / total_degree
     choices = (
         lookup(options, pages.hint("shuffle_hash"), "id", hot=links.hot_sources)
-        .groupBy("id")
-        .agg(F.max_by("option", F.struct(gain, "option")).alias("choice"))
+        .groupBy("id", "degree", "label")
+        .agg(
+            F.max(F.when(F.col("option") == F.col("label"), gain)).alias("held"),
+            F.max(gain).alias("offer"),
+            F.max_by("option", F.struct(gain, "option")).alias("choice"),
+        )
     )
-    label = F.coalesce("choice", "label").alias("label")
-    return pages.join(choices, "id", "left").select("id", "degree", label)
+    rests = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(3)) == 0
+    return choices.withColumn("choice", F.when(rests, F.col("label")).otherwise(F.col("choice")))

@@ -44,6 +44,11 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)), *others)
 
 
+def neighbour_pairs(edges: DataFrame) -> DataFrame:
+    """The undirected simple graph: two pages of which either links to the other, in both orders."""
+    return distinct_links(both_directions(edges.select("src", "dst")))
+
+
 def degrees(edges: DataFrame) -> DataFrame:
     """`page`, `out_degree` and `in_degree` of every edge end."""
     ends = valid_edges(edges).select(F.posexplode(F.array("src", "dst")).alias("end", "page"))

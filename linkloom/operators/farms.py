@@ -12,15 +12,14 @@ from linkloom.operators.edges import both_directions, distinct_links, label_ends
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.sites import crosses_sites, page_sites
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
-from linkloom.scratch import store
+from linkloom.scratch import keeping_only_result, store, store_measured
 
 # A supporter is a bystander if it has fewer ties than this, or than this share of its in-links.
 MIN_TIES = 2
 MIN_TIE_SHARE = 0.25
-# Removing bystanders takes ties from others, so it is repeated.
-PEELING_PASSES = 2
 
 
+@keeping_only_result
 def link_farms(
     edges: DataFrame,
     catalog: DataFrame,
@@ -35,10 +34,13 @@ def link_farms(
     """
     graph = number_pages(store(distinct_links(edges)))
     pages = store(graph.pages.join(page_sites(catalog), "page", "left"))
-    ties = store(_supporter_ties(graph.edges, pages))
+    ties, left = store_measured(_supporter_ties(graph.edges, pages), ties=F.count("*"))
     hot = find_hot_keys(ties, "target", "src", "dst")
-    for _ in range(PEELING_PASSES):
-        ties = store(_without_bystanders(ties, pages, hot))
+    # Removing bystanders takes ties from others, so it is repeated until none goes.
+    before = None
+    while left != before:
+        before = left
+        ties, left = store_measured(_without_bystanders(ties, pages, hot), ties=F.count("*"))
 
     members = store(_supporters(ties, pages, hot).drop("in_degree"))
     size = F.col("member_count")
@@ -85,7 +87,7 @@ def _supporter_ties(links: DataFrame, pages: DataFrame) -> DataFrame:
         .select(F.least(*ends)["id"].alias("src"), F.greatest(*ends)["id"].alias("dst"))
         .distinct()
     )
-    targets = lookup(links, pairs.select("src").distinct(), "src", "semi", hot)
+    targets = store(lookup(links, pairs.select("src").distinct(), "src", "semi", hot))
     tried = pair_up(pairs, targets.toDF("src", "target"), "src")
     return lookup(tried, links.toDF("dst", "target"), ["dst", "target"], "semi", hot)
 

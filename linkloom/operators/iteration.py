@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.scratch import checkpoint
+from linkloom.scratch import checkpoint, checkpoint_measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +33,15 @@ def iterate(state: DataFrame, step: Step, times: int) -> DataFrame:
     return state
 
 
+def iterate_until_steady(state: DataFrame, step: Step, progress: Column) -> DataFrame:
+    """The checkpointed state once a block of steps has left the aggregate `progress` as it was."""
+    before, now = None, {}
+    while now != before:
+        before = now
+        state, now = checkpoint_measured(unroll(state, step, STEPS_PER_CHECKPOINT), value=progress)
+    return state
+
+
 def every_state(state: DataFrame, step: Step, times: int) -> list[DataFrame]:
     """The checkpointed state after each of `times` steps."""
     check_iterations(times)
