@@ -92,17 +92,23 @@ class LinkGraph:
         """
         return self.lay_out(self.directed(direction), self.hot_sources(direction), weight)
 
-    def shares(self, weight: Column | None = None) -> Links:
-        """The forward links, with weights as in `links` but scaled to sum to 1 for each source."""
+    def shares(self, weight: Column | None = None, **others: Column) -> Links:
+        """The forward links, with weights as in `links` but scaled to sum to 1 for each source.
+
+        Each keyword adds a column of shares by another weighting, for which a link may weigh null.
+        """
         hot_sources = self.hot_sources("forward")
-        pairs = _merged_by_source(self.edges, hot_sources, weight)
+        pairs = _merged_by_source(self.edges, hot_sources, weight, **others)
+        totals = {name: f"{name}_total" for name in ("weight", *others)}
         if hot_sources:
-            totals = pairs.groupBy("id").agg(F.sum("weight").alias("total"))
-            pairs = Links(pairs, hot_sources).send(totals)
+            sums = [F.sum(name).alias(total) for name, total in totals.items()]
+            pairs = Links(pairs, hot_sources).send(pairs.groupBy("id").agg(*sums))
         else:
-            pairs = pairs.withColumn("total", F.sum("weight").over(Window.partitionBy("id")))
-        pairs = pairs.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
-        return Links(self.cache(pairs), hot_sources)
+            source = Window.partitionBy("id")
+            sums = [F.sum(name).over(source).alias(total) for name, total in totals.items()]
+            pairs = pairs.select("*", *sums)
+        pairs = pairs.withColumns({name: F.col(name) / F.col(by) for name, by in totals.items()})
+        return Links(self.cache(pairs.drop(*totals.values())), hot_sources)
 
     def lay_out(
         self, edges: DataFrame, hot_sources: HotKeys, weight: Column | None = None
@@ -186,12 +192,15 @@ def partitions_for(spark: SparkSession, edge_count: int) -> int:
     return max(2, min(waves * cores, edge_count // MIN_PARTITION_EDGES))
 
 
-def _merged_by_source(edges: DataFrame, hot_sources: HotKeys, weight: Column | None) -> DataFrame:
+def _merged_by_source(
+    edges: DataFrame, hot_sources: HotKeys, weight: Column | None, **others: Column
+) -> DataFrame:
     if not hot_sources:
         # Without a hot source no pair is hot either, so one shuffle both merges and partitions.
         edges = edges.repartition("src")
-    weight = F.count("*") if weight is None else weight
-    pairs = edges.groupBy(F.col("src").alias("id"), "dst").agg(weight.alias("weight"))
+    weights = {"weight": F.count("*") if weight is None else weight, **others}
+    by_pair = edges.groupBy(F.col("src").alias("id"), "dst")
+    pairs = by_pair.agg(*(total.alias(name) for name, total in weights.items()))
     pairs = pairs.where(F.col("weight").isNotNull())
     if hot_sources:
         pairs = hot_sources.scatter(pairs, "id").repartition("id", SALT)

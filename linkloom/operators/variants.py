@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import is_finite
 from linkloom.functions.times import utc_month
 from linkloom.operators.edges import counted_edges, reverse, valid_edges
-from linkloom.operators.graph import open_graph
-from linkloom.operators.iteration import by_iteration, check_iterations
+from linkloom.operators.graph import LinkGraph, open_graph
+from linkloom.operators.iteration import by_iteration, check_iterations, union_all
 from linkloom.operators.pagerank import rank_edges, run_walks
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker
-from linkloom.scratch import checkpoint, checkpoint_measured, store
+from linkloom.scratch import (
+    checkpoint,
+    checkpoint_measured,
+    keeping_only_result,
+    store,
+    store_measured,
+)
+
+MONTHS_PER_RUN = 6
+
+# No table has enough rows for weights up to this to overflow their sum.
+_SAFE_WEIGHT = 1e280
 
 
 def rank_weighted(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -22,7 +33,14 @@ def rank_weighted(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
     A null weight counts as 1, and a negative or non-finite one as 0.
     """
+    huge = edges.where(is_finite(F.col("weight")) & (F.col("weight") > _SAFE_WEIGHT))
     weight = F.coalesce("weight", F.lit(1.0))
+    if not huge.isEmpty():
+        # Only ratios matter, so these sources' weights are divided by their largest.
+        scales = huge.groupBy("src").agg(F.max("weight").alias("scale"))
+        scaled = (weight / F.coalesce("scale", F.lit(1.0))).alias("weight")
+        edges = lookup(edges.select("src", "dst", "weight"), scales, "src", "left")
+        edges = checkpoint(edges.select("src", "dst", scaled))
     total = F.sum(F.when(is_finite(weight) & (weight > 0), weight))
     return rank_edges(edges, iterations, weight=total)
 
@@ -119,22 +137,41 @@ def rank_without(edges: DataFrame, silenced: DataFrame, iterations: int = ITERAT
     return graph.named(whole.join(remaining, "id")).select("page", "rank", "remaining_rank")
 
 
+@keeping_only_result
 def rank_by_month(
     edges: DataFrame, months: Sequence[date] | None = None, iterations: int = ITERATIONS
 ) -> DataFrame:
     """`month_start`, `page` and `rank` for the edges with `seen_at` up to each UTC month's end.
 
-    `months` are first days, by default of every month with an edge. All months are ranked in one
-    run, as a graph whose vertices are pairs of a month and a page.
+    `months` are first days, by default of every month with an edge. The graph is held once, and a
+    few months at a time are ranked over it as columns.
     """
-    dated = valid_edges(edges).select("src", "dst", utc_month(F.col("seen_at")).alias("month"))
-    dated = dated.where(F.col("month").isNotNull())
-    if months is None:
-        # The calendar bounds this list, however many edges there are.
-        months = dated.agg(F.collect_set("month")).first()[0]
-    firsts = sorted({month.replace(day=1) for month in months})
-    known_in = F.filter(F.lit(firsts).cast("array<date>"), lambda month: month >= F.col("month"))
-    monthly = dated.withColumn("month_start", F.explode(known_in)).select(
-        *(F.struct("month_start", F.col(end).alias("page")).alias(end) for end in ("src", "dst"))
-    )
-    return rank_edges(monthly, iterations).select("page.*", "rank")
+    by_month = valid_edges(edges).groupBy("src", "dst", utc_month(F.col("seen_at")).alias("month"))
+    # The calendar bounds the list of months, however many edges there are.
+    counts, seen = store_measured(by_month.count().dropna(), months=F.collect_set("month"))
+    firsts = sorted({day.replace(day=1) for day in (seen["months"] if months is None else months)})
+
+    with open_graph(counts, load=max(1, min(len(firsts), MONTHS_PER_RUN))) as graph:
+        ends = graph.edges.select(F.explode(F.array("src", "dst")).alias("id"), "month")
+        debuts = ends.groupBy("id").agg(F.min("month").alias("debut"))
+        runs = [
+            _rank_months(graph, firsts[start : start + MONTHS_PER_RUN], iterations)
+            for start in range(0, len(firsts), MONTHS_PER_RUN)
+        ]
+    no_ranks = debuts.select("id", F.col("debut").alias("month_start"), F.lit(0.0).alias("rank"))
+    ranks = union_all([no_ranks.limit(0), *runs]).join(debuts, "id")
+    ranks = graph.named(ranks.where(F.col("month_start") >= F.col("debut")))
+    return ranks.select("month_start", "page", "rank")
+
+
+def _rank_months(graph: LinkGraph, months: list[date], iterations: int) -> DataFrame:
+    copies = {
+        f"by_{number}": F.sum(F.when(F.col("month") <= month, F.col("count")))
+        for number, month in enumerate(months)
+    }
+    walks = {f"rank_{name}": Walk(shares=name) for name in copies}
+    links = graph.shares(**copies)
+    ranks = Walker(graph, links).run(walks, iterations)
+    links.release()
+    by_month = F.map_from_arrays(F.lit(months), F.array(*walks))
+    return ranks.select("id", F.explode(by_month).alias("month_start", "rank"))

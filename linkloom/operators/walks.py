@@ -33,12 +33,14 @@ class Walk:
 
     `initial` and `jump` are numbers, or expressions over the graph's pages and their attributes.
     With `prune`, a page that receives nothing has a null rank and sends nothing in turn.
+    `shares` names the column of the links that says what part of a rank each one carries.
     """
 
     damping: float = DAMPING
     initial: float | Column = INITIAL_RANK
     jump: float | Column = 1.0
     prune: bool = False
+    shares: str = "weight"
 
     def __post_init__(self) -> None:
         check_damping(self.damping)
@@ -81,7 +83,8 @@ class Walker:
         """The plan for the state some steps later. Each step is one shuffle."""
 
         def sums_of(ranks: Mapping[str, Column]) -> list[Column]:
-            return [F.sum(rank * F.col("weight")).alias(name) for name, rank in ranks.items()]
+            sent = {name: rank * F.col(walks[name].shares) for name, rank in ranks.items()}
+            return [F.sum(amount).alias(name) for name, amount in sent.items()]
 
         def with_all_pages(sums: DataFrame) -> DataFrame:
             return self._pages.join(sums.hint("shuffle_hash"), "id", "left")
