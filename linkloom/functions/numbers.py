@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rounding = Literal["half_even", "half_up", "exact"]
+Rounding = Literal["half_even", "half_up"]
 
 # Reports print ten decimals, with a point and no digit grouping.
 HALF_EVEN_PATTERN = "0.0000000000"
@@ -14,8 +14,8 @@ HALF_UP_PATTERN = "%.10f"
 
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-# Between these sizes doubles lie over 1e-10 apart, and their whole part still fits a bigint.
-_COARSE_FROM, _COARSE_BELOW = 2.0**19, 2.0**63
+# From this size on, Java may print more digits than it takes to identify a double.
+_SURPLUS_DIGITS_FROM = 1e16
 # This double lies just above half a last digit, but Java's formatter takes it for a tie.
 _FALSE_TIE = 5e-11
 
@@ -39,20 +39,25 @@ def comparable(rank: Column) -> Column:
 def rank_text(rank: Column, rounding: Rounding) -> Column:
     """A rank with ten decimals, in any locale.
 
-    - `half_even` rounds the binary value, ties to even, but pads a short number with zeros.
-    - `half_up` rounds the shortest decimal that identifies the double, ties away from zero.
-    - `exact` is `half_even` without the padding: 12345678.9 prints as 12345678.9000000004.
+    The shortest decimal that identifies the double is padded with zeros if it has no more than ten.
+    Otherwise `half_even` rounds the binary value, ties to even, and `half_up` rounds that decimal,
+    ties away from zero.
     """
     if rounding == "half_even":
-        rank = F.when(F.abs(rank) == _FALSE_TIE, rank * 2).otherwise(rank)
-        return F.call_function("format_number", rank, F.lit(HALF_EVEN_PATTERN))
-    if rounding == "half_up":
-        return F.format_string(HALF_UP_PATTERN, rank)
-    if rounding == "exact":
-        size = F.abs(rank)
-        decimals = F.substr(rank_text(size % 1, "half_even"), F.lit(2))
-        return F.when(
-            (size >= _COARSE_FROM) & (size < _COARSE_BELOW),
-            F.concat(rank.try_cast("bigint").cast("string"), decimals),
-        ).otherwise(rank_text(rank, "half_even"))
-    raise ValueError(f"Unknown rounding {rounding!r}")
+        nudged = F.when(F.abs(rank) == _FALSE_TIE, rank * 2).otherwise(rank)
+        text = F.call_function("format_number", nudged, F.lit(HALF_EVEN_PATTERN))
+    elif rounding == "half_up":
+        text = F.format_string(HALF_UP_PATTERN, rank)
+    else:
+        raise ValueError(f"Unknown rounding {rounding!r}")
+    is_huge = is_finite(rank) & (F.abs(rank) >= _SURPLUS_DIGITS_FROM)
+    return F.when(is_huge, _shortest_whole_number(rank)).otherwise(text)
+
+
+def _shortest_whole_number(rank: Column) -> Column:
+    """The fewest digits that read back as the same double, followed by zeros."""
+    tries = [F.format_string(f"%.{decimals}e", rank) for decimals in (14, 15, 16)]
+    shortest = F.coalesce(*(F.when(text.cast("double") == rank, text) for text in tries))
+    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
+    width = F.substring_index(shortest, "e", -1).cast("int") + 1 + (rank < 0).cast("int")
+    return F.concat(F.rpad(digits, width, "0"), F.lit(HALF_EVEN_PATTERN[1:]))

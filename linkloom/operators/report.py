@@ -42,7 +42,7 @@ def rank_report(ranks: DataFrame, order: ReportOrder = "numeric") -> DataFrame:
     """The sorted lines of a report: `numeric` rounds half-even, `text` half-up."""
     ranks = ranks.select("rank", *_page_order(ranks))
     if order == "numeric":
-        return report_lines(format_ranks(order_by_rank(ranks), "exact"))
+        return report_lines(format_ranks(order_by_rank(ranks)))
     if order == "text":
         return report_lines(order_by_rank_text(ranks))
     raise ValueError(f"Unknown report order {order!r}")

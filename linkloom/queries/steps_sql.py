@@ -2,8 +2,9 @@
 
 from linkloom.queries.inputs_sql import ADJACENCY, SAVED, STATE
 
-HALF_EVEN = "printf('%.10f', rank)"
-HALF_UP = "if(signbit(rank), '-', '') || round(abs(rank)::VARCHAR::DECIMAL(38, 24), 10)"
+_SHORTEST = "abs(rank)::VARCHAR::DECIMAL(38, 24)"
+HALF_UP = f"if(signbit(rank), '-', '') || round({_SHORTEST}, 10)"
+HALF_EVEN = f"if({_SHORTEST} = round({_SHORTEST}, 10), {HALF_UP}, printf('%.10f', rank))"
 REPORT_LINE = f"'(' || page || ',' || {HALF_EVEN} || ')'"
 
 # These follow any definition of `state`.

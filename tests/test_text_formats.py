@@ -2,7 +2,7 @@
 
 import gzip
 import math
-from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from hypothesis import example, given, settings
@@ -71,20 +71,17 @@ near_ties = st.integers(0, 10**13).map(lambda units: float(f"{units}5e-11"))
 @settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-1e15, 1e15) | near_ties, min_size=100, max_size=200))
 @example([1.00048828125, 1234.5, 0.0, 5e-11, 1.5e-10, 0.99999999995, 12345678.9, -524288.7])
+@example([2e23, 1e23, -1e16, 2.0**63, 12345678901234567890.0, 2.82879384806159e17, 1.7e308])
 def test_ranks_print_as_decimal_arithmetic_says(spark, values):
     def printed(number, rounding):
-        return f"{number.quantize(Decimal('1e-10'), rounding):f}"
+        return f"{number.quantize(Decimal('1e-10'), rounding, Context(prec=400)):f}"
 
     def expected(value):
         exact, shortest = Decimal(value), Decimal(repr(value))
         padded_or_exact = shortest if shortest.as_tuple().exponent >= -10 else exact
-        return (
-            printed(padded_or_exact, ROUND_HALF_EVEN),
-            printed(shortest, ROUND_HALF_UP),
-            printed(exact, ROUND_HALF_EVEN),
-        )
+        return printed(padded_or_exact, ROUND_HALF_EVEN), printed(shortest, ROUND_HALF_UP)
 
-    texts = [rank_text(F.col("rank"), rounding) for rounding in ("half_even", "half_up", "exact")]
+    texts = [rank_text(F.col("rank"), rounding) for rounding in ("half_even", "half_up")]
     ranks = table(spark, "rank DOUBLE", [(value,) for value in values])
     assert rows_of(ranks.select(*texts)) == [expected(value) for value in values]
 
