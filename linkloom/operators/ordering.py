@@ -19,6 +19,11 @@ Order = Sequence[Column | str]
 _ROW_INDEX_MASK = (1 << 33) - 1
 
 
+def index_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order."""
     return number_sorted(rows.orderBy(*order), name)
@@ -26,8 +31,8 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
 
 def number_sorted(rows: DataFrame, name: str = "position") -> DataFrame:
     """Number the result of an `orderBy` from 1."""
-    index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
-    sliced = checkpoint(rows.withColumns({"_slice": F.spark_partition_id(), "_index": index}))
+    places = {"_slice": F.spark_partition_id(), "_index": index_in_partition()}
+    sliced = checkpoint(rows.withColumns(places))
     (earlier,) = _earlier_slices(sliced, F.count("*"))
     return sliced.withColumn(name, earlier + F.col("_index") + 1).drop("_slice", "_index")
 
@@ -56,7 +61,7 @@ def with_group_position(
         return rows.withColumn(name, position)
 
     large = with_position(rows.where(hot.contain(group)), [group, *order], name)
-    # One row per hot key, of which there is a fixed maximum.
+    # One row per hot key, of which there are at most two for each partition.
     starts = large.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_start"))
     large = large.join(F.broadcast(starts), F.col(group).eqNullSafe(F.col("_group")))
     large = large.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_group", "_start")

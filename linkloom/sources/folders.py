@@ -1,10 +1,12 @@
 """Output folders on any Hadoop file system.
 
-A folder is complete once Spark's committer has put `_SUCCESS` in it. Nothing here deletes.
+A folder is complete once Spark's committer has put `_SUCCESS` in it.
 """
 
+import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker even where the cluster has turned it off."""
@@ -65,7 +70,58 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
     write(folder)
 
 
+def write_joined(spark: SparkSession, folder: str, write_parts: Callable[[str], object]) -> None:
+    """Make a complete folder with one file: the parts that `write_parts` writes, end to end.
+
+    A file system that can concatenate, such as HDFS, just relinks their blocks. On others the
+    bytes are streamed into place, in constant memory.
+    """
+    own_folder = f"{folder}/_parts-{uuid.uuid4().hex}"
+    write_parts(own_folder)
+    files, staging = locate(spark, own_folder)
+    written = [part for part in files.listStatus(staging) if _part_number(part) is not None]
+    written.sort(key=_part_number)
+    parts = [part.getPath() for part in written if part.getLen()] or [written[0].getPath()]
+
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    whole = parts[0]
+    if len(parts) > 1:
+        whole = new_path(staging, "whole")
+        _concatenate(spark, files, parts, whole)
+    is_whole = files.getFileStatus(whole).getLen() == sum(part.getLen() for part in written)
+    if not (is_whole and files.rename(whole, new_path(folder, written[0].getPath().getName()))):
+        raise OSError(f"Could not join the parts in {own_folder}")
+    files.delete(staging, True)
+    files.create(new_path(folder, SUCCESS_MARKER), False).close()
+
+
+def depth_of(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).depth()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path object for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _concatenate(spark: SparkSession, files: Any, parts: list[Any], target: Any) -> None:
+    hadoop = spark._jvm.org.apache.hadoop
+    if files.hasPathCapability(target, _CAN_CONCATENATE):
+        # Some file systems append to the target and some replace it. An empty one suits both.
+        files.create(target, False).close()
+        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+        sources[:] = parts
+        files.concat(target, sources)
+        return
+    with closing(files.create(target, False)) as joined:
+        for part in parts:
+            with closing(files.open(part)) as source:
+                hadoop.io.IOUtils.copyBytes(source, joined, _COPY_BUFFER_BYTES)
+
+
+def _part_number(status: Any) -> int | None:
+    found = re.match(r"part-(\d+)", status.getPath().getName())
+    return int(found[1]) if found else None

@@ -4,16 +4,32 @@ A large file may be stored in parts, as a folder `file_name=<name>`. Readers tre
 that one file, so that no single task has to write it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.ordering import with_position
-from linkloom.sources.folders import marked_writer
+from linkloom.operators.ordering import index_in_partition, with_position
+from linkloom.sources.folders import depth_of, marked_writer
+
+# Readers drop this character at the start of a file, so writers double it there.
+BYTE_ORDER_MARK = "\ufeff"
+
+_ONE_FILE_PER_TASK = {"maxRecordsPerFile": 0}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file, or of all files under a folder. `line_id` is unique in this scan."""
+    """Every line of a file, or of all files in a folder. `line_id` is unique in this scan.
+
+    Files in any other subfolder are refused: they would mix, say, all the states of a run.
+    """
     text = spark.read.text(path, recursiveFileLookup=True)
+    deepest = depth_of(spark, path) + 1
+    for file in text.inputFiles():
+        whole_file = re.sub(r"(/file_name=[^/]+)/[^/]+$", r"\1", urlparse(file).path)
+        if whole_file.count("/") > deepest:
+            raise ValueError(f"{path} has files in subfolders, such as {file}; name one of those")
     return text.select(F.monotonically_increasing_id().alias("line_id"), *_line_columns())
 
 
@@ -24,12 +40,21 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_line_files(lines: DataFrame, folder: str) -> None:
     """Add a table's lines to a folder, each under its `file_name`."""
-    lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
+    lines = lines.select("file_name", "line")
+    # The rare lines with a mark are gathered at the start of one part, in a known order.
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
+    marked = lines.where(is_marked).withColumn("place", place)
+    others = lines.where(~is_marked | F.col("line").isNull()).withColumn("place", F.lit(None))
+    in_order = others.union(marked).sortWithinPartitions("file_name", F.asc_nulls_last("place"))
+    writer = in_order.select("file_name", _keeping_mark(F.col("place") == 1)).write
+    writer.options(**_ONE_FILE_PER_TASK).mode("append").partitionBy("file_name").text(folder)
 
 
 def write_shards(lines: DataFrame, folder: str) -> None:
     """Write `line` to a new folder. Sorted lines stay in order across the numbered files."""
-    marked_writer(lines.select("line")).text(folder)
+    lines = lines.select(_keeping_mark(index_in_partition() == 0))
+    marked_writer(lines).options(**_ONE_FILE_PER_TASK).text(folder)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -44,6 +69,12 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return with_position(lines, ["shard", "_block", "_row"]).drop("_block", "_row")
 
 
+def _keeping_mark(is_first: Column) -> Column:
+    line = F.col("line")
+    doubled = F.concat(F.lit(BYTE_ORDER_MARK), line)
+    return F.when(is_first & line.startswith(BYTE_ORDER_MARK), doubled).otherwise(line)
+
+
 def _line_columns() -> list[Column]:
     folder_name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
     # A folder's name is escaped twice: as a partition value, and as part of a URI.

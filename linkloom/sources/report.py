@@ -1,13 +1,14 @@
 """Report text: one `(page,rank)` line per page, best first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
 from linkloom.functions.text import has_line_break
-from linkloom.operators.ordering import number_sorted
 from linkloom.operators.report import ReportOrder, rank_report
-from linkloom.sources.folders import refuse_existing
+from linkloom.sources.folders import refuse_existing, write_joined
 from linkloom.sources.lines import read_shards, write_shards
 from linkloom.sources.quarantine import screen
 
@@ -33,15 +34,11 @@ def write_report_single(
 ) -> None:
     """Write a ranking to a new folder as one file in numeric order, rejecting the same rows.
 
-    The cluster sorts and formats the lines. A file has one writer, though, so one task then streams
-    them out in constant memory. Prefer `write_report_sharded` for a large graph.
+    The cluster writes ordered shards side by side, and those are joined as files.
     """
     refuse_existing(ranks.sparkSession, path)
-    lines = number_sorted(rank_report(_printable(ranks, strict, quarantine))).coalesce(1)
-    # Coalescing reads partitions in order, but Spark does not promise it, so each line checks.
-    in_place = F.col("position") == F.monotonically_increasing_id() + 1
-    line = F.when(in_place, F.col("line")).otherwise(F.raise_error("Report lines are out of order"))
-    write_shards(lines.select(line.alias("line")), path)
+    lines = rank_report(_printable(ranks, strict, quarantine))
+    write_joined(ranks.sparkSession, path, partial(write_shards, lines))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
