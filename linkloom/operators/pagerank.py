@@ -89,17 +89,3 @@ def rank_history(
         states = Walker(graph).trace({"rank": Walk(damping, initial)}, iterations)
     first = init_ranks(adjacency.select(F.lit(0).alias("iteration"), "page").distinct(), initial)
     return first.unionByName(graph.named(by_iteration(states)).select(*first.columns))
-
-
-def future_ranks(state: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
-    """`page` and `ranks`, the array of its ranks after each of the next `retain` steps.
-
-    The state must have no more than one row per page.
-    """
-    with open_graph(to_edges(state), listed_pages(state, start=F.col("rank"))) as graph:
-        states = Walker(graph).trace({"rank": Walk(damping, F.col("start"))}, iterations)
-    in_order = [
-        F.max(F.when(F.col("iteration") == number, F.col("rank")))
-        for number in range(1, iterations + 1)
-    ]
-    return graph.named(by_iteration(states).groupBy("id").agg(F.array(*in_order).alias("ranks")))

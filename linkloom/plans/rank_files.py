@@ -5,22 +5,26 @@ A `retain` run leaves this in its output folder; a `prune` run leaves only `Fina
     Data0 ... Data10    the state before the first step and after each one, ordered by page
     FinalRank           the report
 
+Each state is complete before the next step is computed, so a stop loses at most one step.
+
 Every job copies malformed lines to the Parquet table `<output>_quarantine` and carries on, or with
 `strict` fails on them. All but `resume_run` refuse an output folder that exists.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import join_links
+from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import check_iterations
-from linkloom.operators.pagerank import future_ranks, pagerank_prune
+from linkloom.operators.pagerank import pagerank_prune
 from linkloom.operators.report import order_by_page
-from linkloom.operators.state import init_ranks, merge_lists, rank_step
-from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, check_damping
+from linkloom.operators.state import init_ranks, listed_pages, merge_lists, rank_step, to_edges
+from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker, check_damping
+from linkloom.plans.state_layout import StateLayout
 from linkloom.scratch import checkpoint, temporary_tables
 from linkloom.sources.adjacency import adjacency_problem, read_adjacency, split_adjacency
 from linkloom.sources.folders import (
@@ -37,8 +41,8 @@ from linkloom.sources.state import read_state, state_line, write_parsed_state
 
 Mode = Literal["retain", "prune"]
 
-# How many states are computed together, and so the most work that a stop can undo.
-STATES_PER_PASS = 10
+# Gets a step's number and the plan of its ranks, and returns that plan with any checks or metrics.
+Guard = Callable[[int, DataFrame], DataFrame]
 
 
 def state_folder(output: str, step: int) -> str:
@@ -76,54 +80,40 @@ def rank_files(
 
 def resume_run(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     output: str,
     *,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     strict: bool = False,
+    guard: Guard | None = None,
 ) -> int | None:
     """Finish a stopped `retain` run, given the same arguments. A finished run is left as it is.
 
+    `source` is read only if there is no state yet. `Data0` may also come from `build_state`.
     Returns the last complete step that was found, or None if the run had to start afresh.
     """
-    if not is_complete(spark, state_folder(output, iterations)):
+    check_iterations(iterations)
+    check_damping(damping)
+    found = last_complete_step(spark, output, iterations)
+    if found != iterations:
         # A report beside unfinished states is that of a shorter run, and must not pass for this.
         refuse_existing(spark, report_folder(output))
-    found = write_states(
-        spark, source, output, iterations=iterations, damping=damping, strict=strict
-    )
-    _publish_report(spark, output, iterations)
+    if found is None:
+        state = _write_first_state(spark, source, output, strict)
+    else:
+        state = read_saved_state(spark, output, found)
+    if found == 0:
+        # The build stage leaves a page with several lines as it is.
+        state = init_ranks(merge_lists(state))
+    _finish_run(state, output, range((found or 0) + 1, iterations + 1), damping, guard)
     return found
 
 
-def write_states(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    iterations: int = ITERATIONS,
-    damping: float = DAMPING,
-    strict: bool = False,
-) -> int | None:
-    """Like `resume_run`, without the report."""
-    check_iterations(iterations)
-    check_damping(damping)
+def last_complete_step(spark: SparkSession, output: str, iterations: int) -> int | None:
+    """The last step up to `iterations` whose state was written to its end, if any."""
     steps = range(iterations, -1, -1)
-    found = next((step for step in steps if is_complete(spark, state_folder(output, step))), None)
-    if found is None:
-        adjacency = read_adjacency(
-            spark,
-            source,
-            strict=strict,
-            quarantine=quarantine_beside(output),
-            empty_field_is_link=False,
-        )
-        first = init_ranks(merge_lists(adjacency))
-        write_once(spark, state_folder(output, 0), partial(write_parsed_state, first))
-    _keep_to_one_damping(spark, output, damping)
-    _write_next_states(spark, output, found or 0, iterations, damping)
-    return found
+    return next((step for step in steps if is_complete(spark, state_folder(output, step))), None)
 
 
 def continue_run(
@@ -141,9 +131,7 @@ def continue_run(
     state = read_state(spark, source, strict=strict, quarantine=quarantine_beside(output))
     # The source may repeat a page, with a rank on each line. After one step it no longer does.
     write_parsed_state(rank_step(state, damping), state_folder(output, 1))
-    _keep_to_one_damping(spark, output, damping)
-    _write_next_states(spark, output, 1, iterations, damping)
-    _publish_report(spark, output, iterations)
+    _finish_run(read_saved_state(spark, output, 1), output, range(2, iterations + 1), damping)
 
 
 def build_state(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> None:
@@ -190,33 +178,42 @@ def _keep_to_one_damping(spark: SparkSession, output: str, damping: float) -> No
     make_folder(spark, f"{output}/{prefix}{float(damping)}")
 
 
-def _write_next_states(
-    spark: SparkSession, output: str, done: int, last: int, damping: float
-) -> None:
-    """Go on from the saved state of step `done`, up to step `last`."""
-    for start in range(done, last, STATES_PER_PASS):
-        steps = range(start + 1, last + 1)[:STATES_PER_PASS]
-        pages = _with_next_ranks(read_saved_state(spark, output, start), len(steps), damping)
-        for index, step in enumerate(steps):
-            lines = pages.select(state_line(F.col("ranks")[index], F.col("list_field")))
-            write_once(spark, state_folder(output, step), partial(write_shards, lines))
+def _write_first_state(
+    spark: SparkSession, source: str | None, output: str, strict: bool
+) -> DataFrame:
+    if source is None:
+        raise ValueError(f"{output} has no complete state, and there is no source to start from")
+    quarantine = quarantine_beside(output)
+    adjacency = read_adjacency(
+        spark, source, strict=strict, quarantine=quarantine, empty_field_is_link=False
+    )
+    first = init_ranks(merge_lists(adjacency))
+    write_once(spark, state_folder(output, 0), partial(write_parsed_state, first))
+    return read_saved_state(spark, output, 0)
 
 
-def _with_next_ranks(state: DataFrame, count: int, damping: float) -> DataFrame:
-    """Sorted pages with their `list_field` and their next `count` `ranks`.
+def _finish_run(
+    state: DataFrame, output: str, steps: range, damping: float, guard: Guard | None = None
+) -> None:
+    """From a state with one row per page, take and save the remaining steps, then report."""
+    spark = state.sparkSession
+    _keep_to_one_damping(spark, output, damping)
+    if not steps:
+        write_once(spark, report_folder(output), partial(_write_report, state))
+        return
 
-    Only ranks go through the steps. The bulky lists never change, and are sorted once for all.
-    """
     state = checkpoint(state.select("page", "rank", "links"))
-    lists = state.select("page", join_links(F.col("links")).alias("list_field"))
-    with temporary_tables(state.sparkSession):
-        pages = future_ranks(state, count, damping).join(lists, "page", "left")
-        return checkpoint(order_by_page(pages))
-
-
-def _publish_report(spark: SparkSession, output: str, step: int) -> None:
-    state = read_saved_state(spark, output, step)
-    write_once(spark, report_folder(output), partial(_write_report, state))
+    walks = {"rank": Walk(damping, F.col("start"))}
+    pages = listed_pages(state, start=F.col("rank"))
+    with temporary_tables(spark), open_graph(to_edges(state), pages) as graph:
+        walker, layout = Walker(graph), StateLayout(graph, state)
+        ranks = walker.start(walks)
+        for step in steps:
+            ranks = walker.advance(ranks, walks)
+            ranks = checkpoint(guard(step, ranks) if guard else ranks)
+            write_once(spark, state_folder(output, step), partial(layout.write, ranks))
+        write = partial(write_report_single, graph.named(ranks), strict=False)
+        write_once(spark, report_folder(output), write)
 
 
 def _write_report(state: DataFrame, output: str, sharded: bool = False) -> None:

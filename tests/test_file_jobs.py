@@ -3,12 +3,15 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkloom import MalformedInputError, rank_files, resume_run
+from linkloom import MalformedInputError, rank_files, resume_run, write_report_single
 from linkloom.cli import main
 from linkloom.plans import rank_files as jobs
 from linkloom.plans.validation import validate_adjacency, validate_state
 from linkloom.queries import files, files_sql, ranking_sql
+from linkloom.sources import folders
+from linkloom.sources.lines import read_lines, write_line_files
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.files import AdjacencyIngest
 from tests.brute_force import ranks_of
@@ -64,8 +67,7 @@ def test_prune_run_leaves_only_its_report(run, source, tmp_path):
     assert lines_in(output / "FinalRank") == expected
 
 
-def test_stages_chain_into_the_same_result(run, source, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "STATES_PER_PASS", 2)
+def test_stages_chain_into_the_same_result(run, source, tmp_path):
     assert run("build", source, tmp_path / "zero") == 0
     assert run("step", tmp_path / "zero", tmp_path / "one", "--strict") == 0
     assert run("continue", tmp_path / "one", tmp_path / "more", "--iterations", 3) == 0
@@ -122,6 +124,63 @@ def test_stopped_run_resumes_from_its_last_complete_state(
     assert file_times(tmp_path) == before
 
 
+def test_a_failure_while_computing_a_step_loses_no_earlier_one(spark, source, tmp_path):
+    def fail_in_nine(step, ranks):
+        return ranks.where(F.assert_true(F.lit(step != 9), "lost").isNull())
+
+    output = tmp_path / "out"
+    with pytest.raises(Exception, match="lost"):
+        resume_run(spark, source, str(output), guard=fail_in_nine)
+    assert sorted(path.name for path in output.glob("[A-Z]*")) == [f"Data{n}" for n in range(9)]
+    finished = file_times(output)
+    assert resume_run(spark, source, str(output)) == 8
+    assert finished.items() <= file_times(output).items()
+    assert saved_ranks(output / "Data10") == pytest.approx(ranks_of(EDGES, 10))
+
+
+def test_a_built_state_with_repeated_pages_resumes_like_an_unbroken_run(spark, run, tmp_path):
+    source = write_lines(tmp_path / "crawl.txt", ["A\tB", "A\tC", "B\tA", "C\tA"])
+    assert run("build", source, tmp_path / "out" / "Data0") == 0
+    assert resume_run(spark, None, str(tmp_path / "out")) == 0
+    expected = ["(A,1.3690036521)", "(B,0.8154981740)", "(C,0.8154981740)"]
+    assert lines_in(tmp_path / "out" / "FinalRank") == expected
+
+
+def test_names_keep_a_leading_byte_order_mark(spark, tmp_path, as_if_large):
+    lines = [("f", "\ufeffa\t\ufeffb"), ("f", "\ufeffb\t\ufeffa"), ("f", "broken"), ("g", "\ufeff")]
+    source, output = str(tmp_path / "in"), tmp_path / "out"
+    write_line_files(table(spark, "file_name STRING, line STRING", lines).coalesce(1), source)
+    assert sorted(rows_of(read_lines(spark, source).drop("line_id"))) == sorted(lines)
+    rank_files(spark, source, str(output), iterations=2)
+    saved = jobs.read_saved_state(spark, str(output), 2)
+    assert by_page(saved) == {"\ufeffa": 1.0, "\ufeffb": 1.0}
+    assert lines_in(output / "FinalRank") == ["(\ufeffa,1.0000000000)", "(\ufeffb,1.0000000000)"]
+
+
+def test_a_folder_of_several_states_is_refused(run, tmp_path, capsys):
+    for step in range(2):
+        write_lines(tmp_path / "run" / f"Data{step}" / "part-0", ["A\t1.0"])
+    assert run("report", tmp_path / "run", tmp_path / "mixed") == 1
+    assert "subfolders" in capsys.readouterr().err
+    assert run("report", tmp_path / "run" / "Data*", tmp_path / "both") == 0
+
+
+def test_a_single_report_is_joined_in_place_where_that_is_possible(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    def on_concatenating_store(session, path):
+        files, location = locate(session, path)
+        assert files.getRaw().hasPathCapability(location, "fs.capability.paths.concat")
+        return files.getRaw(), location
+
+    locate = folders.locate
+    monkeypatch.setattr(folders, "locate", on_concatenating_store)
+    ranks = spark.range(100).selectExpr("string(id) AS page", "double(id) AS rank")
+    write_report_single(ranks, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").iterdir())) == 2
+    assert lines_in(tmp_path / "out") == [f"({n},{n}.0000000000)" for n in range(99, -1, -1)]
+
+
 def test_validation_shows_the_offending_lines(spark, run, tmp_path):
     source = write_lines(tmp_path / "crawl.txt", ["A\tB", "B\t,", "oops"])
     assert run("validate", source, tmp_path / "findings") == 0
