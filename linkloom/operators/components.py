@@ -1,27 +1,19 @@
 """Weakly and strongly connected components. A component is named after its first page."""
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import counted_edges, distinct_links, label_ends
 from linkloom.operators.graph import LinkGraph, open_graph
+from linkloom.operators.links import resolve_redirects
 from linkloom.operators.propagation import spread_both_ways, spread_minimum
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup
-from linkloom.scratch import checkpoint, store, store_measured
-from linkloom.session import shuffle_partitions
+from linkloom.scratch import checkpoint, keeping_only_result, store
 
 STEPS_PER_CONTRACTION = 20
 
-# A zone with no more links than this is finished inside a task.
-MAX_LOCAL_LINKS = 200_000
-
 _BELOW_ALL_IDS = -(2**63)
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def name_groups(members: DataFrame, name: str) -> DataFrame:
     """Add to rows of `page` and `label` the first page of their group, and `<name>_size`."""
@@ -32,6 +24,7 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
     return lookup(members, groups, "label")
 
 
+@keeping_only_result
 def weak_components(edges: DataFrame) -> DataFrame:
     """`page`, `component` and `component_size`, ignoring the direction of links.
 
@@ -52,12 +45,13 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return name_groups(graph.named(labels), "component").drop("label")
 
 
-def strong_components(edges: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
+@keeping_only_result
+def strong_components(edges: DataFrame) -> DataFrame:
     """`page`, `component`, `component_size` and `is_trap` for groups of mutually reachable pages.
 
     A trap has links, but none that leave it.
     """
-    graph, labels, hot = _strong_labels(edges, max_local_links)
+    graph, labels, hot = _strong_labels(edges)
     stays_inside = F.bool_and(F.col("src_label") == F.col("dst_label")).alias("is_trap")
     exits = _label_links(graph, labels, hot).groupBy(F.col("src_label").alias("label"))
     labels = lookup(labels, exits.agg(stays_inside).where("is_trap"), "label", "left")
@@ -65,12 +59,12 @@ def strong_components(edges: DataFrame, max_local_links: int = MAX_LOCAL_LINKS)
     return members.select("page", "component", "component_size", "is_trap")
 
 
-def _strong_labels(edges: DataFrame, max_local_links: int) -> tuple[LinkGraph, DataFrame, HotKeys]:
+def _strong_labels(edges: DataFrame, is_thin: bool = False) -> tuple[LinkGraph, DataFrame, HotKeys]:
     """The closed graph, a `label` for each `id` that is equal within a component, and its hot ids.
 
     Every page learns the smallest id that reaches it and the smallest that it reaches. If the two
     are equal, it shares that page's component. Otherwise the pair marks a zone, and no component
-    spans two zones, so each is solved alone: small ones within tasks, large ones like the whole.
+    spans two zones, so the links within zones are trimmed and then solved in the same way.
     """
     with open_graph(edges) as graph:
         # The best-connected page goes first, which settles the giant component in this pass.
@@ -79,73 +73,43 @@ def _strong_labels(edges: DataFrame, max_local_links: int) -> tuple[LinkGraph, D
         seeds = graph.pages.select(
             "id", F.when(is_pivot, _BELOW_ALL_IDS).otherwise(F.col("id")).alias("value")
         )
-        marks = spread_both_ways(graph, seeds)
+        marks = spread_both_ways(graph, seeds, is_thin=is_thin)
         hot = graph.hot_sources("both")
 
     settled = F.col("above") == F.col("below")
     zones = marks.where(~settled).select("id", F.struct("above", "below").alias("zone"))
     inner = _label_links(graph, zones, hot).where(F.col("src_zone") == F.col("dst_zone"))
-    inner = store(inner.select("src", "dst", F.col("src_zone").alias("zone")))
-    label = F.when(settled, F.col("above")).otherwise(F.coalesce("root", "id"))
-    labels = marks.join(_solve_zones(inner, max_local_links), "id", "left")
-    return graph, store(labels.select("id", label.alias("label"))), hot
+    inner = _trimmed(store(distinct_links(inner)))
+    root = F.col("id")
+    if not inner.isEmpty():
+        rest, labels, _ = _strong_labels(inner, is_thin=True)
+        roots = name_groups(rest.named(labels), "root").select(F.col("page").alias("id"), "root")
+        marks, root = marks.join(roots, "id", "left"), F.coalesce("root", "id")
+    label = F.when(settled, F.col("above")).otherwise(root)
+    return graph, store(marks.select("id", label.alias("label"))), hot
 
 
-def _solve_zones(links: DataFrame, max_local_links: int) -> DataFrame:
-    """For each `id` in `links`, the id of one `root` page of its component."""
-    is_large = F.col("count") > max_local_links
-    sizes, totals = store_measured(
-        links.groupBy("zone").count(), links=F.sum("count"), large=F.count_if(is_large)
-    )
-    small = links
-    if totals["large"]:
-        links = lookup(links, sizes, "zone")
-        small = links.where(~is_large)
-
-    tasks = max(shuffle_partitions(links.sparkSession), (totals["links"] or 0) // MAX_LOCAL_LINKS)
-    small = small.repartition(tasks, "zone").select("src", "dst")
-    roots = small.mapInArrow(_kosaraju(), "id BIGINT, root BIGINT")
-    if totals["large"]:
-        large = store(links.where(is_large).select("src", "dst"))
-        graph, labels, _ = _strong_labels(large, max_local_links)
-        named = name_groups(graph.named(labels), "root")
-        roots = roots.unionByName(named.select(F.col("page").alias("id"), "root"))
-    return roots
-
-
-def _kosaraju() -> Callable[[Batches], Batches]:
-    """The in-task solver, as a closure so that executors need not have this package installed."""
-
-    def solve(batches: Batches) -> Batches:
-        targets, sources = {}, {}
-        for links in batches:
-            for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
-                targets.setdefault(src, []).append(dst)
-                sources.setdefault(dst, []).append(src)
-
-        def finish_order(start, neighbours, visited):
-            visited.add(start)
-            path = [(start, iter(neighbours.get(start, ())))]
-            while path:
-                page = next((other for other in path[-1][1] if other not in visited), None)
-                if page is None:
-                    yield path.pop()[0]
-                else:
-                    visited.add(page)
-                    path.append((page, iter(neighbours.get(page, ()))))
-
-        finished, visited = [], set()
-        for start in targets:
-            if start not in visited:
-                finished.extend(finish_order(start, targets, visited))
-        roots, assigned = [], set()
-        for root in reversed(finished):
-            if root not in assigned:
-                roots.extend((page, root) for page in finish_order(root, sources, assigned))
-        if roots:
-            yield pa.record_batch([pa.array(ids) for ids in zip(*roots)], names=["id", "root"])
-
-    return solve
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links without pages that plainly lie on no cycle.
+
+    Those are the pages without in-links or without out-links, and the chains of any length whose
+    only way back, or only way on, ends at such a page.
+    """
+    if links.isEmpty():
+        return links
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("way", "page"), "src", "dst")
+    other = F.when(F.col("way") == 0, F.col("dst")).otherwise(F.col("src"))
+    # A step is a page with one of the two directions. It is listed if the page has links that way.
+    sole = F.when(F.count("*") == 1, F.struct("way", F.min(other).alias("page")))
+    steps = ends.groupBy("way", "page").agg(sole.alias("redirect_to"))
+    steps = store(steps.select(F.struct("way", "page").alias("page"), "redirect_to"))
+
+    forks = steps.where(F.col("redirect_to").isNull()).select("page")
+    chains = resolve_redirects(steps)
+    loops = chains.where(F.col("final_page").isNull()).select("page")
+    to_forks = lookup(chains, forks.toDF("final_page"), "final_page", "semi").select("page")
+    ways = forks.union(loops).union(to_forks).groupBy(F.col("page.page").alias("page")).count()
+    return store(label_ends(links, store(ways.where(F.col("count") == 2).select("page"))))
 
 
 def _label_links(graph: LinkGraph, values: DataFrame, hot: HotKeys) -> DataFrame:

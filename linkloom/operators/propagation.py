@@ -31,6 +31,7 @@ def spread_minimum(
     *,
     link_length: int = 0,
     max_steps: int | None = None,
+    is_thin: bool = False,
 ) -> tuple[DataFrame, bool]:
     """For every page, the least of `value + link_length * links followed` over all paths to it.
 
@@ -38,7 +39,8 @@ def spread_minimum(
     the same columns, and whether they are final; they always are unless `max_steps` is given.
 
     A long chain would cost one step per link. So when the first steps do not suffice, settled pages
-    are dropped and shortcuts of doubling length are laid along what remains.
+    are dropped and shortcuts of doubling length are laid along what remains. For a graph that is
+    known to be thin, that starts at once.
     """
     length = F.lit(link_length).cast("bigint").alias("length")
     edges = graph.directed(direction).select("src", "dst", length)
@@ -54,7 +56,7 @@ def spread_minimum(
         )
         if moving["least"] is None or (max_steps is not None and steps >= max_steps):
             break
-        if steps >= PLAIN_STEPS and can_double:
+        if can_double and (is_thin or steps >= PLAIN_STEPS):
             # No value can fall below the least one that is still on its way.
             unsettled = F.col("value").isNull() | (F.col("value") > moving["least"])
             open_pages = known.where(unsettled).select("id")
@@ -68,13 +70,13 @@ def spread_minimum(
     return known.drop("moving"), moving["least"] is None
 
 
-def spread_both_ways(graph: LinkGraph, values: DataFrame) -> DataFrame:
+def spread_both_ways(graph: LinkGraph, values: DataFrame, *, is_thin: bool = False) -> DataFrame:
     """For every `id`, the least value `above` (that reaches it) and `below` (that it reaches)."""
     # The last steps of a spread leave the cluster almost idle, so the two run side by side.
     (above, _), (below, _) = side_by_side(
         values.sparkSession,
-        lambda: spread_minimum(graph, "forward", values),
-        lambda: spread_minimum(graph, "backward", values),
+        lambda: spread_minimum(graph, "forward", values, is_thin=is_thin),
+        lambda: spread_minimum(graph, "backward", values, is_thin=is_thin),
     )
     return checkpoint(above.toDF("id", "above").join(below.toDF("id", "below"), "id"))
 
