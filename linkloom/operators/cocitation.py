@@ -1,144 +1,144 @@
 """Pages that are linked to by the same sources.
 
-Sources with equal targets are counted once, with a weight. Even so, the pairs under a source are
-quadratic in its links, so the largest sources, the hubs, are never expanded. Each page carries the
-short list of hubs that link to it instead:
-
-- A pair that shares an ordinary source is counted there, and adds the overlap of its hub lists.
-- A pair that shares only hubs is more similar the fewer in-links it has. Of the pages with the same
-  hub list, only the few with the fewest in-links can therefore be anyone's best match.
-
-Together the two give the exact answer. Sources beyond the `MAX_HUBS` largest count as ordinary,
-whatever their size, with their pairs spread over many tasks.
+The pairs under a source are quadratic in its links, so most are ruled out before they are formed.
+Each page lists its sources from the smallest to the largest. Two pages meet at the first source
+that they share, and can share no more than what follows it in both lists: their *tails*.
+
+- Sources with equal targets count as one, with a weight.
+- A tail of one source is too short, so a page is never paired under its largest source alone.
+- Of the pages with the same tail, only the few with the fewest sources can be anyone's best match.
+- A small bitmap of each page's sources bounds the overlap of two.
+- A first round with a few partners per source finds a similarity that each page's answer must
+  reach. The second round then drops the tails and pairs whose bounds fall short of it.
+
+What remains is counted exactly, and no source is left out. Large sources that overlap at random
+still cost a bitmap test for each pair under them, but those are neither shuffled nor stored.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import between_pages, both_directions, label_ends, target_sets
-from linkloom.operators.ordering import top_per_group, top_rows
+from linkloom.operators.ordering import top_per_group, with_position
+from linkloom.operators.overlaps import count_shared
 from linkloom.operators.page_ids import number_pages
-from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
-from linkloom.scratch import checkpoint, store
+from linkloom.operators.skew import find_hot_keys, lookup, pair_up
+from linkloom.scratch import keeping_only_result, store
 
 MIN_SHARED_SOURCES = 2
-HUB_LINKS = 200
-MAX_HUBS = 1000
+
+# These two change the cost, never the result.
+FIRST_PARTNERS = 8
+BITMAP_WORDS = 4
+
+_BITS = [f"bits_{word}" for word in range(BITMAP_WORDS)]
+_TAIL = ["page", "size", "left", "shareable", *_BITS]
 
 
-def related_pages(edges: DataFrame, count: int = 5, hub_links: int = HUB_LINKS) -> DataFrame:
+@keeping_only_result
+def related_pages(edges: DataFrame, count: int = 5) -> DataFrame:
     """Each page's `count` closest pages by the Jaccard `similarity` of their sources.
 
-    A pair needs two `shared_sources`. `hub_links` changes the cost, never the result.
+    A pair needs two `shared_sources`. Equally close pages are taken in name order.
     """
-    graph = number_pages(between_pages(edges))
-    links = store(graph.edges.select("src", "dst").distinct())
-    hot = find_hot_keys(links, "src", "dst")
-    sources = target_sets(links).groupBy("set")
-    sources = checkpoint(sources.agg(F.min("src").alias("src"), F.count("*").alias("copies")))
-    hubs = _hubs(sources, hub_links)
-    pages = store(_cited_pages(links, hubs).join(graph.pages.select("id", "page"), "id"))
-
-    # There are at most MAX_HUBS hubs, so they can be collected and broadcast.
-    hub_copies = [copies for _, copies in sorted(hubs.select("hub", "copies").collect())]
-    ordinary = sources.join(F.broadcast(hubs), "src", "anti").select("src", "copies")
-    links = lookup(links, ordinary, "src", hot=hot)
-    best = _best(_pairs_under_sources(links, pages, hub_copies, hot), count)
-    if sum(hub_copies) >= MIN_SHARED_SOURCES:
-        either = best.unionByName(_best(_pairs_under_hubs(pages, hub_copies, count), count))
-        # A pair found both ways has its full count in the first.
-        counts = [F.max(name).alias(name) for name in ("shared_sources", "total_sources")]
-        best = _best(either.groupBy("page", "related_page").agg(*counts), count)
-    return best.select("page", "position", "related_page", "shared_sources", "similarity")
-
-
-def _hubs(sources: DataFrame, hub_links: int) -> DataFrame:
-    """`src`, `copies` and a `hub` number, from 1 for the largest."""
-    large = sources.where(F.col("set.size") > hub_links)
-    hubs = top_rows(large, [F.desc("set.size"), "src"], MAX_HUBS)
-    return checkpoint(hubs.select("src", "copies", F.col("position").alias("hub")))
-
-
-def _cited_pages(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The `id`, number of `sources` and sorted `hubs` of the pages that could be in a pair."""
-    counts = links.groupBy("dst").agg(F.count("*").alias("sources"))
-    from_hubs = links.join(F.broadcast(hubs), "src").groupBy("dst")
-    hub_lists = from_hubs.agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-    return (
-        counts.where(F.col("sources") >= MIN_SHARED_SOURCES)
-        .join(hub_lists, "dst", "left")
-        .select(F.col("dst").alias("id"), "sources", F.coalesce("hubs", F.array()).alias("hubs"))
+    names, links = _cited_pages(edges)
+    tails = store(_tails(links))
+    # One more than asked for, because a page may find itself among them.
+    leaders = top_per_group(tails, "digest", ["size", "page"], count + 1)
+    leaders = store(leaders.select("source", F.struct(*_TAIL).alias("other")))
+    tails = tails.drop("digest")
+
+    some = top_per_group(leaders, "source", [F.xxhash64("source", "other.page")], FIRST_PARTNERS)
+    tried = _candidates(lookup(tails, some, "source"), _most_shared(), F.lit(0.0))
+    tried = top_per_group(tried, "page", [F.desc("bound"), "partner"], count)
+    last = _closest(tried, links, count).where(F.col("position") == count)
+    bars = last.select(F.col("src").alias("page"), F.col("similarity").alias("bar"))
+
+    probes = lookup(tails, bars, "page", "left").fillna({"bar": 0.0})
+    probes = store(probes.where(F.col("left") / F.col("size") >= F.col("bar")))
+    most_shared = F.least("left", "other.left", _most_shared())
+    possible = _candidates(pair_up(probes, leaders, "source"), most_shared, F.col("bar"))
+    return label_ends(store(_closest(possible, links, count)), names).select(
+        F.col("src_name").alias("page"),
+        "position",
+        F.col("dst_name").alias("related_page"),
+        F.col("shared").alias("shared_sources"),
+        "similarity",
     )
 
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    shared = F.col("shared_sources")
-    scored = pairs.where(shared >= MIN_SHARED_SOURCES).withColumn(
-        "similarity", shared / (F.col("total_sources") - shared)
-    )
-    return top_per_group(scored, "page", [F.desc("similarity"), "related_page"], count)
-
-
-def _pairs_under_sources(
-    links: DataFrame, pages: DataFrame, hub_copies: list[int], hot: HotKeys
-) -> DataFrame:
-    flags = pages.select(F.col("id").alias("dst"), (F.size("hubs") > 0).alias("has_hub"))
-    cited = store(lookup(links, flags, "dst", hot=hot).select("src", "dst", "has_hub", "copies"))
-    first = cited.toDF("source", "src", "src_has_hub", "copies")
-    second = cited.drop("copies").toDF("source", "dst", "dst_has_hub")
-    pairs = (
-        pair_up(first, second, "source")
-        .where(F.col("src") < F.col("dst"))
-        .groupBy("src", "dst", (F.col("src_has_hub") & F.col("dst_has_hub")).alias("may_share_hub"))
-        .agg(F.sum("copies").alias("shared"))
-        .where((F.col("shared") >= MIN_SHARED_SOURCES) | F.col("may_share_hub"))
-    )
-    details = pages.withColumnRenamed("page", "name").withColumnRenamed("id", "page")
-    pairs = label_ends(pairs, details, hot=hot).select(
-        F.col("src_name").alias("src"),
-        F.col("dst_name").alias("dst"),
-        (F.col("shared") + _weight(_common_hubs(), hub_copies)).alias("shared_sources"),
-        (F.col("src_sources") + F.col("dst_sources")).alias("total_sources"),
-    )
-    return both_directions(pairs).withColumnsRenamed({"src": "page", "dst": "related_page"})
+def _cited_pages(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages with enough sources, numbered in name order: their `name`, and their links."""
+    graph = number_pages(between_pages(edges))
+    links = store(graph.edges.select("src", "dst").distinct().toDF("source", "id"))
+    sizes = links.groupBy("id").agg(F.count("*").alias("size"))
+    cited = sizes.where(F.col("size") >= MIN_SHARED_SOURCES)
+    cited = cited.join(graph.pages.select("id", F.col("page").alias("name")), "id")
+    cited = with_position(cited, ["name"], "page")
+    links = lookup(links, cited.drop("name"), "id").select("source", "page", "size")
+    return cited.select("page", "name"), store(links)
 
 
-def _pairs_under_hubs(pages: DataFrame, hub_copies: list[int], count: int) -> DataFrame:
-    pages = pages.select("page", "sources", "hubs")
-    pages = pages.where(_weight(F.col("hubs"), hub_copies) >= MIN_SHARED_SOURCES)
-    # One more than asked for, because a page may find itself among them.
-    wanted, fewest_sources = count + 1, ["dst_sources", "related_page"]
-    leaders = pages.toDF("related_page", "dst_sources", "dst_hubs")
-    leaders = top_per_group(leaders, "dst_hubs", fewest_sources, wanted)
-    lists = pages.select(F.col("hubs").alias("src_hubs")).distinct()
-
-    # Two lists meet under their smallest common hub. That can be the largest of either only if it
-    # is the one hub that they share, and then it must have copies enough on its own.
-    def by_hub(rows: DataFrame, hubs: str) -> DataFrame:
-        suffices = _weight(F.array("hub"), hub_copies) >= MIN_SHARED_SOURCES
-        rows = rows.withColumn("hub", F.explode(hubs))
-        return rows.where((F.col("hub") > F.array_min(hubs)) | suffices)
-
-    shared = _weight(_common_hubs(), hub_copies).alias("shared_sources")
-    met = (
-        pair_up(by_hub(lists, "src_hubs"), by_hub(leaders, "dst_hubs"), "hub")
-        .where(F.col("hub") == F.array_max(_common_hubs()))
-        .withColumn("match", F.struct("src_hubs", shared))
-    )
-    matches = top_per_group(met, "match", fewest_sources, wanted)
-    total = (F.col("sources") + F.col("dst_sources")).alias("total_sources")
-    return (
-        lookup(pages, matches.withColumnRenamed("src_hubs", "hubs"), "hubs")
-        .where(F.col("page") != F.col("related_page"))
-        .select("page", "related_page", "match.shared_sources", total)
+def _tails(links: DataFrame) -> DataFrame:
+    """For a `page` and `source`: how many sources are `left` from there on, and their `digest`.
+
+    The bitmap holds all the page's sources that are `shareable`, since they link elsewhere too.
+    """
+    hot = find_hot_keys(links, "source", "page")
+    sets = target_sets(links.select("source", "page").toDF("src", "dst"))
+    sources = sets.where(F.col("set.size") > 1).groupBy("set")
+    sources = sources.agg(F.min("src").alias("source"), F.count("*").alias("copies"))
+    entries = lookup(links, sources, "source", hot=hot)
+
+    largest_first = Window.partitionBy("page").orderBy(F.desc("set.size"), "source")
+    tail = largest_first.rowsBetween(Window.unboundedPreceding, 0)
+    word = F.pmod(F.shiftright("source", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(source & 63))")
+    bits = [F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(BITMAP_WORDS)]
+    bitmap = [total.over(Window.partitionBy("page")) for total in (F.sum("copies"), *bits)]
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "source")).over(tail) for seed in (1, 2)]
+    exact = (entries.where(~hot.contain("page")) if hot else entries).select(
+        "source", F.array(*digest), "page", "size", F.sum("copies").over(tail), *bitmap
     )
+    if hot:
+        # The list of a hot page is too long to sort in one task. All of it stands for each tail.
+        whole = F.array("source", "page"), "page", *["size"] * 3, *[F.lit(-1)] * BITMAP_WORDS
+        exact = exact.union(entries.where(hot.contain("page")).select("source", *whole))
+    return exact.toDF("source", "digest", *_TAIL).where(F.col("left") >= MIN_SHARED_SOURCES)
+
+
+def _most_shared() -> Column:
+    """Each bit that only one of two pages has is at least one source that they do not share."""
+
+    def at_most(own: str, other: str) -> Column:
+        missing = [F.bit_count(F.expr(f"{own}{bits} & ~{other}{bits}")) for bits in _BITS]
+        return F.col(f"{own}shareable") - reduce(add, missing)
+
+    return F.least(at_most("", "other."), at_most("other.", ""))
+
 
+def _candidates(meetings: DataFrame, shared: Column, bar: Column) -> DataFrame:
+    """Each `page` and `partner` that reach the `bar` if they share so many, with that `bound`."""
+    bound = shared / (F.col("size") + F.col("other.size") - shared)
+    partner = F.col("other.page").alias("partner"), F.col("other.size").alias("partner_size")
+    possible = meetings.where((bound >= bar) & (shared >= MIN_SHARED_SOURCES))
+    possible = possible.where(F.col("page") != F.col("other.page"))
+    return possible.groupBy("page", "size", *partner).agg(F.max(bound).alias("bound"))
 
-def _common_hubs() -> Column:
-    return F.array_intersect("src_hubs", "dst_hubs")
 
+def _closest(candidates: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The best `count` pages `dst` for each `src` among the candidates, by their exact counts."""
+    own = F.struct("size", "page")
+    other = F.struct(F.col("partner_size").alias("size"), F.col("partner").alias("page"))
+    a, b = F.least(own, other), F.greatest(own, other)
+    pairs = candidates.select(a["page"], b["page"], a["size"], b["size"]).distinct()
+    pairs = count_shared(pairs.toDF("a", "b", "size_a", "size_b"), links.select("page", "source"))
 
-def _weight(hubs: Column, hub_copies: list[int]) -> Column:
-    """The number of sources that a list of hubs stands for."""
-    copies = F.lit([0, *hub_copies])
-    return F.aggregate(hubs, F.lit(0).cast("bigint"), lambda total, hub: total + copies[hub])
+    shared = F.col("shared")
+    similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
+    pairs = pairs.where(shared >= MIN_SHARED_SOURCES)
+    pairs = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), shared, similarity)
+    return top_per_group(both_directions(pairs), "src", [F.desc("similarity"), "dst"], count)

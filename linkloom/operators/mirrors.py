@@ -8,18 +8,53 @@ out of the join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import name_groups, weak_components
 from linkloom.operators.edges import between_pages, target_sets
 from linkloom.operators.ordering import with_group_position
+from linkloom.operators.overlaps import count_shared
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.skew import find_hot_keys, lookup, pair_up
-from linkloom.scratch import store
+from linkloom.scratch import keeping_only_result, store
 
 # Keeps a bound that is a whole number from being rounded to the wrong side.
 _SLACK = 1e-6
 
 
+@keeping_only_result
 def mirror_pages(edges: DataFrame, min_similarity: float = 0.8, min_targets: int = 8) -> DataFrame:
     """`page_a`, `page_b` and the Jaccard `similarity` of their targets, where it is high enough."""
+    members, similar = _similar_sets(edges, min_similarity, min_targets)
+    copied = members.groupBy("model").count().where(F.col("count") > 1)
+    set_pairs = store(similar.union(copied.select("model", "model", F.lit(1.0))))
+
+    # Every row made here is part of the answer, or its reverse.
+    halves = store(pair_up(members.toDF("a", "first"), set_pairs, "a"))
+    pairs = pair_up(members.toDF("b", "second"), halves, "b")
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("first") < F.col("second"))).select(
+        F.least("first", "second").alias("page_a"),
+        F.greatest("first", "second").alias("page_b"),
+        "similarity",
+    )
+
+
+@keeping_only_result
+def mirror_groups(edges: DataFrame, min_similarity: float = 0.8, min_targets: int = 8) -> DataFrame:
+    """`page`, `mirror_group` (its first page) and `mirror_group_size` of each page with a mirror.
+
+    A group is what the pairs of `mirror_pages` connect, but it takes one row per page to say so.
+    """
+    members, similar = _similar_sets(edges, min_similarity, min_targets)
+    linked = weak_components(similar.select("a", "b").toDF("src", "dst"))
+    linked = linked.select(F.col("page").alias("model"), "component")
+    label = F.coalesce("component", "model").alias("label")
+    labelled = lookup(members, linked, "model", "left").select("page", label)
+    return name_groups(labelled, "mirror_group").where("mirror_group_size > 1").drop("label")
+
+
+def _similar_sets(
+    edges: DataFrame, min_similarity: float, min_targets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `model` that stands for each `page`, and the `similarity` of close models `a` and `b`."""
     if not 0 < min_similarity <= 1:
         raise ValueError(f"Similarity must lie above 0 and up to 1, not {min_similarity}")
     graph = number_pages(between_pages(edges))
@@ -28,16 +63,16 @@ def mirror_pages(edges: DataFrame, min_similarity: float = 0.8, min_targets: int
 
     sets = target_sets(links).where(F.col("set.size") >= min_targets)
     members = store(sets.join(graph.pages.select(F.col("id").alias("src"), "page"), "src"))
-    models = members.groupBy("set").agg(F.min("src").alias("src"), F.count("*").alias("copies"))
+    models = members.groupBy("set").agg(F.min("src").alias("src"))
 
     popularity = graph.pages.select(F.col("id").alias("dst"), "in_degree")
-    targets = lookup(links, models.drop("copies"), "src", hot=hot)
-    targets = lookup(targets, popularity, "dst", hot=hot)
+    targets = lookup(lookup(links, models, "src", hot=hot), popularity, "dst", hot=hot)
     targets = store(with_group_position(targets, "src", ["in_degree", "dst"], hot=hot))
-    similar = _measure(_candidates(targets, min_similarity), links)
-    equal = models.where(F.col("copies") > 1).select("set", "set", F.lit(1.0))
-    pairs = similar.where(F.col("similarity") >= min_similarity).union(equal)
-    return _page_pairs(pairs, members)
+    shared = F.col("shared")
+    similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
+    pairs = count_shared(_candidates(targets, min_similarity), links).select("a", "b", similarity)
+    members = lookup(members, models.toDF("set", "model"), "set").select("model", "page")
+    return store(members), store(pairs.where(F.col("similarity") >= min_similarity))
 
 
 def _candidates(targets: DataFrame, threshold: float) -> DataFrame:
@@ -60,28 +95,6 @@ def _candidates(targets: DataFrame, threshold: float) -> DataFrame:
         pair_up(larger, smaller, "dst")
         .where(F.col("set_a") < F.col("set_b"))
         .where(F.least(remaining("a"), remaining("b")) >= needed)
-        .select("a", "b", "set_a", "set_b")
+        .select("a", "b", F.col("set_a.size").alias("size_a"), F.col("set_b.size").alias("size_b"))
         .distinct()
     )
-
-
-def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """`set_a`, `set_b` and their exact `similarity`, counted link by link."""
-    shared = F.count("*")
-    either = F.col("set_a.size") + F.col("set_b.size") - shared
-    return (
-        lookup(links.toDF("a", "dst"), candidates, "a")
-        .join(links.toDF("b", "dst"), ["b", "dst"])
-        .groupBy("set_a", "set_b")
-        .agg((shared / either).alias("similarity"))
-    )
-
-
-def _page_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Put back the pages of each set. Every row made here is part of the answer, or its reverse."""
-    members = members.select("set", "page")
-    halves = pair_up(members.toDF("set_a", "a"), set_pairs, "set_a")
-    pairs = pair_up(members.toDF("set_b", "b"), halves, "set_b")
-    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("page_a"), F.greatest("a", "b").alias("page_b"), "similarity"
-    )

@@ -116,11 +116,14 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    *,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` with one row or a few per key.
 
     `how` is `inner`, `left`, `semi` or `anti`. A key of several columns is split if each part is
-    hot. Unless `hot` is given, `rows` is scanned once beforehand, so it should be a stored table.
+    hot; the columns `also_on` must be equal too, but have no say in that. Unless `hot` is given,
+    `rows` is scanned once beforehand, so it should be a stored table.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be {how!r}")
@@ -128,11 +131,11 @@ def lookup(
     if hot is None:
         hot = find_hot_keys(rows, *keys)
     if not hot:
-        return rows.join(table, keys, how)
+        return rows.join(table, [*keys, *also_on], how)
     # Equal numbers of different types have different hashes, so both sides hash the same type.
     alike = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
-    salted = hot.scatter(rows, *keys).join(hot.replicate(table, *alike), [*keys, SALT], how)
-    return salted.drop(SALT)
+    rows, table = hot.scatter(rows, *keys), hot.replicate(table, *alike)
+    return rows.join(table, [*keys, *also_on, SALT], how).drop(SALT)
 
 
 def pair_up(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
