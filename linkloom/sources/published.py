@@ -6,6 +6,7 @@ one writer at a time. Old folders are left for the storage's retention policy.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,9 @@ class VersionedTable:
         self.path = path
         self.schema = schema
 
-    def versions(self, after: int = -1) -> list[int]:
-        """The complete versions above `after`, oldest first."""
-        return [number for number in self._started() if number > after and self.has(number)]
+    def versions(self) -> list[int]:
+        """The complete versions, oldest first."""
+        return list(filter(self.has, self._started()))
 
     def has(self, version: int) -> bool:
         """Whether a version is complete."""
@@ -79,7 +80,13 @@ class IncrementalTable:
 
     `merge` folds stored rows into the table's content, for example by summing counts per key. It
     runs when the table is read, and must accept its own output: every few batches the result is
-    saved so that readers have little left to fold. Without `merge`, batches are simply appended.
+    saved so that readers have little left to fold.
+
+    Without `merge`, batches are simply appended. Every few of them are rewritten as one folder,
+    every few of those again, and so on. A reader's folders, and the times that a row is rewritten,
+    then grow only with the logarithm of the number of batches.
+
+    Files are sorted by the column `cluster_by`, if given, so that a filter on it skips most rows.
     """
 
     def __init__(
@@ -88,25 +95,54 @@ class IncrementalTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: str | None = None,
     ):
         self._batches = VersionedTable(spark, f"{path}/batches", schema)
         self._compacted = VersionedTable(spark, f"{path}/compacted", schema)
         self._merge = merge
+        self._cluster_by = cluster_by
 
     def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch unless it is there already, and return its stored rows."""
+        """Store a batch, numbered from 0, unless it is there already. Returns its stored rows."""
+        if batch_id and not self._batches.has(batch_id - 1):
+            raise ValueError(f"Batch {batch_id} cannot come before batch {batch_id - 1}")
         if self._batches.has(batch_id):
             # A stream saves its own state only when the batch is computed, even a repeated one.
             changes.write.format("noop").mode("append").save()
-        self._batches.publish(changes, batch_id)
-        if self._merge is not None and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self._compacted.publish(self.read(), self._batches.latest())
+        self._batches.publish(self._sorted(changes), batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            rows = self._read_between(batch_id + 1 - self._span(batch_id), batch_id)
+            if self._cluster_by:
+                rows = rows.repartitionByRange(self._cluster_by, F.xxhash64("*"))
+            self._compacted.publish(self._sorted(rows), batch_id)
         return self._batches.read_versions([batch_id])
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        base = self._compacted.latest()
-        rows = self._batches.read_versions(self._batches.versions(after=base))
-        if base >= 0:
-            rows = rows.unionByName(self._compacted.read_versions([base]))
+        # Ids have no gaps, so a binary search finds the last without listing them all.
+        beyond = 1
+        while self._batches.has(beyond):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, key=lambda number: not self._batches.has(number))
+        return self._read_between(0, count - 1)
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches the compaction after this one covers."""
+        if self._merge is not None:
+            return batch_id + 1
+        span = 1
+        while (batch_id + 1) % (span * BATCHES_PER_COMPACTION) == 0:
+            span *= BATCHES_PER_COMPACTION
+        return span
+
+    def _read_between(self, first: int, last: int) -> DataFrame:
+        folders = []
+        while last >= first:
+            is_compacted = (last + 1) % BATCHES_PER_COMPACTION == 0 and self._compacted.has(last)
+            folders.append((self._compacted if is_compacted else self._batches).folder(last))
+            last -= self._span(last) if is_compacted else 1
+        rows = self._batches.spark.read.schema(self._batches.schema).parquet(*folders)
         return rows if self._merge is None else self._merge(rows)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows

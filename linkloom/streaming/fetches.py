@@ -1,6 +1,6 @@
 """Jobs over a stream of page fetches. No fetch is too late to take its proper place."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.fetches import (
@@ -14,6 +14,9 @@ from linkloom.operators.state import linking_pages
 from linkloom.scratch import checkpoint
 from linkloom.streaming.job import StreamJob, as_upserts, latest_by
 
+# The stored fetches are sorted into this many buckets of pages, and a batch reads only its own.
+HISTORY_BUCKETS = 16_384
+
 
 class CurrentLinks(StreamJob):
     """Keeps each page's latest link list.
@@ -39,7 +42,9 @@ class LinkChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = self.table("history", OBSERVATION_SCHEMA)
+        self._history = self.table(
+            "history", f"{OBSERVATION_SCHEMA}, bucket INT", cluster_by="bucket"
+        )
         self._changes = self.table(
             "changes",
             "fetch_id BIGINT, page STRING, previous_fetch_id BIGINT,"
@@ -48,12 +53,15 @@ class LinkChanges(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._history.commit(observations(batch).distinct(), batch_id)
-        history = self._history.read()
-        hot = find_hot_keys(history, "page")
-        touched = lookup(history, arrived.select("page").distinct(), "page", "semi", hot)
+        bucket = F.pmod(F.hash("page"), F.lit(HISTORY_BUCKETS))
+        arrived = observations(batch).distinct().withColumn("bucket", bucket)
+        arrived = self._history.commit(arrived, batch_id)
+        oldest = F.min(F.unix_micros("fetched_at"))
+        buckets, oldest_micros = arrived.agg(F.collect_set("bucket"), oldest).first()
+        history = self._history.read().where(F.col("bucket").isin(buckets))
+        touched = checkpoint(lookup(history, arrived.select("page").distinct(), "page", "semi"))
         # Of all that happened before this batch's oldest fetch, only a page's last state matters.
-        is_earlier = F.col("fetched_at") < _oldest_fetch(arrived)
+        is_earlier = F.col("fetched_at") < F.timestamp_micros(F.lit(oldest_micros or 0))
         context = latest_per_page(touched.where(is_earlier)).unionByName(touched.where(~is_earlier))
         # A row is new or corrected only if one of its two fetches has just arrived.
         either = F.explode(F.array_compact(F.array("fetch_id", "previous_fetch_id")))
@@ -68,8 +76,3 @@ class LinkChanges(StreamJob):
     def read(self) -> DataFrame:
         """`fetch_id`, `page`, `previous_fetch_id`, `added` and `removed`."""
         return self._changes.read().drop("batch_id")
-
-
-def _oldest_fetch(fetches: DataFrame) -> Column:
-    micros = fetches.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
-    return F.timestamp_micros(F.lit(micros or 0))

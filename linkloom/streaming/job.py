@@ -46,10 +46,14 @@ class StreamJob(ABC):
         """The result as of the last complete batch."""
 
     def table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: str | None = None,
     ) -> IncrementalTable:
         """One of the job's tables."""
-        return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, merge, cluster_by)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

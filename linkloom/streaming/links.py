@@ -9,8 +9,7 @@ from linkloom.functions.times import utc_day, utc_hour
 from linkloom.operators.edges import between_pages, counted_edges, valid_edges
 from linkloom.operators.pagerank import rank_edges
 from linkloom.operators.sites import or_unknown, page_sites
-from linkloom.operators.skew import lookup
-from linkloom.scratch import temporary_tables
+from linkloom.scratch import store, temporary_tables
 from linkloom.sources.published import VersionedTable
 from linkloom.sources.quarantine import rejected_rows
 from linkloom.streaming.job import StreamJob, as_upserts, first_sightings, latest_by
@@ -90,7 +89,8 @@ class HourlySiteLinks(StreamJob):
             .groupBy("dst", utc_hour(F.col("seen_at")).alias("hour_start"))
             .agg(F.count("*").alias("link_count"), F.count_if("nofollow").alias("nofollow_count"))
         )
-        sited = lookup(per_page, self._sites, "dst", "left").withColumn("site", or_unknown("site"))
+        # A page has one row per hour, so this join meets no hot key.
+        sited = per_page.join(self._sites, "dst", "left").withColumn("site", or_unknown("site"))
         self._counts.commit(self._add_up(sited), batch_id)
 
     def read(self) -> DataFrame:
@@ -168,7 +168,7 @@ class RankRefresh(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._edges = self.table("edges", "src STRING, dst STRING, copies BIGINT")
+        self._edges = self.table("edges", "src STRING, dst STRING, copies BIGINT", self._add_up)
         self._pages = self.table(
             "pages", "page STRING, first_received_at TIMESTAMP", self._earliest
         )
@@ -184,14 +184,22 @@ class RankRefresh(StreamJob):
         ends = edges.withColumn("page", F.explode(F.array("src", "dst")))
         self._pages.commit(self._earliest(ends), batch_id)
 
-        with temporary_tables(self.spark):
-            ranks = rank_edges(self._edges.read(), weight=F.sum("copies"))
-            self._ranks.publish(ranks.join(self._pages.read(), "page"), batch_id)
+        # A rank loop changes its session's settings, so it runs in the stream's own.
+        RankRefresh(batch.sparkSession, self.folder)._publish_ranks(batch_id)
 
     def read(self) -> DataFrame:
         """The last complete ranking: `page`, `rank` and `first_received_at`."""
         return self._ranks.read()
 
+    def _publish_ranks(self, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            ranks = rank_edges(store(self._edges.read()), weight=F.sum("copies"))
+            self._ranks.publish(ranks.join(self._pages.read(), "page"), batch_id)
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
+
     @staticmethod
     def _earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("page").agg(F.min("first_received_at").alias("first_received_at"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkloom.operators.walks import Walker
 from linkloom.queries import inputs, streams_sql
 from linkloom.sources.published import IncrementalTable
 from linkloom.sources.tables import SCHEMAS, load_table
@@ -95,7 +96,9 @@ def test_late_rows_withdraw_an_alert_unless_its_day_is_closed(spark, tmp_path, h
     assert alerts_after([sighting(f"s{n}", "t", 23, 99) for n in range(3)]) == left
 
 
-def test_a_running_stream_publishes_ranks_after_each_batch(spark, tmp_path):
+def test_a_running_stream_publishes_ranks_and_changes_no_setting(spark, tmp_path, monkeypatch):
+    settings, run = [spark.conf.getAll], Walker.run
+    monkeypatch.setattr(Walker, "run", lambda *own: settings.append(spark.conf.getAll) or run(*own))
     job, inbox = RankRefresh(spark, str(tmp_path / "job")), tmp_path / "inbox"
     inbox.mkdir()
     stream = spark.readStream.schema(SCHEMAS["link_edges"]).parquet(str(inbox))
@@ -108,6 +111,7 @@ def test_a_running_stream_publishes_ranks_after_each_batch(spark, tmp_path):
             assert by_page(job.read()) == pytest.approx({"a": 0.15, **expected})
     finally:
         query.stop()
+    assert settings == [spark.conf.getAll] * 3
 
 
 def test_late_and_undated_rows_are_set_aside(spark, tmp_path):
