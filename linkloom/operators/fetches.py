@@ -7,12 +7,17 @@ once. A page's fetches are ordered by time and then id, however they arrived.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.ordering import with_previous
+from linkloom.functions.numbers import comparable
+from linkloom.operators.ordering import with_position, with_previous
+from linkloom.operators.rank_stats import finite_ranks
 from linkloom.operators.skew import HotKeys, find_hot_keys
+from linkloom.scratch import checkpoint
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 OBSERVATION_SCHEMA = "page STRING, fetch_id BIGINT, fetched_at TIMESTAMP, links ARRAY<STRING>"
 
+_MICROS_PER_DAY = 86_400e6
+
 
 def has_link_list() -> Column:
     """Whether a fetch succeeded and brought the page's links."""
@@ -93,6 +98,38 @@ def link_lifetimes(fetches: DataFrame) -> DataFrame:
     )
 
 
+def recrawl_schedule(
+    fetches: DataFrame, ranks: DataFrame, prior_days: float = 30, least_rank: float = 0.15
+) -> DataFrame:
+    """The `position` of each observed page in the next crawl, by `priority`.
+
+    A page's `changes` are taken to come at a steady `change_rate` per day, estimated as if one more
+    had been seen in `prior_days` more. That gives the `stale_chance` that its links have changed by
+    the latest fetch of all. The priority is that chance times its rank, or else `least_rank`.
+    """
+    seen, micros = observations(fetches), F.unix_micros("fetched_at")
+    differs = F.size("added") + F.size("removed") > 0
+    histories = _differences(seen, busy_pages(seen)).groupBy("page")
+    pages = histories.agg(
+        F.count_if(F.col("previous_fetch_id").isNotNull() & differs).alias("changes"),
+        F.min(micros).alias("first"),
+        F.max(micros).alias("last"),
+    )
+
+    now = fetches.agg(F.max(micros)).first()[0] or 0
+    watched_days = (F.col("last") - F.col("first")) / _MICROS_PER_DAY
+    rate = (F.col("changes") + 1) / (watched_days + prior_days)
+    chance = 1 - F.exp(-rate * (now - F.col("last")) / _MICROS_PER_DAY)
+    scored = pages.join(finite_ranks(ranks), "page", "left").select(
+        "page",
+        "changes",
+        rate.alias("change_rate"),
+        chance.alias("stale_chance"),
+        (chance * F.coalesce("rank", F.lit(least_rank))).alias("priority"),
+    )
+    return with_position(checkpoint(scored), [comparable(F.col("priority")).desc(), "page"])
+
+
 def _differences(seen: DataFrame, hot: HotKeys) -> DataFrame:
     """Each observation once, with the arrays of targets `added` and `removed` by it."""
     targets = F.coalesce(F.array_distinct("links"), F.array())

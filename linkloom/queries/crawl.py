@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import fetches, flow, links
-from linkloom.operators.state import merge_lists
+from linkloom.operators import fetches, flow, links, rank_changes
+from linkloom.operators.state import merge_lists, to_edges
+from linkloom.plans.encoded_graph import EncodedGraph
 from linkloom.plans.recrawl import CrawlTable, rerank
 from linkloom.plans.validation import validate_adjacency, validate_state
 from linkloom.queries import inputs
@@ -38,6 +39,28 @@ def rerank_after_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return rerank(crawl, inputs.fetches(spark, data_dir), scratch_folder(spark, "report"))
 
 
+def explain_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's rank before and after the re-fetches, by lost, gained and kept linking pages."""
+    before = inputs.adjacency(spark, data_dir)
+    crawl = CrawlTable(spark, scratch_folder(spark, "crawl"))
+    crawl.create(before)
+    crawl.merge(inputs.fetches(spark, data_dir))
+    return rank_changes.explain_rank_changes(to_edges(before), to_edges(crawl.read()))
+
+
+def schedule_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched pages in the order to fetch them again: important and likely changed first."""
+    ranks = inputs.saved_ranks(spark, data_dir)
+    return fetches.recrawl_schedule(inputs.fetches(spark, data_dir), ranks)
+
+
+def encode_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link log, loaded month by month into a stored graph with lasting integer ids."""
+    graph = EncodedGraph(spark, scratch_folder(spark, "graph"))
+    graph.load_by_month(inputs.edges(spark, data_dir))
+    return graph.named_links()
+
+
 def crawl_link_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links added and removed between the saved state and the newer crawl."""
     return links.link_diff(inputs.state(spark, data_dir), inputs.adjacency(spark, data_dir))

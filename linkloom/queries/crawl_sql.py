@@ -10,6 +10,7 @@ from linkloom.queries.inputs_sql import (
     SAVED,
     SHARES,
     STATE,
+    walk,
 )
 
 VALIDATE_ADJACENCY_FILES = f"""WITH {ADJACENCY}, checked AS (
@@ -49,6 +50,51 @@ RERANK_AFTER_RECRAWL = f"""WITH RECURSIVE lists AS (SELECT * FROM ({MERGE_RECRAW
 {RANKS_OF_LISTS}
 SELECT * FROM ranks"""
 
+_LAST_AMOUNTS = f"""{SHARES}, {walk()}
+SELECT src, dst, sum(0.85 * rank * share) AS amount
+FROM steps JOIN shares ON page = src WHERE iteration = 9 GROUP BY ALL"""
+
+EXPLAIN_RANK_CHANGES = f"""WITH {ADJACENCY},
+older AS (SELECT page AS src, unnest(links) AS dst FROM adjacency),
+newer AS (SELECT page AS src, unnest(links) AS dst FROM ({MERGE_RECRAWL})),
+pages AS (SELECT DISTINCT unnest([src, dst]) AS page FROM (FROM older UNION ALL FROM newer)),
+was AS (WITH RECURSIVE edges AS (FROM older), {_LAST_AMOUNTS}),
+now AS (WITH RECURSIVE edges AS (FROM newer), {_LAST_AMOUNTS}),
+sent AS (
+    SELECT dst AS page, was.amount AS a, now.amount AS b FROM was FULL JOIN now USING (src, dst)
+)
+SELECT page, 0.15 + coalesce(sum(a), 0) AS old_rank, 0.15 + coalesce(sum(b), 0) AS new_rank,
+    coalesce(sum(a) FILTER (b IS NULL), 0) AS lost,
+    coalesce(sum(b) FILTER (a IS NULL), 0) AS gained,
+    coalesce(sum(a) FILTER (b IS NOT NULL), 0) AS kept_old,
+    coalesce(sum(b) FILTER (a IS NOT NULL), 0) AS kept_new
+FROM pages LEFT JOIN sent USING (page) GROUP BY page"""
+
+SCHEDULE_RECRAWL = f"""WITH {OBSERVATIONS}, {SAVED}, compared AS (
+    SELECT page, epoch_us(fetched_at) AS micros, list_sort(list_distinct(links)) AS targets,
+        targets <> lag(targets) OVER (PARTITION BY page ORDER BY fetched_at, fetch_id) AS differs
+    FROM observations
+), rates AS (
+    SELECT page, count(*) FILTER (differs) AS changes,
+        (changes + 1) / ((max(micros) - min(micros)) / 86400e6 + 30) AS change_rate,
+        ((SELECT epoch_us(max(fetched_at)) FROM page_fetches) - max(micros)) / 86400e6 AS idle_days
+    FROM compared GROUP BY page
+)
+SELECT page, changes, change_rate, 1 - exp(-change_rate * idle_days) AS stale_chance,
+    stale_chance * coalesce(rank, 0.15) AS priority,
+    row_number() OVER (ORDER BY round(priority, 9) DESC, page) AS position
+FROM rates LEFT JOIN saved USING (page)"""
+
+ENCODE_LINK_GRAPH = f"""WITH {EDGES}, ends AS (
+    SELECT unnest([src, dst]) AS page,
+        date_trunc('month', make_timestamp(epoch_us(received_at))) AS month
+    FROM edges
+), ids AS (
+    SELECT page, row_number() OVER (ORDER BY min(month), page) - 1 AS id FROM ends GROUP BY page
+)
+SELECT a.id AS src_id, b.id AS dst_id, src, dst, count(*) AS copies
+FROM edges JOIN ids a ON a.page = src JOIN ids b ON b.page = dst GROUP BY ALL"""
+
 CRAWL_LINK_DIFF = f"""WITH {STATE}, {ADJACENCY},
 older AS (SELECT page AS src, unnest(links) AS dst FROM state SEMI JOIN adjacency USING (page)),
 newer AS (

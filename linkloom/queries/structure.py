@@ -6,6 +6,7 @@ from linkloom.operators import (
     cocitation,
     communities,
     components,
+    density,
     farms,
     mirrors,
     profile,
@@ -77,6 +78,21 @@ def approx_mirror_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirrors.mirror_pages(inputs.edges(spark, data_dir))
 
 
+def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same mirrors as groups, with one row per page."""
+    return mirrors.mirror_groups(inputs.edges(spark, data_dir))
+
+
+def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly each page's neighbours link to each other, to tell cliques from portals."""
+    return density.page_triangles(inputs.edges(spark, data_dir))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest layer that each page belongs to, from the loose fringe to the densest core."""
+    return density.core_numbers(inputs.edges(spark, data_dir))
+
+
 def link_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of pages on several sites that all support one target."""
     return farms.link_farms(inputs.edges(spark, data_dir), inputs.catalog(spark, data_dir))

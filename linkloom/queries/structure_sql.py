@@ -92,3 +92,16 @@ SELECT a.src_site AS site_a, a.dst_site AS site_b, a.links AS links_ab, b.links
     a.mutual AS mutual_page_pairs
 FROM directed a JOIN directed b ON a.src_site = b.dst_site AND a.dst_site = b.src_site
 WHERE a.src_site < a.dst_site"""
+
+PAGE_TRIANGLES = f"""WITH {LINKS},
+ties AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+sizes AS (SELECT src AS page, count(*) AS neighbours FROM ties GROUP BY src), upward AS (
+    SELECT src, dst FROM ties JOIN sizes a ON a.page = src JOIN sizes b ON b.page = dst
+    WHERE (a.neighbours, src) < (b.neighbours, dst)
+), corners AS (
+    SELECT unnest([a.src, a.dst, b.dst]) AS corner
+    FROM upward a JOIN upward b USING (src) SEMI JOIN upward c ON c.src = a.dst AND c.dst = b.dst
+)
+SELECT page, neighbours, count(corner) AS triangles,
+    2 * triangles / nullif(neighbours * (neighbours - 1), 0) AS clustering
+FROM sizes LEFT JOIN corners ON corner = page GROUP BY page, neighbours"""

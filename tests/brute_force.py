@@ -54,3 +54,15 @@ def modularity(edges: Edges, community: Mapping[str, str]) -> float:
     inner = sum(community[a] == community[b] for a, b in links)
     volumes = Counter(community[page] for link in links for page in link)
     return inner / len(links) - sum((volume / (2 * len(links))) ** 2 for volume in volumes.values())
+
+
+def cores_of(edges: Edges) -> dict[str, int]:
+    """Core numbers, by removing the page with the fewest neighbours again and again."""
+    neighbours = targets_of(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))
+    cores, level = {}, 0
+    while neighbours:
+        page = min(neighbours, key=lambda page: len(neighbours[page]))
+        level = cores[page] = max(level, len(neighbours[page]))
+        for other in neighbours.pop(page):
+            neighbours[other].remove(page)
+    return cores

@@ -6,14 +6,23 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators import cocitation, page_ids, propagation
+from linkloom.operators import cocitation, density, farms, overlaps, page_ids, propagation
+from linkloom.operators.communities import link_communities
 from linkloom.operators.components import strong_components, weak_components
 from linkloom.operators.farms import link_farms
 from linkloom.operators.links import backlink_blocks, resolve_redirects
+from linkloom.operators.mirrors import mirror_groups
 from linkloom.operators.reach import link_depth
 from linkloom.queries import inputs, structure, structure_sql
 from linkloom.queries.inputs_sql import VERDICTS
-from tests.brute_force import modularity, pages_of, reachable, strong_components_of, targets_of
+from tests.brute_force import (
+    cores_of,
+    modularity,
+    pages_of,
+    reachable,
+    strong_components_of,
+    targets_of,
+)
 from tests.comparison import assert_matches_sql, sql_rows
 from tests.helpers import by_page, edge_table, logged_edges, rows_of, table
 from tests.odd_tables import START, write_tables
@@ -88,10 +97,10 @@ def test_strong_components_of_long_cycles_and_chains(spark, blocks):
     assert len(blocks) < 30
 
 
-def test_strong_components_when_zones_are_too_large_for_a_task(spark):
+def test_strong_components_of_zones_within_zones(spark):
     chance = random.Random(3)
     edges = [(f"n{n}", f"n{n + chance.randint(-2, 3)}") for n in range(40) for _ in range(2)]
-    found = strong_components(edge_table(spark, edges), max_local_links=8)
+    found = strong_components(edge_table(spark, edges))
     assert sorted(rows_of(found)) == sorted(strong_components_of(edges))
 
 
@@ -112,11 +121,11 @@ def test_redirect_chains_of_any_length_resolve(spark):
     assert set(rows_of(resolve_redirects(catalog))) == expected
 
 
-@pytest.mark.parametrize(("hub_links", "max_hubs"), [(0, 1000), (12, 1000), (0, 3)])
-def test_related_pages_are_exact_whichever_sources_are_hubs(
-    spark, tmp_path, monkeypatch, hub_links, max_hubs
+@pytest.mark.parametrize("first_partners", [2, 200])
+def test_related_pages_are_exact_however_good_the_first_round(
+    spark, tmp_path, monkeypatch, first_partners
 ):
-    monkeypatch.setattr(cocitation, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(cocitation, "FIRST_PARTNERS", first_partners)
     chance = random.Random(5)
     sizes = [150, 150, 90, 40, 15, *(chance.randint(1, 8) for _ in range(40))]
     edges = [
@@ -126,11 +135,48 @@ def test_related_pages_are_exact_whichever_sources_are_hubs(
     ]
     edges += [(f"copy of {src}", dst) for src, dst in edges if src in ("s0", "s3", "s9")]
     data_dir = as_tables(tmp_path, edges)
-    related = cocitation.related_pages(inputs.edges(spark, data_dir), hub_links=hub_links)
+    related = cocitation.related_pages(inputs.edges(spark, data_dir))
+    assert_matches_sql(related, structure_sql.RELATED_PAGES, data_dir)
+
+
+def test_overlapping_hubs_leave_few_pairs_to_count(spark, tmp_path, monkeypatch):
+    counted, count_shared = [], cocitation.count_shared
+
+    def counting(pairs, members):
+        shared = count_shared(pairs, members)
+        counted.append(shared.count())
+        return shared
+
+    monkeypatch.setattr(cocitation, "count_shared", counting)
+    chance = random.Random(7)
+    edges = [(f"hub{hub}", f"t{n}") for hub in range(40) for n in chance.sample(range(1000), 500)]
+    data_dir = as_tables(tmp_path, edges)
+    related = structure.related_pages(spark, data_dir)
     assert_matches_sql(related, structure_sql.RELATED_PAGES, data_dir)
+    assert sum(counted) < 60 * 1000
+
 
+def test_mirror_groups_take_a_row_per_page(spark):
+    targets = {f"copy{n:03d}": range(10) for n in range(300)}
+    targets |= {"near": range(1, 11), "nearer": range(2, 12), "alone": range(50, 60)}
+    edges = edge_table(spark, [(src, f"t{n}") for src, own in targets.items() for n in own])
+    expected = [(page, "copy000", 302) for page in targets if page != "alone"]
+    assert sorted(rows_of(mirror_groups(edges))) == expected
 
-def test_no_mirror_is_missed_near_the_threshold(spark, tmp_path):
+
+def test_core_numbers_equal_peeling_and_cross_chains_in_few_steps(spark, monkeypatch, as_if_large):
+    steps, h_indexes = [], density._h_indexes
+    monkeypatch.setattr(density, "_h_indexes", lambda *args: steps.append(1) or h_indexes(*args))
+    chance = random.Random(4)
+    edges = [(f"n{chance.randrange(n + 1)}", f"n{n // 2}") for n in range(240)]
+    edges += [*chain("tail", 600), ("tail0", "n0"), *chain("ring", 9), ("ring9", "ring0")]
+    edges += [*combinations("abcdef", 2), *(("portal", f"leaf{n}") for n in range(1500))]
+    assert by_page(density.core_numbers(edge_table(spark, edges)), "core_number") == cores_of(edges)
+    assert len(steps) <= 40
+
+
+def test_no_mirror_is_missed_near_the_threshold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_MEMBERS", 5)
     chance = random.Random(11)
     edges = [
         (f"page{size}-{copy}", f"t{target}")
@@ -157,6 +203,24 @@ def test_communities_are_dense_and_connected(spark, small_dir):
         assert members <= reachable(neighbours, name)
 
 
+def test_communities_merge_for_as_many_levels_as_it_pays(spark):
+    ring = [*chain("p", 399), ("p399", "p0")]
+    community = by_page(link_communities(edge_table(spark, ring)), "community")
+    # The best split of this ring, into twenty arcs, has 0.9.
+    assert modularity(ring, community) > 0.885
+
+
+def test_bystanders_are_peeled_however_many_passes_it_takes(spark, monkeypatch):
+    passes, peel = [], farms._without_bystanders
+    monkeypatch.setattr(farms, "_without_bystanders", lambda *args: passes.append(1) or peel(*args))
+    farm, queue = [f"farm{number}" for number in range(6)], chain("queue", 4)
+    edges = [*combinations(farm, 2), *queue, ("queue0", "farm0")]
+    edges += [(page, "shop") for page in pages_of(edges)]
+    sites = table(spark, "page STRING, site STRING", [(page, page) for page in pages_of(edges)])
+    found = link_farms(edge_table(spark, edges), sites)
+    assert (by_page(found, "target"), len(passes)) == (dict.fromkeys(farm, "shop"), 6)
+
+
 def test_farm_is_told_from_a_popular_page_and_a_tight_site(spark, as_if_large):
     farm = [f"farm{number % 4}/{number}" for number in range(8)]
     club = [f"club/{number}" for number in range(8)]

@@ -5,12 +5,13 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.plans.encoded_graph import EncodedGraph
 from linkloom.plans.rank_tables import MonthlyRanks, PublishedRanks
 from linkloom.plans.recrawl import CrawlTable, rerank
 from linkloom.queries import ranking
 from linkloom.sources import published
 from linkloom.sources.published import IncrementalTable
-from tests.helpers import adjacency_table, by_page, file_times, lines_in, rows_of, table
+from tests.helpers import adjacency_table, by_page, edge_table, file_times, lines_in, rows_of, table
 
 FETCHES = "fetch_id BIGINT, page STRING, outcome STRING, links ARRAY<STRING>, fetched_at TIMESTAMP"
 
@@ -111,3 +112,33 @@ def test_batches_count_once_through_stops_repeats_and_compaction(spark, tmp_path
     counts.commit(table(spark, schema, [("a", 100)]), 2)
     assert rows_of(counts.read()) == [("a", 111)]
     assert not any("batches/v0000000000" in path for path in counts.read().inputFiles())
+
+
+def test_many_appended_batches_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "BATCHES_PER_COMPACTION", 3)
+    log, folders = IncrementalTable(spark, str(tmp_path), "id BIGINT", cluster_by="id"), []
+    for batch_id in range(31):
+        log.commit(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        folders.append(len({path.rpartition("/")[0] for path in log.read().inputFiles()}))
+    assert (max(folders), folders[26], folders[30]) == (6, 1, 3)
+    assert sorted(rows_of(log.read())) == [(number,) for number in range(31)]
+    with pytest.raises(ValueError, match="cannot come before"):
+        log.commit(spark.range(1), 40)
+
+
+def test_page_ids_last_through_later_stopped_and_repeated_loads(spark, tmp_path, monkeypatch):
+    graph, second = EncodedGraph(spark, str(tmp_path)), edge_table(spark, [("m", "a"), ("m", "z")])
+    graph.load(edge_table(spark, [("z", "m"), ("m", "z")]), 1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("linkloom.plans.encoded_graph.label_ends", lambda *_: 1 / 0)
+        graph.load(second, 2)
+    with pytest.raises(ValueError, match="unfinished"):
+        graph.load(second, 3)
+    graph.load(second, 2)
+
+    written = file_times(tmp_path)
+    graph.load(second, 1)
+    graph.load(second, 2)
+    assert file_times(tmp_path) == written
+    expected = [(0, 1, "m", "z", 2), (0, 2, "m", "a", 1), (1, 0, "z", "m", 1)]
+    assert sorted(rows_of(graph.named_links())) == expected
