@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns what that SQL does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -48,6 +49,9 @@ ON_EMPTY_TABLES = [
     "rank_percentiles",
     "graph_profile",
     "link_depth",
+    "related_pages",
+    "schedule_recrawl",
+    "encode_link_graph",
     "stream_ingest_adjacency",
     "stream_in_degree",
 ]
@@ -73,7 +77,9 @@ def results(request, spark):
     for item in selected:
         name, tables = item.callspec.params["name"], item.callspec.params["tables"]
         settings = AS_IF_LARGE if tables == "odd_dir" else {}
-        futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables), settings)
+        with suppress(pytest.skip.Exception):
+            data_dir = request.getfixturevalue(tables)
+            futures[name, tables] = pool.submit(run, name, data_dir, settings)
     yield futures
     pool.shutdown(cancel_futures=True)
 

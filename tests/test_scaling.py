@@ -1,5 +1,6 @@
 """The properties that let the library run on a cluster: even tasks, few shuffles, safe storage."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -14,11 +15,12 @@ from linkloom.operators.ordering import (
     with_previous,
     with_running_totals,
 )
-from linkloom.operators.skew import find_hot_keys, lookup
+from linkloom.operators.skew import HOT_ROWS_SETTING, find_hot_keys, lookup, pair_up
 from linkloom.operators.walks import Walk, Walker
 from linkloom.queries import inputs, structure
 from linkloom.scratch import checkpoint_measured, scratch_root, store, temporary_tables
-from linkloom.sources.folders import exists
+from linkloom.session import session_settings
+from linkloom.sources.folders import exists, list_names
 from tests.brute_force import ranks_of
 from tests.helpers import by_page, logged_edges, plan_of, rows_of
 
@@ -64,6 +66,42 @@ def test_lookup_on_two_columns_repeats_only_the_hot_combination(spark, skewed):
     assert hot.replicate(table, "key", "part").count() < 1.1 * table.count()
 
 
+def test_any_number_of_hot_keys_is_split_in_proportion_to_size(spark):
+    """Key 0 has 2,000 rows and 1,500 others have 20, of which a partition should hold 16."""
+    rows = spark.range(32_000, numPartitions=4).selectExpr("greatest(id div 20 - 99, 0) AS key")
+    with session_settings(spark, {HOT_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "2000"}):
+        hot = find_hot_keys(rows, "key")
+    copies = dict(rows_of(hot.replicate(spark.range(1600), "id").groupBy("id").count()))
+    assert copies == {key: 512 if key == 0 else 8 if key <= 1500 else 1 for key in range(1600)}
+
+
+def test_pairing_splits_heavy_keys_and_loses_no_pair(spark, skewed):
+    partners = spark.range(300).selectExpr("id % 3 AS key", "id AS other")
+    paired = pair_up(skewed, partners, "key")
+    assert paired.count() == paired.distinct().count() == skewed.join(partners, "key").count()
+    assert partitions_holding(paired, "key = 0") == 4
+
+
+def test_overlapping_graphs_leave_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    first, second = ExitStack(), ExitStack()
+    for stack in (first, second):
+        stack.enter_context(open_graph(spark.range(3).selectExpr("id AS src", "id + 1 AS dst")))
+    first.close()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    second.close()
+    assert spark.conf.getAll == before
+
+
+def test_a_job_leaves_only_its_result_in_scratch_storage(spark, odd_dir):
+    def tables():
+        return {name for name in list_names(spark, scratch_root(spark)) if "table" in name}
+
+    before = tables()
+    mirrors = structure.approx_mirror_pages(spark, odd_dir)
+    assert len(tables() - before) == 1 and mirrors.collect() is not None
+
+
 def test_split_groups_give_what_a_window_gives(skewed):
     window = Window.partitionBy("key").orderBy("value")
     numbered = with_group_position(skewed, "key", ["value"])
