@@ -64,8 +64,8 @@ class _Rule(NamedTuple):
     accepts: Callable[[re.Match], object]
 
 
-# The optional domain and the look-behind change no match. They keep the search from starting over at
-# each character of a long run of letters or digits.
+# The optional domain and the look-behind change no match. They keep the search from starting over
+# at each character of a long run of letters or digits.
 _BASE_RULES = (
     _Rule(
         "email",

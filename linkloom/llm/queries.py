@@ -58,7 +58,7 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its personal data by kind, and the spans of that and of revealing terms."""
+    """For each document, its personal data by kind, and the spans of it and of revealing terms."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

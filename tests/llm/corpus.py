@@ -34,7 +34,8 @@ def edited(text: str, places: Iterable[int], mark: object = "") -> str:
 
 def odd_rows(first_id: int = 9000) -> Rows:
     """Null, empty, blank, repeated and very long texts, and null, repeated and extreme ids."""
-    texts = [None, "", " \n\t", "Word", "İ ẞ ÄÖ 😀 \x00 中文", prose("long", 60_000), "z" * 200_000]
+    texts = [None, "", " \n\t", "Word", "İ ẞ ÄÖ 😀 \x00 中文"]
+    texts += [prose("long", 60_000), "z" * 200_000]
     twice = (first_id + 20, prose("twice", 70))
     return [
         *enumerate(texts, first_id),
