@@ -47,7 +47,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 in five-word shingles.
 
-    Rows without words or without an id are linked to nothing, and stay. Rows of one id share a fate.
+    Rows without words or an id are linked to nothing, and stay. Rows of one id share a fate.
     """
     return _filtered(docs, lambda rows: mark_near_copies(rows).where("kept"))
 
