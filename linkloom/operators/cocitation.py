@@ -91,23 +91,24 @@ def _tails(links: DataFrame) -> DataFrame:
     sets = target_sets(links.select("source", "page").toDF("src", "dst"))
     sources = sets.where(F.col("set.size") > 1).groupBy("set")
     sources = sources.agg(F.min("src").alias("source"), F.count("*").alias("copies"))
-    entries = lookup(links, sources, "source", hot=hot)
-
-    largest_first = Window.partitionBy("page").orderBy(F.desc("set.size"), "source")
-    tail = largest_first.rowsBetween(Window.unboundedPreceding, 0)
-    word = F.pmod(F.shiftright("source", 6), F.lit(BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(source & 63))")
-    bits = [F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(BITMAP_WORDS)]
-    bitmap = [total.over(Window.partitionBy("page")) for total in (F.sum("copies"), *bits)]
+    sources = with_position(sources, [F.desc("set.size"), "source"], "place").drop("set")
+    entries = store(lookup(links, sources, "source", hot=hot))
+
+    # Bits are dealt out by size, so no two of the largest sources have the same one.
+    word, bit = F.expr(f"place div 64 % {BITMAP_WORDS}"), F.expr("shiftleft(1L, int(place % 64))")
+    bits = [F.bit_or(F.when(word == n, bit).otherwise(0)).alias(own) for n, own in enumerate(_BITS)]
+    bitmaps = entries.groupBy("page").agg(F.sum("copies").alias("shareable"), *bits)
+
+    tail = Window.partitionBy("page").orderBy("place")
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "source")).over(tail) for seed in (1, 2)]
-    exact = (entries.where(~hot.contain("page")) if hot else entries).select(
-        "source", F.array(*digest), "page", "size", F.sum("copies").over(tail), *bitmap
-    )
+    tails = entries.where(~hot.contain("page")) if hot else entries
+    tails = tails.withColumns({"digest": F.array(*digest), "left": F.sum("copies").over(tail)})
     if hot:
         # The list of a hot page is too long to sort in one task. All of it stands for each tail.
-        whole = F.array("source", "page"), "page", *["size"] * 3, *[F.lit(-1)] * BITMAP_WORDS
-        exact = exact.union(entries.where(hot.contain("page")).select("source", *whole))
-    return exact.toDF("source", "digest", *_TAIL).where(F.col("left") >= MIN_SHARED_SOURCES)
+        whole = {"digest": F.array("source", "page"), "left": F.col("size")}
+        tails = tails.unionByName(entries.where(hot.contain("page")).withColumns(whole))
+    tails = lookup(tails.where(F.col("left") >= MIN_SHARED_SOURCES), bitmaps, "page", hot=hot)
+    return tails.select("source", "digest", *_TAIL)
 
 
 def _most_shared() -> Column:
