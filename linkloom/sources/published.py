@@ -114,7 +114,7 @@ class IncrementalTable:
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             rows = self._read_between(batch_id + 1 - self._span(batch_id), batch_id)
             if self._cluster_by:
-                rows = rows.repartitionByRange(self._cluster_by, F.xxhash64("*"))
+                rows = rows.repartitionByRange(self._cluster_by, F.xxhash64(*rows.columns))
             self._compacted.publish(self._sorted(rows), batch_id)
         return self._batches.read_versions([batch_id])
 
