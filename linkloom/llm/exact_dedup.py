@@ -63,7 +63,8 @@ def mark_exact_copies(
             # These groups climb the tree again, with their whole texts as witnesses.
             disputed = lookup(texts, collisions, "digest", "semi")
             settled = _verdicts(disputed.withColumn("witness", F.col("text")), keep, fan_in)
-            verdicts = lookup(verdicts, collisions, "digest", "anti").unionByName(settled)
+            undisputed = lookup(verdicts, collisions, "digest", "anti")
+            verdicts = settle(undisputed, result=True).unionByName(settled)
     marked = attach(documents, verdicts)
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
