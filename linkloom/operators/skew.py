@@ -39,12 +39,13 @@ class HotKeys:
 
     @classmethod
     def sized(cls, counts: Iterable[tuple[int, int]], threshold: int) -> "HotKeys":
-        """Split each hash with over `threshold` rows into parts of at most half that many.
+        """Split each hash with over `threshold` rows into parts of at most a quarter of that.
 
-        The number of parts is a power of two, so a row finds its own in a few set lookups.
+        Parts are hashed to partitions, so they must be small to fill them evenly. Their number is a
+        power of two, so a row finds its own in a few set lookups.
         """
         by_size = sorted((count, key) for key, count in counts if count > threshold)
-        return cls({key: 2 ** math.ceil(math.log2(2 * n / threshold)) for n, key in by_size})
+        return cls({key: 2 ** math.ceil(math.log2(4 * n / threshold)) for n, key in by_size})
 
     def __bool__(self) -> bool:
         return bool(self.salts)

@@ -72,7 +72,7 @@ def test_any_number_of_hot_keys_is_split_in_proportion_to_size(spark):
     with session_settings(spark, {HOT_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "2000"}):
         hot = find_hot_keys(rows, "key")
     copies = dict(rows_of(hot.replicate(spark.range(1600), "id").groupBy("id").count()))
-    assert copies == {key: 512 if key == 0 else 8 if key <= 1500 else 1 for key in range(1600)}
+    assert copies == {key: 1024 if key == 0 else 16 if key <= 1500 else 1 for key in range(1600)}
 
 
 def test_pairing_splits_heavy_keys_and_loses_no_pair(spark, skewed):
