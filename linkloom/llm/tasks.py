@@ -114,10 +114,10 @@ def attach(documents: DataFrame, findings: DataFrame, **defaults: Column) -> Dat
     """
     names = [name for name in findings.columns if name not in ROW_KEY]
     packed = _unused_name(documents)
-    doc_id, text_hash = row_key()
-    found = F.col(packed)
-    same_row = doc_id.eqNullSafe(found["doc_id"]) & (text_hash == found["text_hash"])
-    joined = documents.join(findings.select(F.struct("*").alias(packed)), same_row, "left")
+    # With the key as a column, texts are shuffled only if the caller goes on to use them.
+    key = f"{packed}_key"
+    found = findings.select(F.struct(*ROW_KEY).alias(key), F.struct(*names).alias(packed))
+    joined = documents.withColumn(key, F.struct(*row_key())).join(found, key, "left").drop(key)
     filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
     return _unpack(joined, packed, names).withColumns(filled)
 
