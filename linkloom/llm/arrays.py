@@ -61,6 +61,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def first_of_each(*columns: np.ndarray) -> np.ndarray:
+    """The index of the first of each set of equal rows."""
+    order = np.lexsort(columns)
+    return order[changes(*(column[order] for column in columns))]
+
+
 def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and exclusive ends of the runs of true values. No run leaves its sequence."""
     joined = np.zeros(len(mask) + 1, bool)

@@ -2,7 +2,8 @@
 
 A method samples *anchors* from every text. An anchor has a `key`, stands at word `position` and
 answers for the windows of `length` words that start from `first` to `last`. Equal windows get equal
-keys. Where its `context` is not 0, it is a hash of all words in those windows.
+keys. Where its `context` is not 0, it is a hash of all words in those windows. A text that repeats
+itself gives each context once, and what is confirmed there is cut wherever else the text has it.
 
 Anchors are sorted, and each is paired with its neighbour only, so a passage with a million copies
 makes a chain of a million pairs and no document is asked for more often than another. The pairs
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, offsets_of, owner_of, ranges
+from linkloom.llm.arrays import changes, first_of_each, offsets_of, owner_of, ranges, true_runs
 from linkloom.llm.tasks import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -46,13 +47,13 @@ _MATCH = f"{ROW_KEY_SCHEMA}, source_id BIGINT, source_hash BIGINT, start INT, en
 
 _NEIGHBOUR = {"other_context": "context", "other_id": "doc_id", "other_position": "position"}
 
-# Rows at the start of a sorted partition, and a copy of its last row, meet those of the others.
+# The rows that open a sorted partition follow a copy of the row that closes the one before.
 _INNER, _OPENING, _CLOSING = range(3)
 
 _EXCERPTS_AT_ONCE = 2000
 
-# From the words of some texts and their fingerprints: keys, contexts and places of anchors.
-Sampler = Callable[[Words, Fingerprints], Iterator[tuple[np.ndarray, np.ndarray, Selection]]]
+# From the words of some texts and their fingerprints: the keys and places of each band of anchors.
+Sampler = Callable[[Words, Fingerprints], Iterator[tuple[np.ndarray, Selection]]]
 # From the word hashes of aligned regions of two texts, and their offsets: the repeated spans.
 Verifier = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -67,11 +68,12 @@ def cut_repeats(documents: DataFrame, length: int, sample: Sampler, verify: Veri
         raise ValueError("The shortest passage to look for must have under 32,768 words")
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
     with temporary_tables(documents.sparkSession):
-        paired = pair_neighbours(_anchors(texts, sample))
+        paired = pair_neighbours(_anchors(texts, sample, length))
         refined = pair_neighbours(settle(_all_windows(texts, _shadowed(paired), length)))
         seeds = paired.unionByName(refined).where(F.col("other_id") != F.col("doc_id"))
         excerpts = settle(_excerpts(texts, _regions(seeds, length)))
-        findings = settle(_by_row(settle(_matches(texts, excerpts, verify))), result=True)
+        matches = settle(_matches(texts, excerpts, verify, length))
+        findings = settle(_by_row(matches), result=True)
 
     nothing = {"removed_spans": F.array(), "n_removed": F.lit(0), "source_ids": F.array()}
     marked = attach(documents, findings, **nothing, shares_passage=F.lit(False))
@@ -79,12 +81,6 @@ def cut_repeats(documents: DataFrame, length: int, sample: Sampler, verify: Veri
     return annotate(marked, "text STRING", _cut, *inputs)
 
 
-def context_of(hashes: Fingerprints, chosen: Selection, length: int) -> np.ndarray:
-    """Equal for anchors that have the same words around them, as far as their windows reach."""
-    words = hashes.between(chosen.first, chosen.last + length)
-    return (words + (chosen.position - chosen.first).view(np.uint64) * np.uint64(2)) | np.uint64(1)
-
-
 def pair_neighbours(anchors: DataFrame) -> DataFrame:
     """Sort anchors by key, context and document, and give each the one before it if keys agree.
 
@@ -94,16 +90,18 @@ def pair_neighbours(anchors: DataFrame) -> DataFrame:
     order = ["key", "context", "doc_id"]
     in_order = anchors.repartitionByRange(*order).sortWithinPartitions(*order, "position")
     schema = arrow_schema(_PAIRED)
-    paired = settle(in_order.mapInArrow(lambda rows: _pair_in_order(rows, schema), _PAIRED))
-
-    ends = paired.where(F.col("role") != _INNER)
-    earlier = Window.partitionBy("key").orderBy("context", "doc_id", "role")
-    closing = {
-        other: F.last(F.when(F.col("role") == _CLOSING, F.col(own)), True).over(earlier)
-        for other, own in _NEIGHBOUR.items()
-    }
-    stitched = ends.withColumns(closing).where(F.col("role") == _OPENING)
-    return paired.where(F.col("role") == _INNER).unionByName(stitched).drop("role")
+    paired = in_order.mapInArrow(lambda rows: _pair_in_order(rows, schema), _PAIRED)
+    paired = settle(paired.withColumn("part", F.spark_partition_id()))
+
+    # There is one closing row for each partition, so they fit in one task and in a broadcast.
+    closing = paired.where(F.col("role") == _CLOSING).select(
+        F.lead("part").over(Window.orderBy("part")).alias("part"),
+        "key",
+        *(F.col(own).alias(other) for other, own in _NEIGHBOUR.items()),
+    )
+    opening = paired.where(F.col("role") == _OPENING).drop(*_NEIGHBOUR)
+    stitched = opening.join(F.broadcast(closing), ["part", "key"], "left")
+    return paired.where(F.col("role") == _INNER).unionByName(stitched).drop("role", "part")
 
 
 def _pair_in_order(
@@ -131,16 +129,22 @@ def _pair_in_order(
         yield record_batch([*carried[-1:].columns, *[[None]] * 3, [_CLOSING]], schema)
 
 
-def _anchors(texts: DataFrame, sample: Sampler) -> DataFrame:
+def _anchors(texts: DataFrame, sample: Sampler, length: int) -> DataFrame:
     """Anchors, with `first` and `last` given as distances back from the position to save space."""
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(batch["text"], NON_SPACE)
-        for keys, contexts, chosen in sample(words, Fingerprints(words.hashes())):
+        hashes = Fingerprints(words.hashes())
+        for band, (keys, chosen) in enumerate(sample(words, hashes)):
             rows, places = words.locate(chosen.position)
-            hashes = keys.view(np.int64), contexts.view(np.int64)
-            distances = chosen.position - chosen.first, chosen.position - chosen.last
-            yield *hashes, batch["doc_id"].take(rows), places, *distances
+            to_first, to_last = chosen.position - chosen.first, chosen.position - chosen.last
+            contexts = hashes.between(chosen.first, chosen.last + length).view(np.int64)
+            contexts = (contexts + 2 * to_first) | 1
+            once = first_of_each(rows, contexts)
+            # Contexts on one band are enough to guarantee the exact repeats.
+            hashed = keys[once].view(np.int64), contexts[once] * (band == 0)
+            placed = (values[once] for values in (places, to_first, to_last))
+            yield *hashed, batch["doc_id"].take(rows[once]), *placed
 
     return scan(texts.drop("text_hash"), _ANCHOR, find)
 
@@ -221,31 +225,47 @@ def _excerpts(texts: DataFrame, regions: DataFrame) -> DataFrame:
     return scan(_with_requests(texts, regions), _EXCERPT, find)
 
 
-def _matches(texts: DataFrame, excerpts: DataFrame, verify: Verifier) -> DataFrame:
+def _matches(texts: DataFrame, excerpts: DataFrame, verify: Verifier, length: int) -> DataFrame:
     """Lay each excerpt beside the later document's own words, and keep what `verify` confirms."""
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(batch["text"], NON_SPACE)
         hashes = words.hashes()
+        is_confirmed = np.zeros(len(words), bool)
         all_rows, received = _requests(batch)
         for part in slices(received["excerpt"]):
             rows, sent = all_rows[part], received[part]
             theirs, start = Words(sent["excerpt"], NON_SPACE), sent["start"].to_numpy()
             lengths = np.clip(words.counts[rows] - start, 0, theirs.counts)
-            offsets = offsets_of(lengths)
-            first, after = verify(
-                hashes[ranges(words.offsets[rows] + start, lengths)],
-                theirs.hashes()[ranges(theirs.offsets[:-1], lengths)],
-                offsets,
-            )
-            region = owner_of(offsets, first)
-            source = [sent[name].take(region) for name in ("source_id", "source_hash")]
-            shift = start[region] - offsets[region]
-            yield *keys_at(batch, rows[region]), *source, first + shift, after + shift
+            ours, offsets = ranges(words.offsets[rows] + start, lengths), offsets_of(lengths)
+            beside = theirs.hashes()[ranges(theirs.offsets[:-1], lengths)]
+            first, after = verify(hashes[ours], beside, offsets)
+
+            is_confirmed[ranges(ours[first], after - first - length + 1)] = True
+            source = sent.select(["source_id", "source_hash"]).take(owner_of(offsets, first))
+            rows, starts = words.locate(ours[first])
+            yield *keys_at(batch, rows), *source.columns, starts, starts + after - first
+
+        first, after = _recurrences(words, Fingerprints(hashes), is_confirmed, length)
+        rows, starts = words.locate(first)
+        yield *keys_at(batch, rows), *[pa.nulls(len(rows))] * 2, starts, starts + after - first
 
     return scan(_with_requests(texts, excerpts), _MATCH, find)
 
 
+def _recurrences(
+    words: Words, hashes: Fingerprints, is_confirmed: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of words in which a text has one of its confirmed windows again."""
+    starts = words.window_starts(length)
+    windows = hashes.grams(length)[starts].view(np.int64) + words.rows()[starts]
+    is_known = pc.is_in(pa.array(windows), pa.array(windows[is_confirmed[starts]]))
+    recurs = np.zeros(len(words), bool)
+    recurs[starts] = is_known.to_numpy(zero_copy_only=False)
+    first, after = true_runs(recurs & ~is_confirmed, words.offsets)
+    return first, after + length - 1
+
+
 def _with_requests(texts: DataFrame, requests: DataFrame) -> DataFrame:
     """The texts that have requests, each with their list, which grows only with its own length."""
     listed = F.collect_list(F.struct(*requests.drop("doc_id").columns)).alias("requests")
@@ -260,7 +280,7 @@ def _requests(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
 
 def _by_row(matches: DataFrame) -> DataFrame:
     spans = merge_spans(matches, ROW_KEY, F.collect_set("source_id").alias("source_ids"))
-    sources = matches.select("source_id", "source_hash").toDF(*ROW_KEY)
+    sources = matches.select("source_id", "source_hash").dropna().toDF(*ROW_KEY)
     span = F.when(F.col("start").isNotNull(), F.struct("start", "end"))
     by_row = spans.unionByName(sources, allowMissingColumns=True).groupBy(*ROW_KEY)
     return by_row.agg(

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, depth, ranges
+from linkloom.llm.arrays import depth, first_of_each, ranges
 from linkloom.llm.key_filter import KeyFilter
 from linkloom.llm.tasks import (
     ROW_KEY,
@@ -243,7 +243,7 @@ def _sightings(texts: pa.Array, rules: Sequence[_Rule], reach: int) -> Iterator[
     mentions = [found._replace(row=row) for found, row in zip(mentions, rows.tolist())]
     entities = pa.array(map(_entity, mentions), pa.string())
     identity = (rows << 32) + entities.dictionary_encode().indices.to_numpy()
-    once = _first_of_each(identity)
+    once = first_of_each(identity)
     yield entities.take(once), *[pa.nulls(len(once))] * 3
 
     words = Words(texts.take(chosen), ALPHANUMERIC)
@@ -255,18 +255,13 @@ def _sightings(texts: pa.Array, rules: Sequence[_Rule], reach: int) -> Iterator[
     is_free = depth(first, after, len(words))[near] == 0
     near, mention = near[is_free], mention[is_free]
 
-    once = _first_of_each(identity[mention], hashes[near])
+    once = first_of_each(identity[mention], hashes[near])
     near, mention = near[once], mention[once]
     contexts = Fingerprints(hashes).between(left[mention], right[mention])
     keys = hashes[near].view(np.int64)
     yield entities.take(mention), words.strings(near), keys, contexts.view(np.int64)
 
 
-def _first_of_each(*columns: np.ndarray) -> np.ndarray:
-    order = np.lexsort(columns)
-    return order[changes(*(column[order] for column in columns))]
-
-
 def _document_counts(texts: DataFrame, wanted: KeyFilter) -> DataFrame:
     """In how many documents each wanted term occurs, counted within tasks before the shuffle."""
 

@@ -31,7 +31,7 @@ from linkloom.llm.arrays import (
     sums,
     true_runs,
 )
-from linkloom.llm.passages import context_of, cut_repeats
+from linkloom.llm.passages import cut_repeats
 from linkloom.llm.words import Fingerprints, Selection, Words
 
 
@@ -70,9 +70,7 @@ def cut_near_repeats(
     width = min_words - shingle_words + 1
     orders = permutations(bands * hashes_per_band).reshape(bands, -1)
 
-    def sample(
-        words: Words, hashes: Fingerprints
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, Selection]]:
+    def sample(words: Words, hashes: Fingerprints) -> Iterator[tuple[np.ndarray, Selection]]:
         places = words.window_starts(shingle_words)
         tokens = hashes.grams(shingle_words)[places]
         offsets = np.searchsorted(places, words.offsets)
@@ -83,10 +81,7 @@ def cut_near_repeats(
             keys = np.full(len(first), band, np.uint64)
             for node in nodes:
                 keys = mix(keys + tokens[node])
-            chosen = Selection(places[nodes[0]], places[first], places[last])
-            # Contexts on one band are enough to guarantee the exact repeats.
-            contexts = np.zeros_like(keys) if band else context_of(hashes, chosen, min_words)
-            yield keys, contexts, chosen
+            yield keys, Selection(places[nodes[0]], places[first], places[last])
 
     def verify(
         ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from linkloom.llm.arrays import true_runs
-from linkloom.llm.passages import context_of, cut_repeats
+from linkloom.llm.passages import cut_repeats
 from linkloom.llm.words import Fingerprints, Selection, Words
 
 
@@ -33,12 +33,10 @@ def cut_exact_repeats(documents: DataFrame, *, min_words: int = 50) -> DataFrame
         raise ValueError("min_words must be at least 1")
     head_words = (min_words + 1) // 2
 
-    def sample(
-        words: Words, hashes: Fingerprints
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, Selection]]:
+    def sample(words: Words, hashes: Fingerprints) -> Iterator[tuple[np.ndarray, Selection]]:
         heads = hashes.grams(head_words)
         chosen = words.minimisers(heads, head_words, min_words)
-        yield heads[chosen.position], context_of(hashes, chosen, min_words), chosen
+        yield heads[chosen.position], chosen
 
     def extend(
         ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray

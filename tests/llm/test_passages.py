@@ -78,6 +78,8 @@ def test_passages_go_and_odd_rows_stay(spark, cut_repeats):
         (4, f"{prose(9, 20)} {edited(long, [45, 100, 160])} {prose(10, 20)}"),
         (5, f"{prose(11, 40_000)} {fifty}"),
         *[(6, fifty)] * 2,
+        (7, "again and " * 100_000),
+        (8, "and again " * 150_000),
     ]
     rows = planted + odd_rows()
     table = documents(spark, rows, "start", "key", "n_removed", "source_id")
@@ -90,7 +92,8 @@ def test_passages_go_and_odd_rows_stay(spark, cut_repeats):
     assert [tuple(span.values()) for span in found[4]["removed_spans"]] == spans
     assert found[5]["removed_spans"] == [{"start": 40_000, "end": 40_050}]
     assert [row["text"] for row in result if row["doc_id"] == 6] == ["", ""]
-    others = [row for row in result if row["doc_id"] not in range(1, 7)]
+    assert (found[7]["n_removed"], found[8]["n_removed"]) == (0, 300_000)
+    others = [row for row in result if row["doc_id"] not in range(1, 9)]
     assert {(row["doc_id"], row["text"]) for row in others} == set(odd_rows())
     assert not any(row["shares_passage"] or row["n_removed"] for row in others)
 
