@@ -23,14 +23,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import changes, mix, offsets_of, permutations, ranges, sums
 from linkloom.llm.tasks import ROW_KEY, ROW_KEY_SCHEMA, Columns, attach, keyed_texts, scan, settle
 from linkloom.llm.words import NON_SPACE, Fingerprints, Words
 from linkloom.operators.components import weak_components
-from linkloom.operators.skew import SALT, find_hot_keys, lookup
+from linkloom.operators.skew import SALT, HotKeys, find_hot_keys, lookup
 from linkloom.scratch import temporary_tables
 
 _SKETCH = f"{ROW_KEY_SCHEMA}, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
@@ -61,17 +61,17 @@ def mark_near_copies(
     with temporary_tables(documents.sparkSession):
         sketches = settle(_sketches(texts, shingle_words, bands, rows_per_band))
         linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        first = F.min(F.struct(*ROW_KEY, "buckets")).alias("first")
-        sets = settle(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+        sets = _distinct_sets(linkable)
         names = sets.select("digest", F.col("doc_id").alias("dst"))
-        copies = lookup(linkable.select("digest", F.col("doc_id").alias("src")), names, "digest")
-        copies = copies.where(F.col("src") != F.col("dst")).select("src", "dst")
+        hot = find_hot_keys(sketches, "digest", "doc_id")
+        copies = lookup(linkable.select("digest", "doc_id"), names, "digest", hot=hot)
+        copies = copies.where(F.col("doc_id") != F.col("dst")).drop("digest").toDF("src", "dst")
 
         members = _bucket_members(sets)
-        shingles = settle(_shingles_of(texts, members, shingle_words))
+        shingles = settle(_shingles_of(texts, sets, members, shingle_words))
         components = _components(copies, members, shingles, least)
-        findings = sketches.select(*ROW_KEY, "n_shingles").distinct()
-        findings = settle(_with_component(findings, "doc_id", components), result=True)
+        findings = _with_component(sketches.select(*ROW_KEY, "n_shingles"), components, hot)
+        findings = settle(findings.distinct(), result=True)
     marked = attach(documents, findings.withColumnRenamed("component", "component_id"))
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -121,72 +121,84 @@ def _sketches(texts: DataFrame, shingle_words: int, bands: int, rows_per_band: i
     return scan(texts, _SKETCH, sketch)
 
 
-def _node() -> Column:
-    """A distinct set is known by the row key of the document that represents it."""
-    return F.struct(*ROW_KEY).alias("node")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set once, with a `node` number and the row key of the first document that has it."""
+    first = F.min(F.struct(*ROW_KEY, "buckets")).alias("first")
+    node = F.monotonically_increasing_id().alias("node")
+    return settle(sketches.groupBy("digest").agg(first).select(node, "digest", "first.*"))
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` that has several, with the bucket's first, its `pivot`."""
-    entries = sets.select(_node(), F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    hot = find_hot_keys(entries, "bucket")
-    members = settle(lookup(entries, shared, "bucket", hot=hot))
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    return settle(lookup(members, pivots, "bucket", hot=hot))
+    entries = sets.select("node", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*"), F.min("node"))
+    shared = buckets.toDF("bucket", "count", "pivot").where(F.col("count") > 1)
+    return settle(lookup(entries, shared, "bucket"))
 
 
-def _shingles_of(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """The full `shingles` of just the nodes that share a bucket."""
+def _shingles_of(
+    texts: DataFrame, sets: DataFrame, members: DataFrame, shingle_words: int
+) -> DataFrame:
+    """The `doc_id` and full `shingles` of just the nodes that share a bucket."""
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
         shingles, offsets = shingle_sets(batch["text"], shingle_words)
-        yield batch["node"], pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+        lists = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+        yield batch["node"], batch["doc_id"], lists
 
-    wanted = texts.select(_node(), "text").join(members.select("node").distinct(), "node", "semi")
-    schema = f"node {wanted.dtypes[0][1]}, shingles ARRAY<BIGINT>"
-    return scan(wanted.dropDuplicates(["node"]), schema, find)
+    row = F.struct(*ROW_KEY).alias("row")
+    wanted = sets.join(members, "node", "semi").select(row, "node")
+    found = texts.select(row, "text").join(wanted, "row").dropDuplicates(["row"])
+    schema = "node BIGINT, doc_id BIGINT, shingles ARRAY<BIGINT>"
+    return scan(found.select("node", "row.doc_id", "text"), schema, find)
 
 
 def _components(
     copies: DataFrame, members: DataFrame, shingles: DataFrame, least: Fraction
 ) -> DataFrame:
     """The `component` of each id (`page`) that has a link."""
-    compared = _compare(members.select("node", "pivot"), shingles, least)
-    failed = compared.where(~F.col("similar")).toDF("pivot", "node", "similar")
+    hot = find_hot_keys(members, "pivot", "bucket")
+    first = _compare(_in_order(members.select("node", "pivot")), shingles, least, hot)
+    failed = first.where(~F.col("similar")).select("a", "b").toDF("pivot", "node")
     crowded = members.where(F.col("count") > 2)
     unsettled = crowded.join(failed, ["pivot", "node"], "semi").select("bucket").distinct()
-    doubtful = lookup(crowded, unsettled, "bucket", "semi").select("node").distinct()
+    doubtful = lookup(crowded, unsettled, "bucket", "semi", hot).select("node")
     prefixes = _rare_shingles(shingles.join(doubtful, "node", "semi"), least)
 
-    compared = compared.union(_compare(_typical_pairs(prefixes), shingles, least, compared))
-    components = settle(weak_components(settle(copies.union(_links(compared)))))
+    def compare_new(pairs: DataFrame, done: DataFrame) -> DataFrame:
+        pairs = settle(_in_order(pairs).join(done, ["a", "b"], "anti"))
+        if pairs.isEmpty():
+            return done.limit(0)
+        return _compare(pairs, shingles, least, find_hot_keys(pairs, "a", "b"))
+
+    hot = find_hot_keys(prefixes, "shingle", "doc_id")
+    compared = first.union(compare_new(_typical_pairs(prefixes, hot), first))
+    components = weak_components(settle(copies.union(_links(compared))))
 
-    placed = settle(_with_component(prefixes, "node.doc_id", components))
-    late = _links(_compare(_remaining_pairs(placed), shingles, least, compared))
+    placed = settle(_with_component(prefixes, components, hot))
+    late = _links(compare_new(_remaining_pairs(placed, hot), compared))
     if late.isEmpty():
         return components
-    return weak_components(settle(late.union(components.select("page", "component"))))
+    return weak_components(late.union(components.select("page", "component")))
 
 
-def _compare(
-    pairs: DataFrame, shingles: DataFrame, least: Fraction, done: DataFrame | None = None
-) -> DataFrame:
-    """Whether the full sets of nodes `a` < `b` are `similar`, for the pairs not yet `done`."""
-    pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b"))
-    pairs = pairs.where(F.col("a") != F.col("b")).distinct()
-    pairs = settle(pairs if done is None else pairs.join(done, ["a", "b"], "anti"))
-    hot = find_hot_keys(pairs, "a", "b")
-    for end in ("b", "a"):
-        pairs = lookup(pairs, shingles.toDF(end, f"of_{end}"), end, hot=hot)
+def _in_order(pairs: DataFrame) -> DataFrame:
+    ends = F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")
+    return pairs.select(*ends).where(F.col("a") != F.col("b")).distinct()
+
+
+def _compare(pairs: DataFrame, shingles: DataFrame, least: Fraction, hot: HotKeys) -> DataFrame:
+    """Whether the full sets of nodes `a` < `b`, with the ids `src` and `dst`, are `similar`."""
+    for end, doc_id in ("b", "dst"), ("a", "src"):
+        pairs = lookup(pairs, shingles.toDF(end, doc_id, f"of_{end}"), end, hot=hot)
     common = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
     both = F.size("of_a").cast("bigint") + F.size("of_b")
     similar = common * (least.numerator + least.denominator) >= both * least.numerator
-    return settle(pairs.select("a", "b", similar.alias("similar")))
+    return settle(pairs.select("a", "b", "src", "dst", similar.alias("similar")))
 
 
 def _links(compared: DataFrame) -> DataFrame:
-    return compared.where("similar").select("a.doc_id", "b.doc_id").toDF("src", "dst")
+    return compared.where("similar").select("src", "dst")
 
 
 def _rare_shingles(shingles: DataFrame, least: Fraction) -> DataFrame:
@@ -196,7 +208,7 @@ def _rare_shingles(shingles: DataFrame, least: Fraction) -> DataFrame:
     bounds the other set's size by `reach`. The smaller of two such sets has `size <= reach`.
     """
     entries = settle(shingles).select(
-        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "node", "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     shared = entries.groupBy("shingle").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
@@ -206,21 +218,21 @@ def _rare_shingles(shingles: DataFrame, least: Fraction) -> DataFrame:
     total = least.numerator + least.denominator
     reach = F.expr(f"remaining * {total} div {least.numerator}") - F.col("size")
     is_rare = F.col("remaining") <= reach
-    return settle(placed.where(is_rare).select("shingle", "node", "size", reach.alias("reach")))
+    return settle(placed.where(is_rare).withColumn("reach", reach).drop("count", "remaining"))
 
 
-def _typical_pairs(prefixes: DataFrame) -> DataFrame:
+def _typical_pairs(prefixes: DataFrame, hot: HotKeys) -> DataFrame:
     """Each node with the one that has the least of its own, under each of its rare shingles."""
     slack = (F.col("reach") / F.col("size")).alias("slack")
     typical = prefixes.groupBy("shingle").agg(
         F.max(F.struct(slack, "node", "size", "reach")).alias("other")
     )
     fits = (F.col("other.size") <= F.col("reach")) & (F.col("size") <= F.col("other.reach"))
-    pairs = lookup(prefixes, typical, "shingle").where(fits)
+    pairs = lookup(prefixes, typical, "shingle", hot=hot).where(fits)
     return pairs.select("node", F.col("other.node").alias("other"))
 
 
-def _remaining_pairs(placed: DataFrame) -> DataFrame:
+def _remaining_pairs(placed: DataFrame, hot: HotKeys) -> DataFrame:
     """All pairs from different components that their rare shingles and sizes allow.
 
     Components meet before their members do, so pairs within one are never formed.
@@ -232,7 +244,6 @@ def _remaining_pairs(placed: DataFrame) -> DataFrame:
 
     largest_partner = F.least("reach", "size")
     groups = placed.groupBy("shingle", "component").agg(F.max(largest_partner).alias("most"))
-    hot = find_hot_keys(placed, "shingle")
     meetings = lookup(groups, smaller.select(*cell).distinct(), "shingle", hot=hot).where(
         (F.col("component") != F.col("other_component")) & (F.col("other_size") <= F.col("most"))
     )
@@ -244,7 +255,7 @@ def _remaining_pairs(placed: DataFrame) -> DataFrame:
     return pairs.where(F.col("size") <= F.col("other_reach")).select("node", "other")
 
 
-def _with_component(rows: DataFrame, doc_id: str, components: DataFrame) -> DataFrame:
-    known = components.select("page", F.col("component").alias("found"))
-    joined = lookup(rows.withColumn("page", F.col(doc_id)), known, "page", "left")
-    return joined.withColumn("component", F.coalesce("found", "page")).drop("page", "found")
+def _with_component(rows: DataFrame, components: DataFrame, hot: HotKeys) -> DataFrame:
+    known = components.select(F.col("page").alias("doc_id"), "component")
+    joined = lookup(rows, known, "doc_id", "left", hot)
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
