@@ -5,6 +5,9 @@ that the caller lists. The corpus then tells how much each nearby term reveals.
 of `N` documents carries `log(N / n(e))` of information, and a term shares
 `log(N * n(e, t) / (n(e) * n(t)))` with it: their pointwise mutual information. The ratio of the two
 is the term's disclosure. It is 1 for a term that is only ever found beside the entity.
+
+Beside an entity, any revealing term is hidden: it would lead to another copy of the passage. Away
+from entities, only terms are hidden that keep their company in several different surroundings.
 """
 
 import re
@@ -39,6 +42,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 NAME, REMOVED, GENERALISED = "name", "term", "hint"
 KINDS = (*BASE_KINDS, NAME, REMOVED, GENERALISED)
 
+# A term is beside an entity if it is within this many words of it.
+REACH = 10
+
+_SPAN = f"{ROW_KEY_SCHEMA}, kind STRING, start BIGINT, end BIGINT, term STRING, is_beside BOOLEAN"
+
 
 def _digits(found: re.Match) -> list[int]:
     return [int(character) for character in found[0] if character.isdigit()]
@@ -93,13 +101,14 @@ class _Mention(NamedTuple):
 
 
 def learn_disclosure(
-    documents: DataFrame, *, names: Sequence[str] = (), reach: int = 10, min_contexts: int = 2
+    documents: DataFrame, *, names: Sequence[str] = (), reach: int = REACH, min_contexts: int = 2
 ) -> DataFrame:
     """The `term`, its hash `key` and its greatest `disclosure` of any entity, from all documents.
 
-    A term and an entity occur together in a document if they are within `reach` words. That must
-    happen in `min_contexts` different surroundings, since one sighting, however often it is copied,
-    shows no association. Every row counts as a document, also if it is repeated or empty.
+    A term and an entity occur together in a document if they are within `reach` words.
+    `lone_disclosure` counts only entities with which that happens in `min_contexts` different
+    surroundings, and is null without any: one sighting, however often it is copied, does not make
+    a term stand for an entity. Every row counts as a document, also if it is repeated or empty.
     """
     rules = _rules(names)
     texts = documents.select(whole_text().alias("text"))
@@ -109,8 +118,7 @@ def learn_disclosure(
         counts = sightings.groupBy("entity", "term", "key").agg(
             F.count("*").alias("n_both"), F.count_distinct("context").alias("contexts")
         )
-        is_entity = F.col("term").isNull()
-        counts = settle(counts.where(is_entity | (F.col("contexts") >= min_contexts)))
+        counts, is_entity = settle(counts), F.col("term").isNull()
         entities = counts.where(is_entity).select("entity", F.col("n_both").alias("n_entity"))
         pairs = counts.where(~is_entity)
 
@@ -119,8 +127,12 @@ def learn_disclosure(
         total = float(documents.count())
         information = F.log(total / F.col("n_entity"))
         shared = information + F.log(F.col("n_both") / F.col("n_term"))
-        disclosure = F.max(F.try_divide(shared, information)).alias("disclosure")
-        return settle(pairs.groupBy("term", "key").agg(disclosure).dropna(), result=True)
+        ratio = F.try_divide(shared, information)
+        by_term = pairs.groupBy("term", "key").agg(
+            F.max(ratio).alias("disclosure"),
+            F.max(F.when(F.col("contexts") >= min_contexts, ratio)).alias("lone_disclosure"),
+        )
+        return settle(by_term, result=True)
 
 
 def find_personal_data(
@@ -128,14 +140,16 @@ def find_personal_data(
     disclosure: DataFrame | None = None,
     *,
     names: Sequence[str] = (),
+    reach: int = REACH,
     generalise_from: float = 0.8,
     remove_from: float = 0.95,
 ) -> DataFrame:
     """Add `spans` of `kind`, `start` and `end` (code points, end exclusive), by start, then kind.
 
-    They hold every entity, and every other occurrence of a revealing term: as kind `term` from a
-    disclosure of `remove_from`, and as `hint` from `generalise_from`. Spans of different kinds of
-    entity may overlap. `disclosure` is learned from these documents unless it is given.
+    They hold every entity and every revealing term: as kind `term` from a disclosure of
+    `remove_from`, and as `hint` from `generalise_from`. Further than `reach` words from an entity,
+    a term's `lone_disclosure` counts. Spans of different kinds of entity may overlap. The table
+    `disclosure` is learned from these documents unless it is given.
 
     Null and empty texts have no spans. Each row gets the spans of its own whole text, whatever its
     id. A column called `spans` is replaced, and an empty table stays empty.
@@ -143,17 +157,17 @@ def find_personal_data(
     rules = _rules(names)
     with temporary_tables(documents.sparkSession):
         if disclosure is None:
-            disclosure = learn_disclosure(documents, names=names)
-        verdict = F.when(F.col("disclosure") >= remove_from, REMOVED).otherwise(GENERALISED)
+            disclosure = learn_disclosure(documents, names=names, reach=reach)
         risky = disclosure.where(F.col("disclosure") >= generalise_from)
-        wanted = KeyFilter(risky, "key")
-
-        schema = f"{ROW_KEY_SCHEMA}, kind STRING, start BIGINT, end BIGINT, term STRING"
-        found = scan(keyed_texts(documents), schema, lambda batch: _spans(batch, rules, wanted))
+        wanted = KeyFilter(risky.where(F.col("lone_disclosure") >= generalise_from), "key")
+        found = scan(keyed_texts(documents), _SPAN, lambda rows: _spans(rows, rules, wanted, reach))
         found = settle(found)
-        suspects = found.where(F.col("kind").isNull()).drop("kind")
-        terms = lookup(suspects, risky.select("term", verdict.alias("kind")), "term")
-        spans = found.where(F.col("kind").isNotNull()).unionByName(terms)
+
+        risk = F.when(F.col("is_beside"), F.col("disclosure")).otherwise(F.col("lone_disclosure"))
+        verdict = F.when(risk >= remove_from, REMOVED).when(risk >= generalise_from, GENERALISED)
+        suspects = found.where(F.col("kind").isNull())
+        terms = lookup(suspects, risky, "term").withColumn("kind", verdict).select(found.columns)
+        spans = found.union(terms).where(F.col("kind").isNotNull())
 
         order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
         in_order = F.sort_array(F.collect_set(F.struct("start", order, "end", "kind")))
@@ -220,18 +234,19 @@ def _entity(mention: _Mention) -> str:
     return f"{mention.kind}:{value}"
 
 
-def _overlapped(
-    words: Words, positions: np.ndarray, mentions: list[_Mention]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each mention, the half-open range of the words at `positions` that it touches."""
+def _surroundings(
+    words: Words, mentions: list[_Mention], reach: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The half-open range of words around each mention, and which words no mention touches."""
     places = np.array([(found.row, found.start, found.end) for found in mentions], np.int64)
     rows, starts, ends = places.reshape(-1, 3).T
-    word_rows = words.locate(positions)[0] << 32
-    word_starts, word_ends = words.code_points(positions)
-    return (
-        np.searchsorted(word_rows + word_ends, (rows << 32) + starts, side="right"),
-        np.searchsorted(word_rows + word_starts, (rows << 32) + ends),
-    )
+    word_rows = words.rows() << 32
+    word_starts, word_ends = words.code_points(np.arange(len(words)))
+    first = np.searchsorted(word_rows + word_ends, (rows << 32) + starts, side="right")
+    after = np.searchsorted(word_rows + word_starts, (rows << 32) + ends)
+    left = np.maximum(first - reach, words.offsets[rows])
+    right = np.minimum(after + reach, words.offsets[rows + 1])
+    return left, right, depth(first, after, len(words)) == 0
 
 
 def _sightings(texts: pa.Array, rules: Sequence[_Rule], reach: int) -> Iterator[Columns]:
@@ -248,12 +263,9 @@ def _sightings(texts: pa.Array, rules: Sequence[_Rule], reach: int) -> Iterator[
 
     words = Words(texts.take(chosen), ALPHANUMERIC)
     hashes = words.hashes()
-    first, after = _overlapped(words, np.arange(len(words)), mentions)
-    left = np.maximum(first - reach, words.offsets[rows])
-    right = np.minimum(after + reach, words.offsets[rows + 1])
+    left, right, is_free = _surroundings(words, mentions, reach)
     near, mention = ranges(left, right - left), np.repeat(np.arange(len(rows)), right - left)
-    is_free = depth(first, after, len(words))[near] == 0
-    near, mention = near[is_free], mention[is_free]
+    near, mention = near[is_free[near]], mention[is_free[near]]
 
     once = first_of_each(identity[mention], hashes[near])
     near, mention = near[once], mention[once]
@@ -277,16 +289,19 @@ def _document_counts(texts: DataFrame, wanted: KeyFilter) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("n_term").alias("n_term"))
 
 
-def _spans(batch: pa.RecordBatch, rules: Sequence[_Rule], wanted: KeyFilter) -> Iterator[Columns]:
-    """The spans of entities, and those of other words that may be revealing terms."""
+def _spans(
+    batch: pa.RecordBatch, rules: Sequence[_Rule], wanted: KeyFilter, reach: int
+) -> Iterator[Columns]:
+    """The spans of entities, of the words beside them, and of `wanted` words anywhere."""
     mentions = _mentions(batch["text"], rules)
     if mentions:
         rows, kinds, starts, ends, _ = zip(*mentions)
-        yield *keys_at(batch, np.array(rows)), kinds, starts, ends, pa.nulls(len(rows))
+        yield *keys_at(batch, np.array(rows)), kinds, starts, ends, *[pa.nulls(len(rows))] * 2
 
     words = Words(batch["text"], ALPHANUMERIC)
-    found = wanted.passing(words.hashes())
-    if len(found):
-        found = found[depth(*_overlapped(words, found, mentions), len(found)) == 0]
-        keys = keys_at(batch, words.locate(found)[0])
-        yield *keys, pa.nulls(len(found)), *words.code_points(found), words.strings(found)
+    left, right, is_free = _surroundings(words, mentions, reach)
+    is_beside = depth(left, right, len(words)) > 0
+    found = np.union1d(np.flatnonzero(is_beside), wanted.passing(words.hashes()))
+    found = found[is_free[found]]
+    keys, places = keys_at(batch, words.locate(found)[0]), words.code_points(found)
+    yield *keys, pa.nulls(len(found)), *places, words.strings(found), is_beside[found]

@@ -47,37 +47,40 @@ def test_entities_are_the_matches_of_the_plain_patterns(text):
     assert [(found.kind, found.start, found.end) for found in mentions] == expected
 
 
+COMMON = f"the ask or and room copied 1 300 é 😀 {prose('common', 9)}"
 ROWS = [
-    *((n, f"the {prose(n, 3)} Quill 4711 ann@example.org {prose(-n, 3)}") for n in range(1, 9)),
+    *((n, f"the {COMMON.split()[-n]} Quill 4711 ann@example.org") for n in range(1, 9)),
     (10, "😀 ask QUILL, or Quill@example.net"),
     *((n, f"the room 4711 {prose(n, 5)}") for n in range(11, 15)),
-    *((n, "one sighting, copied: 10.0.0.1") for n in range(20, 25)),
+    *((n, "the Burrow, copied: 10.0.0.1") for n in range(20, 29)),
     (30, "+4242 4242 4242 and 300.1.1.1, Dr. Vole"),
-    (31, "7" * 100_000 + "a" * 100_000 + "@ 1.1 é bo@example.org"),
-    *((n, f"the {prose(n, 12)}") for n in range(100, 300)),
+    (31, "7" * 100_000 + "a" * 100_000 + f"@ 1.1 {COMMON} bo@example.org"),
+    *((n, f"{COMMON} {prose(n, 12)}") for n in range(100, 300)),
+    (300, "a burrow, seen with an address in just one passage"),
     *odd_rows(),
 ]
 
 
 def test_disclosure_is_shared_information_over_the_entitys_own(spark):
-    learned = learn_disclosure(documents(spark, ROWS)).select("term", "disclosure").collect()
-    information = math.log(len(ROWS) / 8)
-    sightings = {"quill": 9, "4711": 12, "the": 212}
-    expected = {term: math.log(len(ROWS) / n) / information for term, n in sightings.items()}
-    assert dict(learned) == pytest.approx(expected)
+    learned = {row.term: row[2:] for row in learn_disclosure(documents(spark, ROWS)).collect()}
+    for term, sightings in {"quill": 9, "4711": 12, "the": 222}.items():
+        expected = math.log(len(ROWS) / sightings) / math.log(len(ROWS) / 8)
+        assert learned[term][1] == pytest.approx(expected)
+    expected = math.log(len(ROWS) / 10) / math.log(len(ROWS) / 9)
+    assert learned["burrow"] == (pytest.approx(expected), None)
 
 
 def test_entities_and_the_terms_that_reveal_them_are_hidden(spark, as_if_large):
     table = documents(spark, ROWS, "spans", "kind", "term")
     result = collected(sanitise(find_personal_data(table, names=["dr. vole"])), ROWS)
     found = {row["doc_id"]: row for row in result}
-    assert found[1]["text"] == f"the {prose(1, 3)}  [NUMBER] [EMAIL] {prose(-1, 3)}"
+    assert found[1]["text"] == f"the {COMMON.split()[-1]}  [NUMBER] [EMAIL]"
     assert found[10]["text"] == "😀 ask , or [EMAIL]"
     assert found[10]["spans"][0] == {"start": 6, "end": 11, "kind": "term"}
     assert found[11]["text"].startswith("the room [NUMBER] ")
-    assert found[20]["text"] == "one sighting, copied: [IP]"
+    assert found[20]["text"] == "the , copied: [IP]"
     assert [span["kind"] for span in found[30]["spans"]] == ["phone", "card", "name"]
     assert found[30]["text"] == "[PHONE] and 300.1.1.1, [NAME]"
-    assert found[31]["text"].endswith("a@ 1.1 é [EMAIL]")
+    assert found[31]["text"].endswith(f"a@ 1.1 {COMMON} [EMAIL]")
     clean = {(row["doc_id"], row["text"]) for row in result if not row["spans"]}
     assert clean == {row for row in ROWS if row[0] not in range(100)}
