@@ -6,6 +6,7 @@ and a task remembers the ids of the short ones.
 """
 
 from array import array
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from linkloom.llm.arrays import offsets_of, sums
+from linkloom.llm.arrays import changes, offsets_of, sums
 from linkloom.llm.tasks import Columns, annotate, whole_text
 from linkloom.llm.viterbi import Memo, StreamingViterbi
 from linkloom.llm.words import overlapping, string_array, text_bytes
@@ -28,22 +30,25 @@ _LONGEST_REMEMBERED = 64
 
 
 class Encoder:
-    """Texts to ids. Pieces are written with plain spaces here."""
+    """Texts to ids. Pieces are written with plain spaces here.
+
+    Characters outside the vocabulary become their `byte_ids`. Without those, each run of them
+    becomes one `unknown_id`.
+    """
 
     def __init__(
         self,
+        normalise: Callable[[pa.Array], pa.Array],
         search: StreamingViterbi,
         ids: dict[str, int],
-        byte_ids: list[int],
-        *,
-        leading_space: bool,
-        squeeze_spaces: bool,
+        byte_ids: dict[int, int],
+        unknown_id: int,
     ):
+        self._normalise = normalise
         self._search = search
         self._ids = ids
         self._byte_ids = byte_ids
-        self._leading_space = leading_space
-        self._squeeze_spaces = squeeze_spaces
+        self._unknown_id = unknown_id
         self._remembered = Memo(self._encode_part)
         # By the second byte and the first: whether a piece or a character can hold them in a row.
         self._joinable = np.zeros((256, 256), bool)
@@ -52,7 +57,7 @@ class Encoder:
             self._joinable[second, first] = True
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = text_bytes(self._normalised(texts))
+        data, offsets = text_bytes(self._normalise(texts))
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:] = ~self._joinable.take(overlapping(data, "<u2"))
         cuts[offsets] = True
@@ -66,17 +71,12 @@ class Encoder:
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         distinct = _lists(np.frombuffer(b"".join(encoded), np.int32), sizes)
         counts = sums(sizes[parts.indices.to_numpy()], np.searchsorted(cuts, offsets))
-        return _lists(distinct.take(parts.indices).flatten(), counts)
-
-    def _normalised(self, texts: pa.Array) -> pa.Array:
-        if self._squeeze_spaces:
-            texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
-            texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
-        texts = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.string())
-        if self._leading_space:
-            prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
-            texts = pc.binary_join_element_wise(prefixes, texts, "")
-        return texts
+        ids = distinct.take(parts.indices).flatten().to_numpy()
+        if not self._byte_ids:
+            rows = np.repeat(np.arange(len(counts)), counts)
+            stays = (ids != self._unknown_id) | changes(ids, rows)
+            ids, counts = ids[stays], sums(stays, offsets_of(counts))
+        return _lists(ids, counts)
 
     def _encode_part(self, part: str) -> bytes:
         ids = array("i")
@@ -84,7 +84,7 @@ class Encoder:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
-                ids.extend(self._byte_ids[value] for value in piece.encode())
+                ids.extend(self._byte_ids.get(value, self._unknown_id) for value in piece.encode())
         return ids.tobytes()
 
 
@@ -111,42 +111,38 @@ class Decoder:
 
 
 def load_model(path: str) -> tuple[Encoder, Decoder]:
-    """Read a BPE or unigram model file with byte fallback. Only the submitting machine needs it.
+    """Read a BPE or unigram model file. Only the submitting machine needs it.
 
-    Models that would need more for the right ids, such as Unicode normalisation, are refused.
+    Models that would need more for the right ids, such as user-defined pieces, are refused.
     """
     model = model_format.ModelProto.FromString(Path(path).read_bytes())
     kind, trained, rules = model.SentencePiece, model.trainer_spec, model.normalizer_spec
     if (
         trained.model_type not in (trained.BPE, trained.UNIGRAM)
-        or not (trained.byte_fallback and rules.escape_whitespaces)
+        or not rules.escape_whitespaces
         or trained.treat_whitespace_as_suffix
-        or rules.precompiled_charsmap
+        or model.denormalizer_spec.precompiled_charsmap
         or any(entry.type in (kind.USER_DEFINED, kind.UNUSED) for entry in model.pieces)
     ):
-        raise ValueError(f"{path} is not a plain BPE or unigram model with byte fallback")
+        raise ValueError(f"{path} is not a plain BPE or unigram model")
 
-    ids, scores, byte_ids, surfaces, openings = {}, {}, [0] * 256, [], []
+    ids, scores, byte_ids, surfaces, openings = {}, {}, {}, [], []
+    hides_first_space = rules.add_dummy_prefix or rules.remove_extra_whitespaces
     for number, entry in enumerate(model.pieces):
         surface = opening = trained.unk_surface.encode() if entry.type == kind.UNKNOWN else b""
         if entry.type == kind.NORMAL:
             piece = entry.piece.replace(SPACE_MARK, " ")
             ids[piece], scores[piece] = number, entry.score
             surface = piece.encode()
-            opening = surface.removeprefix(b" ") if rules.add_dummy_prefix else surface
+            opening = surface.removeprefix(b" ") if hides_first_space else surface
         elif entry.type == kind.BYTE:
             surface = opening = bytes([int(entry.piece.strip("<>"), 16)])
             byte_ids[surface[0]] = number
         surfaces.append(surface)
         openings.append(opening)
 
-    encoder = Encoder(
-        StreamingViterbi(scores, merges=trained.model_type == trained.BPE),
-        ids,
-        byte_ids,
-        leading_space=rules.add_dummy_prefix,
-        squeeze_spaces=rules.remove_extra_whitespaces,
-    )
+    search = StreamingViterbi(scores, merges=trained.model_type == trained.BPE)
+    encoder = Encoder(_normaliser(model), search, ids, byte_ids, trained.unk_id)
     return encoder, Decoder(surfaces, openings, trained.unk_id)
 
 
@@ -154,8 +150,9 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
     """Add `ids`, `n_tokens` and `round_trip` (whether decoding the ids gives the text back).
 
     Null and empty texts have no ids, and no start or end marks are added. A literal U+2581 comes
-    back as a space. Of equally good paths, the one whose last piece is longest wins. The ids depend
-    on the whole text alone; other columns pass through unless they have one of the new names.
+    back as a space, and what the model normalises or has no id for does not come back either.
+    Of equally good paths, the one whose last piece is longest wins. The ids depend on the whole
+    text alone; other columns pass through unless they have one of the new names.
     """
     encode, decode = load_model(model_path)
 
@@ -178,5 +175,35 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     return annotate(rows, "text STRING", lambda lists: [decode(lists)], ids)
 
 
+def _normaliser(model: model_format.ModelProto) -> Callable[[pa.Array], pa.Array]:
+    """What the model does to texts before it splits them.
+
+    A table of character rules, such as NFKC, is applied by `sentencepiece`. Only for such a model
+    do the executors need that package.
+    """
+    rules = model.normalizer_spec
+    squeeze_spaces, leading_space = rules.remove_extra_whitespaces, rules.add_dummy_prefix
+    if rules.precompiled_charsmap:
+        processor = SentencePieceProcessor(model_proto=model.SerializeToString())
+
+        def by_table(texts: pa.Array) -> pa.Array:
+            marked = pa.array(map(processor.normalize, texts.to_pylist()), pa.string())
+            return pc.replace_substring(marked, SPACE_MARK, " ")
+
+        return by_table
+
+    def spaces_only(texts: pa.Array) -> pa.Array:
+        if squeeze_spaces:
+            texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
+            texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.string())
+        if leading_space:
+            prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
+            texts = pc.binary_join_element_wise(prefixes, texts, "")
+        return texts
+
+    return spaces_only
+
+
 def _lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts), values)

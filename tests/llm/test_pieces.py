@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from linkloom.llm.pieces import decode_ids, encode_texts, load_model
@@ -17,9 +17,10 @@ from tests.llm.corpus import collected, documents, odd_rows, prose
 TEXTS = st.lists(st.text(max_size=30) | st.text("aeinst  ▁-=.\n\ré", max_size=150), min_size=1)
 
 
-def changed_model(folder: Path, change) -> str:
+def changed_model(folder: Path, *changes) -> str:
     model = model_format.ModelProto.FromString(Path(piece_model_path()).read_bytes())
-    change(model)
+    for change in changes:
+        change(model)
     (folder / "changed.model").write_bytes(model.SerializeToString())
     return str(folder / "changed.model")
 
@@ -32,11 +33,30 @@ def as_unigram(model):
         entry.score = -1 - number % 13 / 4
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+def with_nfkc(model):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    rules = model_format.ModelProto.FromString(rules).normalizer_spec
+    model.normalizer_spec.precompiled_charsmap = rules.precompiled_charsmap
+
+
+def without_bytes(model):
+    model.trainer_spec.byte_fallback = False
+    others = [entry for entry in model.pieces if entry.type != entry.BYTE]
+    model.ClearField("pieces")
+    model.pieces.extend(others)
+
+
+MODELS = {
+    "bpe": [],
+    "unigram": [as_unigram],
+    "bpe without bytes": [without_bytes],
+    "normalising unigram without bytes": [as_unigram, with_nfkc, without_bytes],
+}
+
+
+@pytest.fixture(scope="module", params=MODELS)
 def codecs(request, tmp_path_factory):
-    path = piece_model_path()
-    if request.param == "unigram":
-        path = changed_model(tmp_path_factory.mktemp("model"), as_unigram)
+    path = changed_model(tmp_path_factory.mktemp("model"), *MODELS[request.param])
     return *load_model(path), SentencePieceProcessor(model_file=path)
 
 
@@ -65,6 +85,16 @@ def test_a_table_is_encoded_whole_and_decoded_back(spark):
         assert row["n_tokens"] == len(row["ids"])
 
 
+def test_a_normalising_model_without_bytes_runs_on_executors(spark, tmp_path):
+    path = changed_model(tmp_path, with_nfkc, without_bytes)
+    rows = [*enumerate(["plain", "ﬁne Ｗide", "a 𓀀𓀁", "𓀀𓀁 b"]), *odd_rows()]
+    library = SentencePieceProcessor(model_file=path)
+    for row in collected(encode_texts(documents(spark, rows), path), rows):
+        text = row["text"] or ""
+        assert row["ids"] == library.encode(text)
+        assert row["round_trip"] == (library.decode(row["ids"]) == text)
+
+
 def test_odd_ids_have_a_defined_text(spark):
     library = SentencePieceProcessor(model_file=piece_model_path())
     hello, lone_byte = library.encode("Hello there"), library.piece_to_id("<0xC3>")
@@ -80,8 +110,8 @@ def test_a_literal_space_mark_does_not_come_back():
 
 
 def test_a_model_that_would_get_wrong_ids_is_refused(tmp_path):
-    def normalising(model):
-        model.normalizer_spec.precompiled_charsmap = b"rules"
+    def with_fixed_piece(model):
+        model.pieces.add(piece="<mask>", type=model.SentencePiece.USER_DEFINED)
 
     with pytest.raises(ValueError, match="not a plain"):
-        load_model(changed_model(tmp_path, normalising))
+        load_model(changed_model(tmp_path, with_fixed_piece))
