@@ -58,7 +58,8 @@ def cut_near_repeats(
     least `threshold` with such a window there. Overlapping ones unite into a passage, which is
     trimmed to its outermost shared shingles and cut if it still has `min_words` words. Exact
     repeats are always found. A lone window of similarity `s` shares a signature with probability
-    `1 - (1 - s^hashes_per_band)^bands`, and a longer passage has many such chances.
+    `1 - (1 - s^hashes_per_band)^bands`, and a longer passage has many such chances. Of the
+    documents with a signature, each is compared with its neighbour and then with the earliest.
 
     Adds the columns of `passages.cut_repeats`. Words are split at ASCII white space and compared
     without case (A-Z). Null, empty and shorter texts, and rows with a null id, stay as they are.
@@ -96,7 +97,7 @@ def cut_near_repeats(
         long_enough = ends - starts >= min_words
         return starts[long_enough], ends[long_enough]
 
-    return cut_repeats(documents, min_words, sample, verify)
+    return cut_repeats(documents, min_words, sample, verify, is_exact=False)
 
 
 def compact_windows(

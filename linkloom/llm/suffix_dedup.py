@@ -46,4 +46,4 @@ def cut_exact_repeats(documents: DataFrame, *, min_words: int = 50) -> DataFrame
         long_enough = ends - starts >= min_words
         return starts[long_enough], ends[long_enough]
 
-    return cut_repeats(documents, min_words, sample, extend)
+    return cut_repeats(documents, min_words, sample, extend, is_exact=True)

@@ -98,6 +98,20 @@ def test_passages_go_and_odd_rows_stay(spark, cut_repeats):
     assert not any(row["shares_passage"] or row["n_removed"] for row in others)
 
 
+def test_variants_that_resemble_only_their_original_are_cut(spark, as_if_large):
+    """Every window of a variant differs in one word from the original, and in two from the rest."""
+    original = prose("original", 200)
+    rows = [(0, f"{prose('before', 23)} {original}")]
+    for n in range(5, 45):
+        variant = edited(original, range(n, 200, 50), n)
+        rows.append((n, f"{prose(n, n % 3 * 500)} {variant} {prose(-n, n % 2 * 30)}"))
+    found = by_id(cut_near_repeats(documents(spark, rows)), rows)
+    assert (found[0]["n_removed"], found[0]["shares_passage"]) == (0, True)
+    cut = {n: words_under(found[n]["removed_spans"]) for n in range(5, 45)}
+    assert all(words <= set(range(n % 3 * 500, n % 3 * 500 + 200)) for n, words in cut.items())
+    assert sum(map(len, cut.values())) >= 0.99 * 200 * len(cut)
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1), st.integers(1, 6))
 @settings(deadline=None)
 def test_compact_windows_are_the_wide_subtrees_of_the_cartesian_tree(sequences, width):
