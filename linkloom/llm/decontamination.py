@@ -6,7 +6,8 @@ the windows that chose it, those are compared word for word, and the ones that a
 spans.
 
 The benchmark may have any size. Only a Bloom filter of its fingerprints goes to the tasks, so that
-the fingerprints of clean text need not be shuffled.
+the fingerprints of clean text need not be shuffled. Thousands of items may share a template, so a
+hit carries only a name for its set of items, and a document is given each such set once.
 """
 
 from collections.abc import Iterator
@@ -28,11 +29,10 @@ from linkloom.llm.tasks import (
     merge_spans,
     scan,
     settle,
-    united,
     whole_text,
 )
 from linkloom.llm.words import ALPHANUMERIC, Fingerprints, Selection, Words
-from linkloom.operators.skew import find_hot_keys, lookup
+from linkloom.operators.skew import find_hot_keys, lookup, pair_up
 from linkloom.scratch import temporary_tables
 
 # A fingerprint, and the words from `start` on that make up the windows of `width` that chose it.
@@ -62,22 +62,39 @@ def find_contamination(
 
         hot = find_hot_keys(prints, "fingerprint")
         hits = lookup(prints, tests.select("fingerprint").distinct(), "fingerprint", "semi", hot)
-        known = _windows(tests).select("window", "item_id").distinct()
-        shared = lookup(settle(_windows(hits).distinct()), known, "window")
-        spans = merge_spans(shared, ROW_KEY, F.collect_set("item_id").alias("item_ids"))
+        known = settle(_windows(tests).select("window", "item_id").distinct())
+        item_sets = _item_sets(known)
+        shared = lookup(settle(_windows(hits).distinct()), item_sets, "window")
+        shared = settle(shared.drop("window"))
+        parts = merge_spans(shared, ROW_KEY).unionByName(sizes, allowMissingColumns=True)
+        items = _items_met(shared, item_sets, known)
 
         span = F.when(F.col("start").isNotNull(), F.struct("start", "end"))
-        by_row = spans.unionByName(sizes, allowMissingColumns=True).groupBy(*ROW_KEY)
+        by_row = parts.unionByName(items, allowMissingColumns=True).groupBy(*ROW_KEY)
         findings = by_row.agg(
             F.max("n_words").alias("n_words"),
             F.sort_array(F.collect_list(span)).alias("hit_spans"),
             F.coalesce(F.sum(F.col("end") - F.col("start")), F.lit(0)).alias("n_hit"),
-            united("item_ids").alias("item_ids"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         findings = settle(findings, result=True)
     return attach(documents, findings).withColumn("contaminated", F.col("n_hit") > 0)
 
 
+def _item_sets(known: DataFrame) -> DataFrame:
+    """Each `window` once, with `item_set`: a 128-bit hash of the items that have it."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item_id"))) for half in range(2))
+    return known.groupBy("window").agg(F.concat_ws(":", *halves).alias("item_set"))
+
+
+def _items_met(shared: DataFrame, item_sets: DataFrame, known: DataFrame) -> DataFrame:
+    """Each row key with every `item_id` of the sets that its hits name."""
+    examples = item_sets.groupBy("item_set").agg(F.min("window").alias("window"))
+    members = settle(lookup(known, examples, "window").drop("window"))
+    met = settle(shared.select(*ROW_KEY, "item_set").distinct())
+    return pair_up(met, members, "item_set").drop("item_set")
+
+
 def _winnow_items(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """The fingerprints of all items. A short item is winnowed with a window of its own length."""
 

@@ -2,9 +2,19 @@ import random
 
 import pytest
 
+from linkloom.llm import decontamination
 from linkloom.llm.decontamination import find_contamination
 from tests.helpers import table
-from tests.llm.corpus import collected, documents, grams, odd_rows, plain_words, prose, words_under
+from tests.llm.corpus import (
+    by_id,
+    collected,
+    documents,
+    grams,
+    odd_rows,
+    plain_words,
+    prose,
+    words_under,
+)
 
 
 def coin_flips(seed, count):
@@ -49,3 +59,22 @@ def test_hits_equal_brute_force(spark, as_if_large, items):
         assert (row["n_words"], row["n_hit"]) == (len(words), len(hit))
         assert (words_under(row["hit_spans"]), row["item_ids"]) == (hit, sorted(item_ids))
         assert row["contaminated"] == bool(hit)
+
+
+def test_a_template_of_many_items_makes_one_hit_per_window(spark, as_if_large, monkeypatch):
+    template, merged = prose("template", 40), []
+    items = [(f"item{n:03}", f"{template} {prose(n, 5, 'de')}") for n in range(200)]
+    rows = [(n, f"{prose(n, 5, 'es')} {template}") for n in range(20)]
+    rows.append((20, " ".join(items[7][1].split()[-10:])))
+    merge_spans = decontamination.merge_spans
+
+    def counting(hits, *arguments):
+        merged.append(hits.count())
+        return merge_spans(hits, *arguments)
+
+    monkeypatch.setattr(decontamination, "merge_spans", counting)
+    benchmark = table(spark, "item_id STRING, text STRING", items)
+    found = by_id(find_contamination(documents(spark, rows), benchmark), rows)
+    results = [(found[n]["n_hit"], found[n]["item_ids"]) for n in range(21)]
+    assert results == [(40, [item_id for item_id, _ in items])] * 20 + [(10, ["item007"])]
+    assert merged == [20 * 31 + 1]
