@@ -41,7 +41,7 @@ from linkloom.llm.tasks import (
     whole_text,
 )
 from linkloom.llm.words import NON_SPACE, Fingerprints, Selection, Words
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.scratch import temporary_tables
 
 _ANCHOR = "key BIGINT, context BIGINT, doc_id BIGINT, position INT, to_first SHORT, to_last SHORT"
@@ -76,7 +76,7 @@ def cut_repeats(
     """
     if length > np.iinfo(np.int16).max:
         raise ValueError("The shortest passage to look for must have under 32,768 words")
-    texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
+    texts = _without_hot_repeats(keyed_texts(documents).where(F.col("doc_id").isNotNull()))
     with temporary_tables(documents.sparkSession):
         paired = pair_neighbours(_anchors(texts, sample, length))
         refined = pair_neighbours(settle(_all_windows(texts, _shadowed(paired), length)))
@@ -118,6 +118,15 @@ def pair_neighbours(anchors: DataFrame) -> DataFrame:
     return paired.where(F.col("role") == _INNER).unionByName(stitched).drop("role", "part")
 
 
+def _without_hot_repeats(texts: DataFrame) -> DataFrame:
+    """Keep one of each row whose id is hot, so that no join by id brings them all to one task."""
+    hot = find_hot_keys(texts, "doc_id")
+    if not hot:
+        return texts
+    is_hot = hot.contain("doc_id")
+    return texts.where(~is_hot).union(texts.where(is_hot).distinct())
+
+
 def _pair_in_order(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -333,8 +342,8 @@ def _recurrences(
 
 
 def _with_requests(texts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The texts that have requests, each with their list, which grows only with its own length."""
-    listed = F.collect_list(F.struct(*requests.drop("doc_id").columns)).alias("requests")
+    """The texts that have requests, each with those for its id. Repeated rows add none."""
+    listed = F.collect_set(F.struct(*requests.drop("doc_id").columns)).alias("requests")
     return texts.join(requests.repartition("doc_id").groupBy("doc_id").agg(listed), "doc_id")
 
 

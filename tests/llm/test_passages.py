@@ -5,9 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkloom.llm import passages
 from linkloom.llm.arrays import mix, offsets_of, room_after
 from linkloom.llm.substring_dedup import compact_windows, cut_near_repeats, similar_passages
 from linkloom.llm.suffix_dedup import cut_exact_repeats
+from linkloom.operators.skew import HOT_ROWS_SETTING
 from linkloom.session import session_settings
 from tests.llm.corpus import (
     by_id,
@@ -148,3 +150,24 @@ def test_windows_are_verified_by_the_jaccard_similarity_of_their_sets(pairs):
 
     hashes = [mix(np.array(words, np.uint64)) for words in sides]
     assert list(zip(*similar_passages(*hashes, offsets_of([len(pairs)]), 2, 8, 0.6))) == expected
+
+
+@pytest.mark.parametrize(("hot_rows", "most_texts"), [(25_000, 121), (1, 3)], ids=["mild", "hot"])
+def test_repeated_rows_do_not_multiply_the_work(spark, monkeypatch, hot_rows, most_texts):
+    passage, sizes = prose("passage", 90), []
+    first, second, third = (
+        (n, f"{prose(n, 30, 'de')} {passage} {prose(n, 30, 'es')}") for n in (1, 2, 3)
+    )
+    rows = [first, second] * 60 + [third]
+    with_requests = passages._with_requests
+
+    def measuring(texts, requests):
+        joined = with_requests(texts, requests)
+        sizes.append(joined.selectExpr("count(*)", "max(size(requests))").first())
+        return joined
+
+    monkeypatch.setattr(passages, "_with_requests", measuring)
+    with session_settings(spark, {HOT_ROWS_SETTING: str(hot_rows)}):
+        found = collected(cut_exact_repeats(documents(spark, rows)), rows)
+    assert {(row["doc_id"], row["n_removed"]) for row in found} == {(1, 0), (2, 90), (3, 90)}
+    assert all(texts <= most_texts and longest < 20 for texts, longest in sizes), sizes
