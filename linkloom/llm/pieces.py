@@ -5,8 +5,9 @@ converge there whatever follows. Each distinct part then goes through the stream
 and a task remembers the ids of the short ones.
 """
 
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +29,8 @@ SPACE_MARK = "▁"
 
 _LONGEST_REMEMBERED = 64
 
+Splitter = Callable[[str], Iterator[str]]
+
 
 class Encoder:
     """Texts to ids. Pieces are written with plain spaces here.
@@ -39,13 +42,13 @@ class Encoder:
     def __init__(
         self,
         normalise: Callable[[pa.Array], pa.Array],
-        search: StreamingViterbi,
+        split: Splitter,
         ids: dict[str, int],
         byte_ids: dict[int, int],
         unknown_id: int,
     ):
         self._normalise = normalise
-        self._search = search
+        self._split = split
         self._ids = ids
         self._byte_ids = byte_ids
         self._unknown_id = unknown_id
@@ -80,7 +83,7 @@ class Encoder:
 
     def _encode_part(self, part: str) -> bytes:
         ids = array("i")
-        for piece in self._search.split(part):
+        for piece in self._split(part):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
@@ -113,16 +116,19 @@ class Decoder:
 def load_model(path: str) -> tuple[Encoder, Decoder]:
     """Read a BPE or unigram model file. Only the submitting machine needs it.
 
-    Models that would need more for the right ids, such as user-defined pieces, are refused.
+    A BPE model may have user-defined pieces. Models that would need more for the right ids, such as
+    unigram models with those, are refused.
     """
     model = model_format.ModelProto.FromString(Path(path).read_bytes())
     kind, trained, rules = model.SentencePiece, model.trainer_spec, model.normalizer_spec
+    merges = trained.model_type == trained.BPE
+    refused = (kind.UNUSED,) if merges else (kind.UNUSED, kind.USER_DEFINED)
     if (
         trained.model_type not in (trained.BPE, trained.UNIGRAM)
         or not rules.escape_whitespaces
         or trained.treat_whitespace_as_suffix
         or model.denormalizer_spec.precompiled_charsmap
-        or any(entry.type in (kind.USER_DEFINED, kind.UNUSED) for entry in model.pieces)
+        or any(entry.type in refused for entry in model.pieces)
     ):
         raise ValueError(f"{path} is not a plain BPE or unigram model")
 
@@ -130,9 +136,11 @@ def load_model(path: str) -> tuple[Encoder, Decoder]:
     hides_first_space = rules.add_dummy_prefix or rules.remove_extra_whitespaces
     for number, entry in enumerate(model.pieces):
         surface = opening = trained.unk_surface.encode() if entry.type == kind.UNKNOWN else b""
-        if entry.type == kind.NORMAL:
+        if entry.type in (kind.NORMAL, kind.USER_DEFINED):
             piece = entry.piece.replace(SPACE_MARK, " ")
-            ids[piece], scores[piece] = number, entry.score
+            ids[piece] = number
+            if entry.type == kind.NORMAL:
+                scores[piece] = entry.score
             surface = piece.encode()
             opening = surface.removeprefix(b" ") if hides_first_space else surface
         elif entry.type == kind.BYTE:
@@ -141,8 +149,8 @@ def load_model(path: str) -> tuple[Encoder, Decoder]:
         surfaces.append(surface)
         openings.append(opening)
 
-    search = StreamingViterbi(scores, merges=trained.model_type == trained.BPE)
-    encoder = Encoder(_normaliser(model), search, ids, byte_ids, trained.unk_id)
+    split = _keeping_whole(ids.keys() - scores.keys(), StreamingViterbi(scores, merges).split)
+    encoder = Encoder(_normaliser(model), split, ids, byte_ids, trained.unk_id)
     return encoder, Decoder(surfaces, openings, trained.unk_id)
 
 
@@ -175,6 +183,20 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     return annotate(rows, "text STRING", lambda lists: [decode(lists)], ids)
 
 
+def _keeping_whole(fixed: set[str], split: Splitter) -> Splitter:
+    """Take the `fixed` pieces first, leftmost and then longest, and `split` what lies between."""
+    if not fixed:
+        return split
+    choices = "|".join(map(re.escape, sorted(fixed, key=len, reverse=True)))
+    pattern = re.compile(f"({choices})")
+
+    def around(text: str) -> Iterator[str]:
+        for number, stretch in enumerate(pattern.split(text)):
+            yield from [stretch] if number % 2 else split(stretch)
+
+    return around
+
+
 def _normaliser(model: model_format.ModelProto) -> Callable[[pa.Array], pa.Array]:
     """What the model does to texts before it splits them.
 

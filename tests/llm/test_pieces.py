@@ -1,4 +1,5 @@
 import itertools
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,6 +47,15 @@ def without_bytes(model):
     model.pieces.extend(others)
 
 
+# Pieces that overlap, begin one another and hold spaces.
+FIXED_PIECES = ["<mask>", "<mask><b>", "<b>", "><m", "\n\n", "\n\n\n", "▁=▁", "e▁e"]
+
+
+def with_fixed_pieces(model):
+    for piece in FIXED_PIECES:
+        model.pieces.add(piece=piece, type=model.SentencePiece.USER_DEFINED)
+
+
 MODELS = {
     "bpe": [],
     "unigram": [as_unigram],
@@ -95,6 +105,17 @@ def test_a_normalising_model_without_bytes_runs_on_executors(spark, tmp_path):
         assert row["round_trip"] == (library.decode(row["ids"]) == text)
 
 
+@pytest.mark.parametrize("changes", [[], [with_nfkc]], ids=["plain", "normalising"])
+def test_user_defined_pieces_stay_whole(spark, tmp_path, changes):
+    path = changed_model(tmp_path, with_fixed_pieces, *changes)
+    chance, parts = random.Random(0), [*FIXED_PIECES, *" =e<>\n", "mask", "the", "ﬁ"]
+    rows = [(n, "".join(chance.choices(parts, k=n % 40))) for n in range(2000)]
+    library = SentencePieceProcessor(model_file=path)
+    for row in collected(encode_texts(documents(spark, rows), path), rows):
+        assert row["ids"] == library.encode(row["text"])
+        assert row["round_trip"] == (library.decode(row["ids"]) == row["text"])
+
+
 def test_odd_ids_have_a_defined_text(spark):
     library = SentencePieceProcessor(model_file=piece_model_path())
     hello, lone_byte = library.encode("Hello there"), library.piece_to_id("<0xC3>")
@@ -110,8 +131,5 @@ def test_a_literal_space_mark_does_not_come_back():
 
 
 def test_a_model_that_would_get_wrong_ids_is_refused(tmp_path):
-    def with_fixed_piece(model):
-        model.pieces.add(piece="<mask>", type=model.SentencePiece.USER_DEFINED)
-
     with pytest.raises(ValueError, match="not a plain"):
-        load_model(changed_model(tmp_path, with_fixed_piece))
+        load_model(changed_model(tmp_path, as_unigram, with_fixed_pieces))
