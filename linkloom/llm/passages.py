@@ -10,8 +10,7 @@ makes a chain of a million pairs and no document is asked for more often than an
 are then checked on the texts themselves.
 
 Likeness, unlike equality, does not pass along a chain: variants of a passage may each resemble the
-original and not each other. For such a method, the anchors that their neighbour leaves unconfirmed
-are also checked against the earliest of them that has the same key.
+original and not each other. Such a method adds a search for what the neighbours leave unconfirmed.
 """
 
 from collections.abc import Callable, Iterator
@@ -56,23 +55,26 @@ _INNER, _OPENING, _CLOSING = range(3)
 
 _EXCERPTS_AT_ONCE = 2000
 
-# An anchor meets only the spans in its own section of this many words, however long its text is.
-_SECTION_WORDS = 1024
-
 # From the words of some texts and their fingerprints: the keys and places of each band of anchors.
 Sampler = Callable[[Words, Fingerprints], Iterator[tuple[np.ndarray, Selection]]]
 # From the word hashes of aligned regions of two texts, and their offsets: the repeated spans.
 Verifier = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From the texts and the matches between neighbours: the matches that are still missing.
+Search = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def cut_repeats(
-    documents: DataFrame, length: int, sample: Sampler, verify: Verifier, *, is_exact: bool
+    documents: DataFrame,
+    length: int,
+    sample: Sampler,
+    verify: Verifier,
+    search: Search | None = None,
 ) -> DataFrame:
     """Cut from each `text` the verified passages that a document with a smaller id has too.
 
     Adds `removed_spans` (in words from 0, ends exclusive), `n_removed` (words), `source_ids` (the
     documents that they were verified against) and `shares_passage` (also true of those documents).
-    `is_exact` says that `verify` accepts equal words only.
+    `search` is needed unless `verify` accepts equal words only.
     """
     if length > np.iinfo(np.int16).max:
         raise ValueError("The shortest passage to look for must have under 32,768 words")
@@ -83,10 +85,8 @@ def cut_repeats(
         seeds = paired.unionByName(refined).where(F.col("other_id") != F.col("doc_id"))
         excerpts = settle(_excerpts(texts, _regions(seeds, length)))
         matches = settle(_matches(texts, excerpts, verify, length))
-        if not is_exact:
-            blocks = _earliest_blocks(settle(_unconfirmed(paired, matches, length)), length)
-            excerpts = _shared_excerpts(texts, settle(blocks), length)
-            matches = matches.union(settle(_matches(texts, excerpts, verify, length)))
+        if search:
+            matches = matches.union(search(texts, matches))
         findings = settle(_by_row(matches), result=True)
 
     nothing = {"removed_spans": F.array(), "n_removed": F.lit(0), "source_ids": F.array()}
@@ -248,55 +248,6 @@ def _excerpts(texts: DataFrame, regions: DataFrame) -> DataFrame:
     return scan(_with_requests(texts, regions), _EXCERPT, find)
 
 
-def _unconfirmed(anchors: DataFrame, matches: DataFrame, length: int) -> DataFrame:
-    """The anchors whose windows have a word that no match covers."""
-    sections = F.sequence(*(F.floor(F.col(end) / _SECTION_WORDS) for end in ("start", "end")))
-    spans = merge_spans(matches, ["doc_id"]).withColumn("section", F.explode(sections))
-    first, last = _window_range(F.col("position"))
-    is_covered = [
-        F.col("doc_id") == F.col("matched_id"),
-        F.floor(first / _SECTION_WORDS) == F.col("section"),
-        (F.col("start") <= first) & (last + length <= F.col("end")),
-    ]
-    return anchors.join(spans.withColumnRenamed("doc_id", "matched_id"), is_covered, "anti")
-
-
-def _earliest_blocks(anchors: DataFrame, length: int) -> DataFrame:
-    """For each anchor's document, where the earliest one with its key has the windows beside it.
-
-    A block holds the `length` windows of a `source_id` from `start` on, a multiple of `length`.
-    """
-    place = F.struct("doc_id", "position")
-    earliest = anchors.groupBy("key").agg(F.min(place).alias("source"), F.count("*").alias("count"))
-    source = F.col("source")
-    was_compared = F.struct("other_id", "other_position").eqNullSafe(source)
-    seeds = lookup(anchors, earliest.where(F.col("count") > 1), "key").where(
-        (source["doc_id"] != F.col("doc_id")) & ~was_compared
-    )
-    ends = (F.greatest(end, F.lit(0)) for end in _window_range(source["position"]))
-    starts = F.sequence(*(end - end % length for end in ends), F.lit(length))
-    return seeds.select(
-        "doc_id",
-        source["doc_id"].alias("source_id"),
-        (F.col("position") - source["position"]).alias("shift"),
-        F.explode(starts).alias("start"),
-    ).distinct()
-
-
-def _shared_excerpts(texts: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
-    """The excerpts of blocks. Each is read once, and a salted join hands it to all who ask."""
-    regions = blocks.select(
-        F.col("source_id").alias("doc_id"),
-        F.col("source_id").alias("target_id"),
-        F.lit(0).alias("shift"),
-        "start",
-        (F.col("start") + 2 * length - 1).alias("end"),
-    )
-    excerpts = settle(_excerpts(texts, regions.distinct()).drop("doc_id"))
-    addressed = lookup(blocks, excerpts, "source_id", also_on=["start"])
-    return addressed.withColumn("start", F.col("start") + F.col("shift")).drop("shift")
-
-
 def _matches(texts: DataFrame, excerpts: DataFrame, verify: Verifier, length: int) -> DataFrame:
     """Lay each excerpt beside the later document's own words, and keep what `verify` confirms."""
 

@@ -8,10 +8,12 @@ that many tokens. See Peng, Wang and Deng, "Near-Duplicate Sequence Search at Sc
 
 An interval join of the compact windows of several hash functions gives the passages that share a
 whole signature. Passages of two documents that agree on all hashes of any one band are candidates,
-and their exact Jaccard similarity decides.
+and their exact Jaccard similarity decides. That settles most repeats with one comparison for each
+signature, and `passage_search` finds the rest.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,8 @@ from linkloom.llm.arrays import (
     sums,
     true_runs,
 )
+from linkloom.llm.likeness import Likeness
+from linkloom.llm.passage_search import remaining_passages
 from linkloom.llm.passages import cut_repeats
 from linkloom.llm.words import Fingerprints, Selection, Words
 
@@ -56,10 +60,9 @@ def cut_near_repeats(
 
     A window of `min_words` words is repeated if its shingle set has a Jaccard similarity of at
     least `threshold` with such a window there. Overlapping ones unite into a passage, which is
-    trimmed to its outermost shared shingles and cut if it still has `min_words` words. Exact
-    repeats are always found. A lone window of similarity `s` shares a signature with probability
-    `1 - (1 - s^hashes_per_band)^bands`, and a longer passage has many such chances. Of the
-    documents with a signature, each is compared with its neighbour and then with the earliest.
+    trimmed to its outermost shared shingles and cut if it still has `min_words` words. Such a
+    window that begins and ends with a shared shingle is always found, however many documents have
+    parts of it. `bands` and `hashes_per_band` set how much is settled before the exhaustive search.
 
     Adds the columns of `passages.cut_repeats`. Words are split at ASCII white space and compared
     without case (A-Z). Null, empty and shorter texts, and rows with a null id, stay as they are.
@@ -97,7 +100,8 @@ def cut_near_repeats(
         long_enough = ends - starts >= min_words
         return starts[long_enough], ends[long_enough]
 
-    return cut_repeats(documents, min_words, sample, verify, is_exact=False)
+    search = partial(remaining_passages, likeness=Likeness(shingle_words, width, threshold))
+    return cut_repeats(documents, min_words, sample, verify, search)
 
 
 def compact_windows(

@@ -114,6 +114,22 @@ def test_variants_that_resemble_only_their_original_are_cut(spark, as_if_large):
     assert sum(map(len, cut.values())) >= 0.99 * 200 * len(cut)
 
 
+def test_a_source_is_found_among_many_texts_with_the_same_line(spark, as_if_large):
+    """Each passage holds a line that all have, and its copy differs in one word outside it."""
+    line = prose("line", 30)
+    rows = [(n, f"{prose(n, 10, 'de')} {line} {prose(n, 10, 'es')}") for n in range(120)]
+    rows += [(1000 + n, edited(text, [5 + n % 2 * 38], n)) for n, text in rows[30:90]]
+    sets = {doc_id: set(grams(spaced_words(text), 5)) for doc_id, text in rows}
+    expected = {
+        doc_id: [n for n, b in sets.items() if n < doc_id and 5 * len(a & b) >= 4 * len(a | b)]
+        for doc_id, a in sets.items()
+    }
+    assert sum(map(len, expected.values())) == 60
+    found = by_id(cut_near_repeats(documents(spark, rows)), rows)
+    assert sum(row["n_removed"] == 50 for row in found.values()) == 60
+    assert {doc_id: row["source_ids"] for doc_id, row in found.items()} == expected
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1), st.integers(1, 6))
 @settings(deadline=None)
 def test_compact_windows_are_the_wide_subtrees_of_the_cartesian_tree(sequences, width):
