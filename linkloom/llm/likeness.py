@@ -9,15 +9,48 @@ from itertools import pairwise
 
 import numpy as np
 
-from linkloom.llm.arrays import depth, true_runs
+from linkloom.llm.arrays import changes, depth, mix, offsets_of, true_runs
 
 # Sums of many weights are rounded, and a bound must err on the side of keeping a span.
 _SLACK = 1e-3
 
+_CELLS_AT_ONCE = 1 << 18
+
+
+class _Side:
+    """One of two sequences of tokens, numbered below `kinds`, and what it has of the other.
+
+    Lengthening two spans along a run that they have in common never makes them less alike. Only
+    the places where such a run `opens` or `closes` are therefore worth trying as their ends.
+    A window of `width` tokens `pads` if it is the last, or would only gain a token by moving on.
+    """
+
+    def __init__(self, tokens: np.ndarray, others: np.ndarray, kinds: int, width: int):
+        self.tokens, self.kinds, self.previous = tokens, kinds, _previous(tokens)
+        counts = np.bincount(others, minlength=kinds)[tokens]
+        pairs, known = tokens[:-1] * kinds + tokens[1:], np.sort(others[:-1] * kinds + others[1:])
+        continued = np.searchsorted(known, pairs, side="right") - np.searchsorted(known, pairs)
+        self.is_shared = counts > 0
+        self.opens, self.closes = counts > np.append(0, continued), counts > np.append(continued, 0)
+
+        places, repeats = np.arange(len(tokens)), np.flatnonzero(self.previous >= 0)
+        self.following = np.full(len(tokens), len(tokens) + width)
+        self.following[self.previous[repeats]] = repeats
+        recurs, is_new = self.following < places + width, self.previous <= places - width
+        self.pads = np.append(recurs[:-width] & is_new[width:], True)
+        enters = np.maximum(self.previous, places - width) + 1
+        self.window_sizes = depth(enters, places + 1, len(tokens))[: len(self.pads)]
+        # A span keeps its set when its start moves back within a plateau.
+        self.plateaus = offsets_of(~recurs)
+
+    def new_places(self, start: int, end: int) -> np.ndarray:
+        """Where a span has each of its tokens for the first time."""
+        return start + np.flatnonzero(self.previous[start:end] < start)
+
 
 @dataclass(frozen=True)
 class Likeness:
-    """Spans of `width` shingles are alike if their sets have a similarity of `threshold`.
+    """Spans of `width` shingles or more are alike if their sets have a similarity of `threshold`.
 
     The span to be cut must also begin and end with a shingle that the other has.
     """
@@ -57,6 +90,23 @@ class Likeness:
             middle = (low + high) // 2
         return ranking[:low]
 
+    def cover(
+        self, ours: np.ndarray, sources: np.ndarray, offsets: np.ndarray, open_words: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """The number and `passages` of each source, for the words that those before leave open."""
+        at_once = max(_CELLS_AT_ONCE // len(ours), 1)
+        for first in range(0, len(offsets) - 1, at_once):
+            bounds = offsets[first : first + at_once + 1]
+            reaches = self._reaches_by_source(ours, sources[bounds[0] : bounds[-1]], bounds)
+            least = self._least_ends(len(ours), open_words)
+            for row in np.flatnonzero((reaches >= least).any(axis=1)).tolist():
+                if (reaches[row] >= least).any():
+                    theirs = sources[bounds[row] : bounds[row + 1]]
+                    for start, end in self.passages(ours, theirs, open_words):
+                        yield first + row, start, end
+                        open_words = open_words[(open_words < start) | (open_words >= end)]
+                    least = self._least_ends(len(ours), open_words)
+
     def passages(
         self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray
     ) -> Iterator[tuple[int, int]]:
@@ -74,21 +124,140 @@ class Likeness:
                     is_cut[end + self.shingle_words - 1 : resumed] = False
         return _runs(is_cut)
 
+    def _least_ends(self, size: int, open_words: np.ndarray) -> np.ndarray:
+        """For each start, the end from which a span is long enough and has an open word."""
+        starts = np.arange(size)
+        ahead = np.append(open_words, size + self.shingle_words)[open_words.searchsorted(starts)]
+        return np.maximum(starts + self.width, ahead - self.shingle_words + 2)
+
+    def _reaches_by_source(
+        self, ours: np.ndarray, sources: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """For each source and each of our starts, a bound on the end of an alike span."""
+        count = len(offsets) - 1
+        kinds, numbers = np.unique(ours, return_inverse=True)
+        rows = np.repeat(np.arange(count), np.diff(offsets))
+        kind = np.searchsorted(kinds, sources, side="right") - 1
+        is_ours = kinds[kind] == sources
+        is_new = _previous(mix(sources.view(np.uint64)).view(np.int64) + rows) < 0
+
+        # What only a source has between our first and last token counts against the span as well.
+        costs = self.threshold * np.cumsum(is_new & ~is_ours)[is_ours]
+        cells = (rows * len(kinds) + kind)[is_ours]
+        at_last, at_first = np.full((2, count * len(kinds)), [[-1.0], [len(sources)]])
+        np.maximum.at(at_last, cells, costs)
+        np.minimum.at(at_first, cells, costs)
+        at_last, at_first = (v.reshape(count, -1)[:, numbers].ravel() for v in (at_last, at_first))
+
+        is_shared = at_last >= 0
+        running = self._surplus(is_shared, np.tile(_previous(ours), count))
+        # A drop that no span can make up for keeps the sources apart.
+        origins = np.repeat(np.arange(count) * len(ours), len(ours))
+        drop = 2 * origins
+        plain = _reaches(is_shared, running, drop, drop)
+        charged = _reaches(is_shared, running, at_last + drop, at_first + drop)
+        return ((np.minimum(plain, charged) - origins) * is_shared).reshape(count, -1)
+
     def _alike_spans(
         self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Spans of our words that are like one of theirs, over every open word that any covers."""
-        is_shared = np.isin(ours, theirs)
-        starts, _ = self._possible_spans(is_shared, self._surplus(is_shared, _previous(ours)))
-        others = [set(theirs[n : n + self.width]) for n in range(len(theirs) - self.width + 1)]
-        for start in starts:
-            end = start + self.width
-            own, edges = set(ours[start:end]), {ours[start], ours[end - 1]}
-            if any(
-                edges <= other and len(own & other) >= self.threshold * len(own | other) - 1e-9
-                for other in others
-            ):
-                yield start, end + self.shingle_words - 1
+        if min(len(ours), len(theirs)) < self.width:
+            return
+        kinds, numbers = np.unique(np.append(ours, theirs), return_inverse=True)
+        sides = numbers[: len(ours)], numbers[len(ours) :]
+        own, other = (_Side(*pair, len(kinds), self.width) for pair in (sides, sides[::-1]))
+        covered = 0
+        for start, reach in self._starts(own, other, open_words):
+            ahead = open_words[np.searchsorted(open_words, max(start, covered)) :]
+            if not len(ahead):
+                return
+            least = max(start + self.width, ahead[0] - self.shingle_words + 2)
+            ends = least + np.flatnonzero(own.closes[least - 1 : reach])
+            if len(ends) and (end := self._furthest_end(own, other, start, ends)):
+                covered = end + self.shingle_words - 1
+                yield start, covered
+
+    def _starts(
+        self, own: _Side, other: _Side, open_words: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Where our longest alike spans may begin, each with a bound on its end."""
+        common = (own.is_shared & (own.previous < 0)).sum()
+        if not self._suffices(common, other.window_sizes.min()):
+            return
+        size = len(own.tokens)
+        (reaches,) = self._reaches_by_source(own.tokens, other.tokens, np.r_[0, len(other.tokens)])
+        starts = np.flatnonzero(own.opens & (reaches >= self._least_ends(size, open_words)))
+        starts = starts[self._suffices(common, own.window_sizes[starts])]
+        for start, reach in zip(starts.tolist(), reaches[starts].tolist()):
+            # In periodic text, a span has the same set if it begins one period earlier.
+            earlier = own.previous[start]
+            if earlier < 0 or own.following[earlier:start].max() >= start + self.width:
+                yield start, reach
+
+    def _furthest_end(self, own: _Side, other: _Side, start: int, ends: np.ndarray) -> int:
+        """The last of `ends` up to which our span from `start` is like any of theirs, or 0."""
+        new = own.new_places(start, ends[-1])
+        sizes = np.searchsorted(new, ends)
+        ends = ends[self._suffices(np.cumsum(own.is_shared[new])[sizes - 1], sizes)]
+        if not len(ends):
+            return 0
+        is_ours = np.zeros(own.kinds, bool)
+        is_ours[own.tokens[start : ends[-1]]] = True
+
+        # Their span has our first token, and begins with a common run unless it needs padding.
+        firsts = np.flatnonzero(other.tokens == own.tokens[start])
+        places = np.arange(min(firsts[-1], len(other.tokens) - self.width) + 1)
+        is_near = firsts[np.searchsorted(firsts, places)] < places + self.width
+        opens = other.opens[places] & is_ours[other.tokens[places]]
+        places = places[opens | is_near & other.pads[places]]
+        furthest = 0
+        for first, after in pairwise([*np.flatnonzero(changes(other.plateaus[places])), None]):
+            plateau = places[first:after]
+            furthest = self._end_against(own, other, start, ends, plateau, is_ours) or furthest
+            if not len(ends := ends[ends > furthest]):
+                break
+        return furthest
+
+    def _end_against(
+        self,
+        own: _Side,
+        other: _Side,
+        start: int,
+        ends: np.ndarray,
+        places: np.ndarray,
+        is_ours: np.ndarray,
+    ) -> int:
+        """Like `_furthest_end`, for those of their spans that begin at `places` on one plateau."""
+        theirs = other.new_places(places[0], len(other.tokens))
+        least = places + self.width
+        their_ends = np.append(least, least[0] + 1 + np.flatnonzero(other.closes[least[0] :]))
+        sizes = np.flatnonzero(np.bincount(np.searchsorted(theirs, their_ends)))
+        sizes = sizes[self._suffices(np.cumsum(is_ours[other.tokens[theirs]])[sizes - 1], sizes)]
+        if not len(sizes):
+            return 0
+
+        # Common tokens are counted in a table with a row for each of our ends, and a column for
+        # each of theirs. A token counts from the row and column in which it first appears.
+        column = np.full(own.kinds, len(sizes))
+        column[other.tokens[theirs]] = np.searchsorted(sizes, np.arange(len(theirs)), side="right")
+        breadth = len(sizes) + 1
+        at_once = max(_CELLS_AT_ONCE // breadth, 1)
+        for stop in range(len(ends), 0, -at_once):
+            part = ends[max(stop - at_once, 0) : stop]
+            ours = own.new_places(start, part[-1])
+            cells = np.searchsorted(part, ours, side="right") * breadth + column[own.tokens[ours]]
+            tally = np.bincount(cells, minlength=len(part) * breadth).reshape(-1, breadth)
+            common = tally[:, :-1].cumsum(axis=0).cumsum(axis=1)
+            alike = self._suffices(common, np.searchsorted(ours, part)[:, None] + sizes - common)
+            has_edges = np.maximum(column[own.tokens[start]], column[own.tokens[part - 1]])
+            found = part[(alike & (np.arange(len(sizes)) >= has_edges[:, None])).any(axis=1)]
+            if len(found):
+                return int(found[-1])
+        return 0
+
+    def _suffices(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return common >= self.threshold * union - 1e-9
 
     def _surplus(self, is_shared: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """Prefix sums that do not fall over a span whose set has enough shared tokens."""
@@ -98,10 +267,21 @@ class Likeness:
     def _possible_spans(
         self, is_shared: np.ndarray, running: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The spans between shared tokens over which the surplus does not fall."""
-        starts = np.flatnonzero(running[self.width :] >= running[: -self.width] - _SLACK)
-        starts = starts[is_shared[starts] & is_shared[starts + self.width - 1]]
-        return starts, starts + self.width
+        """From each shared token, the longest span to another over which the surplus holds."""
+        ends = _reaches(is_shared, running)
+        starts = np.flatnonzero(is_shared & (ends - np.arange(len(ends)) >= self.width))
+        return starts, ends[starts]
+
+
+def _reaches(
+    is_shared: np.ndarray,
+    running: np.ndarray,
+    start_costs: np.ndarray | float = 0.0,
+    end_costs: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """For each start, the last end on a shared token where `running` less its cost is no lower."""
+    highest = np.maximum.accumulate(np.where(is_shared, running[1:] - end_costs, -np.inf)[::-1])
+    return len(highest) - np.searchsorted(highest, running[:-1] - start_costs - _SLACK)
 
 
 def _runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -1,7 +1,7 @@
 """An exhaustive search for the edited passages that pairing neighbours leaves uncut.
 
-Likeness, unlike equality, does not pass along a chain, so the source of a passage may be any earlier
-document. Three steps narrow them down, and none of them can lose a passage:
+Likeness, unlike equality, does not pass along a chain, so the source of a passage may be any
+earlier document. Three steps narrow them down, and none of them can lose a passage:
 
 1. Each shingle is marked if another document has it too. Only *stretches* that consist mostly of
    such shingles can hold a passage or its source, which rules out short lines however frequent.
@@ -16,10 +16,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, depth, mix
+from linkloom.llm.arrays import changes, depth, mix, offsets_of
 from linkloom.llm.likeness import Likeness
 from linkloom.llm.tasks import (
     ROW_KEY,
@@ -33,11 +33,11 @@ from linkloom.llm.tasks import (
 )
 from linkloom.llm.words import NON_SPACE, Fingerprints, Words
 from linkloom.operators.skew import find_hot_keys, lookup, pair_up
-from linkloom.session import shuffle_partitions
 
 _PACKED = "bucket BIGINT, marks BINARY, doc_ids BINARY"
 _MARKED = "doc_id BIGINT, marks ARRAY<INT>"
 _STRETCH = f"{ROW_KEY_SCHEMA}, origin INT, tokens ARRAY<BIGINT>, open_words ARRAY<INT>"
+_FOUND = "source_id BIGINT, source_hash BIGINT, start INT, end INT"
 
 # A mark is 30 bits of a shingle's hash and two flags: another document has it, an earlier one does.
 # Marks that collide only widen a stretch, since stretches are compared by whole hashes.
@@ -46,6 +46,9 @@ _FLAGS = _SHARED | _SEEN
 
 # The shingles of about this much text meet in one bucket, which bounds a worker's memory.
 _BUCKET_BYTES = 1 << 23
+# A target gets all its sources, in rows of about this many shingles each.
+_BLOCK_TOKENS = 1 << 17
+_PAIRS_PER_TASK = 20_000
 
 
 def remaining_passages(texts: DataFrame, matches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -204,19 +207,24 @@ def _compare(
     """The passages that each pair's source accounts for, in words from the target's origin."""
 
     def verify(row: pa.StructScalar) -> Iterable[tuple]:
-        ours, theirs, open_words = _lists(row, "tokens", "source_tokens", "open_words")
-        is_private = (0 <= theirs) & (theirs < len(theirs))
-        return likeness.passages(ours, np.where(is_private, ~theirs, theirs), open_words)
-
-    pairs = settle(pairs)
-    hot = find_hot_keys(pairs, "target", "source")
-    rows = lookup(lookup(pairs, targets, "target", hot=hot), sources, "source", hot=hot)
-    # Comparing costs far more than reading, so the pairs are spread whatever their size.
+        ours, open_words = _lists(row, "tokens", "open_words")
+        ids, hashes, lists = row["sources"].values.flatten()
+        theirs, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        theirs = np.where((0 <= theirs) & (theirs < np.repeat(sizes, sizes)), ~theirs, theirs)
+        for source, start, end in likeness.cover(ours, theirs, offsets_of(sizes), open_words):
+            yield ids[source].as_py(), hashes[source].as_py(), start, end
+
+    # Comparing costs far more than reading, so the targets are spread whatever their size.
     spark = pairs.sparkSession
-    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
-    rows = rows.repartition(tasks, "target", "source")
-    kept = [*ROW_KEY, "source_id", "source_hash", "target", "origin"]
-    return settle(_expand(rows, kept, "start INT, end INT", verify))
+    pairs = settle(pairs)
+    tasks = max(2 * spark.sparkContext.defaultParallelism, pairs.count() // _PAIRS_PER_TASK)
+    rows = lookup(pairs, sources, "source").repartition(tasks, "target")
+    in_order = Window.partitionBy("target").orderBy("source_id", "source")
+    block = F.floor(F.sum(F.size("source_tokens")).over(in_order) / _BLOCK_TOKENS)
+    listed = F.sort_array(F.collect_list(F.struct("source_id", "source_hash", "source_tokens")))
+    blocks = rows.withColumn("block", block).groupBy("target", "block").agg(listed.alias("sources"))
+    kept = [*ROW_KEY, "target", "origin"]
+    return settle(_expand(blocks.join(targets, "target"), kept, _FOUND, verify))
 
 
 def _lists(row: pa.StructScalar, *names: str) -> list[np.ndarray]:

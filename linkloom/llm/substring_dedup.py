@@ -9,7 +9,7 @@ that many tokens. See Peng, Wang and Deng, "Near-Duplicate Sequence Search at Sc
 An interval join of the compact windows of several hash functions gives the passages that share a
 whole signature. Passages of two documents that agree on all hashes of any one band are candidates,
 and their exact Jaccard similarity decides. That settles most repeats with one comparison for each
-signature, and `passage_search` finds the rest.
+signature, and `passage_search` finds the rest, among spans of every length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -58,11 +58,14 @@ def cut_near_repeats(
 ) -> DataFrame:
     """Cut from `text` the passages that a document with a smaller id has too, or nearly so.
 
-    A window of `min_words` words is repeated if its shingle set has a Jaccard similarity of at
-    least `threshold` with such a window there. Overlapping ones unite into a passage, which is
-    trimmed to its outermost shared shingles and cut if it still has `min_words` words. Such a
-    window that begins and ends with a shared shingle is always found, however many documents have
-    parts of it. `bands` and `hashes_per_band` set how much is settled before the exhaustive search.
+    A span of `min_words` words or more is repeated if its whole shingle set has a Jaccard
+    similarity of at least `threshold` with such a span there, of any length, that has its first and
+    last shingle. All are found, however many documents have parts of them. Only words that separate
+    two copies of one passage stay.
+
+    Signatures settle most of them early: similar windows of `min_words` words unite into a passage,
+    which is trimmed to its outermost shared shingles and cut if it still has `min_words` words.
+    `bands` and `hashes_per_band` set how much they leave to the exhaustive search.
 
     Adds the columns of `passages.cut_repeats`. Words are split at ASCII white space and compared
     without case (A-Z). Null, empty and shorter texts, and rows with a null id, stay as they are.

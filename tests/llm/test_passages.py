@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from linkloom.llm import passages
 from linkloom.llm.arrays import mix, offsets_of, room_after
+from linkloom.llm.likeness import Likeness
 from linkloom.llm.substring_dedup import compact_windows, cut_near_repeats, similar_passages
 from linkloom.llm.suffix_dedup import cut_exact_repeats
 from linkloom.operators.skew import HOT_ROWS_SETTING
@@ -130,6 +131,59 @@ def test_a_source_is_found_among_many_texts_with_the_same_line(spark, as_if_larg
     assert {doc_id: row["source_ids"] for doc_id, row in found.items()} == expected
 
 
+def test_passages_that_are_alike_only_as_a_whole_are_cut(spark):
+    """Each made-up edit replaces some words at the middle of a passage by some new ones."""
+    alike = [(80, 2, 2), (60, 2, 2), (80, 0, 2), (70, 0, 6), (80, 3, 0), (300, 25, 25)]
+    unlike = [(56, 2, 2), (80, 8, 8)]
+    rows, expected = [], {}
+    for n, (length, dropped, added) in enumerate(alike + unlike):
+        words = prose(n, length).split()
+        rows.append((n, f"{prose(n, 30, 'de')} {' '.join(words)} {prose(n, 9, 'es')}"))
+        words[length // 2 - 1 : length // 2 - 1 + dropped] = prose(f"new {n}", added).split()
+        before, after = prose(100 + n, 17, "de"), prose(100 + n, 40, "es")
+        rows.append((100 + n, f"{before} {' '.join(words)} {after}"))
+        if n < len(alike):
+            expected[100 + n] = [{"start": 17, "end": 17 + len(words)}], [n]
+    found = by_id(cut_near_repeats(documents(spark, rows)), rows)
+    cut = {n: (r["removed_spans"], r["source_ids"]) for n, r in found.items() if r["n_removed"]}
+    assert cut == expected
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 1.0])
+def test_spans_of_every_length_equal_brute_force(threshold):
+    chance, likeness = random.Random(threshold), Likeness(2, 8, threshold)
+
+    def spans(tokens):
+        return [(a, b) for a in range(len(tokens)) for b in range(a + 8, len(tokens) + 1)]
+
+    def variant(ours, kinds):
+        theirs = chance.choices(kinds, k=chance.randrange(5)) + ours + chance.choices(kinds, k=3)
+        for place in chance.choices(range(len(theirs)), k=3):
+            theirs[place : place + chance.randrange(2)] = chance.choices(kinds, k=place % 3)
+        turn = chance.choice([0, chance.randrange(len(theirs))])
+        return theirs[turn:] + theirs[:turn]
+
+    for _ in range(1500):
+        kinds = range(chance.choice([4, 8, 14, 40]))
+        ours = chance.choices(kinds, k=chance.randint(8, 16))
+        sources = [variant(ours, kinds) for _ in range(chance.randint(1, 3))]
+        others = {frozenset(source[a:b]) for source in sources for a, b in spans(source)}
+        expected = set()
+        for a, b in spans(ours):
+            own, edges = set(ours[a:b]), {ours[a], ours[b - 1]}
+            if any(edges <= o and len(own & o) / len(own | o) >= threshold for o in others):
+                expected.update(range(a, b + 1))
+
+        open_words = np.unique(chance.choices(range(len(ours) + 1), k=chance.choice([2, 60])))
+        offsets = offsets_of([len(source) for source in sources])
+        found = likeness.cover(np.array(ours), np.concatenate(sources), offsets, open_words)
+        cut = {word for _, start, end in found for word in range(start, end)}
+        assert expected & set(open_words) <= cut <= expected
+        if expected & set(open_words):
+            prefix = likeness.prefix(np.array(ours), np.unique(ours), open_words)
+            assert np.isin(prefix, np.concatenate(sources)).any()
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), min_size=1), st.integers(1, 6))
 @settings(deadline=None)
 def test_compact_windows_are_the_wide_subtrees_of_the_cartesian_tree(sequences, width):
