@@ -46,21 +46,19 @@ def classify_quality(
 ) -> DataFrame:
     """Learn from `labels` (`doc_id`, and `quality` 0 or 1) and score documents as `score_quality`.
 
-    Up to `max_examples` labelled ids of each class are used, chosen by hash. Each meets at least
-    `rivals` of the other class, and the quantile is the one that sorts these examples best.
+    Up to `max_examples` labelled ids of each class fit the weights, chosen by hash. Each meets at
+    least `rivals` of the other class. The quantile is the one that sorts all labelled ids best.
     Null labels, ids labelled both ways and ids without a document teach nothing. Without examples
     of both classes all documents tie, and pass.
     """
     spark = documents.sparkSession
-    good, bad = (_labelled_ids(labels, quality, max_examples) for quality in (1, 0))
+    examples = _agreed_labels(labels)
+    good, bad = (_sampled_ids(examples, is_good, max_examples) for is_good in (True, False))
     pair_count = rivals * max(len(good), len(bad)) if len(good) and len(bad) else 0
     shuffled = np.random.default_rng(0).permutation
     winners, losers = (shuffled(np.resize(ids, pair_count)) for ids in (good, bad))
     preferences = spark.createDataFrame(pa.table({"winner_id": winners, "loser_id": losers}))
     weights = fit_ranking(documents, preferences, max_pairs=rivals * max_examples)
-
-    is_good = np.arange(len(good) + len(bad)) < len(good)
-    examples = spark.createDataFrame(pa.table({"doc_id": np.append(good, bad), "good": is_good}))
     return score_quality(documents, weights, examples, pass_mark=pass_mark)
 
 
@@ -183,10 +181,16 @@ def _repeated_share(words: Words, fingerprints: Fingerprints, length: int) -> np
     return sums(~changes(in_order), offsets_of(counts)) / np.maximum(counts, 1)
 
 
-def _labelled_ids(labels: DataFrame, quality: int, most: int) -> np.ndarray:
+def _agreed_labels(labels: DataFrame) -> DataFrame:
+    """Each `doc_id` whose labels are all 1 or all 0, and whether it is `good`."""
     by_id = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
-    agreed = by_id.agg(F.bool_and(F.col("quality") == quality).alias("agreed")).where("agreed")
-    chosen = agreed.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    good, bad = (F.bool_and(F.col("quality") == quality) for quality in (1, 0))
+    return by_id.agg(F.when(good | bad, good).alias("good")).dropna()
+
+
+def _sampled_ids(examples: DataFrame, is_good: bool, most: int) -> np.ndarray:
+    of_class = examples.where(F.col("good") == is_good)
+    chosen = of_class.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return np.array([row.doc_id for row in chosen.collect()], np.int64)
 
 

@@ -40,6 +40,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.mean([row["predicted"] == (row["doc_id"] % 4 > 0) for row in held_out]) >= 0.98
 
 
+def test_the_cut_is_the_best_one_for_all_labels_however_few_fit_the_weights(spark):
+    """The made-up labels call most spoiled texts good, which an even sample of each class hides."""
+    rows = [(number, text_of(1 if number < 900 else 0)) for number in range(1000)]
+    labels = [(number, int(number < 970)) for number in range(1000)]
+    labels = table(spark, "doc_id BIGINT, quality INT", labels)
+    found = by_id(classify_quality(documents(spark, rows), labels, max_examples=20), rows)
+    assert found[0]["strength"] > found[999]["strength"]
+    assert sum(row["predicted"] == (number < 970) for number, row in found.items()) == 970
+
+
 def test_a_given_quantile_fails_that_share_of_the_corpus(spark):
     corpus = documents(spark, ROWS)
     pairs = [(number + 1, number) for number in range(0, 200, 4)] + [(None, 1), (5, 999)]
