@@ -32,6 +32,7 @@ from linkloom.llm.tasks import (
     settle,
 )
 from linkloom.llm.words import NON_SPACE, Fingerprints, Words
+from linkloom.operators.ordering import with_running_totals
 from linkloom.operators.skew import find_hot_keys, lookup, pair_up
 
 _PACKED = "bucket BIGINT, marks BINARY, doc_ids BINARY"
@@ -46,9 +47,10 @@ _FLAGS = _SHARED | _SEEN
 
 # The shingles of about this much text meet in one bucket, which bounds a worker's memory.
 _BUCKET_BYTES = 1 << 23
-# A target gets all its sources, in rows of about this many shingles each.
+# A target gets all its sources, in blocks of about this many shingles each.
 _BLOCK_TOKENS = 1 << 17
-_PAIRS_PER_TASK = 20_000
+# A task compares a batch of blocks with at most about this many, which bounds a worker's memory.
+_BATCH_TOKENS = 1 << 22
 
 
 def remaining_passages(texts: DataFrame, matches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -204,27 +206,73 @@ def _rarest_tokens(
 def _compare(
     pairs: DataFrame, targets: DataFrame, sources: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """The passages that each pair's source accounts for, in words from the target's origin."""
-
-    def verify(row: pa.StructScalar) -> Iterable[tuple]:
-        ours, open_words = _lists(row, "tokens", "open_words")
-        ids, hashes, lists = row["sources"].values.flatten()
-        theirs, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        theirs = np.where((0 <= theirs) & (theirs < np.repeat(sizes, sizes)), ~theirs, theirs)
-        for source, start, end in likeness.cover(ours, theirs, offsets_of(sizes), open_words):
-            yield ids[source].as_py(), hashes[source].as_py(), start, end
-
-    # Comparing costs far more than reading, so the targets are spread whatever their size.
-    spark = pairs.sparkSession
-    pairs = settle(pairs)
-    tasks = max(2 * spark.sparkContext.defaultParallelism, pairs.count() // _PAIRS_PER_TASK)
-    rows = lookup(pairs, sources, "source").repartition(tasks, "target")
-    in_order = Window.partitionBy("target").orderBy("source_id", "source")
-    block = F.floor(F.sum(F.size("source_tokens")).over(in_order) / _BLOCK_TOKENS)
-    listed = F.sort_array(F.collect_list(F.struct("source_id", "source_hash", "source_tokens")))
-    blocks = rows.withColumn("block", block).groupBy("target", "block").agg(listed.alias("sources"))
+    """The passages that each pair's source accounts for, in words from the target's origin.
+
+    Pairs travel as ids. The shingles of a source are sent once to each batch that needs them.
+    """
     kept = [*ROW_KEY, "target", "origin"]
-    return settle(_expand(blocks.join(targets, "target"), kept, _FOUND, verify))
+    names = f"{targets.select(*kept).schema.toNullable().toDDL()}, {_FOUND}"
+    schema = arrow_schema(names)
+
+    def verify(blocks: pa.Table, offered: pa.Table) -> pa.Table:
+        known, found = _by_source(offered), []
+        for row in blocks.to_struct_array():
+            ours, open_words, listed = _lists(row, "tokens", "open_words", "sources")
+            _, keys, lists = zip(*sorted(known[source] for source in listed.tolist()))
+            theirs, offsets = np.concatenate(lists), offsets_of(list(map(len, lists)))
+            for source, start, end in likeness.cover(ours, theirs, offsets, open_words):
+                found.append((*(row[name].as_py() for name in kept), *keys[source], start, end))
+        batches = [record_batch(list(map(list, zip(*found))), schema)] if found else []
+        return pa.Table.from_batches(batches, schema)
+
+    blocks, batches = _batched_blocks(settle(pairs), targets, sources)
+    needed = settle(blocks.select("batch", F.explode("sources").alias("source")).distinct())
+    sides = blocks.join(targets, "target"), lookup(needed, sources, "source")
+    asked, offered = (side.repartitionById(batches, "batch").groupBy("batch") for side in sides)
+    return settle(asked.cogroup(offered).applyInArrow(verify, names))
+
+
+def _batched_blocks(
+    pairs: DataFrame, targets: DataFrame, sources: DataFrame
+) -> tuple[DataFrame, int]:
+    """Blocks of each `target`'s `sources` with their `batch`, and the number of batches."""
+    sizes = sources.select("source", "source_id", F.size("source_tokens").alias("size"))
+    in_order = Window.partitionBy("target").orderBy("source_id", "source")
+    block = F.floor(F.sum("size").over(in_order) / _BLOCK_TOKENS)
+    blocks = settle(
+        lookup(pairs, sizes, "source")
+        .withColumn("block", block)
+        .groupBy("target", "block")
+        .agg(F.collect_list("source").alias("sources"), F.sum("size").alias("size"))
+        .join(targets.select("target", F.size("tokens").alias("own")), "target")
+        .select("target", "sources", (F.col("size") + F.col("own")).alias("size"))
+        .withColumn("least", F.array_min("sources"))
+    )
+    # Comparing costs far more than reading, so even a few blocks are spread over all cores.
+    total = blocks.agg(F.sum("size")).first()[0] or 0
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    batch_tokens = min(_BATCH_TOKENS, 1 + total // (2 * cores))
+    # The id of a source is a hash, so blocks with the same least one tend to have many in common.
+    blocks = with_running_totals(blocks, ["least", "target"], reached=F.col("size"))
+    batch = ((F.col("reached") - F.col("size")) / batch_tokens).cast("int").alias("batch")
+    return blocks.select("target", "sources", batch), 1 + total // batch_tokens
+
+
+def _by_source(sources: pa.Table) -> dict[int, tuple[int, tuple[int, int], np.ndarray]]:
+    """Each source's place in the order of row key and tokens, its row key, and its tokens.
+
+    The small numbers that stand for its unshared shingles are changed to match no target's.
+    """
+    entries = []
+    for row in sources.to_struct_array():
+        (tokens,) = _lists(row, "source_tokens")
+        key = row["source_id"].as_py(), row["source_hash"].as_py()
+        # With the sign bit flipped, big-endian bytes sort as their numbers do.
+        order = (tokens ^ np.iinfo(np.int64).min).astype(">i8").tobytes()
+        tokens = np.where((0 <= tokens) & (tokens < len(tokens)), ~tokens, tokens)
+        entries.append((key, order, row["source"].as_py(), tokens))
+    in_order = enumerate(sorted(entries))
+    return {source: (place, key, tokens) for place, (key, _, source, tokens) in in_order}
 
 
 def _lists(row: pa.StructScalar, *names: str) -> list[np.ndarray]:

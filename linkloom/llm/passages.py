@@ -80,11 +80,13 @@ def cut_repeats(
         raise ValueError("The shortest passage to look for must have under 32,768 words")
     texts = _without_hot_repeats(keyed_texts(documents).where(F.col("doc_id").isNotNull()))
     with temporary_tables(documents.sparkSession):
-        paired = pair_neighbours(_anchors(texts, sample, length))
-        refined = pair_neighbours(settle(_all_windows(texts, _shadowed(paired), length)))
-        seeds = paired.unionByName(refined).where(F.col("other_id") != F.col("doc_id"))
-        excerpts = settle(_excerpts(texts, _regions(seeds, length)))
-        matches = settle(_matches(texts, excerpts, verify, length))
+        # The anchors and excerpts go before a search stores tables of its own.
+        with temporary_tables(documents.sparkSession):
+            paired = pair_neighbours(_anchors(texts, sample, length))
+            refined = pair_neighbours(settle(_all_windows(texts, _shadowed(paired), length)))
+            seeds = paired.unionByName(refined).where(F.col("other_id") != F.col("doc_id"))
+            excerpts = settle(_excerpts(texts, _regions(seeds, length)))
+            matches = settle(_matches(texts, excerpts, verify, length), result=True)
         if search:
             matches = matches.union(search(texts, matches))
         findings = settle(_by_row(matches), result=True)

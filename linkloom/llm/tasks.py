@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.llm.arrays import changes
-from linkloom.scratch import store, store_result
+from linkloom.scratch import DROP_SHUFFLE_FILES, store, store_result
 from linkloom.session import session_settings
 
 # Texts are handled about this many bytes at a time, which bounds a worker's memory. A longer text
@@ -24,8 +24,6 @@ SLICE_BYTES = 1 << 20
 ROW_KEY = ("doc_id", "text_hash")
 ROW_KEY_SCHEMA = "doc_id BIGINT, text_hash BIGINT"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 Columns = Sequence[Any]
 
 
@@ -127,7 +125,7 @@ def settle(rows: DataFrame, *, result: bool = False) -> DataFrame:
 
     A `result` outlives the enclosing `temporary_tables` block.
     """
-    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, DROP_SHUFFLE_FILES):
         return store_result(rows) if result else store(rows)
 
 

@@ -17,6 +17,9 @@ from linkloom.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Frees the shuffle files of a job when it ends, not when the driver next collects its garbage.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The tables of each open `temporary_tables` block, outermost first.
 _blocks: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_blocks", default=())
 
