@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import between_pages
 from linkloom.operators.graph import open_graph
-from linkloom.operators.iteration import iterate
+from linkloom.operators.iteration import check_iterations
+from linkloom.operators.local_links import KEYS, local_links
+from linkloom.scratch import DROP_SHUFFLE_FILES, checkpoint
+from linkloom.session import session_settings
+
+# About this many edges are added up into one vector before it leaves its task.
+_EDGES_PER_SUM = 8
 
 
 def page_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
@@ -15,28 +21,33 @@ def page_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 3) -> Data
     direction. A page speaks more softly the more neighbours it has, or else the portals would pull
     all vectors their way.
     """
+    check_iterations(steps)
     # One column per coordinate keeps the sums in generated code, with map-side combining.
     axes = [f"x{axis}" for axis in range(dimensions)]
     norm = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
     sums = [F.sum(F.col(axis) * F.col("volume")).alias(axis) for axis in axes]
+    count = F.count("*").alias("count")
 
-    with open_graph(between_pages(edges), load=dimensions) as graph:
-        links = graph.links_with_loops("both")
+    ends = between_pages(edges).select("src", "dst")
+    with open_graph(ends, load=max(2, dimensions // _EDGES_PER_SUM)) as graph:
+        links = local_links(graph, "both", loops=True)
 
         def weigh(vectors: DataFrame) -> DataFrame:
             return vectors.withColumn("volume", 1 / (norm * F.sqrt("count")))
 
-        def smooth(vectors: DataFrame) -> DataFrame:
-            return weigh(links.gather(vectors, F.count("*").alias("count"), *sums))
-
-        start = links.pairs.groupBy("id").count()
-        start = start.withColumns({axis: _noise(number) for number, axis in enumerate(axes)})
-        vectors = iterate(weigh(start), smooth, steps)
+        # The first coordinates follow from the id, so they are made where they are needed.
+        noise = {axis: _noise("dst", number) for number, axis in enumerate(axes)}
+        counts = links.routes().join(links.by_source(links.pairs, count), KEYS)
+        heard = weigh(links.with_targets(links.pairs, counts).withColumns(noise))
+        vectors = checkpoint(links.by_source(heard, count, *sums))
+        with session_settings(edges.sparkSession, DROP_SHUFFLE_FILES):
+            for _ in range(steps - 1):
+                vectors = checkpoint(links.gather(weigh(vectors), count, *sums))
 
     unit = F.array(*((F.col(axis) / F.col("norm")).cast("float") for axis in axes))
     return graph.named(vectors.withColumn("norm", norm).select("id", unit.alias("vector")))
 
 
-def _noise(axis: int) -> Column:
-    """A repeatable number between -1 and 1 for a page's `id`."""
-    return F.xxhash64("id", F.lit(axis)) / 2.0**63
+def _noise(page_id: str, axis: int) -> Column:
+    """A repeatable number between -1 and 1 for a page."""
+    return F.xxhash64(page_id, F.lit(axis)) / 2.0**63

@@ -11,7 +11,7 @@ shuffles only those partial results.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from typing import Literal
 
@@ -45,6 +45,8 @@ class Links:
     The links of a hot source lie in many partitions, and its value is copied to each of them.
     """
 
+    keys = ["id"]
+
     def __init__(self, pairs: DataFrame, hot_sources: HotKeys):
         self._pairs = pairs
         self.hot_sources = hot_sources
@@ -54,6 +56,10 @@ class Links:
         """The links as a table."""
         return self._pairs.drop(SALT)
 
+    def place(self, pages: DataFrame) -> DataFrame:
+        """Move rows with an `id` and a `page` to their links, without the name."""
+        return pages.drop("page").repartition("id")
+
     def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Each link with the row that its source has in `values`, which has one row per `id`.
 
@@ -79,6 +85,7 @@ class LinkGraph:
     def __init__(self, numbered: NumberedGraph, cleanup: ExitStack):
         self.pages = numbered.pages
         self.edges = numbered.edges
+        self.hosted_edges = numbered.hosted_edges
         self.page_count = numbered.page_count
         self.edge_count = numbered.edge_count
         self._numbered = numbered
@@ -143,6 +150,10 @@ class LinkGraph:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def configure(self, settings: Mapping[str, str]) -> None:
+        """Apply session settings until the graph is closed."""
+        self._cleanup.enter_context(session_settings(self.pages.sparkSession, settings))
+
     def numbered(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Replace `page` by `id`. With `how="left"` every page of the graph gets a row."""
         return self.pages.select("id", "page").join(rows, "page", how).drop("page")

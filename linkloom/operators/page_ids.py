@@ -17,11 +17,13 @@ from linkloom.scratch import store, store_measured
 class NumberedGraph:
     """`pages` has `id`, `page`, `out_degree` and `in_degree`; `edges` has ids for its ends.
 
-    `largest` holds the maximum of each of the two degrees.
+    `hosted_edges` adds the `hashed_host` of each end, as `src_host` and `dst_host`. `largest` holds
+    the maximum of each of the two degrees.
     """
 
     pages: DataFrame
     edges: DataFrame
+    hosted_edges: DataFrame
     page_count: int
     edge_count: int
     largest: dict[str, int]
@@ -32,6 +34,11 @@ def hashed_id(name: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(name), 1)
 
 
+def hashed_host(name: str) -> Column:
+    """A hash of a URL up to its path, or of the whole name if it has no path."""
+    return F.xxhash64(F.substring_index(F.col(name).cast("string"), "/", 3))
+
+
 def number_pages(edges: DataFrame, pages: DataFrame | None = None) -> NumberedGraph:
     """Give every page an id of its own.
 
@@ -58,6 +65,8 @@ def number_pages(edges: DataFrame, pages: DataFrame | None = None) -> NumberedGr
         displaced = store(pages.where(F.col("id") < 0).select("page", "id"))
         edges = label_ends(edges, displaced, how="left")
         ids = {end: F.coalesce(f"{end}_id", hashed) for end, hashed in ids.items()}
+    hosts = {f"{end}_host": hashed_host(end) for end in ids}
+    hosted = edges.withColumns(hosts | ids).drop("src_id", "dst_id")
     edges = edges.withColumns(ids).drop("src_id", "dst_id")
     largest = {name: counts[name] or 0 for name in ("out_degree", "in_degree")}
-    return NumberedGraph(pages, edges, counts["pages"], counts["edges"] or 0, largest)
+    return NumberedGraph(pages, edges, hosted, counts["pages"], counts["edges"] or 0, largest)
