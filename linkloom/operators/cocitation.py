@@ -1,7 +1,9 @@
 """Pages that are linked to by the same sources.
 
-The pairs under a source are quadratic in its links, so most are ruled out before they are formed.
-Each page lists its sources from the smallest to the largest. Two pages meet at the first source
+A small source sends its list to the tasks that hold its targets, which count the pairs in place.
+
+The pairs under a large source are too many for that, so most are ruled out before they are formed.
+Each page lists its large sources from the smallest to the largest. Two pages meet at the first one
 that they share, and can share no more than what follows it in both lists: their *tails*.
 
 - Sources with equal targets count as one, with a weight.
@@ -21,19 +23,25 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import between_pages, both_directions, label_ends, target_sets
+from linkloom.operators.edges import between_pages, both_directions, target_sets
+from linkloom.operators.iteration import union_all
 from linkloom.operators.ordering import top_per_group, with_position
 from linkloom.operators.overlaps import count_shared
 from linkloom.operators.page_ids import number_pages
-from linkloom.operators.skew import find_hot_keys, lookup, pair_up
-from linkloom.scratch import keeping_only_result, store
+from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
+from linkloom.scratch import keeping_only_result, store, store_measured
+from linkloom.session import shuffle_partitions
 
 MIN_SHARED_SOURCES = 2
 
-# These two change the cost, never the result.
+# These change the cost, never the result.
+SMALL_SOURCE_LINKS = 256
+BLOCK_PAGES = 256
+PAIRS_PER_TASK = 1_000_000
 FIRST_PARTNERS = 8
 BITMAP_WORDS = 4
 
+_ENDS = ["src", "dst"]
 _BITS = [f"bits_{word}" for word in range(BITMAP_WORDS)]
 _TAIL = ["page", "size", "left", "shareable", *_BITS]
 
@@ -45,6 +53,86 @@ def related_pages(edges: DataFrame, count: int = 5) -> DataFrame:
     A pair needs two `shared_sources`. Equally close pages are taken in name order.
     """
     names, links = _cited_pages(edges)
+    large = links.groupBy("source").count().where(F.col("count") > SMALL_SOURCE_LINKS)
+    large, found = store_measured(large.select("source"), sources=F.count("*"))
+    hot = find_hot_keys(links, "source", "page")
+    of_large = store(lookup(links, large, "source", "semi", hot))
+    tallies = of_large.groupBy("page").agg(F.count("*").alias("large"))
+    links = lookup(links, tallies, "page", "left", hot).fillna({"large": 0})
+    met = store(_under_small_sources(lookup(links, large, "source", "anti", hot)))
+    best = store(_best(met, count))
+    if found["sources"]:
+        # No count is too high, and each pair of the answer has its full count in one of these.
+        lists = best, _with_large_sources(met, best, of_large, count), _by_tails(of_large, count)
+        highest = [F.max(name).alias(name) for name in ("shared", "similarity")]
+        pairs = union_all(lists).repartition("src").groupBy("src", "dst").agg(*highest)
+        best = store(top_per_group(pairs, "src", [F.desc("similarity"), "dst"], count))
+    best = lookup(best, names.toDF("dst", "related_page"), "dst")
+    return best.join(names.toDF("src", "page"), "src").select(
+        "page", "position", "related_page", F.col("shared").alias("shared_sources"), "similarity"
+    )
+
+
+def _under_small_sources(links: DataFrame) -> DataFrame:
+    """Each `src` and `dst` that may qualify, with the number of sources `shared` in these links.
+
+    Both ends come with their `size` and their number of `large` sources.
+    """
+    fields = ["page", "size", "large"]
+    targets = F.sort_array(F.collect_list(F.struct(*fields))).alias("all")
+    lists = store(links.groupBy("source").agg(targets).select(*(f"all.{name}" for name in fields)))
+    blocks = F.transform("page", lambda page: F.floor(page / BLOCK_PAGES))
+    work = lists.select(F.size("page").alias("pairs"), F.explode(blocks).alias("block"))
+    work = work.groupBy("block").agg(F.sum("pairs").alias("pairs"))
+    work, total = store_measured(work, pairs=F.sum("pairs"))
+    tasks = max(shuffle_partitions(links.sparkSession), (total["pairs"] or 0) // PAIRS_PER_TASK)
+    # There are no more such blocks than tasks.
+    heavy = work.where(F.col("pairs") > PAIRS_PER_TASK).select(F.xxhash64("block"), "pairs")
+    hot = HotKeys.sized(heavy.collect(), PAIRS_PER_TASK)
+
+    def count_pairs(rows: DataFrame) -> DataFrame:
+        src, dst = ([f"{end}_{name}" for name in fields] for end in ("src", "dst"))
+        rows = rows.select("block", F.arrays_zip(*fields).alias("all"))
+        rows = rows.select("*", F.inline("all").alias(*src))
+        rows = rows.where(F.floor(F.col("src_page") / BLOCK_PAGES) == F.col("block"))
+        pairs = rows.select("block", *src, F.inline("all").alias(*dst))
+        return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared")).drop("block")
+
+    sent = lists.withColumn("block", F.explode(F.array_distinct(blocks)))
+    light = sent.where(~hot.contain("block")) if hot else sent
+    pairs = count_pairs(light.repartition(tasks, "block"))
+    if hot:
+        # A block with too many pairs for one task is shuffled pair by pair.
+        pairs = pairs.unionByName(count_pairs(sent.where(hot.contain("block"))))
+    pairs = between_pages(pairs.withColumnsRenamed({"src_page": "src", "dst_page": "dst"}))
+    return pairs.where(F.col("shared") + F.least("src_large", "dst_large") >= MIN_SHARED_SOURCES)
+
+
+def _with_large_sources(met: DataFrame, best: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The best of the pairs that `met` under small sources and share large ones in `links` too."""
+    bars = best.where(F.col("position") == count).select("src", F.col("similarity").alias("bar"))
+    further = F.least("src_large", "dst_large")
+    hopeful = lookup(met.where(further > 0), bars, "src", "left").fillna({"bar": 0.0})
+    hopeful = store(hopeful.where(_similarity(F.col("shared") + further) >= F.col("bar")))
+    ends = [F.struct(F.col(f"{e}_large").alias("size"), F.col(e).alias("page")) for e in _ENDS]
+    counts = _count_between(hopeful, *ends, links).select("a", "b", "shared")
+    pairs = hopeful.join(both_directions(counts.toDF(*_ENDS, "further")), _ENDS)
+    return _best(pairs.withColumn("shared", F.col("shared") + F.col("further")), count)
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("src_size") + F.col("dst_size") - shared)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    shared = F.col("shared")
+    pairs = pairs.where(shared >= MIN_SHARED_SOURCES)
+    pairs = pairs.select(*_ENDS, shared, _similarity(shared).alias("similarity"))
+    return top_per_group(pairs, "src", [F.desc("similarity"), "dst"], count)
+
+
+def _by_tails(links: DataFrame, count: int) -> DataFrame:
+    """The best `count` pages `dst` for each `src`, if only the sources in `links` were shared."""
     tails = store(_tails(links))
     # One more than asked for, because a page may find itself among them.
     leaders = top_per_group(tails, "digest", ["size", "page"], count + 1)
@@ -61,13 +149,7 @@ def related_pages(edges: DataFrame, count: int = 5) -> DataFrame:
     probes = store(probes.where(F.col("left") / F.col("size") >= F.col("bar")))
     most_shared = F.least("left", "other.left", _most_shared())
     possible = _candidates(pair_up(probes, leaders, "source"), most_shared, F.col("bar"))
-    return label_ends(store(_closest(possible, links, count)), names).select(
-        F.col("src_name").alias("page"),
-        "position",
-        F.col("dst_name").alias("related_page"),
-        F.col("shared").alias("shared_sources"),
-        "similarity",
-    )
+    return _closest(possible, links, count)
 
 
 def _cited_pages(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,13 +212,18 @@ def _candidates(meetings: DataFrame, shared: Column, bar: Column) -> DataFrame:
     return possible.groupBy("page", "size", *partner).agg(F.max(bound).alias("bound"))
 
 
+def _count_between(rows: DataFrame, own: Column, other: Column, links: DataFrame) -> DataFrame:
+    """The result of `count_shared` for two structs of `size` and `page`, each pair once."""
+    a, b = F.least(own, other), F.greatest(own, other)
+    pairs = rows.select(a["page"], b["page"], a["size"], b["size"]).distinct()
+    return count_shared(pairs.toDF("a", "b", "size_a", "size_b"), links.select("page", "source"))
+
+
 def _closest(candidates: DataFrame, links: DataFrame, count: int) -> DataFrame:
     """The best `count` pages `dst` for each `src` among the candidates, by their exact counts."""
     own = F.struct("size", "page")
     other = F.struct(F.col("partner_size").alias("size"), F.col("partner").alias("page"))
-    a, b = F.least(own, other), F.greatest(own, other)
-    pairs = candidates.select(a["page"], b["page"], a["size"], b["size"]).distinct()
-    pairs = count_shared(pairs.toDF("a", "b", "size_a", "size_b"), links.select("page", "source"))
+    pairs = _count_between(candidates, own, other, links)
 
     shared = F.col("shared")
     similarity = (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")
