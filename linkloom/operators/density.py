@@ -1,14 +1,15 @@
 """How tightly knit the graph is around each page, ignoring the direction of links."""
 
-from itertools import count
+from itertools import chain, repeat
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import weak_components
-from linkloom.operators.edges import label_ends, neighbour_pairs
-from linkloom.operators.graph import Links, open_graph
+from linkloom.operators.edges import between_pages, label_ends, neighbour_pairs
+from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, unroll
+from linkloom.operators.local_links import KEYS, LocalLinks, local_links
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.scratch import (
@@ -21,6 +22,8 @@ from linkloom.scratch import (
 
 # Following a cascade to its end costs about as much as this many blocks of steps.
 BLOCKS_PER_CASCADE = 5
+# A block repeats its news in every step, so blocks are short while most estimates still fall.
+_FIRST_BLOCKS = (1, 1, 1, 2, 2, 3)
 
 
 @keeping_only_result
@@ -56,49 +59,92 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     A k-core is a set of pages that each have k neighbours in it. Estimates start at the number of
     neighbours and fall to the h-index of the neighbours' estimates until none changes (Montresor et
     al., 2013). That would take a step per link of a chain, so cascades are followed in between.
+
+    Each page keeps `tallies` of what its neighbours have `told` it, so only changes are sent.
     """
-    with open_graph(store(neighbour_pairs(edges))) as graph:
-        links = graph.links()
-        estimates, before = graph.pages.select("id", F.col("out_degree").alias("core")), None
-        for block in count(1):
-            lowered = unroll(estimates, lambda rows: _h_indexes(rows, links), STEPS_PER_CHECKPOINT)
-            estimates, now = checkpoint_measured(lowered, total=F.sum("core"))
-            if now == before:
+    with open_graph(between_pages(edges).select("src", "dst"), load=4) as graph:
+        links = local_links(graph, "both")
+        degrees = checkpoint(links.by_source(links.pairs, F.count("*").alias("core")))
+        nothing = F.array().cast("array<struct<level: bigint, count: bigint>>")
+        known, done = degrees.withColumns({"told": F.lit(0), "tallies": nothing}), 0
+        for steps in chain(_FIRST_BLOCKS, repeat(STEPS_PER_CHECKPOINT)):
+            known, pages = checkpoint_measured(
+                _advance(known, links, steps), with_news=F.count_if(_has_news())
+            )
+            if not pages["with_news"]:
                 break
-            before = now
-            if block % BLOCKS_PER_CASCADE == 0:
-                estimates = _after_cascades(estimates, links)
-    neighbours = F.col("out_degree").alias("neighbours")
-    core_number = F.col("core").cast("int").alias("core_number")
-    return graph.pages.join(estimates, "id").select("page", neighbours, core_number)
+            done += steps
+            if done % (BLOCKS_PER_CASCADE * STEPS_PER_CHECKPOINT) == 0:
+                known = _after_cascades(known, links, graph.pages)
+    cores = known.select(*KEYS, F.col("core").cast("int").alias("core_number"))
+    cores = cores.join(degrees.withColumnRenamed("core", "neighbours"), KEYS)
+    return graph.named(cores).select("page", "neighbours", "core_number")
+
+
+def _has_news() -> Column:
+    return F.col("core") != F.col("told")
+
+
+def _advance(known: DataFrame, links: LocalLinks, steps: int) -> DataFrame:
+    """A block of steps, in which only pages whose estimate fell since the last block send it."""
 
+    def news_of(pages: DataFrame) -> DataFrame:
+        return pages.where(_has_news()).select(*KEYS, "told", "core")
 
-def _h_indexes(estimates: DataFrame, links: Links) -> DataFrame:
-    """For each page, the greatest h such that h of its neighbours have an estimate of h or more."""
-    # A graph has few distinct estimates, so the window is small however many neighbours there are.
-    tallies = links.send(estimates).groupBy(F.col("dst").alias("id"), "core").count()
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    feasible = tallies.select("id", F.least("core", at_least).alias("core"))
-    return feasible.groupBy("id").agg(F.max("core").alias("core"))
+    news = news_of(known)
+    if steps > 1:
+        news = unroll(news, lambda rows: news_of(_h_indexes(known, rows, links)), steps - 1)
+        news = checkpoint(news)
+    sent = news.select(*KEYS, F.col("core").alias("new_told"))
+    heard = _h_indexes(known, news, links).drop("told").toDF(*KEYS, "new_core", "new_tallies")
+    for changes in (sent, heard):
+        known = known.join(changes.hint("shuffle_hash"), KEYS, "left")
+    newest = [F.coalesce(f"new_{name}", name).alias(name) for name in ("core", "told", "tallies")]
+    return known.select(*KEYS, *newest)
+
+
+def _h_indexes(known: DataFrame, news: DataFrame, links: LocalLinks) -> DataFrame:
+    """The rows of `known` that have or get news, with their new `tallies` and `core`.
+
+    That is the greatest h such that h of the page's neighbours have an estimate of h or more.
+    """
+    moves = F.expr("stack(2, core, 1L, bigint(told), -1L)").alias("level", "count")
+    sent = links.send(news).select("home", "dst_home", "dst", moves).where(F.col("level") > 0)
+    total, listed = F.sum("count").alias("count"), F.collect_list(F.struct("level", "count"))
+    # A graph has few distinct estimates, so these lists are short even at a portal.
+    heard = links.by_target(sent, total, per=["level"]).groupBy(*KEYS).agg(listed.alias("heard"))
+    pages = known.join(heard.hint("shuffle_hash"), KEYS, "left")
+    entries = F.inline(F.concat("tallies", F.coalesce("heard", F.array())))
+    tallies = (
+        pages.where(F.col("heard").isNotNull() | _has_news())
+        .select(*KEYS, "told", "core", entries)
+        .groupBy(*KEYS, "told", F.least("level", "core").alias("level"))
+        .agg(total)
+        .where(F.col("count") > 0)
+    )
+    at_least = F.sum("count").over(Window.partitionBy(*KEYS, "told").orderBy(F.desc("level")))
+    feasible = tallies.withColumn("core", F.least("level", at_least)).groupBy(*KEYS, "told")
+    return feasible.agg(F.max("core").alias("core"), listed.alias("tallies"))
 
 
-def _after_cascades(estimates: DataFrame, links: Links) -> DataFrame:
+def _after_cascades(known: DataFrame, links: LocalLinks, pages: DataFrame) -> DataFrame:
     """Lower by one the estimates that are bound to fall because a neighbour's must.
 
     A page without a supporter to spare falls with any neighbour of the same estimate. So wherever
     such pages are connected to one that has too few supporters, they all fall.
     """
-    with temporary_tables(estimates.sparkSession):
+    with temporary_tables(known.sparkSession):
         hot = links.hot_sources
-        ends = lookup(links.send(estimates), estimates.toDF("dst", "other"), "dst", hot=hot)
-        supporters = F.count_if(F.col("other") >= F.col("core"))
-        spare = ends.groupBy("id", "core").agg((supporters - F.col("core")).alias("spare"))
-        tight = store(spare.where(F.col("spare") <= 0).withColumnRenamed("id", "page"))
+        supporters = F.expr("aggregate(tallies, 0L, (n, t) -> n + if(t.level < told, 0, t.count))")
+        spare = known.select("id", "told", supporters - F.col("told")).toDF("page", "core", "spare")
+        tight = store(spare.where(F.col("spare") <= 0))
 
         ties = label_ends(links.pairs.select("id", "dst").toDF("src", "dst"), tight, hot=hot)
         ties = ties.where(F.col("src_core") == F.col("dst_core")).select("src", "dst")
         groups = weak_components(store(ties))
         doomed = groups.join(tight.where(F.col("spare") < 0), "page").select("component").distinct()
-        falling = lookup(groups, doomed, "component", "semi").select("page", F.lit(1))
-        lowered = estimates.join(falling.toDF("id", "fall"), "id", "left").fillna({"fall": 0})
-        return checkpoint(lowered.select("id", (F.col("core") - F.col("fall")).alias("core")))
+        falling = lookup(groups, doomed, "component", "semi").select(F.col("page").alias("id"))
+        falling = links.place(falling.join(pages, "id")).select(*KEYS, F.lit(1).alias("fall"))
+        lowered = known.join(falling.hint("shuffle_hash"), KEYS, "left")
+        core = F.least("core", F.col("told") - F.col("fall"))
+        return checkpoint(lowered.withColumn("core", core).drop("fall"))
