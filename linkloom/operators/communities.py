@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import name_groups
-from linkloom.operators.edges import neighbour_pairs
-from linkloom.operators.graph import Links, open_graph
+from linkloom.operators.edges import between_pages
+from linkloom.operators.graph import Direction, LinkGraph, open_graph
+from linkloom.operators.local_links import KEYS, LocalLinks, local_links
 from linkloom.operators.skew import lookup
 from linkloom.scratch import checkpoint_measured, keeping_only_result, store
 
@@ -25,73 +26,87 @@ def link_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """
     if tolerance <= 0:
         raise ValueError(f"The tolerance must be positive, not {tolerance}")
-    links = store(neighbour_pairs(edges).withColumn("weight", F.lit(1)))
-    return name_groups(_communities(links, tolerance), "community").drop("label")
+    links = between_pages(edges).select("src", "dst", F.lit(1).alias("weight"))
+    return name_groups(_communities(links, "both", tolerance), "community").drop("label")
 
 
-def _communities(edges: DataFrame, tolerance: float) -> DataFrame:
-    """`page` and `label` for weighted edges that are listed in both directions."""
-    with open_graph(edges) as graph:
-        links = graph.links_with_loops("forward", F.coalesce(F.sum("weight"), F.lit(0)))
-        labels, gain = _move_until_settled(links, tolerance)
+def _communities(edges: DataFrame, direction: Direction, tolerance: float) -> DataFrame:
+    """`page` and `label` for weighted edges that are symmetric when followed in `direction`."""
+    with open_graph(edges, load=4 if direction == "both" else 2) as graph:
+        links = local_links(graph, direction, F.coalesce(F.max("weight"), F.lit(0)), loops=True)
+        pages, gain = _move_until_settled(graph, links, tolerance)
+        labels = pages.select("id", "label")
         if gain < tolerance:
             return graph.named(labels)
-        ends = lookup(links.send(labels), labels.toDF("dst", "other"), "dst", hot=links.hot_sources)
+        others = pages.select("id", "routes", F.col("label").alias("other"))
+        own = links.place(labels.join(graph.pages.select("id", "page"), "id"))
+        ends = links.with_targets(links.send(own), others)
         between = ends.groupBy("label", "other").agg(F.sum("weight"))
         contracted = store(between.toDF("src", "dst", "weight"))
 
-    merged = _communities(contracted, tolerance).toDF("label", "merged")
+    merged = _communities(contracted, "forward", tolerance).toDF("label", "merged")
     return graph.named(lookup(labels, merged, "label").select("id", F.col("merged").alias("label")))
 
 
-def _move_until_settled(links: Links, tolerance: float) -> tuple[DataFrame, float]:
-    """The best `label` found for each `id`, and how much modularity the moves gained."""
+def _move_until_settled(
+    graph: LinkGraph, links: LocalLinks, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The pages with their `routes` and best `label`, and how much modularity the moves gained."""
     degree = F.sum("weight").cast("double").alias("degree")
-    pages = links.pairs.groupBy("id").agg(degree).withColumn("label", F.col("id"))
-    pages, totals = checkpoint_measured(pages, degree=F.sum("degree"))
-    if not totals["degree"]:
-        return pages.drop("degree"), 0.0
+    fixed = graph.cache(links.by_source(links.pairs, degree).join(links.routes(), KEYS))
+    pages, totals = checkpoint_measured(fixed.withColumn("label", F.col("id")), all=F.sum("degree"))
+    if not totals["all"]:
+        return pages, 0.0
 
     best, records = pages, []
     for turn in count():
-        pages, sums = checkpoint_measured(
-            _move(pages, links, totals["degree"], turn), held=F.sum("held"), offer=F.sum("offer")
-        )
+        moved = _move(pages, fixed, links, totals["all"], turn)
+        pages, sums = checkpoint_measured(moved, held=F.sum("held"), offer=F.sum("offer"))
         if not records or sums["held"] > records[-1]:
             best = pages
         records.append(max([sums["held"], *records[-1:]]))
         is_idle = turn >= IDLE_TURNS and records[-1] - records[-1 - IDLE_TURNS] < tolerance
         # A link counts at both its ends, so a move gains twice what it gains the page.
         if is_idle or 2 * (sums["offer"] - sums["held"]) < tolerance:
-            return best.select("id", "label"), records[-1] - records[0]
-        pages = pages.select("id", "degree", F.col("choice").alias("label"))
+            return best, records[-1] - records[0]
+        pages = pages.select("id", "degree", "routes", F.col("choice").alias("label"))
 
 
-def _move(pages: DataFrame, links: Links, total_degree: float, turn: int) -> DataFrame:
+def _move(
+    pages: DataFrame, fixed: DataFrame, links: LocalLinks, total_degree: float, turn: int
+) -> DataFrame:
     """Add each page's part of the modularity, as `held` and at best on `offer`, and its `choice`.
 
     Two pages in three may choose another community. If all did, neighbours would just swap places.
+    Labels travel to the links, so the options are weighed in place, beside the `fixed` columns.
     """
     volumes = pages.groupBy("label").agg(F.sum("degree").alias("volume"))
+    labels = lookup(pages.select("id", "routes", "label"), volumes, "label")
+    heard = links.with_targets(links.pairs, labels.withColumnRenamed("label", "option"))
     # A page hears of its own community over its self-loop, and weighs it without itself.
-    is_self, degree = F.col("id") == F.col("dst"), F.col("degree")
-    options = (
-        links.send(lookup(pages, volumes, "label"))
-        .groupBy(F.col("dst").alias("id"), F.col("label").alias("option"))
-        .agg(
+    is_self, is_own, degree = F.col("id") == F.col("dst"), F.col("is_own"), F.col("degree")
+    others = F.col("volume") - F.when(is_own, degree).otherwise(0)
+    gain = (F.col("ties") - degree * others / total_degree) / total_degree
+
+    def choose(rows: DataFrame, own: DataFrame, keys: list[str]) -> DataFrame:
+        options = rows.groupBy(*keys, "option").agg(
             F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("ties"),
-            F.min(F.col("volume") - F.when(is_self, degree).otherwise(0)).alias("others"),
+            F.max("volume").alias("volume"),
+            F.bool_or(is_self).alias("is_own"),
         )
-    )
-    gain = (F.col("ties") - degree * F.col("others") / total_degree) / total_degree
-    choices = (
-        lookup(options, pages.hint("shuffle_hash"), "id", hot=links.hot_sources)
-        .groupBy("id", "degree", "label")
-        .agg(
-            F.max(F.when(F.col("option") == F.col("label"), gain)).alias("held"),
+        weighed = options.join(own, keys).groupBy(*keys)
+        return weighed.agg(
+            F.max(F.when(is_own, F.col("option"))).alias("label"),
+            F.max(F.when(is_own, gain)).alias("held"),
             F.max(gain).alias("offer"),
             F.max_by("option", F.struct(gain, "option")).alias("choice"),
-        )
-    )
+        ).join(own, keys)
+
+    is_hot = links.hot_sources.contain("id") if links.hot_sources else F.lit(False)
+    choices = choose(heard.where(~is_hot), fixed.hint("shuffle_hash"), KEYS)
+    if links.hot_sources:
+        # The few hot pages have links in every partition, so their options are shuffled.
+        of_hot = choose(heard.where(is_hot), F.broadcast(fixed.where(is_hot)), ["id"])
+        choices = choices.unionByName(of_hot)
     rests = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(3)) == 0
     return choices.withColumn("choice", F.when(rests, F.col("label")).otherwise(F.col("choice")))
