@@ -5,7 +5,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import between_pages, label_ends, reverse
+from linkloom.operators.edges import between_pages, label_ends
+from linkloom.operators.page_ids import number_pages
 from linkloom.operators.pagerank import rank_edges
 from linkloom.operators.sites import crosses_sites, page_sites
 from linkloom.operators.skew import find_hot_keys, lookup
@@ -46,7 +47,7 @@ def spam_scores(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> Data
 def page_features(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> DataFrame:
     """`page`, `is_spam` and numeric features. A page's own label is in none of its features."""
     pages = store(
-        rank_edges(edges)
+        rank_edges(edges, by_host=True)
         .join(page_sites(catalog), "page", "left")
         .join(labels.select("page", "is_spam"), "page", "left")
     )
@@ -82,20 +83,21 @@ def page_features(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> Da
 
 def _neighbourhoods(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """For each page, counts of the distinct pages that it links to or is linked from."""
-    links = between_pages(edges).select("src", "dst")
-    neighbours = (
-        links.withColumn("outward", F.lit(True))
-        .unionByName(reverse(links).withColumn("outward", F.lit(False)))
-        .groupBy("src", "dst")
-        .agg(
-            F.bool_or("outward").alias("is_target"),
-            F.bool_or(~F.col("outward")).alias("is_source"),
-        )
-    )
-    details = pages.select("page", "site", "is_spam")
-    neighbours = label_ends(neighbours, details, hot=find_hot_keys(links, "src", "dst"))
-    source, target, spam = F.col("is_source"), F.col("is_target"), F.col("dst_is_spam")
-    return neighbours.groupBy(F.col("src").alias("page")).agg(
+    graph = number_pages(between_pages(edges).select("src", "dst"))
+    names = graph.pages.select("id", "page")
+    site = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
+    details = names.join(pages, "page").select("id", site, "is_spam")
+    details = store(details.toDF("page", "site", "is_spam"))
+
+    # Two neighbours travel as one row of ids, which is read from both ends only to be counted.
+    rises = F.col("src") < F.col("dst")
+    pairs = graph.edges.groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+    pairs = pairs.agg(F.bool_or(rises), F.bool_or(~rises)).toDF("src", "dst", "to_dst", "to_src")
+    pairs = label_ends(pairs, details, hot=find_hot_keys(graph.edges, "src", "dst"))
+    views = F.expr("stack(2, src, to_src, to_dst, dst_is_spam, dst, to_dst, to_src, src_is_spam)")
+    neighbours = pairs.select("src_site", "dst_site", views.alias("id", "source", "target", "spam"))
+    source, target, spam = F.col("source"), F.col("target"), F.col("spam")
+    counts = neighbours.groupBy("id").agg(
         F.count("*").alias("neighbours"),
         F.count_if(source).alias("sources"),
         F.count_if(target).alias("targets"),
@@ -106,6 +108,7 @@ def _neighbourhoods(edges: DataFrame, pages: DataFrame) -> DataFrame:
         F.count_if(target & spam.isNotNull()).alias("labelled_targets"),
         F.count_if(target & spam).alias("spam_targets"),
     )
+    return names.join(counts, "id").drop("id")
 
 
 def _share(part: str, whole: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import by_iteration
+from linkloom.operators.local_links import local_shares
 from linkloom.operators.state import contributions, init_ranks, listed_pages, to_edges
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker, Walks
 
@@ -21,14 +22,17 @@ def run_walks(
     *,
     weight: Column | None = None,
     attributes: DataFrame | None = None,
+    by_host: bool = False,
 ) -> DataFrame:
     """`page`, `out_degree`, `in_degree` and a rank column per walk.
 
     `weight` aggregates the edges between two pages, and counts them by default. `attributes` has
-    the columns that the walks refer to, by `page`.
+    the columns that the walks refer to, by `page`. `by_host` keeps the pages of a host in one
+    partition, which shuffles less at some cost in computing, and changes no rank.
     """
     with open_graph(edges) as graph:
-        ranks = Walker(graph, graph.shares(weight), attributes).run(walks, iterations)
+        links = local_shares(graph, weight) if by_host else graph.shares(weight)
+        ranks = Walker(graph, links, attributes).run(walks, iterations)
     return graph.pages.join(ranks.select("id", *walks), "id").drop("id")
 
 
@@ -39,9 +43,11 @@ def rank_edges(
     initial: float = INITIAL_RANK,
     *,
     weight: Column | None = None,
+    by_host: bool = False,
 ) -> DataFrame:
     """`page` and `rank` of every edge end, in `retain` mode. Pages may be of any orderable type."""
-    ranks = run_walks(edges, {"rank": Walk(damping, initial)}, iterations, weight=weight)
+    walks = {"rank": Walk(damping, initial)}
+    ranks = run_walks(edges, walks, iterations, weight=weight, by_host=by_host)
     return ranks.select("page", "rank")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import LinkGraph, Links
 from linkloom.operators.iteration import blocks, every_state
+from linkloom.operators.local_links import LocalLinks
 from linkloom.scratch import checkpoint
 
 # The standard run: ten steps from rank 1.0, following a link with probability 0.85.
@@ -62,22 +63,25 @@ class Walker:
     rank equally over its edges. `attributes` has at most one row per `page`, and its other columns
     are null for the pages that it lacks.
 
-    A state has `id`, `out_degree` and a column per walk, for every page.
+    A state has the `keys` of the links, `out_degree` and a column per walk, for every page.
     """
 
     def __init__(
-        self, graph: LinkGraph, links: Links | None = None, attributes: DataFrame | None = None
+        self,
+        graph: LinkGraph,
+        links: Links | LocalLinks | None = None,
+        attributes: DataFrame | None = None,
     ):
         self.links = graph.shares() if links is None else links
         pages = graph.pages.drop("in_degree")
         if attributes is not None:
             pages = pages.join(attributes, "page", "left")
-        self._pages = graph.cache(pages.drop("page").repartition("id"))
+        self._pages = graph.cache(self.links.place(pages))
 
     def start(self, walks: Walks) -> DataFrame:
         """The state before the first step."""
         ranks = [F.lit(walk.initial).cast("double").alias(name) for name, walk in walks.items()]
-        return self._pages.select("id", "out_degree", *ranks)
+        return self._pages.select(*self.links.keys, "out_degree", *ranks)
 
     def advance(self, state: DataFrame, walks: Walks, steps: int = 1) -> DataFrame:
         """The plan for the state some steps later. Each step is one shuffle."""
@@ -87,7 +91,7 @@ class Walker:
             return [F.sum(amount).alias(name) for name, amount in sent.items()]
 
         def with_all_pages(sums: DataFrame) -> DataFrame:
-            return self._pages.join(sums.hint("shuffle_hash"), "id", "left")
+            return self._pages.join(sums.hint("shuffle_hash"), self.links.keys, "left")
 
         ranks = {name: walk.next_rank(F.col(name)) for name, walk in walks.items()}
         later_sums = sums_of(ranks) if steps > 1 else []
@@ -98,7 +102,7 @@ class Walker:
                 sums = with_all_pages(sums)
             sums = self.links.gather(sums, *later_sums, how="left")
         named = [rank.alias(name) for name, rank in ranks.items()]
-        return with_all_pages(sums).select("id", "out_degree", *named)
+        return with_all_pages(sums).select(*self.links.keys, "out_degree", *named)
 
     def run(self, walks: Walks, iterations: int = ITERATIONS) -> DataFrame:
         """The checkpointed state after the last step."""
