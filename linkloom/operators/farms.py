@@ -5,10 +5,10 @@ So a target's supporters are suspect when links between their sites tie them tog
 those ties are much of what links to them at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import both_directions, distinct_links, label_ends
+from linkloom.operators.edges import between_pages, both_directions, distinct_links, label_ends
 from linkloom.operators.page_ids import number_pages
 from linkloom.operators.sites import crosses_sites, page_sites
 from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
@@ -32,9 +32,11 @@ def link_farms(
     Each row has the member's `site`, and the farm's `member_count`, `site_count`, `density` (the
     share of member pairs tied across sites) and `in_link_share` (its part of the target's sources).
     """
-    graph = number_pages(store(distinct_links(edges)))
-    pages = store(graph.pages.join(page_sites(catalog), "page", "left"))
-    ties, left = store_measured(_supporter_ties(graph.edges, pages), ties=F.count("*"))
+    graph = number_pages(between_pages(edges).select("src", "dst"))
+    links = store(distinct_links(graph.edges))
+    pages = graph.pages.select("id", "page").join(page_sites(catalog), "page", "left")
+    pages = store(pages.join(_link_profiles(links), "id"))
+    ties, left = store_measured(_supporter_ties(links, pages), ties=F.count("*"))
     hot = find_hot_keys(ties, "target", "src", "dst")
     # Removing bystanders takes ties from others, so it is repeated until none goes.
     before = None
@@ -72,23 +74,45 @@ def link_farms(
     )
 
 
+def _link_profiles(links: DataFrame) -> DataFrame:
+    """Each `id` with its two degrees, and the `bits` of all its targets."""
+    ends = links.select(F.expr("stack(2, src, dst, dst, null)").alias("id", "target"))
+    return ends.groupBy("id").agg(
+        F.count("target").alias("out_degree"),
+        F.count_if(F.col("target").isNull()).alias("in_degree"),
+        F.bit_or(_target_bit()).alias("bits"),
+    )
+
+
+def _target_bit() -> Column:
+    return F.expr("shiftleft(1L, int(target & 63))")
+
+
 def _supporter_ties(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Linked pages `src` and `dst` of different sites, with each `target` that both link to."""
     hot = find_hot_keys(links, "src", "dst")
-    details = pages.select(F.col("id").alias("page"), "site", "out_degree")
+    details = pages.where(F.col("site").isNotNull() & (F.col("out_degree") > 0)).select(
+        F.col("id").alias("page"), F.xxhash64("site").alias("site"), "out_degree", "bits"
+    )
     ends = [
-        F.struct(F.col(f"{end}_out_degree").alias("links"), F.col(end).alias("id"))
+        F.expr(f"struct({end}_out_degree AS links, {end} AS id, {end}_bits AS bits)")
         for end in ("src", "dst")
     ]
+    lesser, greater = F.least(*ends), F.greatest(*ends)
     # Trying only the targets of the end with fewer links keeps large pages cheap.
     pairs = store(
         label_ends(links, details, hot=hot)
         .where(crosses_sites())
-        .select(F.least(*ends)["id"].alias("src"), F.greatest(*ends)["id"].alias("dst"))
+        .select(lesser["id"], greater["id"], greater["bits"])
+        .toDF("src", "dst", "bits")
         .distinct()
     )
-    targets = store(lookup(links, pairs.select("src").distinct(), "src", "semi", hot))
+    targets = links
+    if hot_sources := find_hot_keys(links, "src"):
+        targets = store(lookup(links, pairs.select("src").distinct(), "src", "semi", hot_sources))
     tried = pair_up(pairs, targets.toDF("src", "target"), "src")
+    # The other end's bits rule out most targets before they are shuffled.
+    tried = tried.where(F.col("bits").bitwiseAND(_target_bit()) != 0).drop("bits")
     return lookup(tried, links.toDF("dst", "target"), ["dst", "target"], "semi", hot)
 
 
