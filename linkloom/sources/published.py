@@ -112,7 +112,7 @@ class IncrementalTable:
             changes.write.format("noop").mode("append").save()
         self._batches.publish(self._sorted(changes), batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            rows = self._read_between(batch_id + 1 - self._span(batch_id), batch_id)
+            rows = self._merged(self._read_between(batch_id + 1 - self._span(batch_id), batch_id))
             if self._cluster_by:
                 rows = rows.repartitionByRange(self._cluster_by, F.xxhash64(*rows.columns))
             self._compacted.publish(self._sorted(rows), batch_id)
@@ -120,6 +120,10 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
+        return self._merged(self.read_unmerged())
+
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows behind `read`, for a reader that folds them in its own way."""
         # Ids have no gaps, so a binary search finds the last without listing them all.
         beyond = 1
         while self._batches.has(beyond):
@@ -142,7 +146,9 @@ class IncrementalTable:
             is_compacted = (last + 1) % BATCHES_PER_COMPACTION == 0 and self._compacted.has(last)
             folders.append((self._compacted if is_compacted else self._batches).folder(last))
             last -= self._span(last) if is_compacted else 1
-        rows = self._batches.spark.read.schema(self._batches.schema).parquet(*folders)
+        return self._batches.spark.read.schema(self._batches.schema).parquet(*folders)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return rows if self._merge is None else self._merge(rows)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from linkloom.functions.times import utc_day, utc_hour
 from linkloom.operators.edges import between_pages, counted_edges, valid_edges
 from linkloom.operators.pagerank import rank_edges
 from linkloom.operators.sites import or_unknown, page_sites
-from linkloom.scratch import store, temporary_tables
+from linkloom.scratch import temporary_tables
 from linkloom.sources.published import VersionedTable
 from linkloom.sources.quarantine import rejected_rows
 from linkloom.streaming.job import StreamJob, as_upserts, first_sightings, latest_by
@@ -193,7 +193,8 @@ class RankRefresh(StreamJob):
 
     def _publish_ranks(self, batch_id: int) -> None:
         with temporary_tables(self.spark):
-            ranks = rank_edges(store(self._edges.read()), weight=F.sum("copies"))
+            # Ranking adds up the copies of a link by id, which costs far less than by name.
+            ranks = rank_edges(self._edges.read_unmerged(), weight=F.sum("copies"), by_host=True)
             self._ranks.publish(ranks.join(self._pages.read(), "page"), batch_id)
 
     @staticmethod
