@@ -27,6 +27,8 @@ HELD_OUT_SHARE = 0.2
 FITTING_STEPS = 5
 
 _POSITIONS_PER_ROW = 1000
+# Most pages find their candidates within this many positions, which then travel as one array.
+_HEAD_POSITIONS = 100
 
 
 @keeping_only_result
@@ -42,8 +44,9 @@ def predict_links(edges: DataFrame, catalog: DataFrame, count: int = 10) -> Data
     hot = find_hot_keys(graph.edges, "src", "dst")
     links = store(label_ends(links, sites.toDF("page", "site"), "left", hot))
 
-    best = label_ends(store(_best_candidates(links, count)), names.toDF("page", "name"))
-    return best.select(
+    # The few popular targets are named first: their names repeat, and so cost little to shuffle.
+    best = lookup(store(_best_candidates(links, count)), names.toDF("dst", "dst_name"), "dst")
+    return best.join(names.toDF("src", "src_name"), "src").select(
         F.col("src_name").alias("src"), "position", F.col("dst_name").alias("dst"), "score"
     )
 
@@ -56,8 +59,40 @@ def _best_candidates(links: DataFrame, count: int) -> DataFrame:
     overall = popular.select("dst", (F.col("popular") * weights["popular"]).alias("score"))
     overall = with_position(overall, best_first)
     by_site = by_site.select("site", "dst", _mixture(weights).alias("score"))
-    by_site = with_group_position(by_site, "site", best_first, hot=hot)
-
+    by_site = store(with_group_position(by_site, "site", best_first, hot=hot))
+
+    depths = links.groupBy("src").agg((F.count("*") + 1 + count).alias("depth"))
+    deep = store(depths.where(F.col("depth") > _HEAD_POSITIONS).select("src"))
+    hot = find_hot_keys(links, "src")
+    of_most = _from_heads(lookup(links, deep, "src", "anti", hot), overall, by_site, count)
+    of_deep = _from_rows(store(lookup(links, deep, "src", "semi", hot)), overall, by_site, count)
+    return of_most.unionByName(of_deep)
+
+
+def _from_heads(links: DataFrame, overall: DataFrame, by_site: DataFrame, count: int) -> DataFrame:
+    """The best candidates of sources with few links, chosen within one row for each source."""
+    in_head = F.col("position") <= _HEAD_POSITIONS
+    head = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "dst")))
+    common = overall.where(in_head).agg(head.alias("common"))
+    own = by_site.where(in_head).groupBy("site").agg(head.alias("own"))
+    sources = links.groupBy("src", F.col("src_site").alias("site"))
+    sources = sources.agg(F.collect_list("dst").alias("known"))
+    sources = lookup(sources, own, "site", "left", find_hot_keys(links, "src_site"))
+
+    depth = F.size("known") + 1 + count
+    heads = [F.slice(F.coalesce(name, F.array()), 1, depth) for name in ("own", "common")]
+    sources = sources.crossJoin(F.broadcast(common))
+    offers = sources.withColumn("offers", F.sort_array(F.concat(*heads)))
+    offers = offers.select("src", "known", "offers.cost", F.col("offers.dst").alias("targets"))
+    fresh = F.array_except("targets", F.array_append("known", F.col("src")))
+    best = offers.select("*", F.posexplode(F.slice(fresh, 1, max(count, 0))).alias("index", "dst"))
+    # A target in both lists has its higher score first.
+    cost = F.get("cost", F.array_position("targets", F.col("dst")).cast("int") - 1)
+    return best.select("src", "dst", (-cost).alias("score"), (F.col("index") + 1).alias("position"))
+
+
+def _from_rows(links: DataFrame, overall: DataFrame, by_site: DataFrame, count: int) -> DataFrame:
+    """The best candidates of sources with any number of links, from a row for each position."""
     wanted = _positions_to_try(links, count)
     hot = find_hot_keys(wanted, "site", "position")
     # Spark cannot tell how much exploding has multiplied these rows, and might broadcast them.
@@ -67,7 +102,7 @@ def _best_candidates(links: DataFrame, count: int) -> DataFrame:
     )
     candidates = between_pages(offers).groupBy("src", "dst").agg(F.max("score").alias("score"))
     candidates = candidates.join(links.select("src", "dst"), ["src", "dst"], "anti")
-    return top_per_group(candidates, "src", best_first, count)
+    return top_per_group(candidates, "src", [F.desc("score"), "dst"], count)
 
 
 def _habits(links: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
