@@ -15,6 +15,8 @@ TOPICS_PER_RUN = 16
 # What personal ranks move in a step, when one page in ten is an origin.
 _PIECES_PER_EDGE = 10
 
+_VISIT = ["origin", "id", "out_degree"]
+
 
 def rank_by_topic(
     edges: DataFrame, starts: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
@@ -66,7 +68,7 @@ def estimate_personal_ranks(
         exits = graph.cache(_numbered_exits(graph).repartition("id", "exit")).hint("shuffle_hash")
         found = graph.pages.join(origins.select("page").distinct(), "page", "semi")
         moving = found.select(F.col("id").alias("origin"), "id", "out_degree")
-        moving = checkpoint(moving.withColumn("mass", F.lit(1.0)))
+        moving = checkpoint(moving.withColumn("mass", F.lit(1.0)).repartition(*_VISIT))
         scores = []
         for step in range(iterations):
             scores.append(moving.withColumn("mass", F.col("mass") * (1 - damping)))
@@ -76,9 +78,11 @@ def estimate_personal_ranks(
                 .groupBy("origin", F.col("dst").alias("id"), "out_degree")
                 .agg(F.sum("mass").alias("mass"))
             )
+        # All steps are partitioned alike, so their scores add up without another shuffle.
+        visits = union_all([*scores, moving]).groupBy(*_VISIT)
+        totals = visits.agg(F.sum("mass").alias("score")).drop("out_degree")
+        totals = checkpoint(totals.where(F.col("score") >= min_score))
 
-    totals = union_all([*scores, moving]).groupBy("origin", "id").agg(F.sum("mass").alias("score"))
-    totals = checkpoint(totals.where(F.col("score") >= min_score))
     named = lookup(totals, graph.pages.select("id", F.col("page").alias("reached")), "id")
     named = graph.named(named.select(F.col("origin").alias("id"), "reached", "score"))
     return named.toDF("origin", "page", "score")
