@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import is_finite
 from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, by_iteration
+from linkloom.operators.local_links import KEYS, local_shares
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker
 from linkloom.scratch import checkpoint_measured
 
@@ -65,14 +66,14 @@ def rank_until_converged(
         initial = F.coalesce("start", initial)
 
     with open_graph(edges) as graph:
-        walker = Walker(graph, attributes=start)
+        walker = Walker(graph, local_shares(graph), start)
         walks = {"rank": Walk(damping, initial)}
         block = STEPS_PER_CHECKPOINT
         state = walker.run({**walks, "floor": Walk(damping, 0.0)}, block)
         moving = F.count_if(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("floor"))
         for steps in range(2 * block, max_iterations + 1, block):
-            before = state.select("id", "floor", F.col("rank").alias("before")).hint("shuffle_hash")
-            state = walker.advance(state, walks, block).join(before, "id")
+            before = state.select(*KEYS, "floor", F.col("rank").alias("before"))
+            state = walker.advance(state, walks, block).join(before.hint("shuffle_hash"), KEYS)
             state, pages = checkpoint_measured(state, moving=moving)
             if not pages["moving"]:
                 return graph.named(state).select("page", "rank", F.lit(steps).alias("iterations"))
