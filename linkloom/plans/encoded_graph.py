@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import utc_month
-from linkloom.operators.edges import counted_edges, degrees, label_ends, valid_edges
+from linkloom.operators.edges import counted_edges, label_ends, valid_edges
 from linkloom.operators.ordering import with_position
+from linkloom.operators.page_ids import number_pages
 from linkloom.operators.skew import find_hot_keys
 from linkloom.scratch import store, temporary_tables
 from linkloom.sources.published import VersionedTable
@@ -32,14 +33,18 @@ class EncodedGraph:
         if number != last and (number < last or last != self._links.latest()):
             raise ValueError(f"Load {number} cannot follow the later or unfinished load {last}")
         with temporary_tables(edges.sparkSession):
-            links = store(counted_edges(edges))
+            # Only pages are looked up by name. Links travel under passing ids of their own.
+            graph = number_pages(valid_edges(edges).select("src", "dst"))
+            names = graph.pages.select("page", F.col("id").alias("passing"))
             if number != last:
                 known = self.pages()
-                new = with_position(degrees(links).join(known, "page", "anti"), ["page"])
+                new = with_position(names.select("page").join(known, "page", "anti"), ["page"])
                 next_id = (F.col("position") - 1 + known.count()).alias("id")
                 self._pages.publish(new.select("page", next_id), number)
-            encoded = label_ends(links, self.pages()).select("src_id", "dst_id", "copies")
-            self._links.publish(encoded, number)
+            ids = store(names.join(self.pages(), "page").select("passing", "id").toDF("page", "id"))
+            hot = find_hot_keys(graph.edges, "src", "dst")
+            encoded = label_ends(counted_edges(graph.edges), ids, hot=hot)
+            self._links.publish(encoded.select("src_id", "dst_id", "copies"), number)
 
     def load_by_month(self, edges: DataFrame) -> None:
         """Load edges by the UTC month of their `received_at`, oldest first."""
