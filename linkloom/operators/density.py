@@ -1,12 +1,12 @@
 """How tightly knit the graph is around each page, ignoring the direction of links."""
 
-from itertools import chain, repeat
+from itertools import chain, permutations, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import weak_components
-from linkloom.operators.edges import between_pages, label_ends, neighbour_pairs
+from linkloom.operators.edges import between_pages, both_directions, label_ends
 from linkloom.operators.graph import open_graph
 from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, unroll
 from linkloom.operators.local_links import KEYS, LocalLinks, local_links
@@ -20,6 +20,8 @@ from linkloom.scratch import (
     temporary_tables,
 )
 
+_ENDS = ("src", "dst")
+
 # Following a cascade to its end costs about as much as this many blocks of steps.
 BLOCKS_PER_CASCADE = 5
 # A block repeats its news in every step, so blocks are short while most estimates still fall.
@@ -33,12 +35,15 @@ def page_triangles(edges: DataFrame) -> DataFrame:
     Every link is turned towards the end with more neighbours. A page then points to fewer pages
     than the square root of twice the links, so the lists to intersect are short even at a portal.
     """
-    graph = number_pages(store(neighbour_pairs(edges)))
-    pages = graph.pages.select("id", "page", F.col("out_degree").alias("neighbours"))
-    hot = find_hot_keys(graph.edges, "src")
-    places = pages.select("id", F.struct("neighbours", "id")).toDF("page", "place")
-    upward = label_ends(graph.edges, places, hot=hot).where(F.col("src_place") < F.col("dst_place"))
-    lists = store(upward.groupBy("src").agg(F.collect_list("dst").alias("above")))
+    graph = number_pages(between_pages(edges).select("src", "dst"))
+    pairs = store(graph.edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
+    sizes = store(both_directions(pairs).groupBy("src").count().toDF("id", "neighbours"))
+    pages = graph.pages.select("id", "page").join(sizes, "id")
+    hot = find_hot_keys(both_directions(pairs), "src")
+    ends = label_ends(pairs, sizes.toDF("page", "size"), hot=hot)
+    rises = F.col("src_size") <= F.col("dst_size")
+    low, high = (F.when(rises, F.col(a)).otherwise(F.col(b)) for a, b in permutations(_ENDS))
+    lists = store(ends.groupBy(low.alias("src")).agg(F.collect_list(high).alias("above")))
 
     sides = lists.withColumn("dst", F.explode("above"))
     tops = lookup(sides, lists.toDF("dst", "above_dst"), "dst", hot=hot).select(
