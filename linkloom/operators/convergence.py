@@ -1,14 +1,17 @@
 """Watching ranks settle, and iterating until they have."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
 from linkloom.operators.graph import open_graph
-from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, by_iteration
-from linkloom.operators.local_links import KEYS, local_shares
+from linkloom.operators.iteration import STEPS_PER_CHECKPOINT, Step, by_iteration
+from linkloom.operators.local_links import KEYS, LocalLinks, local_shares
 from linkloom.operators.walks import DAMPING, INITIAL_RANK, ITERATIONS, Walk, Walker
-from linkloom.scratch import checkpoint_measured
+from linkloom.scratch import checkpoint, checkpoint_measured
+
+# A change is sent from this share of what any page may keep pending, as smaller ones add up.
+_SENT_FROM = 0.25
 
 
 class NotConvergedError(RuntimeError):
@@ -53,10 +56,13 @@ def rank_until_converged(
     The tolerance is relative, and holds for every page. `start` may hold earlier ranks to go on
     from. Raises `NotConvergedError` rather than return ranks that have not settled.
 
-    Steps run in blocks. One block maps ranks x to floor + Mx, where floor is what a block makes of
-    all zeros. So the limit is (1 + M + M^2 + ...) floor, and the distance to it is the same series
-    over the block's change. As M has no negative entry, a change of at most tolerance * floor on
-    every page proves an error of at most tolerance * limit on every page.
+    Only the first step sends whole ranks. After it a page sends what its rank has changed by, and
+    keeps that `pending` until it is large enough to matter, so settled pages cost no traffic.
+
+    Let M pass values over the links once, damped, and let b be 1 - damping on every page. The limit
+    is (1 + M + M^2 + ...) b, and the distance to it is (M + M^2 + ...) pending. As M has no
+    negative entry, at most tolerance * (b + Mb) / 2 pending on every page proves an error of at
+    most tolerance * limit on every page.
     """
     if tolerance <= 0 or damping >= 1:
         raise ValueError("Ranks settle only with a positive tolerance and a damping below 1")
@@ -66,15 +72,52 @@ def rank_until_converged(
         initial = F.coalesce("start", initial)
 
     with open_graph(edges) as graph:
-        walker = Walker(graph, local_shares(graph), start)
-        walks = {"rank": Walk(damping, initial)}
+        links = local_shares(graph)
+        state = _first_step(Walker(graph, links, start), Walk(damping, initial), tolerance)
+        advance = _sending_changes(links, damping, _SENT_FROM * tolerance * (1 - damping) / 2)
+        unsettled = F.count_if(F.abs("pending") > F.col("allowed"))
         block = STEPS_PER_CHECKPOINT
-        state = walker.run({**walks, "floor": Walk(damping, 0.0)}, block)
-        moving = F.count_if(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("floor"))
-        for steps in range(2 * block, max_iterations + 1, block):
-            before = state.select(*KEYS, "floor", F.col("rank").alias("before"))
-            state = walker.advance(state, walks, block).join(before.hint("shuffle_hash"), KEYS)
-            state, pages = checkpoint_measured(state, moving=moving)
-            if not pages["moving"]:
+        for steps in range(1 + block, max_iterations + 1, block):
+            state, pages = checkpoint_measured(advance(state), unsettled=unsettled)
+            if not pages["unsettled"]:
                 return graph.named(state).select("page", "rank", F.lit(steps).alias("iterations"))
     raise NotConvergedError(f"Ranks are not within {tolerance} after {max_iterations} steps")
+
+
+def _first_step(walker: Walker, walk: Walk, tolerance: float) -> DataFrame:
+    """Each page's `rank`, its `pending` change, and how much is `allowed` to stay pending."""
+    walks = {"rank": walk, "floor": Walk(walk.damping, 1 - walk.damping)}
+    start = walker.start(walks)
+    before = start.select(*KEYS, F.col("rank").alias("before"))
+    state = walker.advance(start, walks).join(before.hint("shuffle_hash"), KEYS)
+    pending = (F.col("rank") - F.col("before")).alias("pending")
+    allowed = (tolerance * F.col("floor") / 2).alias("allowed")
+    return checkpoint(state.select(*KEYS, "rank", pending, allowed))
+
+
+def _sending_changes(links: LocalLinks, damping: float, least: float) -> Step:
+    """A block of steps that pass on the changes over `least`, and leave all others pending."""
+    change = F.col("change")
+    is_sent = F.abs(change) > least
+    unsent = F.when(~is_sent, change)
+    carried = F.sum(damping * change * F.col("weight")).alias("change")
+    steps = range(STEPS_PER_CHECKPOINT)
+    gains, kept = [f"gain_{n}" for n in steps], [f"kept_{n}" for n in steps]
+    left_over = [*(unsent.alias(name) for name in kept[:-1]), change.alias(kept[-1])]
+    arrivals = [(change.alias(name), left) for name, left in zip(gains, left_over)]
+    rank, pending = _total("rank", *gains).alias("rank"), _total(unsent, *kept).alias("pending")
+
+    def advance(state: DataFrame) -> DataFrame:
+        changes = state = state.withColumnRenamed("pending", "change")
+        for arrived in arrivals:
+            # The next step and the totals both read this; a lazy checkpoint shares its shuffle.
+            changes = links.gather(changes.where(is_sent), carried).checkpoint(eager=False)
+            # A partition has only one home, so it sorts faster with the id first.
+            state = state.join(changes.select(*KEYS, *arrived), ["id", "home"], "left")
+        return state.select(*KEYS, rank, pending, "allowed")
+
+    return advance
+
+
+def _total(*amounts: Column | str) -> Column:
+    return sum(F.coalesce(amount, F.lit(0.0)) for amount in amounts)

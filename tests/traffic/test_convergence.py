@@ -3,7 +3,7 @@ import pytest
 from linkloom.operators import graph
 from linkloom.operators.convergence import rank_until_converged
 from tests.brute_force import ranks_of
-from tests.helpers import edge_table
+from tests.helpers import edge_table, table
 from tests.traffic.web import made_up_web, rows_and_traffic
 
 
@@ -14,3 +14,14 @@ def test_rank_within_a_host_is_added_up_before_the_shuffle(spark, monkeypatch):
     rows, traffic = rows_and_traffic(spark, lambda: rank_until_converged(links))
     assert {page: rank for page, rank, _ in rows} == pytest.approx(ranks_of(edges, 100), rel=0.001)
     assert traffic / len(edges) < 180
+
+
+def test_settled_pages_send_nothing_while_new_ones_settle(spark):
+    settled = made_up_web(hosts=100, links=3)
+    # A closed loop that is fed from outside takes many steps to fill.
+    edges = [*settled, ("a", "b"), ("b", "a"), *((f"fan{n}", "a") for n in range(10))]
+    links = edge_table(spark, edges)
+    start = table(spark, "page STRING, rank DOUBLE", ranks_of(settled, 100).items())
+    rows, traffic = rows_and_traffic(spark, lambda: rank_until_converged(links, 0.01, start=start))
+    assert {page: rank for page, rank, _ in rows} == pytest.approx(ranks_of(edges, 100), rel=0.01)
+    assert traffic / len(edges) < 300
