@@ -55,6 +55,7 @@ _OPTIONS = {
         "default": "parquet",
         "help": "format of the table; CSV needs a header",
     },
+    "compression": {"choices": ["gzip", "bzip2"], "help": "compress the text of saved states"},
     "sharded": {"action": "store_true", "help": "write many ordered files in place of one"},
     "kind": {"choices": ["adjacency", "state"], "default": "adjacency", "help": "the text format"},
     "strict": {"action": "store_true", "help": "fail on unusable input; do not just set it aside"},
@@ -111,7 +112,7 @@ def _stream(
 
 _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "run": (rank_files.rank_files, "mode iterations damping strict"),
-    "resume": (rank_files.resume_run, "iterations damping strict"),
+    "resume": (rank_files.resume_run, "iterations damping strict compression"),
     "continue": (rank_files.continue_run, "iterations damping strict"),
     "build": (rank_files.build_state, "strict"),
     "step": (rank_files.advance_state, "damping strict"),

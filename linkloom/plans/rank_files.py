@@ -7,6 +7,9 @@ A `retain` run leaves this in its output folder; a `prune` run leaves only `Fina
 
 Each state is complete before the next step is computed, so a stop loses at most one step.
 
+Every state repeats all link lists. With a `compression` such as `gzip` the states hold the same
+lines in far less room, and every job reads them as it reads plain ones. Reports are always plain.
+
 Every job copies malformed lines to the Parquet table `<output>_quarantine` and carries on, or with
 `strict` fails on them. All but `resume_run` refuse an output folder that exists.
 """
@@ -87,6 +90,7 @@ def resume_run(
     damping: float = DAMPING,
     strict: bool = False,
     guard: Guard | None = None,
+    compression: str | None = None,
 ) -> int | None:
     """Finish a stopped `retain` run, given the same arguments. A finished run is left as it is.
 
@@ -100,13 +104,13 @@ def resume_run(
         # A report beside unfinished states is that of a shorter run, and must not pass for this.
         refuse_existing(spark, report_folder(output))
     if found is None:
-        state = _write_first_state(spark, source, output, strict)
+        state = _write_first_state(spark, source, output, strict, compression)
     else:
         state = read_saved_state(spark, output, found)
     if found == 0:
         # The build stage leaves a page with several lines as it is.
         state = init_ranks(merge_lists(state))
-    _finish_run(state, output, range((found or 0) + 1, iterations + 1), damping, guard)
+    _finish_run(state, output, range((found or 0) + 1, iterations + 1), damping, guard, compression)
     return found
 
 
@@ -179,7 +183,7 @@ def _keep_to_one_damping(spark: SparkSession, output: str, damping: float) -> No
 
 
 def _write_first_state(
-    spark: SparkSession, source: str | None, output: str, strict: bool
+    spark: SparkSession, source: str | None, output: str, strict: bool, compression: str | None
 ) -> DataFrame:
     if source is None:
         raise ValueError(f"{output} has no complete state, and there is no source to start from")
@@ -187,13 +191,20 @@ def _write_first_state(
     adjacency = read_adjacency(
         spark, source, strict=strict, quarantine=quarantine, empty_field_is_link=False
     )
-    first = init_ranks(merge_lists(adjacency))
-    write_once(spark, state_folder(output, 0), partial(write_parsed_state, first))
+    # One shuffle by range serves both to merge a page's lists and to order the pages.
+    first = init_ranks(merge_lists(adjacency.select("page", "links").repartitionByRange("page")))
+    write = partial(write_parsed_state, first, compression=compression)
+    write_once(spark, state_folder(output, 0), write)
     return read_saved_state(spark, output, 0)
 
 
 def _finish_run(
-    state: DataFrame, output: str, steps: range, damping: float, guard: Guard | None = None
+    state: DataFrame,
+    output: str,
+    steps: range,
+    damping: float,
+    guard: Guard | None = None,
+    compression: str | None = None,
 ) -> None:
     """From a state with one row per page, take and save the remaining steps, then report."""
     spark = state.sparkSession
@@ -211,7 +222,8 @@ def _finish_run(
         for step in steps:
             ranks = walker.advance(ranks, walks)
             ranks = checkpoint(guard(step, ranks) if guard else ranks)
-            write_once(spark, state_folder(output, step), partial(layout.write, ranks))
+            write = partial(layout.write, ranks, compression=compression)
+            write_once(spark, state_folder(output, step), write)
         write = partial(write_report_single, graph.named(ranks), strict=False)
         write_once(spark, report_folder(output), write)
 

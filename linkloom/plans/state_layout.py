@@ -1,12 +1,10 @@
 """Writing one state after another without sorting or moving the link lists again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import join_links
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.ordering import index_in_partition
-from linkloom.scratch import checkpoint
 from linkloom.session import session_settings, shuffle_partitions
 from linkloom.sources.lines import write_shards
 from linkloom.sources.state import state_line
@@ -16,6 +14,9 @@ _PLACE = ["shard", "row"]
 # Lets two tables that are dealt out by shard join on shard and row where they lie.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
+# The bounds of the shards come from a sample of names. It decides only how even they are.
+_NAMES_PER_SHARD = 100
+
 
 class StateLayout:
     """The shard and row of every page of an open graph, with its name and list cached there.
@@ -27,14 +28,18 @@ class StateLayout:
     def __init__(self, graph: LinkGraph, lists: DataFrame):
         self._shards = shuffle_partitions(lists.sparkSession)
         fields = lists.select("page", join_links(F.col("links")).alias("list_field"))
-        pages = graph.pages.select("id", "page").join(fields, "page", "left")
-        in_order = pages.repartitionByRange(self._shards, "page").sortWithinPartitions("page")
-        places = {"shard": F.spark_partition_id(), "row": index_in_partition()}
-        placed = checkpoint(in_order.withColumns(places))
+        # A name decides its shard, so each list moves once and meets its page's id there.
+        rows = graph.pages.select("id", "page").unionByName(fields, allowMissingColumns=True)
+        rows = rows.withColumn("shard", _shard_of_page(graph, self._shards))
+        by_page = rows.repartitionById(self._shards, "shard").groupBy("shard", "page")
+        pages = by_page.agg(*(F.max(name).alias(name) for name in ("id", "list_field")))
+        row = F.row_number().over(Window.partitionBy("shard").orderBy("page"))
+        placed = pages.where(F.col("id").isNotNull()).withColumn("row", row)
+        placed = graph.cache(placed.sortWithinPartitions(*_PLACE))
         self._places = graph.cache(placed.select("id", *_PLACE).repartition("id"))
-        self._pages = graph.cache(self._in_place(placed.drop("id")))
+        self._pages = placed.drop("id")
 
-    def write(self, ranks: DataFrame, folder: str) -> None:
+    def write(self, ranks: DataFrame, folder: str, compression: str | None = None) -> None:
         """Write the state with this `rank` for each `id` to a new folder, ordered by page."""
         placed = self._places.join(ranks.select("id", "rank"), "id").drop("id")
         state = self._pages.hint("merge").join(self._in_place(placed), _PLACE)
@@ -43,7 +48,23 @@ class StateLayout:
         line = F.when(is_in_place, state_line(F.col("rank"), F.col("list_field")))
         line = line.otherwise(F.raise_error("State lines are out of order")).alias("line")
         with session_settings(ranks.sparkSession, _JOIN_IN_PLACE):
-            write_shards(state.sortWithinPartitions(*_PLACE).select(line), folder)
+            write_shards(state.sortWithinPartitions(*_PLACE).select(line), folder, compression)
 
     def _in_place(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._shards, "shard").sortWithinPartitions(*_PLACE)
+
+
+def _shard_of_page(graph: LinkGraph, shards: int) -> Column:
+    """The number of the range of names that holds `page`, by binary search."""
+    share = min(1.0, shards * _NAMES_PER_SHARD / max(graph.page_count, 1))
+    sample = graph.pages.select(F.col("page").cast("binary")).sample(share, seed=0)
+    names = sorted(bytes(name) for (name,) in sample.collect()) or [b""]
+
+    def among(low: int, high: int) -> Column:
+        if high - low == 1:
+            return F.lit(low)
+        middle = (low + high) // 2
+        bound = F.lit(names[middle * len(names) // shards]).cast("string")
+        return F.when(F.col("page") < bound, among(low, middle)).otherwise(among(middle, high))
+
+    return among(0, shards)

@@ -13,6 +13,9 @@ from linkloom.sources import adjacency, report, state
 from linkloom.sources.lines import read_lines, read_shards
 from linkloom.sources.quarantine import quarantine_beside
 
+# Each state of a run repeats all link lists, so their text is stored compressed.
+STATE_COMPRESSION = "gzip"
+
 
 def rank_files_retain(spark: SparkSession, data_dir: str) -> DataFrame:
     """From adjacency files to eleven states and one report, keeping pages without in-links."""

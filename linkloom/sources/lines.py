@@ -51,10 +51,13 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     writer.options(**_ONE_FILE_PER_TASK).mode("append").partitionBy("file_name").text(folder)
 
 
-def write_shards(lines: DataFrame, folder: str) -> None:
-    """Write `line` to a new folder. Sorted lines stay in order across the numbered files."""
+def write_shards(lines: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write `line` to a new folder. Sorted lines stay in order across the numbered files.
+
+    `compression` names a codec such as `gzip`. Readers tell it from the files' names.
+    """
     lines = lines.select(_keeping_mark(index_in_partition() == 0))
-    marked_writer(lines).options(**_ONE_FILE_PER_TASK).text(folder)
+    marked_writer(lines).options(**_ONE_FILE_PER_TASK).text(folder, compression)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -69,10 +69,10 @@ def write_state(
     write_parsed_state(screen(state, problem, strict=strict, quarantine=quarantine), path)
 
 
-def write_parsed_state(state: DataFrame, path: str) -> None:
+def write_parsed_state(state: DataFrame, path: str, compression: str | None = None) -> None:
     """Like `write_state`, for a state whose names came from text and need no checking."""
     line = state_line(F.col("rank"), join_links(F.col("links")))
-    write_shards(order_by_page(state).select(line), path)
+    write_shards(order_by_page(state).select(line), path, compression)
 
 
 def _rank(line: Column) -> Column:
