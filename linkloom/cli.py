@@ -114,7 +114,7 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "run": (rank_files.rank_files, "mode iterations damping strict"),
     "resume": (rank_files.resume_run, "iterations damping strict compression"),
     "continue": (rank_files.continue_run, "iterations damping strict"),
-    "build": (rank_files.build_state, "strict"),
+    "build": (rank_files.build_state, "strict compression"),
     "step": (rank_files.advance_state, "damping strict"),
     "report": (rank_files.report_state, "sharded strict"),
     "validate": (validation.validate_files, "kind strict"),

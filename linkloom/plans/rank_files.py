@@ -138,13 +138,21 @@ def continue_run(
     _finish_run(read_saved_state(spark, output, 1), output, range(2, iterations + 1), damping)
 
 
-def build_state(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> None:
+def build_state(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    strict: bool = False,
+    compression: str | None = None,
+) -> None:
     """Turn each adjacency line into a state line with rank 1.0 and its list as written."""
     refuse_existing(spark, output)
     lines = read_lines(spark, source)
     lines = screen(lines, adjacency_problem(), strict=strict, quarantine=quarantine_beside(output))
     state = order_by_page(split_adjacency(lines))
-    write_shards(state.select(state_line(F.lit(INITIAL_RANK), F.col("list_field"))), output)
+    line = state_line(F.lit(INITIAL_RANK), F.col("list_field"))
+    write_shards(state.select(line), output, compression)
 
 
 def advance_state(

@@ -55,3 +55,11 @@ def test_a_stopped_run_resumes_from_compressed_states(spark, source, tmp_path):
     for step in range(3):
         assert_compressed_state(output / f"Data{step}", step)
     assert len(lines_in(output / "FinalRank")) == 2000
+
+
+def test_a_run_starts_from_a_compressed_built_state(spark, source, tmp_path):
+    output = tmp_path / "out"
+    jobs.build_state(spark, source, str(output / "Data0"), compression="gzip")
+    assert jobs.resume_run(spark, None, str(output), iterations=1, compression="gzip") == 0
+    for step in range(2):
+        assert_compressed_state(output / f"Data{step}", step)
