@@ -111,7 +111,7 @@ def _stream(
 
 
 _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
-    "run": (rank_files.rank_files, "mode iterations damping strict"),
+    "run": (rank_files.rank_files, "mode iterations damping strict compression"),
     "resume": (rank_files.resume_run, "iterations damping strict compression"),
     "continue": (rank_files.continue_run, "iterations damping strict"),
     "build": (rank_files.build_state, "strict compression"),

@@ -67,11 +67,13 @@ def rank_files(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     strict: bool = False,
+    compression: str | None = None,
 ) -> None:
     """Rank adjacency files and write the report; in `retain` mode, every state too."""
     refuse_existing(spark, output)
     if mode == "retain":
-        resume_run(spark, source, output, iterations=iterations, damping=damping, strict=strict)
+        options = {"iterations": iterations, "damping": damping, "strict": strict}
+        resume_run(spark, source, output, compression=compression, **options)
     elif mode == "prune":
         lists = read_adjacency(spark, source, strict=strict, quarantine=quarantine_beside(output))
         with temporary_tables(spark):

@@ -98,7 +98,7 @@ def export_adjacency_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_of_run(spark: SparkSession, data_dir: str, mode: jobs.Mode) -> DataFrame:
-    output = scratch_folder(spark, "run")
-    jobs.rank_files(spark, inputs.adjacency_files(spark, data_dir), output, mode=mode)
+    source, output = inputs.adjacency_files(spark, data_dir), scratch_folder(spark, "run")
+    jobs.rank_files(spark, source, output, mode=mode, compression=STATE_COMPRESSION)
     lines = report.read_report(spark, jobs.report_folder(output))
     return lines.select("page", "rank", "position", "line")

@@ -63,3 +63,12 @@ def test_a_run_starts_from_a_compressed_built_state(spark, source, tmp_path):
     assert jobs.resume_run(spark, None, str(output), iterations=1, compression="gzip") == 0
     for step in range(2):
         assert_compressed_state(output / f"Data{step}", step)
+
+
+def test_a_whole_run_compresses_its_states_and_not_its_report(spark, source, tmp_path):
+    output = tmp_path / "out"
+    jobs.rank_files(spark, source, str(output), iterations=1, compression="gzip")
+    for step in range(2):
+        assert_compressed_state(output / f"Data{step}", step)
+    assert len(part_files(output / "FinalRank")) == 1
+    assert len(lines_in(output / "FinalRank")) == 2000
