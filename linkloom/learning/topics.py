@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import between_pages, degrees
 from linkloom.operators.graph import Links, open_graph
-from linkloom.operators.iteration import iterate_until_steady
+from linkloom.operators.iteration import Step, iterate_until_steady
+from linkloom.operators.ordering import with_position
 from linkloom.operators.sites import page_sites
-from linkloom.scratch import checkpoint, keeping_only_result
+from linkloom.operators.skew import lookup
+from linkloom.scratch import checkpoint, keeping_only_result, store, store_measured
 
 # A page's site counts as much as this many neighbours.
 SITE_WEIGHT = 3.0
 
+# The votes for this many topics are added up side by side, in one row for each vertex.
+_TOPICS_PER_ROW = 12
+
 
 @keeping_only_result
 def infer_topics(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> DataFrame:
@@ -25,29 +30,30 @@ def infer_topics(edges: DataFrame, catalog: DataFrame, labels: DataFrame) -> Dat
     `labels` has `page` and `topic`; those of pages outside the graph are ignored. A page with no
     path to a label gets the commonest topic, or null if there are no labels.
     """
-    pages = checkpoint(
+    pages = store(
         degrees(edges)
         .select("page")
         .join(labels.select("page", F.col("topic").alias("given")), "page", "left")
         .join(page_sites(catalog), "page", "left")
     )
     labelled = pages.where(F.col("given").isNotNull())
+    topics = with_position(labelled.groupBy("given").count(), ["given"])
+    topics, found = store_measured(topics.withColumnRenamed("position", "topic"), size=F.count("*"))
     links = between_pages(edges).select(_vertex("src"), _vertex("dst"), F.lit(1.0))
     homes = pages.where(F.col("site").isNotNull())
     homes = homes.select(_vertex("page"), _vertex("site", is_site=True), F.lit(SITE_WEIGHT))
 
     with open_graph(links.union(homes).toDF("src", "dst", "weight")) as graph:
         ties = graph.links("both", F.max("weight"))
-        given = graph.numbered(labelled.select(_vertex("page").alias("page"), "given"), "left")
-        given = checkpoint(given.repartition("id"))
+        given = lookup(labelled, topics, "given").select(_vertex("page"), "topic")
+        given = checkpoint(graph.numbered(given.toDF("page", "given"), "left").repartition("id"))
         start = given.select("id", F.col("given").alias("topic"), F.lit(1.0).alias("strength"))
-        voted = iterate_until_steady(
-            start.dropna(), lambda voters: _vote(voters, ties, given), F.count("*")
-        )
+        vote = _voting(ties, given, found["size"])
+        voted = iterate_until_steady(start.dropna(), vote, F.count("*"))
 
-    voted = graph.named(voted).where(~F.col("page.is_site"))
-    voted = voted.select(F.col("page.name").alias("page"), "topic")
-    commonest = labelled.groupBy("given").count().agg(F.max_by("given", F.struct("count", "given")))
+    voted = graph.named(lookup(voted, topics, "topic")).where(~F.col("page.is_site"))
+    voted = voted.select("page.name", "given").toDF("page", "topic")
+    commonest = topics.agg(F.max_by("given", F.struct("count", "given")))
     topic = F.coalesce("given", "topic", commonest.scalar()).alias("predicted_topic")
     return pages.join(voted, "page", "left").select("page", topic)
 
@@ -56,14 +62,44 @@ def _vertex(name: str, is_site: bool = False) -> Column:
     return F.struct(F.lit(is_site).alias("is_site"), F.col(name).alias("name"))
 
 
-def _vote(voters: DataFrame, ties: Links, given: DataFrame) -> DataFrame:
-    """`id`, `topic` and `strength` of the vertices that have a topic after one more step."""
-    votes = F.sum(F.col("strength") * F.col("weight")).alias("votes")
-    tallies = ties.send(voters).groupBy("dst", "topic").agg(votes)
-    winners = tallies.groupBy(F.col("dst").alias("id")).agg(
-        F.max_by("topic", F.struct(F.round("votes", 9), "topic")).alias("topic"),
-        (F.max("votes") / (F.sum("votes") + 1)).alias("strength"),
-    )
+def _voting(ties: Links, given: DataFrame, topic_count: int) -> Step:
+    """One step over the `id`, `topic` and `strength` of the vertices that have a topic.
+
+    Topics are numbered from 1 in their own order. The last wins among those whose votes agree to
+    nine decimals.
+    """
+    width = min(max(topic_count, 2), _TOPICS_PER_ROW)
+    slot = (F.col("topic") - 1) % width
+    ballot = "id", "strength", slot.alias("slot"), (F.col("topic") - slot).alias("first")
+    vote = F.col("strength") * F.col("weight")
+    names = [f"votes_{n}" for n in range(width)]
+    sums = [F.sum(F.when(F.col("slot") == n, vote)).alias(name) for n, name in enumerate(names)]
+
+    fits_one_row = topic_count <= width
+    keys, first = (["dst"], F.lit(1)) if fits_one_row else (["dst", "first"], F.col("first"))
+    most = F.greatest(*names)
+    leaders = [F.when(_rounded(F.col(name)) == _rounded(most), n) for n, name in enumerate(names)]
+    leader = (first + F.greatest(*leaders)).alias("topic")
+    total = sum(F.coalesce(name, F.lit(0.0)) for name in names).alias("total")
+    outcome = F.col("dst").alias("id"), leader, most.alias("most"), total
+
     topic = F.coalesce("given", "topic").alias("topic")
-    strength = F.when(F.col("given").isNull(), F.col("strength")).otherwise(1.0).alias("strength")
-    return given.join(winners, "id", "left").select("id", topic, strength).dropna()
+    clarity = F.col("most") / (F.col("total") + 1)
+    strength = F.when(F.col("given").isNull(), clarity).otherwise(1.0).alias("strength")
+
+    def step(voters: DataFrame) -> DataFrame:
+        winners = ties.send(voters.select(*ballot)).groupBy(*keys).agg(*sums).select(*outcome)
+        if not fits_one_row:
+            winners = winners.groupBy("id").agg(
+                F.max_by("topic", F.struct(_rounded(F.col("most")), "topic")).alias("topic"),
+                F.max("most").alias("most"),
+                F.sum("total").alias("total"),
+            )
+        voted = given.join(winners.hint("shuffle_hash"), "id", "left")
+        return voted.select("id", topic, strength).dropna()
+
+    return step
+
+
+def _rounded(votes: Column) -> Column:
+    return F.rint(votes * 1e9)
