@@ -113,7 +113,7 @@ def _stream(
 _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "run": (rank_files.rank_files, "mode iterations damping strict compression"),
     "resume": (rank_files.resume_run, "iterations damping strict compression"),
-    "continue": (rank_files.continue_run, "iterations damping strict"),
+    "continue": (rank_files.continue_run, "iterations damping strict compression"),
     "build": (rank_files.build_state, "strict compression"),
     "step": (rank_files.advance_state, "damping strict"),
     "report": (rank_files.report_state, "sharded strict"),

@@ -130,14 +130,16 @@ def continue_run(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     strict: bool = False,
+    compression: str | None = None,
 ) -> None:
     """Take more steps from any saved state, writing `Data1` onwards and the report."""
     check_iterations(iterations)
     refuse_existing(spark, output)
     state = read_state(spark, source, strict=strict, quarantine=quarantine_beside(output))
     # The source may repeat a page, with a rank on each line. After one step it no longer does.
-    write_parsed_state(rank_step(state, damping), state_folder(output, 1))
-    _finish_run(read_saved_state(spark, output, 1), output, range(2, iterations + 1), damping)
+    write_parsed_state(rank_step(state, damping), state_folder(output, 1), compression)
+    first = read_saved_state(spark, output, 1)
+    _finish_run(first, output, range(2, iterations + 1), damping, compression=compression)
 
 
 def build_state(

@@ -51,8 +51,8 @@ def report_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continue_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks ten steps after the saved state; every state and the report are written."""
-    output = scratch_folder(spark, "run")
-    jobs.continue_run(spark, inputs.state_files(spark, data_dir), output, iterations=10)
+    source, output = inputs.state_files(spark, data_dir), scratch_folder(spark, "run")
+    jobs.continue_run(spark, source, output, iterations=10, compression=STATE_COMPRESSION)
     return jobs.read_saved_state(spark, output, 10).select("page", "rank")
 
 

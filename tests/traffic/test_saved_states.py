@@ -72,3 +72,11 @@ def test_a_whole_run_compresses_its_states_and_not_its_report(spark, source, tmp
         assert_compressed_state(output / f"Data{step}", step)
     assert len(part_files(output / "FinalRank")) == 1
     assert len(lines_in(output / "FinalRank")) == 2000
+
+
+def test_a_continued_run_compresses_each_new_state(spark, source, tmp_path):
+    saved, output = str(tmp_path / "saved"), tmp_path / "out"
+    jobs.build_state(spark, source, saved)
+    jobs.continue_run(spark, saved, str(output), iterations=2, compression="gzip")
+    for step in (1, 2):
+        assert_compressed_state(output / f"Data{step}", step)
