@@ -26,7 +26,7 @@ class _Side:
     """
 
     def __init__(self, tokens: np.ndarray, others: np.ndarray, kinds: int, width: int):
-        self.tokens, self.kinds, self.previous = tokens, kinds, _previous(tokens)
+        self.tokens, self.kinds, self.previous = tokens, kinds, _previous_number(tokens, kinds)
         counts = np.bincount(others, minlength=kinds)[tokens]
         pairs, known = tokens[:-1] * kinds + tokens[1:], np.sort(others[:-1] * kinds + others[1:])
         continued = np.searchsorted(known, pairs, side="right") - np.searchsorted(known, pairs)
@@ -38,8 +38,7 @@ class _Side:
         self.following[self.previous[repeats]] = repeats
         recurs, is_new = self.following < places + width, self.previous <= places - width
         self.pads = np.append(recurs[:-width] & is_new[width:], True)
-        enters = np.maximum(self.previous, places - width) + 1
-        self.window_sizes = depth(enters, places + 1, len(tokens))[: len(self.pads)]
+        self.window_sizes = _window_sizes(self.previous, width)
         # A span keeps its set when its start moves back within a plateau.
         self.plateaus = offsets_of(~recurs)
 
@@ -102,19 +101,20 @@ class Likeness:
             for row in np.flatnonzero((reaches >= least).any(axis=1)).tolist():
                 if (reaches[row] >= least).any():
                     theirs = sources[bounds[row] : bounds[row + 1]]
-                    for start, end in self.passages(ours, theirs, open_words):
+                    for start, end in self.passages(ours, theirs, open_words, reaches[row]):
                         yield first + row, start, end
                         open_words = open_words[(open_words < start) | (open_words >= end)]
                     least = self._least_ends(len(ours), open_words)
 
     def passages(
-        self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray
+        self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray, reaches: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Runs of our words under spans like one of theirs, with each open word that any covers.
 
         Words between two copies of a passage that they have only once are no edit of it, and stay.
+        `reaches` bounds the end of an alike span from each of our starts.
         """
-        spans = list(self._alike_spans(ours, theirs, open_words))
+        spans = list(self._alike_spans(ours, theirs, open_words, reaches))
         if not spans:
             return iter(())
         is_cut = depth(*np.transpose(spans), len(ours) + self.shingle_words - 1) > 0
@@ -147,28 +147,36 @@ class Likeness:
         at_last, at_first = np.full((2, count * len(kinds)), [[-1.0], [len(sources)]])
         np.maximum.at(at_last, cells, costs)
         np.minimum.at(at_first, cells, costs)
-        at_last, at_first = (v.reshape(count, -1)[:, numbers].ravel() for v in (at_last, at_first))
+        is_shared = (at_last >= 0).reshape(count, -1)[:, numbers].ravel()
+        running = self._surplus(is_shared, np.tile(_previous_number(numbers, len(kinds)), count))
 
-        is_shared = at_last >= 0
-        running = self._surplus(is_shared, np.tile(_previous(ours), count))
+        # Spans begin and end on shared tokens, which are few in most pairs.
+        shared = np.flatnonzero(is_shared)
+        rows, places = np.divmod(shared, len(ours))
+        cells = rows * len(kinds) + numbers[places]
         # A drop that no span can make up for keeps the sources apart.
-        origins = np.repeat(np.arange(count) * len(ours), len(ours))
-        drop = 2 * origins
-        plain = _reaches(is_shared, running, drop, drop)
-        charged = _reaches(is_shared, running, at_last + drop, at_first + drop)
-        return ((np.minimum(plain, charged) - origins) * is_shared).reshape(count, -1)
+        before, after = (running[shared + end] - 2 * len(ours) * rows for end in (0, 1))
+        charged = _last_as_high(before - at_last[cells], after - at_first[cells])
+        last = np.minimum(_last_as_high(before, after), charged)
+        reaches = np.zeros(count * len(ours), np.int64)
+        reaches[shared] = np.append(0, shared + 1)[last] - rows * len(ours)
+        return reaches.reshape(count, -1)
 
     def _alike_spans(
-        self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray
+        self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray, reaches: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Spans of our words that are like one of theirs, over every open word that any covers."""
         if min(len(ours), len(theirs)) < self.width:
             return
         kinds, numbers = np.unique(np.append(ours, theirs), return_inverse=True)
         sides = numbers[: len(ours)], numbers[len(ours) :]
+        common = sum(np.count_nonzero(np.bincount(side)) for side in sides) - len(kinds)
+        their_sizes = _window_sizes(_previous_number(sides[1], len(kinds)), self.width)
+        if not self._suffices(common, their_sizes.min()):
+            return
         own, other = (_Side(*pair, len(kinds), self.width) for pair in (sides, sides[::-1]))
         covered = 0
-        for start, reach in self._starts(own, other, open_words):
+        for start, reach in self._starts(own, common, open_words, reaches):
             ahead = open_words[np.searchsorted(open_words, max(start, covered)) :]
             if not len(ahead):
                 return
@@ -179,14 +187,10 @@ class Likeness:
                 yield start, covered
 
     def _starts(
-        self, own: _Side, other: _Side, open_words: np.ndarray
+        self, own: _Side, common: int, open_words: np.ndarray, reaches: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Where our longest alike spans may begin, each with a bound on its end."""
-        common = (own.is_shared & (own.previous < 0)).sum()
-        if not self._suffices(common, other.window_sizes.min()):
-            return
         size = len(own.tokens)
-        (reaches,) = self._reaches_by_source(own.tokens, other.tokens, np.r_[0, len(other.tokens)])
         starts = np.flatnonzero(own.opens & (reaches >= self._least_ends(size, open_words)))
         starts = starts[self._suffices(common, own.window_sizes[starts])]
         for start, reach in zip(starts.tolist(), reaches[starts].tolist()):
@@ -268,20 +272,22 @@ class Likeness:
         self, is_shared: np.ndarray, running: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """From each shared token, the longest span to another over which the surplus holds."""
-        ends = _reaches(is_shared, running)
+        ends = _last_as_high(running[:-1], np.where(is_shared, running[1:], -np.inf))
         starts = np.flatnonzero(is_shared & (ends - np.arange(len(ends)) >= self.width))
         return starts, ends[starts]
 
 
-def _reaches(
-    is_shared: np.ndarray,
-    running: np.ndarray,
-    start_costs: np.ndarray | float = 0.0,
-    end_costs: np.ndarray | float = 0.0,
-) -> np.ndarray:
-    """For each start, the last end on a shared token where `running` less its cost is no lower."""
-    highest = np.maximum.accumulate(np.where(is_shared, running[1:] - end_costs, -np.inf)[::-1])
-    return len(highest) - np.searchsorted(highest, running[:-1] - start_costs - _SLACK)
+def _last_as_high(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each level in `before`, the place past the last level in `after` that is no lower."""
+    highest = np.maximum.accumulate(after[::-1])
+    return len(highest) - np.searchsorted(highest, before - _SLACK)
+
+
+def _window_sizes(previous: np.ndarray, width: int) -> np.ndarray:
+    """The number of distinct tokens in each window of `width`."""
+    places = np.arange(len(previous))
+    enters = np.maximum(previous, places - width) + 1
+    return depth(enters, places + 1, len(previous))[: len(previous) - width + 1]
 
 
 def _runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -295,3 +301,8 @@ def _previous(tokens: np.ndarray) -> np.ndarray:
     previous = np.full(len(tokens), -1)
     previous[order[repeats + 1]] = order[repeats]
     return previous
+
+
+def _previous_number(numbers: np.ndarray, kinds: int) -> np.ndarray:
+    """Like `_previous`, for numbers below `kinds`. Narrow integers sort in linear time."""
+    return _previous(numbers.astype(np.min_scalar_type(kinds)))

@@ -72,20 +72,30 @@ def remaining_passages(texts: DataFrame, matches: DataFrame, likeness: Likeness)
     wanted = lookup(wanted, tally.select("token", "count", "earliest.*"), "token", hot=hot)
     wanted = settle(wanted.where(is_earlier))
 
-    likely = wanted.select("target", "source")
-    found = _compare(likely.distinct(), targets, sources, likeness)
+    likely = wanted.select("target", "source").distinct()
+    found = _compare(likely, targets, sources, likeness)
     probes = settle(_rarest_tokens(targets, wanted, found, likeness))
     others = pair_up(probes, offered, "token").where(is_earlier).select("target", "source")
-    found = found.union(_compare(others.subtract(likely), targets, sources, likeness))
+    others = others.distinct().join(likely, ["target", "source"], "anti")
+    found = found.union(_compare(others, targets, sources, likeness))
     placed = {end: F.col("origin") + F.col(end) for end in ("start", "end")}
     return found.withColumns(placed).select(*matches.columns)
 
 
 def _shared_marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Lists of the marks of each id's shared shingles. They are shuffled in packed blocks."""
+    """One list of the marks of each id's shared shingles. They are shuffled in packed blocks."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_count = np.uint64(1 + size // _BUCKET_BYTES)
-    schema = arrow_schema(_MARKED)
+    block_schema, schema = arrow_schema(_PACKED), arrow_schema(_MARKED)
+
+    def in_blocks(routes: np.ndarray, marks: np.ndarray, ids: np.ndarray) -> Columns:
+        buckets = (routes >> np.uint64(32)) % bucket_count
+        buckets = buckets.astype(np.min_scalar_type(bucket_count))
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(changes(buckets[order]))
+        parts = [order[start:end] for start, end in pairwise([*starts, len(order)])]
+        blocks = ([values[part].tobytes() for part in parts] for values in (marks, ids))
+        return buckets[order[starts]], *blocks
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(batch["text"], NON_SPACE)
@@ -97,28 +107,34 @@ def _shared_marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
         tokens, ids = tokens[once], ids[once]
         marks = _marks(tokens) | _flags(tokens, ids)
         # A shingle that is already known to be seen needs no partner, so frequent ones spread out.
-        routes = np.where(marks & _SEEN, mix(ids.view(np.uint64)), tokens) >> np.uint64(32)
-        buckets = (routes % bucket_count).astype(np.min_scalar_type(bucket_count))
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(changes(buckets[order]))
-        parts = [order[start:end] for start, end in pairwise([*starts, len(order)])]
-        blocks = ([values[part].tobytes() for part in parts] for values in (marks, ids))
-        yield buckets[order[starts]], *blocks
+        yield in_blocks(np.where(marks & _SEEN, mix(ids.view(np.uint64)), tokens), marks, ids)
 
     def meet(blocks: pa.Table) -> pa.Table:
-        marks = np.frombuffer(b"".join(blocks["marks"].to_pylist()), np.int32)
-        ids = np.frombuffer(b"".join(blocks["doc_ids"].to_pylist()), np.int64)
+        marks, ids = _unpacked(blocks)
         order = np.argsort(marks)
         marks, ids = marks[order], ids[order]
         marks |= _flags(marks & ~_FLAGS, ids)
         shared = np.flatnonzero(marks & _SHARED)
         shared = shared[np.argsort(ids[shared])]
-        starts = np.flatnonzero(changes(ids[shared]))
-        lists = pa.ListArray.from_arrays(np.append(starts, len(shared)), marks[shared])
-        return pa.Table.from_batches([record_batch([ids[shared[starts]], lists], schema)])
+        # A row for each id in each bucket would grow with both, so marks go back in blocks too.
+        by_id = in_blocks(mix(ids[shared].view(np.uint64)), marks[shared], ids[shared])
+        return pa.Table.from_batches([record_batch(by_id, block_schema)])
+
+    def collect(blocks: pa.Table) -> pa.Table:
+        marks, ids = _unpacked(blocks)
+        order = np.argsort(ids, kind="stable")
+        starts = np.flatnonzero(changes(ids[order]))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(order)), marks[order])
+        return pa.Table.from_batches([record_batch([ids[order[starts]], lists], schema)])
 
     packed = scan(texts.drop("text_hash"), _PACKED, pack)
-    return settle(packed.groupBy("bucket").applyInArrow(meet, _MARKED))
+    shared = packed.groupBy("bucket").applyInArrow(meet, _PACKED)
+    return settle(shared.groupBy("bucket").applyInArrow(collect, _MARKED))
+
+
+def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    marks = np.frombuffer(b"".join(blocks["marks"].to_pylist()), np.int32)
+    return marks, np.frombuffer(b"".join(blocks["doc_ids"].to_pylist()), np.int64)
 
 
 def _marks(tokens: np.ndarray) -> np.ndarray:

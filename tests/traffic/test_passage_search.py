@@ -2,7 +2,8 @@ import random
 
 from linkloom.llm import passage_search
 from linkloom.llm.likeness import Likeness
-from tests.helpers import table
+from linkloom.llm.tasks import keyed_texts
+from tests.helpers import rows_of, table
 from tests.traffic.web import rows_and_traffic
 
 
@@ -26,3 +27,12 @@ def test_a_source_is_not_shuffled_once_for_every_target(spark):
     rows, traffic = rows_and_traffic(spark, compare)
     assert sorted(rows) == [(n, n % 100, 0, 104) for n in numbers]
     assert traffic / (len(lists) * len(numbers)) < 300
+
+
+def test_a_document_has_one_list_of_marks_however_many_buckets_there_are(spark, monkeypatch):
+    monkeypatch.setattr(passage_search, "_BUCKET_BYTES", 500)
+    # Made-up texts: each occurs twice, except for the last.
+    rows = [(n, " ".join(f"w{n // 2}x{word}" for word in range(104))) for n in range(21)]
+    texts = keyed_texts(table(spark, "doc_id BIGINT, text STRING", rows))
+    marked = rows_of(passage_search._shared_marks(texts, Likeness(5, 46, 0.8)))
+    assert sorted((n, len(marks)) for n, marks in marked) == [(n, 100) for n in range(20)]
