@@ -3,6 +3,7 @@
 import numpy as np
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_SHORT_SORT = 512
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +68,35 @@ def first_of_each(*columns: np.ndarray) -> np.ndarray:
     return order[changes(*(column[order] for column in columns))]
 
 
+def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or 0 if it is not among `keys`, which must not be empty."""
+    order = np.argsort(keys)
+    nearest = order[np.searchsorted(keys[order], wanted, side="right") - 1]
+    return np.where(keys[nearest] == wanted, values[nearest], 0)
+
+
+def previous_places(values: np.ndarray) -> np.ndarray:
+    """Where each integer last occurred before, or -1."""
+    order = _equal_together(values)
+    repeats = np.flatnonzero(~changes(values[order]))
+    previous = np.full(len(values), -1)
+    previous[order[repeats]] = order[repeats - 1]
+    return previous
+
+
+def _equal_together(values: np.ndarray) -> np.ndarray:
+    """An order in which equal integers follow each other, from left to right."""
+    if values.itemsize == 8 and len(values) > _SHORT_SORT:
+        # Sorting hashes with places in their low bits is far faster, and right unless two collide.
+        low = np.uint64(2 ** len(values).bit_length() - 1)
+        hashes = values.view(np.uint64) * GOLDEN_GAMMA & ~low
+        packed = np.sort(hashes | np.arange(len(values), dtype=np.uint64))
+        order = (packed & low).view(np.int64)
+        if np.array_equal(changes(packed & ~low), changes(values[order])):
+            return order
+    return np.argsort(values, kind="stable")
+
+
 def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and exclusive ends of the runs of true values. No run leaves its sequence."""
     joined = np.zeros(len(mask) + 1, bool)

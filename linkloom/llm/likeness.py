@@ -9,7 +9,15 @@ from itertools import pairwise
 
 import numpy as np
 
-from linkloom.llm.arrays import changes, depth, mix, offsets_of, true_runs
+from linkloom.llm.arrays import (
+    changes,
+    depth,
+    mix,
+    offsets_of,
+    previous_places,
+    true_runs,
+    values_of,
+)
 
 # Sums of many weights are rounded, and a bound must err on the side of keeping a span.
 _SLACK = 1e-3
@@ -58,37 +66,68 @@ class Likeness:
     width: int
     threshold: float
 
-    def stretches(self, tokens: np.ndarray, is_shared: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The parts of a text that hold every span with enough shared tokens to be like another."""
-        running = self._surplus(is_shared, _previous(tokens))
-        starts, ends = self._possible_spans(is_shared, running)
-        windows = np.flatnonzero(running[self.width :] >= running[: -self.width] - _SLACK)
+    def stretches(
+        self, tokens: np.ndarray, is_shared: np.ndarray, offsets: np.ndarray | None = None
+    ) -> Iterator[tuple[int, int]]:
+        """The parts of a text that hold every span with enough shared tokens to be like another.
+
+        With `offsets`, several texts lie end to end.
+        """
+        offsets = np.array([0, len(tokens)]) if offsets is None else offsets
+        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        running = self._surplus(is_shared, previous_places(tokens) - offsets[rows])
+        # A drop that no span can make up for keeps the texts apart.
+        starts, ends = self._possible_spans(is_shared, running, 2 * len(tokens) * rows[is_shared])
+        holds = running[self.width :] >= running[: -self.width] - _SLACK
+        windows = np.flatnonzero(holds & (rows[: len(holds)] == rows[self.width - 1 :]))
         held = depth(np.append(starts, windows), np.append(ends, windows + self.width), len(tokens))
-        return _runs(held > 0)
+        return zip(*true_runs(held > 0, offsets))
 
     def may_cover(self, tokens: np.ndarray, is_shared: np.ndarray, open_words: np.ndarray) -> bool:
         """Whether a source with no tokens but the shared ones could account for an open word."""
         if not len(open_words) or not is_shared.any():
             return False
-        starts, ends = self._possible_spans(is_shared, self._surplus(is_shared, _previous(tokens)))
-        before, within = np.searchsorted(open_words, [starts, ends + self.shingle_words - 1])
-        return bool((before < within).any())
+        running = self._surplus(is_shared, previous_places(tokens))
+        return len(self._open_spans(is_shared, running, open_words)[0]) > 0
 
     def prefix(self, tokens: np.ndarray, ranking: np.ndarray, open_words: np.ndarray) -> np.ndarray:
         """The fewest first tokens of `ranking` of which every useful source must have one.
 
         `ranking` holds all the tokens that any source has.
         """
+        if not len(open_words) or not len(ranking):
+            return ranking[:0]
+        ranks = values_of(tokens, ranking, np.arange(1, len(ranking) + 1))
+        previous = previous_places(tokens)
         low, high = 0, len(ranking)
         middle = 0
         while low < high:
-            if self.may_cover(tokens, np.isin(tokens, ranking[middle:]), open_words):
+            is_shared = ranks > middle
+            if len(self._open_spans(is_shared, self._surplus(is_shared, previous), open_words)[0]):
                 low = middle + 1
             else:
                 high = middle
             middle = (low + high) // 2
         return ranking[:low]
 
+    def useful(
+        self, tokens: np.ndarray, is_shared: np.ndarray, open_words: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The parts of a text that hold every span over an open word with enough shared tokens.
+
+        A span loses nothing by taking whole runs of shared tokens, so each counts once in its run.
+        """
+        previous, places = previous_places(tokens), np.arange(len(tokens))
+        is_new = previous < np.maximum.accumulate(places * changes(is_shared))
+        running = self._surplus(is_shared & is_new, previous)
+        return _runs(depth(*self._open_spans(is_shared, running, open_words), len(tokens)) > 0)
+
+    def may_keep_gaps(self, tokens: np.ndarray, is_shared: np.ndarray) -> bool:
+        """Whether `passages` could spare words of this text for lying between two copies."""
+        shared = offsets_of(is_shared)
+        resumed = np.flatnonzero(shared[self.width :] - shared[: -self.width] == self.width)
+        return bool((previous_places(tokens)[resumed[resumed > self.width]] >= 0).any())
+
     def cover(
         self, ours: np.ndarray, sources: np.ndarray, offsets: np.ndarray, open_words: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
@@ -139,7 +178,7 @@ class Likeness:
         rows = np.repeat(np.arange(count), np.diff(offsets))
         kind = np.searchsorted(kinds, sources, side="right") - 1
         is_ours = kinds[kind] == sources
-        is_new = _previous(mix(sources.view(np.uint64)).view(np.int64) + rows) < 0
+        is_new = previous_places(mix(sources.view(np.uint64)).view(np.int64) + rows) < 0
 
         # What only a source has between our first and last token counts against the span as well.
         costs = self.threshold * np.cumsum(is_new & ~is_ours)[is_ours]
@@ -269,12 +308,44 @@ class Likeness:
         return np.concatenate([[0], np.cumsum(weights)])
 
     def _possible_spans(
-        self, is_shared: np.ndarray, running: np.ndarray
+        self, is_shared: np.ndarray, running: np.ndarray, drops: np.ndarray | int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """From each shared token, the longest span to another over which the surplus holds."""
-        ends = _last_as_high(running[:-1], np.where(is_shared, running[1:], -np.inf))
-        starts = np.flatnonzero(is_shared & (ends - np.arange(len(ends)) >= self.width))
-        return starts, ends[starts]
+        shared = np.flatnonzero(is_shared)
+        last = _last_as_high(running[shared] - drops, running[shared + 1] - drops)
+        ends = shared[last - 1] + 1
+        is_long = ends - shared >= self.width
+        return shared[is_long], ends[is_long]
+
+    def _open_spans(
+        self, is_shared: np.ndarray, running: np.ndarray, open_words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The possible spans that lie over an open word."""
+        starts, ends = self._possible_spans(is_shared, running)
+        before, within = np.searchsorted(open_words, [starts, ends + self.shingle_words - 1])
+        return starts[before < within], ends[before < within]
+
+
+def departures(variant: np.ndarray, original: np.ndarray) -> np.ndarray:
+    """Tokens of which a span must have one to be more like `variant` than like `original`.
+
+    Where the variant only replaces tokens or inserts new ones, each of its spans has a counterpart
+    in the original with all its other tokens and no larger a set. Otherwise all tokens count.
+    """
+    kinds, first, counts = np.unique(original, return_index=True, return_counts=True)
+    kind, places = np.searchsorted(kinds, variant, side="right") - 1, np.arange(len(variant))
+    anchors = np.flatnonzero((kinds[kind] == variant) & (counts[kind] == 1))
+    if not len(anchors):
+        return variant
+    nearest = anchors[np.maximum(np.searchsorted(anchors, places, side="right") - 1, 0)]
+    beside = first[kind[nearest]] + places - nearest
+    is_kept = (0 <= beside) & (beside < len(original))
+    is_kept &= original.take(beside, mode="clip") == variant
+    steps, previous = np.diff(beside[is_kept]), previous_places(variant)
+    repeats = np.flatnonzero(previous >= 0)
+    in_order = ((0 < steps) & (steps <= np.diff(places[is_kept]))).all()
+    are_new = (is_kept[repeats] & is_kept[previous[repeats]]).all()
+    return variant[~is_kept] if in_order and are_new else variant
 
 
 def _last_as_high(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -294,15 +365,6 @@ def _runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(*true_runs(mask, np.array([0, len(mask)])))
 
 
-def _previous(tokens: np.ndarray) -> np.ndarray:
-    """Where each token last occurred before, or -1."""
-    order = np.argsort(tokens, kind="stable")
-    repeats = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
-    previous = np.full(len(tokens), -1)
-    previous[order[repeats + 1]] = order[repeats]
-    return previous
-
-
 def _previous_number(numbers: np.ndarray, kinds: int) -> np.ndarray:
     """Like `_previous`, for numbers below `kinds`. Narrow integers sort in linear time."""
-    return _previous(numbers.astype(np.min_scalar_type(kinds)))
+    return previous_places(numbers.astype(np.min_scalar_type(kinds)))

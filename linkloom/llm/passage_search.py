@@ -9,23 +9,29 @@ earlier document. Three steps narrow them down, and none of them can lose a pass
    each of its shingles, which settles the variants of one original in linear time.
 3. What then remains open is compared with every distinct earlier stretch that has one of its rarest
    shingles. So many are tried that a stretch without any of them cannot be alike.
+
+Two alike spans need to meet only under the rarest shingle that they have in common. A *crowded*
+shingle, which many stretches have, therefore pairs them only where both have a span that consists
+mostly of shingles as frequent. Nor does it pair a variant whose original does at least as well.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, depth, mix, offsets_of
-from linkloom.llm.likeness import Likeness
+from linkloom.llm.arrays import changes, depth, mix, offsets_of, values_of
+from linkloom.llm.likeness import Likeness, departures
 from linkloom.llm.tasks import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
     Columns,
     arrow_schema,
+    from_blocks,
+    in_blocks,
     keys_at,
     record_batch,
     scan,
@@ -33,7 +39,7 @@ from linkloom.llm.tasks import (
 )
 from linkloom.llm.words import NON_SPACE, Fingerprints, Words
 from linkloom.operators.ordering import with_running_totals
-from linkloom.operators.skew import find_hot_keys, lookup, pair_up
+from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
 
 _PACKED = "bucket BIGINT, marks BINARY, doc_ids BINARY"
 _MARKED = "doc_id BIGINT, marks ARRAY<INT>"
@@ -51,11 +57,21 @@ _BUCKET_BYTES = 1 << 23
 _BLOCK_TOKENS = 1 << 17
 # A task compares a batch of blocks with at most about this many, which bounds a worker's memory.
 _BATCH_TOKENS = 1 << 22
+# Up to this many sources of a shingle are simply compared. A larger crowd is worth narrowing down.
+_FEW_SOURCES = 16
+
+
+def bucket_count(texts: DataFrame) -> int:
+    """How many buckets the shingles or anchors of a table with a `text` need."""
+    size = texts.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return 1 + size // _BUCKET_BYTES
 
 
-def remaining_passages(texts: DataFrame, matches: DataFrame, likeness: Likeness) -> DataFrame:
+def remaining_passages(
+    texts: DataFrame, matches: DataFrame, likeness: Likeness, buckets: int | None = None
+) -> DataFrame:
     """Further rows for `matches`, over each word of a repeated passage that they leave out."""
-    stretches = _stretches(texts, _shared_marks(texts, likeness), matches, likeness)
+    stretches = _stretches(texts, _shared_marks(texts, likeness, buckets), matches, likeness)
     stretches = settle(stretches.withColumn("target", F.xxhash64(*ROW_KEY, "origin")))
     targets = stretches.where(F.size("open_words") > 0)
     first = stretches.groupBy("tokens").agg(F.min(F.struct(*ROW_KEY, "target")).alias("first"))
@@ -75,6 +91,7 @@ def remaining_passages(texts: DataFrame, matches: DataFrame, likeness: Likeness)
     likely = wanted.select("target", "source").distinct()
     found = _compare(likely, targets, sources, likeness)
     probes = settle(_rarest_tokens(targets, wanted, found, likeness))
+    offered = settle(_needed_offers(sources, offered, wanted, probes, hot, likeness))
     others = pair_up(probes, offered, "token").where(is_earlier).select("target", "source")
     others = others.distinct().join(likely, ["target", "source"], "anti")
     found = found.union(_compare(others, targets, sources, likeness))
@@ -82,21 +99,11 @@ def remaining_passages(texts: DataFrame, matches: DataFrame, likeness: Likeness)
     return found.withColumns(placed).select(*matches.columns)
 
 
-def _shared_marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _shared_marks(texts: DataFrame, likeness: Likeness, buckets: int | None = None) -> DataFrame:
     """One list of the marks of each id's shared shingles. They are shuffled in packed blocks."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket_count = np.uint64(1 + size // _BUCKET_BYTES)
+    buckets = buckets or bucket_count(texts)
     block_schema, schema = arrow_schema(_PACKED), arrow_schema(_MARKED)
 
-    def in_blocks(routes: np.ndarray, marks: np.ndarray, ids: np.ndarray) -> Columns:
-        buckets = (routes >> np.uint64(32)) % bucket_count
-        buckets = buckets.astype(np.min_scalar_type(bucket_count))
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(changes(buckets[order]))
-        parts = [order[start:end] for start, end in pairwise([*starts, len(order)])]
-        blocks = ([values[part].tobytes() for part in parts] for values in (marks, ids))
-        return buckets[order[starts]], *blocks
-
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(batch["text"], NON_SPACE)
         places = words.window_starts(likeness.shingle_words)
@@ -107,7 +114,8 @@ def _shared_marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
         tokens, ids = tokens[once], ids[once]
         marks = _marks(tokens) | _flags(tokens, ids)
         # A shingle that is already known to be seen needs no partner, so frequent ones spread out.
-        yield in_blocks(np.where(marks & _SEEN, mix(ids.view(np.uint64)), tokens), marks, ids)
+        routes = np.where(marks & _SEEN, mix(ids.view(np.uint64)), tokens)
+        yield in_blocks(routes, buckets, marks, ids)
 
     def meet(blocks: pa.Table) -> pa.Table:
         marks, ids = _unpacked(blocks)
@@ -117,7 +125,7 @@ def _shared_marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
         shared = np.flatnonzero(marks & _SHARED)
         shared = shared[np.argsort(ids[shared])]
         # A row for each id in each bucket would grow with both, so marks go back in blocks too.
-        by_id = in_blocks(mix(ids[shared].view(np.uint64)), marks[shared], ids[shared])
+        by_id = in_blocks(mix(ids[shared].view(np.uint64)), buckets, marks[shared], ids[shared])
         return pa.Table.from_batches([record_batch(by_id, block_schema)])
 
     def collect(blocks: pa.Table) -> pa.Table:
@@ -133,8 +141,7 @@ def _shared_marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    marks = np.frombuffer(b"".join(blocks["marks"].to_pylist()), np.int32)
-    return marks, np.frombuffer(b"".join(blocks["doc_ids"].to_pylist()), np.int64)
+    return from_blocks(blocks["marks"], np.int32), from_blocks(blocks["doc_ids"], np.int64)
 
 
 def _marks(tokens: np.ndarray) -> np.ndarray:
@@ -160,22 +167,29 @@ def _stretches(
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(batch["text"], NON_SPACE)
-        grams = Fingerprints(words.hashes()).grams(likeness.shingle_words).view(np.int64)
-        counts, found = words.counts - likeness.shingle_words + 1, []
-        for row in np.flatnonzero(counts >= likeness.width):
-            tokens = grams[words.offsets[row] :][: counts[row]]
-            known, own = np.sort(batch["marks"][row].values.to_numpy()), _marks(tokens)
-            nearest = known[np.searchsorted(known, own | _FLAGS, side="right") - 1]
-            is_shared, is_seen = (nearest & ~_FLAGS) == own, nearest == (own | _FLAGS)
-            for start, end in likeness.stretches(tokens, is_shared):
-                part = tokens[start:end]
-                is_cut = _under(batch["cut"][row], words.counts[row])
-                open_words = np.flatnonzero(~is_cut[start : end + likeness.shingle_words - 1])
-                if not likeness.may_cover(part, is_seen[start:end], open_words):
-                    open_words = open_words[:0]
-                _, first, group = np.unique(part, return_index=True, return_inverse=True)
-                part = np.where(is_shared[start:end], part, first[group])
-                found.append((row, start, part, open_words.astype(np.int32)))
+        places = words.window_starts(likeness.shingle_words)
+        tokens = Fingerprints(words.hashes()).grams(likeness.shingle_words)[places].view(np.int64)
+        owners, offsets = words.rows()[places], np.searchsorted(places, words.offsets)
+
+        # With its row in the upper half, a mark is looked up in all lists of the batch at once.
+        known = np.sort(_owners(batch["marks"]) * 2**32 + batch["marks"].flatten().to_numpy())
+        own = owners * 2**32 + _marks(tokens)
+        nearest = known[np.searchsorted(known, own | _FLAGS, side="right") - 1]
+        is_shared, is_seen = (nearest & ~_FLAGS) == own, nearest == (own | _FLAGS)
+        cut, origins = batch["cut"].flatten(), words.offsets[_owners(batch["cut"])]
+        cut_ends = (origins + cut.field(end).to_numpy() for end in ("start", "end"))
+        is_open, found = depth(*cut_ends, len(words)) == 0, []
+
+        for start, end in likeness.stretches(tokens, is_shared, offsets):
+            row, part = owners[start], tokens[start:end]
+            under = slice(places[start], places[end - 1] + likeness.shingle_words)
+            open_words = np.flatnonzero(is_open[under])
+            if not likeness.may_cover(part, is_seen[start:end], open_words):
+                open_words = open_words[:0]
+            if len(alone := np.flatnonzero(~is_shared[start:end])):
+                _, first, group = np.unique(part[alone], return_index=True, return_inverse=True)
+                part[alone] = alone[first[group]]
+            found.append((row, start - offsets[row], part, open_words.astype(np.int32)))
         if found:
             rows, *columns = map(list, zip(*found))
             yield *keys_at(batch, rows), *columns
@@ -190,9 +204,14 @@ def _stretches(
     return scan(marked.withColumn("cut", own_spans), _STRETCH, find)
 
 
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    """The row of each element of some lists."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
 def _under(spans: pa.ListScalar, size: int) -> np.ndarray:
     """Whether each of `size` words lies in one of the spans."""
-    return depth(*(spans.values.field(end).to_numpy() for end in ("start", "end")), size) > 0
+    return depth(*_fields(spans, "start", "end"), size) > 0
 
 
 def _shared_tokens(stretches: DataFrame, tokens: str, *kept: str) -> DataFrame:
@@ -206,17 +225,84 @@ def _rarest_tokens(
 ) -> DataFrame:
     """For each target, tokens of which a source must have one to cut more than was `found`."""
 
-    def choose(row: pa.StructScalar) -> Iterable[tuple]:
-        tokens, ranking, open_words = _lists(row, "tokens", "ranking", "open_words")
+    def choose(row: pa.StructScalar) -> np.ndarray:
+        tokens, open_words = _lists(row, "tokens", "open_words")
+        ranking, counts = _fields(row["ranking"], "token", "count")
         if row["cut"].is_valid:
             is_cut = _under(row["cut"], len(tokens) + likeness.shingle_words - 1)
             open_words = open_words[~is_cut[open_words]]
-        return zip(likeness.prefix(tokens, ranking, open_words).tolist())
-
-    ranking = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("ranking")
+        prefix = likeness.prefix(tokens, ranking, open_words)
+        rare, crowded = np.split(prefix, [np.searchsorted(counts, _FEW_SOURCES, side="right")])
+        if not len(crowded):
+            return rare
+        parts = partial(likeness.useful, open_words=open_words)
+        crowded = _rarest_in_a_span(crowded, tokens, values_of(tokens, ranking, counts), parts)
+        if len(crowded) and likeness.may_keep_gaps(tokens, np.isin(tokens, ranking)):
+            # A variant may cut what its original spares, so what it inherits is asked for as well.
+            crowded = np.append(crowded, ~crowded)
+        return np.append(rare, crowded)
+
+    ranking = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranking")
     cut = found.groupBy("target").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
     rows = targets.join(wanted.groupBy("target").agg(ranking), "target").join(cut, "target", "left")
-    return _expand(rows, ["doc_id", "target"], "token BIGINT", choose).distinct()
+    return _with_tokens(rows, ["doc_id", "target"], choose).distinct()
+
+
+def _needed_offers(
+    sources: DataFrame,
+    offered: DataFrame,
+    wanted: DataFrame,
+    probes: DataFrame,
+    hot: HotKeys,
+    likeness: Likeness,
+) -> DataFrame:
+    """The rows of `offered` under which `probes` may find a passage.
+
+    A token has its bits inverted where an earlier source accounts for all that it would find.
+    """
+
+    def choose(row: pa.StructScalar) -> np.ndarray:
+        (tokens,) = _lists(row, "source_tokens")
+        known, counts, is_asked = _fields(row["crowded"], "token", "count", "asked")
+        own_counts = values_of(tokens, known, counts)
+        needed = _rarest_in_a_span(known[is_asked], tokens, own_counts, likeness.stretches)
+        if not len(needed) or not row["original_tokens"].is_valid:
+            return needed
+        new = departures(tokens, *_lists(row, "original_tokens"))
+        most = values_of(new, known, counts).max(initial=0)
+        return np.where(values_of(needed, known, counts) <= most, needed, ~needed)
+
+    is_crowded, kept = F.col("count") > _FEW_SOURCES, ["source_id", "source"]
+    crowded = wanted.where(is_crowded).select("token", "count", F.col("source").alias("original"))
+    asked = probes.select("token", F.lit(0).alias("count"), F.lit(True).alias("asked"))
+    tokens = crowded.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    facts = (F.max(name).alias(name) for name in ("count", "original", "asked"))
+    offered = settle(lookup(offered, tokens.groupBy("token").agg(*facts), "token", hot=hot))
+
+    # Any earlier source is a sound original. The first to have most of the tokens is a likely one.
+    original = F.mode(F.nullif("original", "source"), deterministic=True).alias("original")
+    listed = F.collect_list(F.struct("token", "count", "asked")).alias("crowded")
+    rows = offered.where(is_crowded).repartition("source").groupBy(*kept).agg(listed, original)
+    rows = settle(rows.where(F.array_contains("crowded.asked", True)))
+    own = sources.select("source", "source_tokens")
+    rows = lookup(rows, own.toDF("original", "original_tokens"), "original", "left")
+    needed = _with_tokens(rows.join(own, "source"), kept, choose)
+    return needed.union(offered.where(~is_crowded).select(*needed.columns))
+
+
+def _rarest_in_a_span(
+    candidates: np.ndarray,
+    tokens: np.ndarray,
+    counts: np.ndarray,
+    parts: Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]],
+) -> np.ndarray:
+    """The candidates that lie in `parts` of the text even if no far rarer token is shared."""
+    _, levels = np.frexp(counts)
+    is_candidate, is_held = np.isin(tokens, candidates), np.zeros(len(tokens), bool)
+    for level in np.unique(levels[is_candidate]):
+        for start, end in parts(tokens, levels >= level):
+            is_held[start:end] |= levels[start:end] == level
+    return np.unique(tokens[is_candidate & is_held])
 
 
 def _compare(
@@ -295,18 +381,21 @@ def _lists(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
     return [row[name].values.to_numpy() for name in names]
 
 
-def _expand(
-    rows: DataFrame, kept: list[str], added: str, find: Callable[[pa.StructScalar], Iterable[tuple]]
+def _fields(structs: pa.ListScalar, *names: str) -> list[np.ndarray]:
+    return [structs.values.field(name).to_numpy(zero_copy_only=False) for name in names]
+
+
+def _with_tokens(
+    rows: DataFrame, kept: list[str], choose: Callable[[pa.StructScalar], np.ndarray]
 ) -> DataFrame:
-    """The `kept` columns of each row, once for every tuple of `added` values that `find` gives."""
-    names = f"{rows.select(*kept).schema.toNullable().toDDL()}, {added}"
+    """The `kept` columns of each row, once for every `token` that `choose` gives."""
+    names = f"{rows.select(*kept).schema.toNullable().toDDL()}, token BIGINT"
     schema = arrow_schema(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = enumerate(batch.to_struct_array())
-            if found := [(number, *values) for number, row in numbered for values in find(row)]:
-                numbers, *columns = map(list, zip(*found))
-                yield record_batch([*batch.select(kept).take(numbers).columns, *columns], schema)
+        for batch in filter(len, batches):
+            chosen = [choose(row) for row in batch.to_struct_array()]
+            owners = batch.select(kept).take(np.repeat(range(len(batch)), list(map(len, chosen))))
+            yield record_batch([*owners.columns, np.concatenate(chosen)], schema)
 
     return rows.mapInArrow(run, names)

@@ -14,6 +14,7 @@ original and not each other. Such a method adds a search for what the neighbours
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, first_of_each, offsets_of, owner_of, ranges, true_runs
+from linkloom.llm.arrays import changes, first_of_each, mix, offsets_of, owner_of, ranges, true_runs
 from linkloom.llm.tasks import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -29,6 +30,8 @@ from linkloom.llm.tasks import (
     annotate,
     arrow_schema,
     attach,
+    from_blocks,
+    in_blocks,
     keyed_texts,
     keys_at,
     merge_spans,
@@ -51,7 +54,13 @@ _MATCH = f"{ROW_KEY_SCHEMA}, source_id BIGINT, source_hash BIGINT, start INT, en
 _NEIGHBOUR = {"other_context": "context", "other_id": "doc_id", "other_position": "position"}
 
 # The rows that open a sorted partition follow a copy of the row that closes the one before.
-_INNER, _OPENING, _CLOSING = range(3)
+# Those of a key that was spread over several buckets still have to be sorted.
+_INNER, _OPENING, _CLOSING, _SPREAD = range(4)
+
+# A packed anchor has the fields of `_ANCHOR`, and whether its key is spread.
+_RECORD = np.dtype("i8, i8, i8, i4, i2, i2, ?")
+# A key is spread if one slice of texts has it more often than this.
+_ANCHORS_PER_SLICE = 16
 
 _EXCERPTS_AT_ONCE = 2000
 
@@ -69,12 +78,14 @@ def cut_repeats(
     sample: Sampler,
     verify: Verifier,
     search: Search | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Cut from each `text` the verified passages that a document with a smaller id has too.
 
     Adds `removed_spans` (in words from 0, ends exclusive), `n_removed` (words), `source_ids` (the
     documents that they were verified against) and `shares_passage` (also true of those documents).
-    `search` is needed unless `verify` accepts equal words only.
+    `search` is needed unless `verify` accepts equal words only. With `buckets`, anchors meet in so
+    many groups of packed blocks, which gives the same pairs and costs less for a dense sample.
     """
     if length > np.iinfo(np.int16).max:
         raise ValueError("The shortest passage to look for must have under 32,768 words")
@@ -82,7 +93,11 @@ def cut_repeats(
     with temporary_tables(documents.sparkSession):
         # The anchors and excerpts go before a search stores tables of its own.
         with temporary_tables(documents.sparkSession):
-            paired = pair_neighbours(_anchors(texts, sample, length))
+            find = partial(_anchors, sample=sample, length=length)
+            if buckets:
+                paired = _pair_in_buckets(texts, find, buckets)
+            else:
+                paired = pair_neighbours(scan(texts.drop("text_hash"), _ANCHOR, find))
             refined = pair_neighbours(settle(_all_windows(texts, _shadowed(paired), length)))
             seeds = paired.unionByName(refined).where(F.col("other_id") != F.col("doc_id"))
             excerpts = settle(_excerpts(texts, _regions(seeds, length)))
@@ -120,6 +135,45 @@ def pair_neighbours(anchors: DataFrame) -> DataFrame:
     return paired.where(F.col("role") == _INNER).unionByName(stitched).drop("role", "part")
 
 
+def _pair_in_buckets(
+    texts: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Columns]], buckets: int
+) -> DataFrame:
+    """Like `pair_neighbours` on the anchors that `find` yields, but sorting only frequent keys."""
+    anchor_schema, schema = arrow_schema(_ANCHOR), arrow_schema(_PAIRED)
+
+    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+        key, context, doc_id, *placed = map(np.concatenate, zip(*find(batch)))
+        order = np.argsort(key)
+        starts = np.flatnonzero(changes(key[order]))
+        counts = np.diff(starts, append=len(key))
+        is_spread = np.empty(len(key), bool)
+        is_spread[order] = np.repeat(counts > _ANCHORS_PER_SLICE, counts)
+        # One anchor of a spread key stays in its bucket, to tell those from other slices.
+        routes = np.where(is_spread, mix((key + doc_id).view(np.uint64)), key.view(np.uint64))
+        routes[order[starts]] = key[order[starts]].view(np.uint64)
+        records = np.rec.fromarrays([key, context, doc_id, *placed, is_spread], dtype=_RECORD)
+        yield in_blocks(routes, buckets, np.asarray(records))
+
+    def pair(blocks: pa.Table) -> pa.Table:
+        records = from_blocks(blocks["anchors"], _RECORD)
+        *columns, is_spread = (records[name] for name in _RECORD.names)
+        key, context, doc_id, position = columns[:4]
+        order = np.argsort(key)
+        group = np.cumsum(changes(key[order]))
+        is_spread = np.isin(group, group[is_spread[order]], kind="table")
+        spread, whole = order[is_spread], order[~is_spread & (np.bincount(group)[group] > 1)]
+        whole = whole[np.lexsort([values[whole] for values in (position, doc_id, context, key)])]
+        in_order = record_batch([values[whole] for values in columns], anchor_schema)
+        waiting = [*[pa.nulls(len(spread))] * len(_NEIGHBOUR), np.full(len(spread), _SPREAD)]
+        unpaired = record_batch([*(values[spread] for values in columns), *waiting], schema)
+        return pa.Table.from_batches([*_pair_in_order(iter([in_order]), schema), unpaired])
+
+    packed = scan(texts.drop("text_hash"), "bucket BIGINT, anchors BINARY", pack)
+    rows = settle(packed.groupBy("bucket").applyInArrow(pair, _PAIRED))
+    frequent = pair_neighbours(rows.where(F.col("role") == _SPREAD).select(*anchor_schema.names))
+    return rows.where(F.col("role").isin(_INNER, _OPENING)).drop("role").unionByName(frequent)
+
+
 def _without_hot_repeats(texts: DataFrame) -> DataFrame:
     """Keep one of each row whose id is hot, so that no join by id brings them all to one task."""
     hot = find_hot_keys(texts, "doc_id")
@@ -154,24 +208,20 @@ def _pair_in_order(
         yield record_batch([*carried[-1:].columns, *[[None]] * 3, [_CLOSING]], schema)
 
 
-def _anchors(texts: DataFrame, sample: Sampler, length: int) -> DataFrame:
+def _anchors(batch: pa.RecordBatch, sample: Sampler, length: int) -> Iterator[Columns]:
     """Anchors, with `first` and `last` given as distances back from the position to save space."""
-
-    def find(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words = Words(batch["text"], NON_SPACE)
-        hashes = Fingerprints(words.hashes())
-        for band, (keys, chosen) in enumerate(sample(words, hashes)):
-            rows, places = words.locate(chosen.position)
-            to_first, to_last = chosen.position - chosen.first, chosen.position - chosen.last
-            contexts = hashes.between(chosen.first, chosen.last + length).view(np.int64)
-            contexts = (contexts + 2 * to_first) | 1
-            once = first_of_each(rows, contexts)
-            # Contexts on one band are enough to guarantee the exact repeats.
-            hashed = keys[once].view(np.int64), contexts[once] * (band == 0)
-            placed = (values[once] for values in (places, to_first, to_last))
-            yield *hashed, batch["doc_id"].take(rows[once]), *placed
-
-    return scan(texts.drop("text_hash"), _ANCHOR, find)
+    words = Words(batch["text"], NON_SPACE)
+    hashes = Fingerprints(words.hashes())
+    for band, (keys, chosen) in enumerate(sample(words, hashes)):
+        rows, places = words.locate(chosen.position)
+        to_first, to_last = chosen.position - chosen.first, chosen.position - chosen.last
+        contexts = hashes.between(chosen.first, chosen.last + length).view(np.int64)
+        contexts = (contexts + 2 * to_first) | 1
+        once = first_of_each(rows, contexts)
+        # Contexts on one band are enough to guarantee the exact repeats.
+        hashed = keys[once].view(np.int64), contexts[once] * (band == 0)
+        placed = (values[once] for values in (places, to_first, to_last))
+        yield *hashed, batch["doc_id"].to_numpy()[rows[once]], *placed
 
 
 def _shadowed(paired: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from linkloom.llm.arrays import (
     true_runs,
 )
 from linkloom.llm.likeness import Likeness
-from linkloom.llm.passage_search import remaining_passages
+from linkloom.llm.passage_search import bucket_count, remaining_passages
 from linkloom.llm.passages import cut_repeats
 from linkloom.llm.words import Fingerprints, Selection, Words
 
@@ -103,8 +103,9 @@ def cut_near_repeats(
         long_enough = ends - starts >= min_words
         return starts[long_enough], ends[long_enough]
 
-    search = partial(remaining_passages, likeness=Likeness(shingle_words, width, threshold))
-    return cut_repeats(documents, min_words, sample, verify, search)
+    likeness, buckets = Likeness(shingle_words, width, threshold), bucket_count(documents)
+    search = partial(remaining_passages, likeness=likeness, buckets=buckets)
+    return cut_repeats(documents, min_words, sample, verify, search, buckets)
 
 
 def compact_windows(

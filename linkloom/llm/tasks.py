@@ -56,6 +56,21 @@ def slices(values: pa.Array) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def in_blocks(routes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
+    """Deal rows to buckets by the hashes `routes`: each bucket, and its bytes of every column."""
+    chosen = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(chosen, kind="stable")
+    starts = np.flatnonzero(changes(chosen[order]))
+    parts = [order[start:end] for start, end in pairwise([*starts, len(order)])]
+    blocks = ([values.take(part).tobytes() for part in parts] for values in columns)
+    return chosen[order[starts]], *blocks
+
+
+def from_blocks(blocks: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The values of one column of `in_blocks`."""
+    return np.frombuffer(b"".join(blocks.to_pylist()), dtype)
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """A batch from Arrow arrays, numpy arrays or lists, converted to the schema's types."""
     arrays = [
