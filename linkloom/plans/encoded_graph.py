@@ -43,7 +43,7 @@ class EncodedGraph:
                 self._pages.publish(new.select("page", next_id), number)
             ids = store(names.join(self.pages(), "page").select("passing", "id").toDF("page", "id"))
             hot = find_hot_keys(graph.edges, "src", "dst")
-            encoded = label_ends(counted_edges(graph.edges), ids, hot=hot)
+            encoded = label_ends(counted_edges(graph.edges), ids, "inner", hot)
             self._links.publish(encoded.select("src_id", "dst_id", "copies"), number)
 
     def load_by_month(self, edges: DataFrame) -> None:
