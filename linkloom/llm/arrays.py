@@ -3,7 +3,7 @@
 import numpy as np
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_SHORT_SORT = 512
+_SHORT_SORT = 256
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -68,33 +68,67 @@ def first_of_each(*columns: np.ndarray) -> np.ndarray:
     return order[changes(*(column[order] for column in columns))]
 
 
+def places_in(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each wanted integer first occurs among `keys`, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    # The first key of each slot is found at once. Only the few that lose theirs need a search.
+    bits = len(keys).bit_length() + 2
+    own, asked = (_slots(values, bits) for values in (keys, wanted))
+    table = np.full(1 << bits, len(keys))
+    np.minimum.at(table, own, np.arange(len(keys)))
+    places = table[asked]
+    is_found = keys.take(places, mode="clip") == wanted
+    unsure = (~is_found & (places < len(keys))).nonzero()[0]
+    places = np.where(is_found, places, -1)
+    if len(unsure) and len(lost := (keys[table[own]] != keys).nonzero()[0]):
+        lost = lost[keys[lost].argsort(kind="stable")]
+        nearest = lost.take(keys[lost].searchsorted(wanted[unsure]), mode="clip")
+        places[unsure] = np.where(keys[nearest] == wanted[unsure], nearest, -1)
+    return places
+
+
+def _slots(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values.astype(np.uint64) * GOLDEN_GAMMA >> (64 - bits)).view(np.int64)
+
+
 def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, or 0 if it is not among `keys`, which must not be empty."""
-    order = np.argsort(keys)
-    nearest = order[np.searchsorted(keys[order], wanted, side="right") - 1]
-    return np.where(keys[nearest] == wanted, values[nearest], 0)
+    """The value of each wanted key, or 0 if it is not among `keys`."""
+    return np.concatenate([values, [0]])[places_in(wanted, keys)]
 
 
 def previous_places(values: np.ndarray) -> np.ndarray:
     """Where each integer last occurred before, or -1."""
-    order = _equal_together(values)
-    repeats = np.flatnonzero(~changes(values[order]))
+    order = repeats_together(values)
     previous = np.full(len(values), -1)
-    previous[order[repeats]] = order[repeats - 1]
+    if len(order):
+        previous[order[1:]] = np.where(values[order[1:]] == values[order[:-1]], order[:-1], -1)
     return previous
 
 
-def _equal_together(values: np.ndarray) -> np.ndarray:
-    """An order in which equal integers follow each other, from left to right."""
-    if values.itemsize == 8 and len(values) > _SHORT_SORT:
+def repeats_together(values: np.ndarray) -> np.ndarray:
+    """The places of the integers that occur more than once: equal ones together, left to right."""
+    if len(values) > _SHORT_SORT:
         # Sorting hashes with places in their low bits is far faster, and right unless two collide.
         low = np.uint64(2 ** len(values).bit_length() - 1)
-        hashes = values.view(np.uint64) * GOLDEN_GAMMA & ~low
-        packed = np.sort(hashes | np.arange(len(values), dtype=np.uint64))
+        packed = values.astype(np.uint64)
+        packed *= GOLDEN_GAMMA
+        packed &= ~low
+        packed |= np.arange(len(values), dtype=np.uint64)
+        packed.sort()
+        packed = packed[_in_runs(packed & ~low)]
         order = (packed & low).view(np.int64)
         if np.array_equal(changes(packed & ~low), changes(values[order])):
             return order
-    return np.argsort(values, kind="stable")
+    order = np.argsort(values, kind="stable")
+    return order[_in_runs(values[order])]
+
+
+def _in_runs(values: np.ndarray) -> np.ndarray:
+    """The places of the values that equal a neighbour."""
+    is_joined = np.zeros(len(values) + 1, bool)
+    is_joined[1:-1] = values[1:] == values[:-1]
+    return (is_joined[1:] | is_joined[:-1]).nonzero()[0]
 
 
 def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,9 +12,12 @@ import numpy as np
 from linkloom.llm.arrays import (
     changes,
     depth,
-    mix,
     offsets_of,
+    owner_of,
+    places_in,
     previous_places,
+    ranges,
+    sums,
     true_runs,
     values_of,
 )
@@ -35,13 +38,12 @@ class _Side:
 
     def __init__(self, tokens: np.ndarray, others: np.ndarray, kinds: int, width: int):
         self.tokens, self.kinds, self.previous = tokens, kinds, _previous_number(tokens, kinds)
-        counts = np.bincount(others, minlength=kinds)[tokens]
-        pairs, known = tokens[:-1] * kinds + tokens[1:], np.sort(others[:-1] * kinds + others[1:])
-        continued = np.searchsorted(known, pairs, side="right") - np.searchsorted(known, pairs)
+        tally = np.bincount(others, minlength=kinds)
+        counts, continued = tally[tokens], _pair_counts(tokens, others, tally > 1)
         self.is_shared = counts > 0
         self.opens, self.closes = counts > np.append(0, continued), counts > np.append(continued, 0)
 
-        places, repeats = np.arange(len(tokens)), np.flatnonzero(self.previous >= 0)
+        places, repeats = np.arange(len(tokens)), (self.previous >= 0).nonzero()[0]
         self.following = np.full(len(tokens), len(tokens) + width)
         self.following[self.previous[repeats]] = repeats
         recurs, is_new = self.following < places + width, self.previous <= places - width
@@ -52,7 +54,7 @@ class _Side:
 
     def new_places(self, start: int, end: int) -> np.ndarray:
         """Where a span has each of its tokens for the first time."""
-        return start + np.flatnonzero(self.previous[start:end] < start)
+        return start + (self.previous[start:end] < start).nonzero()[0]
 
 
 @dataclass(frozen=True)
@@ -71,24 +73,37 @@ class Likeness:
     ) -> Iterator[tuple[int, int]]:
         """The parts of a text that hold every span with enough shared tokens to be like another.
 
-        With `offsets`, several texts lie end to end.
+        With `offsets`, several texts lie end to end. Without, `is_shared` may have several rows,
+        and there is a copy of the text for each.
         """
-        offsets = np.array([0, len(tokens)]) if offsets is None else offsets
-        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        running = self._surplus(is_shared, previous_places(tokens) - offsets[rows])
+        previous = previous_places(tokens)
+        if offsets is None:
+            copies = len(np.atleast_2d(is_shared))
+            offsets, previous = len(tokens) * np.arange(copies + 1), np.tile(previous, copies)
+        else:
+            previous -= np.repeat(offsets[:-1], np.diff(offsets))
+        rows, is_shared = np.arange(len(offsets) - 1).repeat(np.diff(offsets)), is_shared.ravel()
+        running = self._surplus(is_shared, previous)
         # A drop that no span can make up for keeps the texts apart.
         starts, ends = self._possible_spans(is_shared, running, 2 * len(tokens) * rows[is_shared])
         holds = running[self.width :] >= running[: -self.width] - _SLACK
         windows = np.flatnonzero(holds & (rows[: len(holds)] == rows[self.width - 1 :]))
-        held = depth(np.append(starts, windows), np.append(ends, windows + self.width), len(tokens))
+        held = depth(np.append(starts, windows), np.append(ends, windows + self.width), len(rows))
         return zip(*true_runs(held > 0, offsets))
 
-    def may_cover(self, tokens: np.ndarray, is_shared: np.ndarray, open_words: np.ndarray) -> bool:
-        """Whether a source with no tokens but the shared ones could account for an open word."""
-        if not len(open_words) or not is_shared.any():
-            return False
-        running = self._surplus(is_shared, previous_places(tokens))
-        return len(self._open_spans(is_shared, running, open_words)[0]) > 0
+    def may_cover(
+        self, previous: np.ndarray, is_shared: np.ndarray, is_open: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """For each text, whether a source with only its shared tokens could cover an open word.
+
+        Texts lie end to end. A token has its `previous` place, and `is_open` if a word of it is.
+        """
+        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        running = self._surplus(is_shared, previous - offsets[rows])
+        starts, ends = self._possible_spans(is_shared, running, 2 * len(rows) * rows[is_shared])
+        opened = offsets_of(is_open)
+        covered = owner_of(offsets, starts[opened[starts] < opened[ends]])
+        return np.bincount(covered, minlength=len(offsets) - 1) > 0
 
     def prefix(self, tokens: np.ndarray, ranking: np.ndarray, open_words: np.ndarray) -> np.ndarray:
         """The fewest first tokens of `ranking` of which every useful source must have one.
@@ -103,7 +118,12 @@ class Likeness:
         middle = 0
         while low < high:
             is_shared = ranks > middle
-            if len(self._open_spans(is_shared, self._surplus(is_shared, previous), open_words)[0]):
+            starts, ends = self._possible_spans(is_shared, self._surplus(is_shared, previous))
+            is_open = self._over_open(starts, ends, open_words)
+            if is_open.any():
+                # With fewer shared tokens, no span reaches beyond these.
+                part = slice(starts[is_open][0], ends[is_open].max())
+                ranks, previous, open_words = ranks[part], previous[part], open_words - part.start
                 low = middle + 1
             else:
                 high = middle
@@ -116,11 +136,16 @@ class Likeness:
         """The parts of a text that hold every span over an open word with enough shared tokens.
 
         A span loses nothing by taking whole runs of shared tokens, so each counts once in its run.
+        If `is_shared` has several rows, there is a copy of the text for each, end to end.
         """
-        previous, places = previous_places(tokens), np.arange(len(tokens))
-        is_new = previous < np.maximum.accumulate(places * changes(is_shared))
-        running = self._surplus(is_shared & is_new, previous)
-        return _runs(depth(*self._open_spans(is_shared, running, open_words), len(tokens)) > 0)
+        size, is_shared = len(tokens), is_shared.ravel()
+        offsets, places = np.arange(0, len(is_shared) + 1, size), np.arange(len(is_shared))
+        previous, origins = np.resize(previous_places(tokens), len(places)), places // size * size
+        run_starts = np.maximum(np.maximum.accumulate(places * changes(is_shared)), origins)
+        running = self._surplus(is_shared & (origins + previous < run_starts), previous)
+        starts, ends = self._possible_spans(is_shared, running, 2 * origins[is_shared])
+        is_open = self._over_open(starts - origins[starts], ends - origins[starts], open_words)
+        return zip(*true_runs(depth(starts[is_open], ends[is_open], len(places)) > 0, offsets))
 
     def may_keep_gaps(self, tokens: np.ndarray, is_shared: np.ndarray) -> bool:
         """Whether `passages` could spare words of this text for lying between two copies."""
@@ -132,18 +157,31 @@ class Likeness:
         self, ours: np.ndarray, sources: np.ndarray, offsets: np.ndarray, open_words: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """The number and `passages` of each source, for the words that those before leave open."""
+        if len(ours) < self.width:
+            return
+        # Each of our tokens is numbered by its first place, and every other token by -1.
+        numbers = places_in(np.append(ours, sources), ours)
+        numbers, kinds = numbers[: len(ours)], numbers[len(ours) :]
+        previous, sizes = _previous_number(numbers, len(ours)), np.diff(offsets)
+        fewest = _window_sizes(previous, self.width).min()
+        hopeful = np.flatnonzero(self._suffices(sums(kinds >= 0, offsets), fewest))
+        least = self._least_ends(len(ours), open_words)
         at_once = max(_CELLS_AT_ONCE // len(ours), 1)
-        for first in range(0, len(offsets) - 1, at_once):
-            bounds = offsets[first : first + at_once + 1]
-            reaches = self._reaches_by_source(ours, sources[bounds[0] : bounds[-1]], bounds)
-            least = self._least_ends(len(ours), open_words)
+        for first in range(0, len(hopeful), at_once):
+            chosen = hopeful[first : first + at_once]
+            places = ranges(offsets[chosen], sizes[chosen])
+            theirs = sources[places], kinds[places], offsets_of(sizes[chosen])
+            reaches = self._reaches_by_source(numbers, previous, *theirs)
             for row in np.flatnonzero((reaches >= least).any(axis=1)).tolist():
                 if (reaches[row] >= least).any():
-                    theirs = sources[bounds[row] : bounds[row + 1]]
-                    for start, end in self.passages(ours, theirs, open_words, reaches[row]):
-                        yield first + row, start, end
+                    source = int(chosen[row])
+                    tokens = sources[offsets[source] : offsets[source + 1]]
+                    for start, end in self.passages(ours, tokens, open_words, reaches[row]):
+                        yield source, start, end
                         open_words = open_words[(open_words < start) | (open_words >= end)]
-                    least = self._least_ends(len(ours), open_words)
+                        least = self._least_ends(len(ours), open_words)
+                    if not len(open_words):
+                        return
 
     def passages(
         self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray, reaches: np.ndarray
@@ -153,11 +191,21 @@ class Likeness:
         Words between two copies of a passage that they have only once are no edit of it, and stay.
         `reaches` bounds the end of an alike span from each of our starts.
         """
-        spans = list(self._alike_spans(ours, theirs, open_words, reaches))
+        if min(len(ours), len(theirs)) < self.width:
+            return iter(())
+        both = np.concatenate([ours, theirs])
+        kinds, numbers = len(both), places_in(both, both)
+        sides = numbers[: len(ours)], numbers[len(ours) :]
+        other = _Side(*sides[::-1], kinds, self.width)
+        common = np.count_nonzero(other.is_shared & (other.previous < 0))
+        if not self._suffices(common, other.window_sizes.min()):
+            return iter(())
+        own = _Side(*sides, kinds, self.width)
+        spans = list(self._alike_spans(own, other, common, open_words, reaches))
         if not spans:
             return iter(())
         is_cut = depth(*np.transpose(spans), len(ours) + self.shingle_words - 1) > 0
-        for (start, end), (resumed, last) in pairwise(_runs(np.isin(ours, theirs))):
+        for (start, end), (resumed, last) in pairwise(_runs(own.is_shared)):
             if min(end - start, last - resumed) >= self.width and ours[resumed] in ours[:end]:
                 if ours[resumed] not in theirs[np.argmax(theirs == ours[end - 1]) + 1 :]:
                     is_cut[end + self.shingle_words - 1 : resumed] = False
@@ -170,29 +218,37 @@ class Likeness:
         return np.maximum(starts + self.width, ahead - self.shingle_words + 2)
 
     def _reaches_by_source(
-        self, ours: np.ndarray, sources: np.ndarray, offsets: np.ndarray
+        self,
+        ours: np.ndarray,
+        previous: np.ndarray,
+        sources: np.ndarray,
+        kinds: np.ndarray,
+        offsets: np.ndarray,
     ) -> np.ndarray:
-        """For each source and each of our starts, a bound on the end of an alike span."""
+        """For each source and each of our starts, a bound on the end of an alike span.
+
+        `ours` and the `kinds` of the sources' tokens are numbered as in `cover`.
+        """
         count = len(offsets) - 1
-        kinds, numbers = np.unique(ours, return_inverse=True)
         rows = np.repeat(np.arange(count), np.diff(offsets))
-        kind = np.searchsorted(kinds, sources, side="right") - 1
-        is_ours = kinds[kind] == sources
-        is_new = previous_places(mix(sources.view(np.uint64)).view(np.int64) + rows) < 0
+        common, foreign = np.flatnonzero(kinds >= 0), np.flatnonzero(kinds < 0)
+        is_new = np.zeros(len(sources), bool)
+        last_seen = np.append(foreign, -1)[previous_places(sources[foreign])]
+        is_new[foreign] = last_seen < offsets[rows[foreign]]
 
         # What only a source has between our first and last token counts against the span as well.
-        costs = self.threshold * np.cumsum(is_new & ~is_ours)[is_ours]
-        cells = (rows * len(kinds) + kind)[is_ours]
-        at_last, at_first = np.full((2, count * len(kinds)), [[-1.0], [len(sources)]])
+        costs = self.threshold * is_new.cumsum()[common]
+        cells = rows[common] * len(ours) + kinds[common]
+        at_last, at_first = np.full((2, count * len(ours)), [[-1.0], [len(sources)]])
         np.maximum.at(at_last, cells, costs)
         np.minimum.at(at_first, cells, costs)
-        is_shared = (at_last >= 0).reshape(count, -1)[:, numbers].ravel()
-        running = self._surplus(is_shared, np.tile(_previous_number(numbers, len(kinds)), count))
+        is_shared = (at_last >= 0).reshape(count, -1).take(ours, axis=1).ravel()
+        running = self._surplus(is_shared, np.tile(previous, count))
 
         # Spans begin and end on shared tokens, which are few in most pairs.
         shared = np.flatnonzero(is_shared)
-        rows, places = np.divmod(shared, len(ours))
-        cells = rows * len(kinds) + numbers[places]
+        rows = shared // len(ours)
+        cells = rows * len(ours) + ours[shared - rows * len(ours)]
         # A drop that no span can make up for keeps the sources apart.
         before, after = (running[shared + end] - 2 * len(ours) * rows for end in (0, 1))
         charged = _last_as_high(before - at_last[cells], after - at_first[cells])
@@ -202,25 +258,16 @@ class Likeness:
         return reaches.reshape(count, -1)
 
     def _alike_spans(
-        self, ours: np.ndarray, theirs: np.ndarray, open_words: np.ndarray, reaches: np.ndarray
+        self, own: _Side, other: _Side, common: int, open_words: np.ndarray, reaches: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Spans of our words that are like one of theirs, over every open word that any covers."""
-        if min(len(ours), len(theirs)) < self.width:
-            return
-        kinds, numbers = np.unique(np.append(ours, theirs), return_inverse=True)
-        sides = numbers[: len(ours)], numbers[len(ours) :]
-        common = sum(np.count_nonzero(np.bincount(side)) for side in sides) - len(kinds)
-        their_sizes = _window_sizes(_previous_number(sides[1], len(kinds)), self.width)
-        if not self._suffices(common, their_sizes.min()):
-            return
-        own, other = (_Side(*pair, len(kinds), self.width) for pair in (sides, sides[::-1]))
         covered = 0
         for start, reach in self._starts(own, common, open_words, reaches):
-            ahead = open_words[np.searchsorted(open_words, max(start, covered)) :]
+            ahead = open_words[open_words.searchsorted(max(start, covered)) :]
             if not len(ahead):
                 return
             least = max(start + self.width, ahead[0] - self.shingle_words + 2)
-            ends = least + np.flatnonzero(own.closes[least - 1 : reach])
+            ends = least + own.closes[least - 1 : reach].nonzero()[0]
             if len(ends) and (end := self._furthest_end(own, other, start, ends)):
                 covered = end + self.shingle_words - 1
                 yield start, covered
@@ -241,8 +288,8 @@ class Likeness:
     def _furthest_end(self, own: _Side, other: _Side, start: int, ends: np.ndarray) -> int:
         """The last of `ends` up to which our span from `start` is like any of theirs, or 0."""
         new = own.new_places(start, ends[-1])
-        sizes = np.searchsorted(new, ends)
-        ends = ends[self._suffices(np.cumsum(own.is_shared[new])[sizes - 1], sizes)]
+        sizes = new.searchsorted(ends)
+        ends = ends[self._suffices(own.is_shared[new].cumsum()[sizes - 1], sizes)]
         if not len(ends):
             return 0
         is_ours = np.zeros(own.kinds, bool)
@@ -251,7 +298,7 @@ class Likeness:
         # Their span has our first token, and begins with a common run unless it needs padding.
         firsts = np.flatnonzero(other.tokens == own.tokens[start])
         places = np.arange(min(firsts[-1], len(other.tokens) - self.width) + 1)
-        is_near = firsts[np.searchsorted(firsts, places)] < places + self.width
+        is_near = firsts[firsts.searchsorted(places)] < places + self.width
         opens = other.opens[places] & is_ours[other.tokens[places]]
         places = places[opens | is_near & other.pads[places]]
         furthest = 0
@@ -274,25 +321,25 @@ class Likeness:
         """Like `_furthest_end`, for those of their spans that begin at `places` on one plateau."""
         theirs = other.new_places(places[0], len(other.tokens))
         least = places + self.width
-        their_ends = np.append(least, least[0] + 1 + np.flatnonzero(other.closes[least[0] :]))
-        sizes = np.flatnonzero(np.bincount(np.searchsorted(theirs, their_ends)))
-        sizes = sizes[self._suffices(np.cumsum(is_ours[other.tokens[theirs]])[sizes - 1], sizes)]
+        their_ends = np.append(least, least[0] + 1 + other.closes[least[0] :].nonzero()[0])
+        sizes = np.flatnonzero(np.bincount(theirs.searchsorted(their_ends)))
+        sizes = sizes[self._suffices(is_ours[other.tokens[theirs]].cumsum()[sizes - 1], sizes)]
         if not len(sizes):
             return 0
 
         # Common tokens are counted in a table with a row for each of our ends, and a column for
         # each of theirs. A token counts from the row and column in which it first appears.
         column = np.full(own.kinds, len(sizes))
-        column[other.tokens[theirs]] = np.searchsorted(sizes, np.arange(len(theirs)), side="right")
+        column[other.tokens[theirs]] = sizes.searchsorted(np.arange(len(theirs)), side="right")
         breadth = len(sizes) + 1
         at_once = max(_CELLS_AT_ONCE // breadth, 1)
         for stop in range(len(ends), 0, -at_once):
             part = ends[max(stop - at_once, 0) : stop]
             ours = own.new_places(start, part[-1])
-            cells = np.searchsorted(part, ours, side="right") * breadth + column[own.tokens[ours]]
+            cells = part.searchsorted(ours, side="right") * breadth + column[own.tokens[ours]]
             tally = np.bincount(cells, minlength=len(part) * breadth).reshape(-1, breadth)
             common = tally[:, :-1].cumsum(axis=0).cumsum(axis=1)
-            alike = self._suffices(common, np.searchsorted(ours, part)[:, None] + sizes - common)
+            alike = self._suffices(common, ours.searchsorted(part)[:, None] + sizes - common)
             has_edges = np.maximum(column[own.tokens[start]], column[own.tokens[part - 1]])
             found = part[(alike & (np.arange(len(sizes)) >= has_edges[:, None])).any(axis=1)]
             if len(found):
@@ -305,25 +352,24 @@ class Likeness:
     def _surplus(self, is_shared: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """Prefix sums that do not fall over a span whose set has enough shared tokens."""
         weights = np.where(is_shared, 1 - self.threshold, (previous < 0) * -self.threshold)
-        return np.concatenate([[0], np.cumsum(weights)])
+        return np.concatenate([[0.0], weights.cumsum()])
 
     def _possible_spans(
         self, is_shared: np.ndarray, running: np.ndarray, drops: np.ndarray | int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """From each shared token, the longest span to another over which the surplus holds."""
-        shared = np.flatnonzero(is_shared)
+        shared = is_shared.nonzero()[0]
         last = _last_as_high(running[shared] - drops, running[shared + 1] - drops)
         ends = shared[last - 1] + 1
         is_long = ends - shared >= self.width
         return shared[is_long], ends[is_long]
 
-    def _open_spans(
-        self, is_shared: np.ndarray, running: np.ndarray, open_words: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The possible spans that lie over an open word."""
-        starts, ends = self._possible_spans(is_shared, running)
-        before, within = np.searchsorted(open_words, [starts, ends + self.shingle_words - 1])
-        return starts[before < within], ends[before < within]
+    def _over_open(
+        self, starts: np.ndarray, ends: np.ndarray, open_words: np.ndarray
+    ) -> np.ndarray:
+        """Whether each span lies over an open word."""
+        after = ends + self.shingle_words - 1
+        return open_words.searchsorted(starts) < open_words.searchsorted(after)
 
 
 def departures(variant: np.ndarray, original: np.ndarray) -> np.ndarray:
@@ -332,13 +378,13 @@ def departures(variant: np.ndarray, original: np.ndarray) -> np.ndarray:
     Where the variant only replaces tokens or inserts new ones, each of its spans has a counterpart
     in the original with all its other tokens and no larger a set. Otherwise all tokens count.
     """
-    kinds, first, counts = np.unique(original, return_index=True, return_counts=True)
-    kind, places = np.searchsorted(kinds, variant, side="right") - 1, np.arange(len(variant))
-    anchors = np.flatnonzero((kinds[kind] == variant) & (counts[kind] == 1))
+    first, places = places_in(np.append(variant, original), original), np.arange(len(variant))
+    first, counts = first[places], np.bincount(first[len(variant) :])
+    anchors = np.flatnonzero((first >= 0) & (counts[first] == 1))
     if not len(anchors):
         return variant
-    nearest = anchors[np.maximum(np.searchsorted(anchors, places, side="right") - 1, 0)]
-    beside = first[kind[nearest]] + places - nearest
+    nearest = anchors[np.maximum(anchors.searchsorted(places, side="right") - 1, 0)]
+    beside = first[nearest] + places - nearest
     is_kept = (0 <= beside) & (beside < len(original))
     is_kept &= original.take(beside, mode="clip") == variant
     steps, previous = np.diff(beside[is_kept]), previous_places(variant)
@@ -351,14 +397,29 @@ def departures(variant: np.ndarray, original: np.ndarray) -> np.ndarray:
 def _last_as_high(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """For each level in `before`, the place past the last level in `after` that is no lower."""
     highest = np.maximum.accumulate(after[::-1])
-    return len(highest) - np.searchsorted(highest, before - _SLACK)
+    return len(highest) - highest.searchsorted(before - _SLACK)
 
 
 def _window_sizes(previous: np.ndarray, width: int) -> np.ndarray:
     """The number of distinct tokens in each window of `width`."""
-    places = np.arange(len(previous))
-    enters = np.maximum(previous, places - width) + 1
-    return depth(enters, places + 1, len(previous))[: len(previous) - width + 1]
+    repeats = (previous >= 0).nonzero()[0]
+    repeats = repeats[repeats - previous[repeats] < width]
+    if not len(repeats):
+        return np.full(len(previous) - width + 1, width)
+    twice = depth(np.maximum(repeats - width + 1, 0), previous[repeats] + 1, len(previous))
+    return width - twice[: len(previous) - width + 1]
+
+
+def _pair_counts(tokens: np.ndarray, others: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """How often `others` has each two adjacent tokens. `repeats` marks the kinds it has twice."""
+    successors = np.full(len(repeats), -1)
+    successors[others[:-1]] = others[1:]
+    counts = (successors[tokens[:-1]] == tokens[1:]).astype(np.int64)
+    ours, theirs = (repeats[side[:-1]].nonzero()[0] for side in (tokens, others))
+    pairs = tokens[ours] * len(repeats) + tokens[ours + 1]
+    known = np.sort(others[theirs] * len(repeats) + others[theirs + 1])
+    counts[ours] = known.searchsorted(pairs, side="right") - known.searchsorted(pairs)
+    return counts
 
 
 def _runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -366,5 +427,10 @@ def _runs(mask: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _previous_number(numbers: np.ndarray, kinds: int) -> np.ndarray:
-    """Like `_previous`, for numbers below `kinds`. Narrow integers sort in linear time."""
-    return previous_places(numbers.astype(np.min_scalar_type(kinds)))
+    """Like `previous_places`, for numbers below `kinds`. Only those that repeat are sorted."""
+    previous = np.full(len(numbers), -1)
+    repeated = (np.bincount(numbers)[numbers] > 1).nonzero()[0]
+    if len(repeated):
+        order = repeated[numbers[repeated].astype(np.min_scalar_type(kinds)).argsort(kind="stable")]
+        previous[order[1:]] = np.where(numbers[order[1:]] == numbers[order[:-1]], order[:-1], -1)
+    return previous

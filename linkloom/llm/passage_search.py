@@ -23,7 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, depth, mix, offsets_of, values_of
+from linkloom.llm.arrays import (
+    changes,
+    depth,
+    first_of_each,
+    mix,
+    offsets_of,
+    owner_of,
+    places_in,
+    previous_places,
+    ranges,
+    repeats_together,
+    values_of,
+)
 from linkloom.llm.likeness import Likeness, departures
 from linkloom.llm.tasks import (
     ROW_KEY,
@@ -33,13 +45,16 @@ from linkloom.llm.tasks import (
     from_blocks,
     in_blocks,
     keys_at,
+    list_rows,
     record_batch,
     scan,
     settle,
 )
+from linkloom.llm.token_tallies import FEW_SOURCES, tally_tokens
 from linkloom.llm.words import NON_SPACE, Fingerprints, Words
 from linkloom.operators.ordering import with_running_totals
-from linkloom.operators.skew import HotKeys, find_hot_keys, lookup, pair_up
+from linkloom.operators.skew import lookup, pair_up
+from linkloom.scratch import temporary_tables
 
 _PACKED = "bucket BIGINT, marks BINARY, doc_ids BINARY"
 _MARKED = "doc_id BIGINT, marks ARRAY<INT>"
@@ -57,8 +72,6 @@ _BUCKET_BYTES = 1 << 23
 _BLOCK_TOKENS = 1 << 17
 # A task compares a batch of blocks with at most about this many, which bounds a worker's memory.
 _BATCH_TOKENS = 1 << 22
-# Up to this many sources of a shingle are simply compared. A larger crowd is worth narrowing down.
-_FEW_SOURCES = 16
 
 
 def bucket_count(texts: DataFrame) -> int:
@@ -71,27 +84,21 @@ def remaining_passages(
     texts: DataFrame, matches: DataFrame, likeness: Likeness, buckets: int | None = None
 ) -> DataFrame:
     """Further rows for `matches`, over each word of a repeated passage that they leave out."""
-    stretches = _stretches(texts, _shared_marks(texts, likeness, buckets), matches, likeness)
-    stretches = settle(stretches.withColumn("target", F.xxhash64(*ROW_KEY, "origin")))
-    targets = stretches.where(F.size("open_words") > 0)
-    first = stretches.groupBy("tokens").agg(F.min(F.struct(*ROW_KEY, "target")).alias("first"))
-    names = "source_id", "source_hash", "source", "source_tokens"
-    sources = settle(first.select("first.*", "tokens").toDF(*names))
-
-    wanted = _shared_tokens(targets, "tokens", "doc_id", "target")
-    offered = _shared_tokens(sources, "source_tokens", "source_id", "source")
-    hot = find_hot_keys(offered.select("token").union(wanted.select("token")), "token")
-    offered = settle(lookup(offered, wanted.select("token").distinct(), "token", "semi", hot))
-    earliest = F.min(F.struct("source_id", "source")).alias("earliest")
-    tally = offered.groupBy("token").agg(F.count("*").alias("count"), earliest)
-    is_earlier = F.col("source_id") < F.col("doc_id")
-    wanted = lookup(wanted, tally.select("token", "count", "earliest.*"), "token", hot=hot)
-    wanted = settle(wanted.where(is_earlier))
-
-    likely = wanted.select("target", "source").distinct()
+    buckets = buckets or bucket_count(texts)
+    with temporary_tables(texts.sparkSession):
+        stretches = _stretches(texts, _shared_marks(texts, likeness, buckets), matches, likeness)
+        stretches = settle(stretches.withColumn("target", F.xxhash64(*ROW_KEY, "origin")))
+        targets = settle(stretches.where(F.size("open_words") > 0), result=True)
+        first = stretches.groupBy("tokens").agg(F.min(F.struct(*ROW_KEY, "target")).alias("first"))
+        names = "source_id", "source_hash", "source", "source_tokens"
+        sources = settle(first.select("first.*", "tokens").toDF(*names), result=True)
+
+    wanted, offered = tally_tokens(targets, sources, buckets)
+    likely = wanted.select("target", F.explode("firsts").alias("source"))
     found = _compare(likely, targets, sources, likeness)
     probes = settle(_rarest_tokens(targets, wanted, found, likeness))
-    offered = settle(_needed_offers(sources, offered, wanted, probes, hot, likeness))
+    offered = settle(_needed_offers(sources, offered, likeness))
+    is_earlier = F.col("source_id") < F.col("doc_id")
     others = pair_up(probes, offered, "token").where(is_earlier).select("target", "source")
     others = others.distinct().join(likely, ["target", "source"], "anti")
     found = found.union(_compare(others, targets, sources, likeness))
@@ -108,22 +115,21 @@ def _shared_marks(texts: DataFrame, likeness: Likeness, buckets: int | None = No
         words = Words(batch["text"], NON_SPACE)
         places = words.window_starts(likeness.shingle_words)
         tokens = Fingerprints(words.hashes()).grams(likeness.shingle_words)[places]
-        order = np.argsort(tokens)
-        tokens, ids = tokens[order], batch["doc_id"].to_numpy()[words.rows()[places[order]]]
-        once = changes(tokens, ids)
-        tokens, ids = tokens[once], ids[once]
-        marks = _marks(tokens) | _flags(tokens, ids)
+        ids, marks = batch["doc_id"].to_numpy()[words.rows()[places]], _marks(tokens)
+        order, once = repeats_together(tokens), np.ones(len(tokens), bool)
+        once[order] = changes(tokens[order], ids[order])
+        marks[order] |= _flags(tokens[order], ids[order])
         # A shingle that is already known to be seen needs no partner, so frequent ones spread out.
-        routes = np.where(marks & _SEEN, mix(ids.view(np.uint64)), tokens)
-        yield in_blocks(routes, buckets, marks, ids)
+        routes, seen = tokens, order[(marks[order] & _SEEN) > 0]
+        routes[seen] = mix(ids[seen].view(np.uint64))
+        yield in_blocks(routes[once], buckets, marks[once], ids[once])
 
     def meet(blocks: pa.Table) -> pa.Table:
         marks, ids = _unpacked(blocks)
-        order = np.argsort(marks)
-        marks, ids = marks[order], ids[order]
-        marks |= _flags(marks & ~_FLAGS, ids)
-        shared = np.flatnonzero(marks & _SHARED)
-        shared = shared[np.argsort(ids[shared])]
+        keys, marks = marks & ~_FLAGS, marks.copy()
+        order = repeats_together(keys)
+        marks[order] |= _flags(keys[order], ids[order])
+        shared = np.flatnonzero((marks & _SHARED) > 0)
         # A row for each id in each bucket would grow with both, so marks go back in blocks too.
         by_id = in_blocks(mix(ids[shared].view(np.uint64)), buckets, marks[shared], ids[shared])
         return pa.Table.from_batches([record_batch(by_id, block_schema)])
@@ -172,41 +178,51 @@ def _stretches(
         owners, offsets = words.rows()[places], np.searchsorted(places, words.offsets)
 
         # With its row in the upper half, a mark is looked up in all lists of the batch at once.
-        known = np.sort(_owners(batch["marks"]) * 2**32 + batch["marks"].flatten().to_numpy())
-        own = owners * 2**32 + _marks(tokens)
-        nearest = known[np.searchsorted(known, own | _FLAGS, side="right") - 1]
-        is_shared, is_seen = (nearest & ~_FLAGS) == own, nearest == (own | _FLAGS)
-        cut, origins = batch["cut"].flatten(), words.offsets[_owners(batch["cut"])]
+        known = np.sort(list_rows(batch["marks"]) * 2**32 + batch["marks"].flatten().to_numpy())
+        flags = _flags_among(owners * 2**32 + _marks(tokens), known)
+        bounds = list(likeness.stretches(tokens, flags > 0, offsets))
+        if not bounds:
+            return
+        starts, ends = np.transpose(bounds)
+        rows, sizes = owners[starts], ends - starts
+        inside, limits = ranges(starts, sizes), offsets_of(sizes)
+        tokens, flags = tokens[inside], flags[inside]
+
+        cut, origins = batch["cut"].flatten(), words.offsets[list_rows(batch["cut"])]
         cut_ends = (origins + cut.field(end).to_numpy() for end in ("start", "end"))
-        is_open, found = depth(*cut_ends, len(words)) == 0, []
-
-        for start, end in likeness.stretches(tokens, is_shared, offsets):
-            row, part = owners[start], tokens[start:end]
-            under = slice(places[start], places[end - 1] + likeness.shingle_words)
-            open_words = np.flatnonzero(is_open[under])
-            if not likeness.may_cover(part, is_seen[start:end], open_words):
-                open_words = open_words[:0]
-            if len(alone := np.flatnonzero(~is_shared[start:end])):
-                _, first, group = np.unique(part[alone], return_index=True, return_inverse=True)
-                part[alone] = alone[first[group]]
-            found.append((row, start - offsets[row], part, open_words.astype(np.int32)))
-        if found:
-            rows, *columns = map(list, zip(*found))
-            yield *keys_at(batch, rows), *columns
-
-    spans = matches.select("doc_id", F.struct("start", "end", "text_hash").alias("span"))
-    by_id = marks.unionByName(spans, allowMissingColumns=True).repartition("doc_id")
-    by_id = by_id.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("marks")).alias("marks"), F.collect_set("span").alias("cut")
-    )
+        is_open = depth(*cut_ends, len(words)) == 0
+        opened, heads = offsets_of(is_open), places[inside]
+        has_open = opened[heads] < opened[heads + likeness.shingle_words]
+        is_target = likeness.may_cover(previous_places(tokens), flags == _FLAGS, has_open, limits)
+        lengths = (sizes + likeness.shingle_words - 1) * is_target
+        chosen = np.flatnonzero(is_open[ranges(places[starts], lengths)])
+        open_words = np.searchsorted(chosen, offsets_of(lengths)), ranges(0, lengths)[chosen]
+
+        alone = np.flatnonzero(flags == 0)
+        stretch = owner_of(limits, alone)
+        keys = mix(tokens[alone].view(np.uint64)).view(np.int64) + stretch
+        tokens[alone] = alone[places_in(keys, keys)] - limits[stretch]
+        lists = (pa.ListArray.from_arrays(*parts) for parts in ((limits, tokens), open_words))
+        yield *keys_at(batch, rows), starts - offsets[rows], *lists
+
+    spans = F.collect_set(F.struct("start", "end", "text_hash")).alias("cut")
+    cut = matches.repartition("doc_id").groupBy("doc_id").agg(spans)
     own_spans = F.filter("cut", lambda span: span["text_hash"] == F.col("text_hash"))
-    marked = texts.join(by_id.where(F.size("marks") > 0), "doc_id")
-    return scan(marked.withColumn("cut", own_spans), _STRETCH, find)
+    marked = texts.join(marks, "doc_id").join(cut, "doc_id", "left")
+    return scan(marked.withColumn("cut", F.coalesce(own_spans, F.array())), _STRETCH, find)
 
 
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    """The row of each element of some lists."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+def _flags_among(marks: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The most flags that each mark has among the sorted `known` ones, or 0."""
+    # Most marks are unknown, and a table of the known ones' low bits spares them the search.
+    low = 2 ** (len(known).bit_length() + 5) - 1
+    is_taken, flags = np.zeros(low + 1, bool), np.zeros(len(marks), np.int8)
+    is_taken[known & (low & ~_FLAGS)] = True
+    likely = np.flatnonzero(is_taken[marks & low])
+    own = marks[likely]
+    nearest = known[np.searchsorted(known, own | _FLAGS, side="right") - 1]
+    flags[likely] = (nearest & _FLAGS) * ((nearest & ~_FLAGS) == own)
+    return flags
 
 
 def _under(spans: pa.ListScalar, size: int) -> np.ndarray:
@@ -214,95 +230,81 @@ def _under(spans: pa.ListScalar, size: int) -> np.ndarray:
     return depth(*_fields(spans, "start", "end"), size) > 0
 
 
-def _shared_tokens(stretches: DataFrame, tokens: str, *kept: str) -> DataFrame:
-    token = F.explode(F.array_distinct(tokens)).alias("token")
-    rows = stretches.withColumn("size", F.size(tokens)).select(*kept, "size", token)
-    return rows.where(~F.col("token").between(0, F.col("size") - 1)).drop("size")
-
-
 def _rarest_tokens(
     targets: DataFrame, wanted: DataFrame, found: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """For each target, tokens of which a source must have one to cut more than was `found`."""
 
     def choose(row: pa.StructScalar) -> np.ndarray:
-        tokens, open_words = _lists(row, "tokens", "open_words")
-        ranking, counts = _fields(row["ranking"], "token", "count")
+        tokens, open_words, known, counts = _lists(row, "tokens", "open_words", "known", "counts")
         if row["cut"].is_valid:
             is_cut = _under(row["cut"], len(tokens) + likeness.shingle_words - 1)
             open_words = open_words[~is_cut[open_words]]
+        if not len(open_words):
+            return known[:0]
+        order = first_of_each(known, counts)
+        ranking, counts = known[order], counts[order]
         prefix = likeness.prefix(tokens, ranking, open_words)
-        rare, crowded = np.split(prefix, [np.searchsorted(counts, _FEW_SOURCES, side="right")])
+        rare, crowded = np.split(prefix, [np.searchsorted(counts, FEW_SOURCES, side="right")])
         if not len(crowded):
             return rare
         parts = partial(likeness.useful, open_words=open_words)
-        crowded = _rarest_in_a_span(crowded, tokens, values_of(tokens, ranking, counts), parts)
-        if len(crowded) and likeness.may_keep_gaps(tokens, np.isin(tokens, ranking)):
+        ranks = places_in(tokens, ranking)
+        is_crowded = (len(rare) <= ranks) & (ranks < len(prefix))
+        crowded = _rarest_in_a_span(is_crowded, tokens, counts[ranks] * (ranks >= 0), parts)
+        if len(crowded) and likeness.may_keep_gaps(tokens, ranks >= 0):
             # A variant may cut what its original spares, so what it inherits is asked for as well.
             crowded = np.append(crowded, ~crowded)
         return np.append(rare, crowded)
 
-    ranking = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranking")
     cut = found.groupBy("target").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
-    rows = targets.join(wanted.groupBy("target").agg(ranking), "target").join(cut, "target", "left")
+    rows = targets.join(wanted, "target").join(cut, "target", "left")
     return _with_tokens(rows, ["doc_id", "target"], choose).distinct()
 
 
-def _needed_offers(
-    sources: DataFrame,
-    offered: DataFrame,
-    wanted: DataFrame,
-    probes: DataFrame,
-    hot: HotKeys,
-    likeness: Likeness,
-) -> DataFrame:
-    """The rows of `offered` under which `probes` may find a passage.
+def _needed_offers(sources: DataFrame, offered: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each source, the tokens in `offered` under which a target may find a passage.
 
     A token has its bits inverted where an earlier source accounts for all that it would find.
     """
 
     def choose(row: pa.StructScalar) -> np.ndarray:
-        (tokens,) = _lists(row, "source_tokens")
-        known, counts, is_asked = _fields(row["crowded"], "token", "count", "asked")
-        own_counts = values_of(tokens, known, counts)
-        needed = _rarest_in_a_span(known[is_asked], tokens, own_counts, likeness.stretches)
-        if not len(needed) or not row["original_tokens"].is_valid:
-            return needed
-        new = departures(tokens, *_lists(row, "original_tokens"))
-        most = values_of(new, known, counts).max(initial=0)
-        return np.where(values_of(needed, known, counts) <= most, needed, ~needed)
-
-    is_crowded, kept = F.col("count") > _FEW_SOURCES, ["source_id", "source"]
-    crowded = wanted.where(is_crowded).select("token", "count", F.col("source").alias("original"))
-    asked = probes.select("token", F.lit(0).alias("count"), F.lit(True).alias("asked"))
-    tokens = crowded.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
-    facts = (F.max(name).alias(name) for name in ("count", "original", "asked"))
-    offered = settle(lookup(offered, tokens.groupBy("token").agg(*facts), "token", hot=hot))
+        tokens, known, counts = _lists(row, "source_tokens", "known", "counts")
+        is_crowded = counts > FEW_SOURCES
+        rare, crowded, counts = known[~is_crowded], known[is_crowded], counts[is_crowded]
+        if not len(crowded):
+            return rare
+        own_counts = values_of(tokens, crowded, counts)
+        needed = _rarest_in_a_span(own_counts > 0, tokens, own_counts, likeness.stretches)
+        if len(needed) and row["original_tokens"].is_valid:
+            new = departures(tokens, *_lists(row, "original_tokens"))
+            most = values_of(new, crowded, counts).max(initial=0)
+            needed = np.where(values_of(needed, crowded, counts) <= most, needed, ~needed)
+        return np.append(rare, needed)
 
     # Any earlier source is a sound original. The first to have most of the tokens is a likely one.
-    original = F.mode(F.nullif("original", "source"), deterministic=True).alias("original")
-    listed = F.collect_list(F.struct("token", "count", "asked")).alias("crowded")
-    rows = offered.where(is_crowded).repartition("source").groupBy(*kept).agg(listed, original)
-    rows = settle(rows.where(F.array_contains("crowded.asked", True)))
-    own = sources.select("source", "source_tokens")
-    rows = lookup(rows, own.toDF("original", "original_tokens"), "original", "left")
-    needed = _with_tokens(rows.join(own, "source"), kept, choose)
-    return needed.union(offered.where(~is_crowded).select(*needed.columns))
+    originals = sources.select("source", "source_tokens").toDF("original", "original_tokens")
+    is_variant = F.col("original").isNotNull()
+    variants = lookup(offered.where(is_variant), originals, "original")
+    rows = variants.unionByName(offered.where(~is_variant), allowMissingColumns=True)
+    return _with_tokens(rows.join(sources, "source"), ["source_id", "source"], choose)
 
 
 def _rarest_in_a_span(
-    candidates: np.ndarray,
+    is_candidate: np.ndarray,
     tokens: np.ndarray,
     counts: np.ndarray,
     parts: Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]],
 ) -> np.ndarray:
     """The candidates that lie in `parts` of the text even if no far rarer token is shared."""
     _, levels = np.frexp(counts)
-    is_candidate, is_held = np.isin(tokens, candidates), np.zeros(len(tokens), bool)
-    for level in np.unique(levels[is_candidate]):
-        for start, end in parts(tokens, levels >= level):
-            is_held[start:end] |= levels[start:end] == level
-    return np.unique(tokens[is_candidate & is_held])
+    chosen = np.flatnonzero(np.bincount(levels[is_candidate]))[:, None]
+    is_held = np.zeros(len(chosen) * len(tokens), bool)
+    for start, end in parts(tokens, levels >= chosen):
+        is_held[start:end] = True
+    is_held = (is_held.reshape(len(chosen), -1) & (levels == chosen)).any(axis=0)
+    held = np.sort(tokens[is_candidate & is_held])
+    return held[changes(held)]
 
 
 def _compare(

@@ -22,7 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import changes, first_of_each, mix, offsets_of, owner_of, ranges, true_runs
+from linkloom.llm.arrays import (
+    changes,
+    mix,
+    offsets_of,
+    owner_of,
+    ranges,
+    repeats_together,
+    true_runs,
+)
 from linkloom.llm.tasks import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -45,6 +53,7 @@ from linkloom.llm.tasks import (
 from linkloom.llm.words import NON_SPACE, Fingerprints, Selection, Words
 from linkloom.operators.skew import find_hot_keys, lookup
 from linkloom.scratch import temporary_tables
+from linkloom.session import session_settings
 
 _ANCHOR = "key BIGINT, context BIGINT, doc_id BIGINT, position INT, to_first SHORT, to_last SHORT"
 _PAIRED = f"{_ANCHOR}, other_context BIGINT, other_id BIGINT, other_position INT, role TINYINT"
@@ -64,6 +73,9 @@ _ANCHORS_PER_SLICE = 16
 
 _EXCERPTS_AT_ONCE = 2000
 
+# The stored tables consist mostly of hashes, for which building Parquet dictionaries is in vain.
+_PLAIN_TABLES = {"parquet.enable.dictionary": "false"}
+
 # From the words of some texts and their fingerprints: the keys and places of each band of anchors.
 Sampler = Callable[[Words, Fingerprints], Iterator[tuple[np.ndarray, Selection]]]
 # From the word hashes of aligned regions of two texts, and their offsets: the repeated spans.
@@ -90,15 +102,18 @@ def cut_repeats(
     if length > np.iinfo(np.int16).max:
         raise ValueError("The shortest passage to look for must have under 32,768 words")
     texts = _without_hot_repeats(keyed_texts(documents).where(F.col("doc_id").isNotNull()))
-    with temporary_tables(documents.sparkSession):
+    spark = documents.sparkSession
+    with temporary_tables(spark), session_settings(spark, _PLAIN_TABLES):
         # The anchors and excerpts go before a search stores tables of its own.
-        with temporary_tables(documents.sparkSession):
+        with temporary_tables(spark):
             find = partial(_anchors, sample=sample, length=length)
             if buckets:
                 paired = _pair_in_buckets(texts, find, buckets)
+                refined = _pair_in_buckets(*_all_windows(texts, _shadowed(paired), length), buckets)
             else:
                 paired = pair_neighbours(scan(texts.drop("text_hash"), _ANCHOR, find))
-            refined = pair_neighbours(settle(_all_windows(texts, _shadowed(paired), length)))
+                crowded, find = _all_windows(texts, _shadowed(paired), length)
+                refined = pair_neighbours(settle(scan(crowded, _ANCHOR, find)))
             seeds = paired.unionByName(refined).where(F.col("other_id") != F.col("doc_id"))
             excerpts = settle(_excerpts(texts, _regions(seeds, length)))
             matches = settle(_matches(texts, excerpts, verify, length), result=True)
@@ -143,14 +158,14 @@ def _pair_in_buckets(
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         key, context, doc_id, *placed = map(np.concatenate, zip(*find(batch)))
-        order = np.argsort(key)
-        starts = np.flatnonzero(changes(key[order]))
-        counts = np.diff(starts, append=len(key))
-        is_spread = np.empty(len(key), bool)
-        is_spread[order] = np.repeat(counts > _ANCHORS_PER_SLICE, counts)
+        order = repeats_together(key)
+        counts = np.diff(np.flatnonzero(changes(key[order])), append=len(order))
+        spread = order[np.repeat(counts > _ANCHORS_PER_SLICE, counts)]
+        is_spread = np.zeros(len(key), bool)
+        is_spread[spread] = True
         # One anchor of a spread key stays in its bucket, to tell those from other slices.
-        routes = np.where(is_spread, mix((key + doc_id).view(np.uint64)), key.view(np.uint64))
-        routes[order[starts]] = key[order[starts]].view(np.uint64)
+        routes, moved = key.astype(np.uint64), spread[~changes(key[spread])]
+        routes[moved] = mix((key[moved] + doc_id[moved]).view(np.uint64))
         records = np.rec.fromarrays([key, context, doc_id, *placed, is_spread], dtype=_RECORD)
         yield in_blocks(routes, buckets, np.asarray(records))
 
@@ -158,10 +173,11 @@ def _pair_in_buckets(
         records = from_blocks(blocks["anchors"], _RECORD)
         *columns, is_spread = (records[name] for name in _RECORD.names)
         key, context, doc_id, position = columns[:4]
-        order = np.argsort(key)
+        order = repeats_together(key)
         group = np.cumsum(changes(key[order]))
-        is_spread = np.isin(group, group[is_spread[order]], kind="table")
-        spread, whole = order[is_spread], order[~is_spread & (np.bincount(group)[group] > 1)]
+        is_frequent = np.isin(group, group[is_spread[order]], kind="table")
+        spread = np.union1d(np.flatnonzero(is_spread), order[is_frequent])
+        whole = order[~is_frequent]
         whole = whole[np.lexsort([values[whole] for values in (position, doc_id, context, key)])]
         in_order = record_batch([values[whole] for values in columns], anchor_schema)
         waiting = [*[pa.nulls(len(spread))] * len(_NEIGHBOUR), np.full(len(spread), _SPREAD)]
@@ -217,7 +233,8 @@ def _anchors(batch: pa.RecordBatch, sample: Sampler, length: int) -> Iterator[Co
         to_first, to_last = chosen.position - chosen.first, chosen.position - chosen.last
         contexts = hashes.between(chosen.first, chosen.last + length).view(np.int64)
         contexts = (contexts + 2 * to_first) | 1
-        once = first_of_each(rows, contexts)
+        repeats, once = repeats_together(contexts), np.ones(len(rows), bool)
+        once[repeats] = changes(contexts[repeats], rows[repeats])
         # Contexts on one band are enough to guarantee the exact repeats.
         hashed = keys[once].view(np.int64), contexts[once] * (band == 0)
         placed = (values[once] for values in (places, to_first, to_last))
@@ -238,8 +255,10 @@ def _shadowed(paired: DataFrame) -> DataFrame:
     return lookup(firsts, crowded, "key", "semi")
 
 
-def _all_windows(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """An anchor for each single window of these anchors, keyed by all its words."""
+def _all_windows(
+    texts: DataFrame, anchors: DataFrame, length: int
+) -> tuple[DataFrame, Callable[[pa.RecordBatch], Iterator[Columns]]]:
+    """The texts of these anchors, and how to find one for each window, keyed by all its words."""
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
         words = Words(batch["text"], NON_SPACE)
@@ -255,7 +274,7 @@ def _all_windows(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame
 
     first, last = _window_range(F.col("position"))
     requests = anchors.select("doc_id", first.alias("first"), last.alias("last"))
-    return scan(_with_requests(texts.drop("text_hash"), requests), _ANCHOR, find)
+    return _with_requests(texts.drop("text_hash"), requests), find
 
 
 def _window_range(position: Column) -> tuple[Column, Column]:
@@ -267,18 +286,21 @@ def _regions(seeds: DataFrame, length: int) -> DataFrame:
 
     Seeds on the same diagonal of two texts merge, so a long copy becomes one region.
     """
-    own, other = F.struct("doc_id", "position"), F.struct("other_id", "other_position")
-    other = other.cast("struct<doc_id: bigint, position: int>")
-    source, target = F.least(own, other), F.greatest(own, other)
-    first, last = _window_range(source["position"])
+    is_earlier = F.col("doc_id") < F.col("other_id")
+    own, other = F.col("position"), F.col("other_position")
+    first, last = _window_range(F.when(is_earlier, own).otherwise(other))
     spans = seeds.select(
-        source["doc_id"].alias("doc_id"),
-        target["doc_id"].alias("target_id"),
-        (target["position"] - source["position"]).alias("shift"),
+        F.least("doc_id", "other_id").alias("doc_id"),
+        F.greatest("doc_id", "other_id").alias("target_id"),
+        F.when(is_earlier, other - own).otherwise(own - other).alias("shift"),
         first.alias("start"),
         (last + length).alias("end"),
     )
-    return merge_spans(spans.repartition("doc_id"), ["doc_id", "target_id", "shift"])
+    # Spans that begin within `length` words overlap, so most are united before any is sorted.
+    diagonal, cell = ["doc_id", "target_id", "shift"], F.floor(F.col("start") / length)
+    cells = spans.repartition("doc_id").groupBy(*diagonal, cell.alias("cell"))
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    return merge_spans(cells.agg(*bounds), diagonal)
 
 
 def _excerpts(texts: DataFrame, regions: DataFrame) -> DataFrame:
@@ -337,9 +359,10 @@ def _recurrences(
     """The spans of words in which a text has one of its confirmed windows again."""
     starts = words.window_starts(length)
     windows = hashes.grams(length)[starts].view(np.int64) + words.rows()[starts]
-    is_known = pc.is_in(pa.array(windows), pa.array(windows[is_confirmed[starts]]))
+    order = repeats_together(windows)
+    group, starts = np.cumsum(changes(windows[order])), starts[order]
     recurs = np.zeros(len(words), bool)
-    recurs[starts] = is_known.to_numpy(zero_copy_only=False)
+    recurs[starts] = np.isin(group, group[is_confirmed[starts]], kind="table")
     first, after = true_runs(recurs & ~is_confirmed, words.offsets)
     return first, after + length - 1
 

@@ -28,6 +28,7 @@ from linkloom.llm.arrays import (
     permutations,
     ranges,
     ranked,
+    repeats_together,
     room_after,
     sliding_argmin,
     sums,
@@ -157,31 +158,40 @@ def similar_passages(
     places = np.flatnonzero(room >= shingle_words)
     sides = [Fingerprints(words).grams(shingle_words)[places] for words in (ours, theirs)]
     tokens = np.stack(sides, axis=1).ravel()
-    order = np.argsort(tokens, kind="stable")
-    tokens, places, is_ours = tokens[order], places[order // 2], order % 2 == 0
+    order = repeats_together(tokens)
+    tokens, places, is_ours = tokens[order], places[order >> 1], (order & 1) == 0
 
-    def distinct(chosen: np.ndarray | slice) -> np.ndarray:
-        """The set size of each window: a token counts unless its last occurrence is in it too."""
+    def repeated(chosen: np.ndarray | slice) -> np.ndarray:
+        """How many tokens of each window have their last occurrence in it too."""
         at = places[chosen]
-        previous = np.where(changes(tokens[chosen]), -1, np.roll(at, 1))
-        return depth(np.maximum(previous, at - width) + 1, at + 1, size)
+        again = np.flatnonzero(~changes(tokens[chosen])[1:] & (np.diff(at) < width))
+        return depth(np.maximum(at[again + 1] - width + 1, 0), at[again] + 1, size)
 
-    union = distinct(slice(None))
-    common = distinct(is_ours) + distinct(~is_ours) - union
+    union = 2 * width - repeated(slice(None))
+    own, other = np.flatnonzero(is_ours), np.flatnonzero(~is_ours)
+    common = 2 * width - repeated(own) - repeated(other) - union
     similar = np.flatnonzero((room >= window_words) & (common >= threshold * union - 1e-9))
     starts, ends = true_runs(depth(similar, similar + width, size) > 0, offsets)
 
-    group = np.cumsum(changes(tokens, owner_of(offsets, places)))
-    shared = np.sort(places[is_ours & np.isin(group, group[~is_ours], kind="table")])
+    regions = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    group = np.cumsum(changes(tokens, regions[places]))
+    is_theirs = np.zeros(len(group) + 1, bool)
+    is_theirs[group[other]] = True
+    shared = np.sort(places[own[is_theirs[group[own]]]])
     first, after = np.searchsorted(shared, starts), np.searchsorted(shared, ends)
     return shared[first], shared[after - 1] + shingle_words
 
 
 def _previous_smaller(values: np.ndarray, row: np.ndarray) -> np.ndarray:
     """The index of the nearest smaller value to the left in the same row, or -1."""
-    pointer = np.where(changes(row), -1, np.arange(len(values)) - 1)
-    pending = np.flatnonzero(pointer >= 0)
-    while len(pending := pending[values[pointer[pending]] > values[pending]]):
-        pointer[pending] = pointer[pointer[pending]]
-        pending = pending[pointer[pending] >= 0]
-    return pointer
+    places = np.arange(len(values))
+    row_starts = np.maximum.accumulate(places * changes(row))
+    # Level k has the least of the 2 ** k values up to each index, so one test skips them all.
+    levels = [values]
+    for level in range(1, int((places - row_starts).max(initial=0)).bit_length()):
+        least, step = levels[-1], 1 << (level - 1)
+        levels.append(np.append(least[:step], np.minimum(least[step:], least[:-step])))
+    pointer = places - 1
+    for level, least in reversed(list(enumerate(levels))):
+        pointer -= (least.take(pointer, mode="clip") > values) * (1 << level)
+    return np.where(pointer < row_starts, -1, pointer)

@@ -47,6 +47,11 @@ def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
     return [batch[name].take(rows) for name in ROW_KEY]
 
 
+def list_rows(lists: pa.ListArray) -> np.ndarray:
+    """The row of each element of some lists."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive, non-empty parts of an array of strings or lists, of about `SLICE_BYTES` each."""
     is_list = pa.types.is_list(values.type)
@@ -58,11 +63,14 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 def in_blocks(routes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
     """Deal rows to buckets by the hashes `routes`: each bucket, and its bytes of every column."""
-    chosen = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    upper = (routes >> np.uint64(32)).astype(np.uint32)
+    chosen = (upper % np.uint32(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(chosen, kind="stable")
     starts = np.flatnonzero(changes(chosen[order]))
-    parts = [order[start:end] for start, end in pairwise([*starts, len(order)])]
-    blocks = ([values.take(part).tobytes() for part in parts] for values in columns)
+    bounds, blocks = np.append(starts, len(order)), []
+    for values in columns:
+        buffers = map(pa.py_buffer, (bounds * values.itemsize, values.take(order).view(np.uint8)))
+        blocks.append(pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers]))
     return chosen[order[starts]], *blocks
 
 
@@ -86,14 +94,17 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def scan(
-    rows: DataFrame, schema: str, find: Callable[[pa.RecordBatch], Iterator[Columns]]
+    rows: DataFrame,
+    schema: str,
+    find: Callable[[pa.RecordBatch], Iterator[Columns]],
+    sized_by: str = "text",
 ) -> DataFrame:
-    """The rows that `find` yields, as lists of columns, for each slice of a table with a `text`."""
+    """The rows that `find` yields, as lists of columns, for each slice of a table."""
     result = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch[sized_by]):
                 yield from (record_batch(columns, result) for columns in find(batch[part]))
 
     return rows.mapInArrow(run, schema)
